@@ -1,0 +1,65 @@
+"""Small file operations through Hadoop, so that a path may be anything that Spark can read."""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    fs, location = _locate(spark, path)
+    return fs.exists(location)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern."""
+    fs, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(location) or ()]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
+    fs, location = _locate(spark, path)
+    fs.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that must not exist yet, and that goes away when the application ends."""
+    fs, location = _locate(spark, path)
+    if fs.exists(location):
+        raise FileExistsError(path)
+    fs.mkdirs(location)
+    fs.deleteOnExit(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system."""
+    fs, location = _locate(spark, source)
+    if not fs.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short UTF-8 file, such as a model's description."""
+    fs, location = _locate(spark, path)
+    stream = fs.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a short UTF-8 file."""
+    fs, location = _locate(spark, path)
+    stream = fs.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

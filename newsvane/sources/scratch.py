@@ -1,0 +1,55 @@
+"""Working space for intermediate tables, in the folder that ``spark.checkpoint.dir`` names."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from newsvane.sources import filesystem
+from newsvane.sources.tables import write_table
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="newsvane-"))
+    return context.getCheckpointDir()
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """A new shared folder that lasts as long as the Spark application."""
+    path = f"{_shared_root(spark)}/newsvane-{uuid.uuid4().hex}"
+    filesystem.make_temporary_folder(spark, path)
+    return path
+
+
+def output_dir(spark: SparkSession, out_dir: str | None) -> str:
+    """Where a job stores its tables: ``out_dir``, or a scratch folder if none is given."""
+    return str(out_dir).rstrip("/") if out_dir else scratch_dir(spark)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read that back.
+
+    This cuts the lineage, survives lost executors, lets later readers prune columns, and tells
+    Spark the true size when it chooses a join.
+    """
+    return write_table(rows, f"{scratch_dir(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached for the actions inside the block. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,0 +1,87 @@
+"""Whole tables as Parquet or CSV. A path that ends in ``.csv`` is CSV; any other is Parquet."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+from newsvane.errors import MissingInputError
+from newsvane.sources import filesystem
+
+log = logging.getLogger(__name__)
+
+# Spark's CSV defaults escape with a backslash, trim values and split records at every line break.
+# These options give standard CSV instead, in which any title survives.
+_CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+_CSV_READ = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+_CSV_WRITE = {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# One task reads a whole multi-line CSV file, so files are kept short.
+_CSV_ROWS_PER_FILE = 1_000_000
+# Columns that stay text even if every value looks like a number.
+_TEXT_COLUMNS = frozenset({"symbol", "ticker", "title", "url"})
+
+
+def _is_csv(path: str) -> bool:
+    return str(path).rstrip("/").endswith(".csv")
+
+
+def _csv_schema(spark: SparkSession, path: str, declared: StructType) -> StructType:
+    """The file's own columns, typed as declared. Only undeclared columns cost an inference pass."""
+    known = {field.name: field.dataType for field in declared}
+    known.update({name: StringType() for name in _TEXT_COLUMNS - known.keys()})
+    found = spark.read.options(**_CSV_READ).csv(path).schema
+    if not known.keys() >= set(found.names):
+        found = spark.read.options(**_CSV_READ).csv(path, inferSchema=True).schema
+    return StructType([StructField(f.name, known.get(f.name, f.dataType)) for f in found])
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    reader = spark.read.schema(schema)
+    return reader.options(**_CSV_READ).csv(path) if _is_csv(path) else reader.parquet(path)
+
+
+def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a table with all the columns it has; a missing path is an error.
+
+    ``schema`` declares column types for CSV, matched by name. Parquet carries its own.
+    """
+    path = str(path)
+    if not filesystem.exists(spark, path):
+        raise MissingInputError(f"table not found: {path}")
+    if not _is_csv(path):
+        return spark.read.parquet(path)
+    declared = StructType.fromDDL(schema) if schema else StructType()
+    return _read(spark, path, _csv_schema(spark, path, declared))
+
+
+def read_optional(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """Read a side table, or give None if it is absent or has no rows."""
+    if not filesystem.exists(spark, path):
+        return None
+    rows = read_table(spark, path, schema)
+    return None if rows.isEmpty() else rows
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def write_table(rows: DataFrame, path: str, *, skip_empty: bool = False) -> DataFrame:
+    """Overwrite a table and return its rows as read back.
+
+    With ``skip_empty``, no rows mean no write: an earlier table stays as it is. That check runs
+    the plan once more, so use it on rows that are stored, cached or cheap to start.
+    """
+    spark, path = rows.sparkSession, str(path)
+    if skip_empty and rows.isEmpty():
+        log.warning("no rows for %s; nothing written", path)
+        return empty_table(spark, rows.schema)
+    writer = rows.write.mode("overwrite")
+    if _is_csv(path):
+        writer.options(**_CSV_WRITE, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
+    else:
+        writer.parquet(path)
+    return _read(spark, path, rows.schema)

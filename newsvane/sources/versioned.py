@@ -1,0 +1,119 @@
+"""Parquet tables that are updated a few periods at a time, without ever writing in place."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from newsvane.sources import filesystem
+from newsvane.sources.scratch import cached
+from newsvane.sources.tables import empty_table
+
+# A period is named by the start of an ISO date: 2024, 2024-05 or 2024-05-17.
+_NAME_LENGTHS = {"year": 4, "month": 7, "day": 10}
+_UNDATED = "undated"
+_ENTRY = re.compile(r"/version=(\d+)/([^/]+)$")
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A table partitioned by the year, month or day of its ``date`` column.
+
+    An update writes the periods that it changes to ``version=<n>/period=<p>``, and Spark's
+    ``_SUCCESS`` file commits them together. Readers take each period from its newest committed
+    version. So a failed update changes nothing, and a task that is retried still finds the files
+    that it first read. There must be one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    period: str = "month"
+
+    def periods(self, dates: Iterable[date | None]) -> set[str]:
+        """The periods that hold these dates."""
+        length = _NAME_LENGTHS[self.period]
+        return {day.isoformat()[:length] if day else _UNDATED for day in dates}
+
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        """The periods that these rows fall in."""
+        return self.periods(row.date for row in rows.select("date").distinct().collect())
+
+    def version(self) -> int:
+        """The number of the last committed update; 0 for a new table."""
+        return max((version for version, name in self._entries() if name == "_SUCCESS"), default=0)
+
+    def next_version(self) -> int:
+        """The number that the next update gets. Leftovers of failed updates are stepped over."""
+        return max((version for version, _ in self._entries()), default=0) + 1
+
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The current rows of the whole table, or of some periods only."""
+        folders = [
+            folder
+            for period, folder in self._current_folders().items()
+            if periods is None or period in periods
+        ]
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def replace(self, rows: DataFrame, periods: Collection[str] = ()) -> None:
+        """Replace the periods that ``rows`` fall in, and ``periods`` even if they end up empty."""
+        folder = f"{self.path}/version={self.next_version()}"
+        for period in periods:
+            filesystem.make_folder(self.spark, f"{folder}/period={period}")
+        name = f"coalesce(left(cast(date AS string), {_NAME_LENGTHS[self.period]}), '{_UNDATED}')"
+        (
+            rows.to(StructType.fromDDL(self.schema))
+            .withColumn("period", F.expr(name))
+            .hint("rebalance", "period")
+            .write.partitionBy("period")
+            .parquet(folder, mode="append")
+        )
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self.replace(rows, self._current_folders().keys())
+
+    def merge(
+        self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite the periods that ``incoming`` touches as ``combine(stored, incoming)``."""
+        with cached(incoming):
+            self.replace(combine(self.read(self.periods_of(incoming)), incoming))
+
+    def upsert(self, incoming: DataFrame, keys: Sequence[str]) -> None:
+        """Insert rows, replacing stored rows of the same key. A key must never change its date."""
+        self.merge(
+            incoming, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new)
+        )
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that new readers no longer need, for a retention job to expire."""
+        current, newest = set(self._current_folders().values()), self.version()
+        folders = (
+            f"{self.path}/version={version}/{name}"
+            for version, name in self._entries()
+            if version < newest and name.startswith("period=")
+        )
+        return [folder for folder in folders if folder not in current]
+
+    def _entries(self) -> list[tuple[int, str]]:
+        paths = filesystem.glob(self.spark, f"{self.path}/version=*/*")
+        return sorted((int(m[1]), m[2]) for m in map(_ENTRY.search, paths) if m)
+
+    def _current_folders(self) -> dict[str, str]:
+        entries = self._entries()
+        committed = {version for version, name in entries if name == "_SUCCESS"}
+        return {
+            name.removeprefix("period="): f"{self.path}/version={version}/{name}"
+            for version, name in entries
+            if version in committed and name.startswith("period=")
+        }
