@@ -63,14 +63,16 @@ class LiveSignals:
 
     def __init__(
         self,
+        spark: SparkSession,
         folder: str,
         model: Forest,
         scorer: TitleScorer,
         tension: DataFrame | None,
         thresholds: SignalThresholds = SignalThresholds(),
     ) -> None:
-        spark, headline = model.trees.sparkSession, "headline_id bigint, date date, vader_compound double"
-        self._model, self._scorer, self._tension, self._thresholds = model, scorer, tension, thresholds
+        headline = "headline_id bigint, date date, vader_compound double"
+        self._model, self._scorer = model, scorer
+        self._tension, self._thresholds = tension, thresholds
         self._bars = VersionedTable(spark, f"{folder}/recent_bars", BAR_SCHEMA, "year")
         self._news = VersionedTable(spark, f"{folder}/recent_headlines", headline, "year")
         self._calendar = StoredCalendar(spark, f"{folder}/calendar")

@@ -1,0 +1,110 @@
+"""Sending rows to the cells of a forest and pooling the cells' votes. ``forest`` has the design."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from newsvane.functions.columns import quoted
+
+TREES_PER_GROVE = 20
+ROWS_PER_BRANCH = 16_000
+# A cell with more rows to score than this is cut into shards, each with a copy of its trees.
+ROWS_PER_SHARD = 250_000
+
+_CELLS_PER_TASK = 200
+
+
+def grove_count(n_trees: int) -> int:
+    """The groves of a forest."""
+    return math.ceil(n_trees / TREES_PER_GROVE)
+
+
+def trees_in_grove(grove: int, n_groves: int, n_trees: int) -> int:
+    """The trees that one grove gets when a forest's trees are dealt out."""
+    return len(range(grove, n_trees, n_groves))
+
+
+def branch_count(n_train: int) -> int:
+    """The branches below each root."""
+    return math.ceil(n_train / ROWS_PER_BRANCH)
+
+
+def shard_count(n_scored: int, n_branches: int) -> int:
+    """The shards of each cell."""
+    return n_scored // (max(n_branches, 1) * ROWS_PER_SHARD) + 1
+
+
+def task_count(spark: SparkSession, n_cells: int) -> int:
+    """The tasks for so many cells. Trees cost too much per byte to size partitions by bytes."""
+    keeps_all_busy = 4 * spark.sparkContext.defaultParallelism
+    return max(1, min(n_cells, keeps_all_busy), n_cells // _CELLS_PER_TASK)
+
+
+def route(rows: DataFrame, n_groves: int, n_branches: int | str) -> DataFrame:
+    """Copy each row to every grove and find its branch there. A count may be given as SQL."""
+    copies = rows.selectExpr("*", f"explode(sequence(0L, {n_groves - 1})) AS grove")
+    return copies.selectExpr("*", f"pmod(xxhash64(grove, symbol), {n_branches}) AS branch")
+
+
+def in_one_shard(rows: DataFrame, n_shards: int | str) -> DataFrame:
+    """Spread rows that are to be scored over the shards."""
+    return rows.selectExpr("*", f"pmod(xxhash64(date, symbol), {n_shards}) AS shard")
+
+
+def in_every_shard(rows: DataFrame, n_shards: int | str) -> DataFrame:
+    """Copy trees, or the rows to grow them from, to all shards."""
+    return rows.selectExpr("*", f"explode(sequence(0L, {n_shards} - 1)) AS shard")
+
+
+class Grid:
+    """Numbers the cells of a few bounded key columns, so that Spark groups by a single integer."""
+
+    def __init__(self, **extents: int) -> None:
+        self._extents = {name: max(extent, 1) for name, extent in extents.items()}
+
+    def group(self, rows: DataFrame) -> GroupedData:
+        """Group rows by cell, dealing the cells evenly to the tasks."""
+        number = "0L"
+        for name, extent in self._extents.items():
+            number = f"({number}) * {extent} + {name}"
+        numbered = rows.selectExpr("*", f"int({number}) AS cell").drop(*self._extents)
+        n_tasks = task_count(rows.sparkSession, math.prod(self._extents.values()))
+        return numbered.repartitionById(n_tasks, "cell").groupBy("cell")
+
+    def locate(self, key: tuple[pa.Scalar]) -> list[int]:
+        """The values of the key columns for a group's key."""
+        return list(map(int, np.unravel_index(key[0].as_py(), tuple(self._extents.values()))))
+
+
+def ballots(
+    rows: pa.Table, kept: Sequence[str], votes: Sequence[tuple[np.ndarray, int] | None]
+) -> pa.Table:
+    """The ``kept`` columns and, per output, a cell's sum of votes and its number of trees."""
+    table = rows.select(kept)
+    for place, vote in enumerate(votes):
+        total, n_trees = vote or (np.zeros(rows.num_rows), 0)
+        table = table.append_column(f"_votes_{place}", pa.array(total))
+        table = table.append_column(f"_trees_{place}", pa.array(np.full(len(total), n_trees)))
+    return table
+
+
+def ballot_schema(rows: DataFrame, kept: Sequence[str], n_outputs: int) -> StructType:
+    """The schema of ``ballots``."""
+    pairs = ", ".join(f"_votes_{n} double, _trees_{n} bigint" for n in range(n_outputs))
+    return StructType([*(rows.schema[name] for name in kept), *StructType.fromDDL(pairs)])
+
+
+def mean_votes(cast: DataFrame, kept: Sequence[str], outputs: Sequence[str]) -> DataFrame:
+    """Pool each row's ballots. A row that only met branches without training rows gets 0.5."""
+    means = [
+        F.expr(f"coalesce(try_divide(sum(_votes_{n}), sum(_trees_{n})), 0.5D) AS {quoted(name)}")
+        for n, name in enumerate(outputs)
+    ]
+    return cast.groupBy(*map(quoted, kept)).agg(*means)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from newsvane.functions.columns import constant
 from newsvane.functions.signals import hard_prediction
-from newsvane.models.forest import Variant, fit_and_score, fit_and_score_per_symbol, task_count
+from newsvane.models.cells import task_count
+from newsvane.models.trials import Variant, fit_and_score, fit_and_score_per_symbol
 from newsvane.operators.calendar import TradingCalendar
 from newsvane.operators.features import market_columns, news_columns
 from newsvane.operators.relational import repeat_for

@@ -2,8 +2,7 @@
 
 Fully grown trees have about one node for every three training rows, so the forest is far larger
 than its training data. MLlib's forest keeps all nodes on one machine and a dense slot per symbol
-in every row, so it does not reach these settings on more than a few symbols. Here the model stays
-distributed:
+in every row, which rules out fully grown trees on many symbols. Here the model stays distributed:
 
 * The root of each tree splits the symbols by a hash into *branches* of ``ROWS_PER_BRANCH`` rows.
   A symbol has at most one row per trading day, so no branch can be hot.
@@ -20,90 +19,45 @@ Random Forests with Little Resources" (KDD 2018), with a hash in place of their
 from __future__ import annotations
 
 import json
-import math
-import zlib
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
-from pyspark.sql import functions as F
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from newsvane.errors import MissingInputError, NotEnoughDataError
-from newsvane.functions.columns import constant, quoted
-from newsvane.models.trees import NODE, TreeGrower, TreeWalker
+from newsvane.functions.columns import quoted
+from newsvane.models import cells
+from newsvane.models.trees import TreeGrower, TreeWalker, pack, unpack
 from newsvane.operators.features import INDICATOR_PREFIX, align_features
 from newsvane.operators.prices import PANEL_KEY
 from newsvane.operators.relational import require_columns
-from newsvane.operators.splits import ClassCounts, TrainingSet
+from newsvane.operators.splits import TrainingSet
 from newsvane.settings import ForestSettings
 from newsvane.sources import filesystem
 from newsvane.sources.tables import write_table
 
-TREES_PER_GROVE = 20
-ROWS_PER_BRANCH = 16_000
-# A cell with more rows to score than this is cut into shards, each with a copy of its trees.
-ROWS_PER_SHARD = 250_000
-# A forest with at most so many nodes, about 20 MB, is broadcast and scores without a shuffle.
+# A table of trees with at most so many nodes, about 20 MB, is broadcast.
 MAX_BROADCAST_NODES = 500_000
 
-_NODES = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in NODE.items())}>>"
-_TREES = f"tree_id bigint, branch bigint, nodes {_NODES}"
-_LABELED_KEY = "date date, symbol string, label int"
-_CELLS_PER_TASK = 100
-# Rows of the tree table are large, and a reader holds a whole row group of them.
-_ROW_GROUP_BYTES = 8 << 20
+Scenarios = Mapping[str, Mapping[str, str]]
 
+_CELL_SCHEMA = "grove bigint, branch bigint, features array<string>, trees binary"
+# A cell is a row of a few MB, and a reader holds a whole row group, so groups are kept short.
+_PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
-@dataclass(frozen=True)
-class Forest:
-    """A table of trees, ``(tree_id, branch, nodes)``, and what is needed to apply it.
 
-    ``features`` are the numeric features in order; ``n_nodes`` may be an upper bound.
-    """
+@dataclass(frozen=True)
+class Forest(ABC):
+    """A stored forest. ``features`` are its numeric features, in order."""
 
-    trees: DataFrame
     features: tuple[str, ...]
-    n_trees: int
-    n_branches: int
-    n_nodes: int
-
-    @classmethod
-    def from_table(cls, trees: DataFrame) -> Forest:
-        """A forest from a plain ``(tree_id, nodes)`` table, such as one exported elsewhere."""
-        require_columns(trees, "tree_id", "nodes")
-        numeric = f"if(startswith(feature, '{INDICATOR_PREFIX}'), NULL, feature)"
-        features, n_trees, n_nodes = (
-            trees.selectExpr("posexplode(nodes.feature) AS (place, feature)")
-            .selectExpr(f"sort_array(collect_set({numeric}))", "count_if(place = 0)", "count(*)")
-            .first()
-        )
-        if n_trees == 0:
-            raise MissingInputError("the stored forest has no trees")
-        return cls(trees.selectExpr("*", "0L AS branch"), tuple(features), n_trees, 1, n_nodes)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Forest:
-        """The forest that ``train_forest`` stored at ``path``."""
-        description = f"{path}/trees/_model.json"
-        if not filesystem.exists(spark, description):
-            raise MissingInputError(f"model not found: {path}")
-        stored = json.loads(filesystem.read_text(spark, description))
-        settings = ForestSettings(**stored["settings"])
-        n_nodes = settings.n_trees * 2 * math.ceil(stored["n_train"] / settings.min_leaf)
-        trees = spark.read.schema(_TREES).parquet(f"{path}/trees")
-        return cls(trees, tuple(stored["features"]), settings.n_trees, stored["n_branches"], n_nodes)
-
-    def feature_names(self) -> DataFrame:
-        """Each ``feature`` that some tree tests, symbol indicators included."""
-        return self.trees.selectExpr("explode(nodes.feature) AS feature").dropna().distinct()
 
     def score(
-        self,
-        rows: DataFrame,
-        keep: Sequence[str] = (),
-        scenarios: Mapping[str, Mapping[str, str]] | None = None,
+        self, rows: DataFrame, keep: Sequence[str] = (), scenarios: Scenarios | None = None
     ) -> DataFrame:
         """``date``, ``symbol``, ``keep`` and the probability of a rise, for rows with unique keys.
 
@@ -111,243 +65,154 @@ class Forest:
         columns of ``rows`` that stand in for some features; by default there is ``p_up`` alone.
         """
         require_columns(rows, *PANEL_KEY, *keep)
-        scenarios, kept = dict(scenarios or {"p_up": {}}), [*PANEL_KEY, *keep]
+        scenarios, kept = scenarios or {"p_up": {}}, [*PANEL_KEY, *keep]
         stand_ins = {column for scenario in scenarios.values() for column in scenario.values()}
         inputs = align_features(rows, self.features, [*kept, *sorted(stand_ins)])
-        schema = inputs.select(*map(quoted, kept)).schema.toDDL()
-        if self.n_branches == 1 and self.n_nodes <= MAX_BROADCAST_NODES:
-            return self._score_in_place(inputs, kept, schema, scenarios)
-        return self._score_in_cells(inputs, kept, schema, scenarios)
+        return self._score(inputs, kept, scenarios)
 
-    def _score_in_place(
-        self, inputs: DataFrame, kept: list[str], schema: str, scenarios: dict
-    ) -> DataFrame:
-        trees = self.trees.toArrow().sort_by("tree_id")["nodes"].combine_chunks()
-        shared = inputs.sparkSession.sparkContext.broadcast(trees)
+    @abstractmethod
+    def feature_names(self) -> DataFrame:
+        """Each ``feature`` that some tree tests, symbol indicators included."""
+
+    @abstractmethod
+    def _score(self, inputs: DataFrame, kept: list[str], scenarios: Scenarios) -> DataFrame:
+        """``score`` for rows that have all features."""
+
+
+@dataclass(frozen=True)
+class BroadcastForest(Forest):
+    """A small table of trees, which scores rows where they lie."""
+
+    trees: DataFrame
+
+    def feature_names(self) -> DataFrame:
+        return self.trees.selectExpr("explode(nodes.feature) AS feature").dropna().distinct()
+
+    def _score(self, inputs: DataFrame, kept: list[str], scenarios: Scenarios) -> DataFrame:
+        shared = self._broadcast
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            walker = TreeWalker(shared.value)
+            walker = TreeWalker(unpack(shared.value))
             for batch in batches:
                 means = [walker.votes(batch, swap) / walker.n_trees for swap in scenarios.values()]
                 yield pa.record_batch([*batch.select(kept).columns, *means], [*kept, *scenarios])
 
-        return inputs.mapInArrow(score, _with_doubles(schema, scenarios))
+        outputs = (f"double(NULL) AS {quoted(name)}" for name in scenarios)
+        return inputs.mapInArrow(score, inputs.selectExpr(*map(quoted, kept), *outputs).schema)
 
-    def _score_in_cells(
-        self, inputs: DataFrame, kept: list[str], schema: str, scenarios: dict
-    ) -> DataFrame:
-        def vote(rows: pa.Table, trees: pa.Table) -> pa.Table:
-            votes = dict.fromkeys(scenarios, np.zeros(rows.num_rows))
-            if rows.num_rows and trees.num_rows:
-                walker = TreeWalker(trees.sort_by("tree_id")["nodes"].combine_chunks())
-                votes = {name: walker.votes(rows, swap) for name, swap in scenarios.items()}
-            return _ballots(rows.select(kept), votes, [trees.num_rows] * len(votes))
-
-        n_groves = _n_groves(self.n_trees)
-        n_shards = _n_shards(inputs.count(), self.n_branches)
-        rows = _route(inputs, n_groves, self.n_branches).selectExpr("*", _shard_of_row(n_shards))
-        trees = self.trees.selectExpr(
-            "*", f"pmod(tree_id, {n_groves}) AS grove", _every_shard(n_shards)
-        )
-        cell = ["grove", "branch", "shard"]
-        cells = rows.groupBy(*cell).cogroup(trees.groupBy(*cell))
-        return _mean_votes(cells.applyInArrow(vote, _ballot_schema(schema, scenarios)), scenarios)
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        return self.trees.sparkSession.sparkContext.broadcast(pack(_in_order(self.trees.toArrow())))
+
+
+@dataclass(frozen=True)
+class PartitionedForest(Forest):
+    """A forest of any size, as one row of packed trees per cell."""
+
+    table: DataFrame
+    n_groves: int
+    n_branches: int
+
+    def feature_names(self) -> DataFrame:
+        return self.table.selectExpr("explode(features) AS feature").distinct()
+
+    def _score(self, inputs: DataFrame, kept: list[str], scenarios: Scenarios) -> DataFrame:
+        def vote(rows: pa.Table, cell: pa.Table) -> pa.Table:
+            if cell.num_rows == 0:
+                return cells.ballots(rows, kept, [None] * len(scenarios))
+            walker = TreeWalker(unpack(cell["trees"][0].as_py()))
+            votes = [(walker.votes(rows, swap), walker.n_trees) for swap in scenarios.values()]
+            return cells.ballots(rows, kept, votes)
+
+        n_shards = cells.shard_count(inputs.count(), self.n_branches)
+        rows = cells.in_one_shard(cells.route(inputs, self.n_groves, self.n_branches), n_shards)
+        trees = cells.in_every_shard(self.table.drop("features"), n_shards)
+        grid = cells.Grid(grove=self.n_groves, branch=self.n_branches, shard=n_shards)
+        paired = grid.group(rows).cogroup(grid.group(trees))
+        ballots = paired.applyInArrow(vote, cells.ballot_schema(inputs, kept, len(scenarios)))
+        return cells.mean_votes(ballots, kept, list(scenarios))
+
+
+def forest_from_table(trees: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES) -> Forest:
+    """A forest from a plain ``(tree_id, nodes)`` table, such as one exported from elsewhere."""
+    require_columns(trees, "tree_id", "nodes")
+    numeric = f"if(startswith(feature, '{INDICATOR_PREFIX}'), NULL, feature)"
+    features, n_trees, n_nodes = (
+        trees.selectExpr("posexplode(nodes.feature) AS (place, feature)")
+        .selectExpr(f"sort_array(collect_set({numeric}))", "count_if(place = 0)", "count(*)")
+        .first()
+    )
+    if n_trees == 0:
+        raise MissingInputError("the stored forest has no trees")
+    if n_nodes <= max_broadcast_nodes:
+        return BroadcastForest(tuple(features), trees)
+
+    def gather(key: tuple[pa.Scalar, ...], grove: pa.Table) -> pa.Table:
+        return _cell(key[0].as_py(), 0, _in_order(grove))
+
+    n_groves = cells.grove_count(n_trees)
+    groves = trees.selectExpr("*", f"pmod(xxhash64(tree_id), {n_groves}) AS grove").groupBy("grove")
+    return PartitionedForest(tuple(features), groves.applyInArrow(gather, _CELL_SCHEMA), n_groves, 1)
 
 
 def train_forest(
     training: TrainingSet, path: str, settings: ForestSettings = ForestSettings()
-) -> Forest:
+) -> PartitionedForest:
     """Grow a forest on the train rows, store it at ``path``, and return it as loaded from there.
 
-    Both classes weigh the same. The description with the ordered feature names is written last,
-    so a model whose training broke off cannot be loaded. ``symbols`` lists the indicators.
+    Both classes weigh the same. ``symbols`` lists the indicators. The description with the ordered
+    feature names is written last, so a model whose training broke off cannot be loaded.
     """
-    spark, counts, features = training.rows.sparkSession, training.counts, training.features
-    if counts.n_rows == 0:
+    spark, features = training.rows.sparkSession, training.features
+    n_train, up_weight = training.counts.n_rows, training.counts.up_weight
+    if n_train == 0:
         raise NotEnoughDataError("there are no train rows")
-    n_groves, n_branches = _n_groves(settings.n_trees), _n_branches(counts.n_rows)
-    up_weight = counts.up_weight
+    n_groves, n_branches = cells.grove_count(settings.n_trees), cells.branch_count(n_train)
+    grid = cells.Grid(grove=n_groves, branch=n_branches)
 
     def grow(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        _, grove, branch = (part.as_py() for part in key)
-        ids = np.arange(grove, settings.n_trees, n_groves)
-        nodes = TreeGrower(rows, features, up_weight, settings).grow(len(ids), [grove, branch])
-        return pa.table({"tree_id": ids, "branch": np.full_like(ids, branch), "nodes": nodes})
-
-    rows = training.train.select(*PANEL_KEY, "label", *map(quoted, features))
-    cells = _cells(_route(rows, n_groves, n_branches), grove=n_groves, branch=n_branches)
-    writer = cells.applyInArrow(grow, _TREES).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        grove, branch = grid.locate(key)
+        n_trees = cells.trees_in_grove(grove, n_groves, settings.n_trees)
+        grower = TreeGrower(rows, features, up_weight, settings)
+        return _cell(grove, branch, grower.grow(n_trees, [grove, branch]))
+
+    rows = training.train.selectExpr(*PANEL_KEY, "label", *map(quoted, features))
+    grouped = grid.group(cells.route(rows, n_groves, n_branches))
+    writer = grouped.applyInArrow(grow, _CELL_SCHEMA).write.options(**_PARQUET_OPTIONS)
     writer.parquet(f"{path}/trees", mode="overwrite")
     symbols = training.train.selectExpr("symbol", f"'{INDICATOR_PREFIX}' || symbol AS feature_name")
     write_table(symbols.distinct(), f"{path}/symbols")
     description = {
         "features": features,
         "settings": asdict(settings),
-        "n_train": counts.n_rows,
+        "n_train": n_train,
+        "n_groves": n_groves,
         "n_branches": n_branches,
     }
-    filesystem.write_text(spark, f"{path}/trees/_model.json", json.dumps(description, indent=2))
-    return Forest.load(spark, path)
-
-
-@dataclass(frozen=True)
-class Variant:
-    """One way to fit a forest: its numeric features and its settings."""
+    filesystem.write_text(spark, _description_path(path), json.dumps(description, indent=2))
+    return load_forest(spark, path)
 
-    features: tuple[str, ...]
-    settings: ForestSettings = ForestSettings()
-
-
-def fit_and_score(rows: DataFrame, variants: Mapping[str, Variant]) -> DataFrame:
-    """Run many experiments in one pass, without ever storing their forests.
-
-    ``rows`` are labeled feature rows with a flag ``is_train`` and a ``fit`` number from 0, such as
-    a fold or quarter, of which there are few. Every variant is grown on each fit's train rows as
-    ``train_forest`` would grow it. The result has the other rows of each fit, as ``fit``, ``date``,
-    ``symbol`` and ``label``, with one probability column per variant.
-    """
-    kept = ["fit", *PANEL_KEY, "label"]
-    n_groves = _n_groves(max(variant.settings.n_trees for variant in variants.values()))
-    fits = _describe_fits(rows)
-
-    def vote(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
-        _, fit, grove, branch, _ = (part.as_py() for part in key)
-        train, test = _train_and_test(cell)
-        votes, sizes = {}, []
-        for name, variant in variants.items():
-            n_trees = len(range(grove, variant.settings.n_trees, n_groves))
-            sizes.append(n_trees if train.num_rows and test.num_rows else 0)
-            votes[name] = np.zeros(test.num_rows)
-            if sizes[-1]:
-                grower = TreeGrower(train, variant.features, fits[fit]["up_weight"], variant.settings)
-                votes[name] = TreeWalker(grower.grow(n_trees, [grove, branch])).votes(test)
-        return _ballots(test.select(kept), votes, sizes)
-
-    features = dict.fromkeys(name for variant in variants.values() for name in variant.features)
-    layout = constant(fits, "array<struct<n_branches: bigint, n_shards: bigint>>")
-    laid_out = rows.select(
-        *kept, "is_train", *map(quoted, features), F.get(layout, "fit").alias("layout")
-    ).where("layout.n_branches > 0")
-    shards = """explode(if(is_train, sequence(0L, layout.n_shards - 1),
-                           array(pmod(xxhash64(date, symbol), layout.n_shards)))) AS shard"""
-    cells = _cells(
-        _route(laid_out, n_groves, "layout.n_branches").selectExpr("*", shards).drop("layout"),
-        fit=len(fits),
-        grove=n_groves,
-        branch=max(fit["n_branches"] for fit in fits),
-        shard=max(fit["n_shards"] for fit in fits),
-    )
-    ballots = cells.applyInArrow(vote, _ballot_schema(f"fit int, {_LABELED_KEY}", variants))
-    return _mean_votes(ballots, variants)
-
-
-def fit_and_score_per_symbol(rows: DataFrame, variant: Variant) -> DataFrame:
-    """Grow one forest per symbol on its rows with ``is_train``, and score its other rows.
-
-    A symbol has at most one row per trading day, so its whole forest is one small task.
-    """
-
-    def score(key: tuple[pa.Scalar, ...], series: pa.Table) -> pa.Table:
-        train, test = _train_and_test(series)
-        n_down, n_up = np.bincount(train["label"].to_numpy(), minlength=2).tolist()
-        up_weight, n_trees = ClassCounts(n_down, n_up).up_weight, variant.settings.n_trees
-        grower = TreeGrower(train, variant.features, up_weight, variant.settings)
-        walker = TreeWalker(grower.grow(n_trees, [zlib.crc32(key[0].as_py().encode())]))
-        return (
-            test.select([*PANEL_KEY, "label"])
-            .append_column("n_train", pa.array(np.full(test.num_rows, train.num_rows)))
-            .append_column("p_up", pa.array(walker.votes(test) / n_trees))
-        )
-
-    inputs = rows.select(*PANEL_KEY, "label", "is_train", *map(quoted, variant.features))
-    schema = f"{_LABELED_KEY}, n_train bigint, p_up double"
-    return inputs.groupBy("symbol").applyInArrow(score, schema)
-
-
-def task_count(spark: SparkSession, n_cells: int) -> int:
-    """How many tasks to grow so many cells in.
-
-    Growing costs far more per byte than other work, so partitions are not left to be sized by bytes.
-    """
-    keeps_all_busy = 4 * spark.sparkContext.defaultParallelism
-    return max(1, min(n_cells, keeps_all_busy), n_cells // _CELLS_PER_TASK)
-
-
-def _n_groves(n_trees: int) -> int:
-    return math.ceil(n_trees / TREES_PER_GROVE)
 
+def load_forest(spark: SparkSession, path: str) -> PartitionedForest:
+    """The forest that ``train_forest`` stored at ``path``."""
+    if not filesystem.exists(spark, _description_path(path)):
+        raise MissingInputError(f"model not found: {path}")
+    model = json.loads(filesystem.read_text(spark, _description_path(path)))
+    table = spark.read.schema(_CELL_SCHEMA).parquet(f"{path}/trees")
+    return PartitionedForest(tuple(model["features"]), table, model["n_groves"], model["n_branches"])
 
-def _n_branches(n_train: int) -> int:
-    return math.ceil(n_train / ROWS_PER_BRANCH)
 
+def _description_path(path: str) -> str:
+    return f"{path}/trees/_model.json"
 
-def _n_shards(n_scored: int, n_branches: int) -> int:
-    return n_scored // (max(n_branches, 1) * ROWS_PER_SHARD) + 1
 
+def _in_order(trees: pa.Table) -> pa.ListArray:
+    return trees.sort_by("tree_id")["nodes"].combine_chunks()
 
-def _shard_of_row(n_shards: int) -> str:
-    return f"pmod(xxhash64(date, symbol), {n_shards}) AS shard"
 
-
-def _every_shard(n_shards: int) -> str:
-    return f"explode(sequence(0L, {n_shards - 1})) AS shard"
-
-
-def _describe_fits(rows: DataFrame) -> list[dict]:
-    """The branches, shards and class weight of each fit, listed by its number."""
-    counts = rows.groupBy("fit", F.expr("if(is_train, label, NULL)")).count().collect()
-    sizes = {(fit, label): n_rows for fit, label, n_rows in counts}
-    fits = []
-    for fit in range(max((fit for fit, _ in sizes), default=0) + 1):
-        classes = ClassCounts(sizes.get((fit, 0), 0), sizes.get((fit, 1), 0))
-        n_branches = _n_branches(classes.n_rows)
-        n_shards = _n_shards(sizes.get((fit, None), 0), n_branches)
-        fits.append({"n_branches": n_branches, "n_shards": n_shards, "up_weight": classes.up_weight})
-    return fits
-
-
-def _route(rows: DataFrame, n_groves: int, n_branches: int | str) -> DataFrame:
-    """Copy each row to every grove, and find its branch there."""
-    copies = rows.selectExpr("*", f"explode(sequence(0L, {n_groves - 1})) AS grove")
-    return copies.selectExpr("*", f"pmod(xxhash64(grove, symbol), {n_branches}) AS branch")
-
-
-def _cells(rows: DataFrame, **extents: int) -> GroupedData:
-    """Group by a task number and the named columns, dealing the cells evenly to the tasks."""
-    number = "0L"
-    for name, extent in extents.items():
-        number = f"({number}) * {extent} + {name}"
-    n_tasks = task_count(rows.sparkSession, math.prod(extents.values()))
-    dealt = rows.selectExpr("*", f"int(pmod({number}, {n_tasks})) AS task")
-    return dealt.repartitionById(n_tasks, "task").groupBy("task", *extents)
-
-
-def _train_and_test(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
-    is_train = rows["is_train"].to_numpy()
-    return rows.filter(is_train), rows.filter(~is_train)
-
-
-def _with_doubles(schema: str, names: Collection[str]) -> str:
-    return ", ".join([schema, *(f"{quoted(name)} double" for name in names)])
-
-
-def _ballot_schema(schema: str, names: Collection[str]) -> str:
-    pairs = (f"_votes_{n} double, _trees_{n} bigint" for n in range(len(names)))
-    return ", ".join([schema, *pairs])
-
-
-def _ballots(rows: pa.Table, votes: Mapping[str, np.ndarray], sizes: Sequence[int]) -> pa.Table:
-    """``rows`` with, for each output, a cell's sum of votes and its number of trees."""
-    for n, (total, n_trees) in enumerate(zip(votes.values(), sizes, strict=True)):
-        rows = rows.append_column(f"_votes_{n}", pa.array(total))
-        rows = rows.append_column(f"_trees_{n}", pa.array(np.full(len(total), n_trees)))
-    return rows
-
-
-def _mean_votes(ballots: DataFrame, names: Collection[str]) -> DataFrame:
-    """Pool each row's ballots. A row that only met branches without training rows gets 0.5."""
-    means = [
-        F.expr(f"coalesce(try_divide(sum(_votes_{n}), sum(_trees_{n})), 0.5D)").alias(name)
-        for n, name in enumerate(names)
-    ]
-    return ballots.groupBy(*map(quoted, ballots.columns[: -2 * len(names)])).agg(*means)
+def _cell(grove: int, branch: int, trees: pa.ListArray) -> pa.Table:
+    tested = trees.flatten().field("feature").unique().drop_null().to_pylist()
+    features = pa.array([tested], pa.list_(pa.string()))
+    return pa.table(
+        {"grove": [grove], "branch": [branch], "features": features, "trees": [pack(trees)]}
+    )

@@ -18,20 +18,16 @@ import pyarrow.compute as pc
 from newsvane.operators.features import INDICATOR_PREFIX
 from newsvane.settings import ForestSettings
 
-NODE = {
-    "feature": "string",
-    "threshold": "double",
-    "left_node": "int",
-    "right_node": "int",
-    "up_share": "double",
-}
-
-# A tally packs three counts into one integer, so that one running sum serves them all: distinct
+NODE = ("feature", "threshold", "left_node", "right_node", "up_share")
+# A numeric feature is cut only between this many quantile bins, which is also MLlib's default.
+N_BINS = 32
+
+# A tally packs three counts into one integer, so that one histogram serves them all: distinct
 # rows, bootstrap draws of falls, and bootstrap draws of rises.
 _BITS = 21
 _MASK = (1 << _BITS) - 1
 # So many (tree, row) pairs advance together: enough to vectorise, few enough for the CPU cache.
-_BATCH = 1 << 17
+_GROW_BATCH, _WALK_BATCH = 1 << 19, 1 << 16
 
 
 class _Samples(NamedTuple):
@@ -42,23 +38,43 @@ class _Samples(NamedTuple):
     tally: np.ndarray
     totals: np.ndarray
 
+    def histogram(self, bins: np.ndarray, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tallies by bin and node, and each sample's flat index into that table."""
+        table = np.zeros((n_bins, len(self.totals)), np.int64)
+        slot = bins * np.int64(len(self.totals)) + self.node
+        np.add.at(table.ravel(), slot, self.tally)
+        return table, slot
+
 
-class _Splits(NamedTuple):
-    """One split per open node. Rows whose rank is from ``low`` to ``high`` go right."""
+class _Split(NamedTuple):
+    """One candidate split per open node. A sample goes right if ``right_bins.flat[slot]``."""
 
     gain: np.ndarray
     left_tally: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+    right_bins: np.ndarray
+    slot: np.ndarray
 
 
-def _unpack(tally: np.ndarray) -> list[np.ndarray]:
+def _counts(tally: np.ndarray) -> list[np.ndarray]:
     parts = (tally, tally >> _BITS, tally >> 2 * _BITS)
     return [(part.astype(np.int32) & _MASK).astype(np.float32) for part in parts]
 
 
+def _bin_edges(values: np.ndarray) -> np.ndarray:
+    """The upper edge of each quantile bin, halfway between two values; infinite if unused.
+
+    Single precision hides last-digit noise, so the trees do not depend on summation order.
+    """
+    ordered = np.sort(values.astype(np.float32))
+    below = np.unique(ordered[np.arange(1, N_BINS) * len(ordered) // N_BINS])
+    above = np.append(ordered, np.inf)[ordered.searchsorted(below, "right")]
+    edges = np.full(N_BINS, np.inf, np.float32)
+    edges[: len(below)] = (below + above) / 2
+    return edges
+
+
 class TreeGrower:
     """Grows Gini trees on bootstrap samples of rows with ``symbol``, ``label`` and ``features``.
 
@@ -73,9 +89,7 @@ class TreeGrower:
         if rows.num_rows > _MASK:
             raise ValueError(f"a cell of {rows.num_rows} rows is too large; do its keys repeat?")
         rows = rows.sort_by([("symbol", "ascending"), ("date", "ascending")])
-        # Single precision hides last-digit noise, so the trees do not depend on summation order.
-        columns = [rows[name].to_numpy().astype(np.float32) for name in features]
-        levels, ranks = zip(*(np.unique(column, return_inverse=True) for column in columns))
+        columns = [rows[name].to_numpy() for name in features]
         symbols = rows["symbol"].combine_chunks().dictionary_encode()
         indicators = [INDICATOR_PREFIX + symbol for symbol in symbols.dictionary.to_pylist()]
 
@@ -83,8 +97,9 @@ class TreeGrower:
         self._n_rows, self._n_numeric = rows.num_rows, len(features)
         self._n_symbols = len(indicators) if len(indicators) > 1 else 0
         self._names = pa.array([*features, *indicators])
-        self._ranks = np.concatenate([*ranks, symbols.indices.to_numpy()], dtype=np.int32)
-        self._levels = np.array([np.resize(level, rows.num_rows) for level in levels], float)
+        self._edges = np.array([_bin_edges(column) for column in columns])
+        self._bins = np.array(list(map(np.searchsorted, self._edges, columns)), np.int8).ravel()
+        self._symbols = symbols.indices.to_numpy()
         self._one_draw = np.where(rows["label"].to_numpy() == 1, 1 << 2 * _BITS, 1 << _BITS)
 
         n_features = self._n_numeric + self._n_symbols
@@ -95,7 +110,7 @@ class TreeGrower:
     def grow(self, n_trees: int, stream: Sequence[int]) -> pa.ListArray:
         """Grow trees. The same rows, settings and ``stream`` numbers give the same trees."""
         random = np.random.default_rng([self._settings.seed, *stream])
-        step = max(1, 2 * _BATCH // self._n_rows)
+        step = max(1, _GROW_BATCH // self._n_rows)
         sizes = [min(step, n_trees - done) for done in range(0, n_trees, step)]
         return pa.concat_arrays([self._grow_together(size, random) for size in sizes])
 
@@ -103,12 +118,12 @@ class TreeGrower:
         n, settings = self._n_rows, self._settings
         picks = random.integers(n, size=(n_trees, n))
         draws = np.array([np.bincount(sample, minlength=n) for sample in picks])
-        node, row = np.nonzero(draws)
+        node, row = np.divmod(np.flatnonzero(draws), n)
         tally = 1 + draws[node, row] * self._one_draw[row]
 
         capacity = 2 * len(row) // settings.min_leaf + n_trees
         tree, depth, totals, tried, left = np.zeros((5, capacity), np.int64)
-        feature, threshold = np.full(capacity, -1), np.zeros(capacity)
+        feature, threshold = np.full(capacity, -1, np.int32), np.zeros(capacity, np.float32)
         first_try = random.integers(self._n_numeric, size=capacity)
         rotation = random.permutation(self._n_numeric)
         tree[:n_trees] = frontier = np.arange(n_trees)
@@ -116,20 +131,21 @@ class TreeGrower:
         n_nodes = n_trees
 
         while True:
-            size, falls, rises = _unpack(totals[frontier])
+            size, falls, rises = _counts(totals[frontier])
             is_open = (size >= 2 * settings.min_leaf) & (falls * rises > 0)
-            is_open &= (tried[frontier] < self._n_numeric) & (depth[frontier] != settings.max_depth)
+            is_open &= tried[frontier] < self._n_numeric
+            is_open &= depth[frontier] < (settings.max_depth or n)
             if not is_open.any():
-                break
+                return self._to_arrow(tree[:n_nodes], feature, threshold, left, totals)
             if not is_open.all():
                 stays = np.flatnonzero(is_open[node])
-                node = (np.cumsum(is_open) - 1)[node[stays]]
+                node = (is_open.cumsum() - 1)[node[stays]]
                 row, tally, frontier = row[stays], tally[stays], frontier[is_open]
 
-            turns = first_try[frontier] + tried[frontier] + np.c_[: self._numeric_tries]
-            samples = _Samples(node, row, tally, totals[frontier])
-            best = self._best_splits(samples, rotation[turns % self._n_numeric], random)
+            turns = first_try[frontier] + tried[frontier] + np.arange(self._numeric_tries)[:, None]
             tried[frontier] += self._numeric_tries
+            samples = _Samples(node, row, tally, totals[frontier])
+            best, goes_right = self._choose(samples, rotation[turns % self._n_numeric], random)
 
             found = best.gain > 0
             parents = frontier[found]
@@ -137,98 +153,90 @@ class TreeGrower:
             feature[parents], threshold[parents] = best.feature[found], best.threshold[found]
             left[parents] = born[::2]
             tree[born], depth[born] = tree[parents].repeat(2), depth[parents].repeat(2) + 1
-            totals[born] = np.c_[best.left_tally, samples.totals - best.left_tally][found].ravel()
+            totals[born[::2]] = best.left_tally[found]
+            totals[born[1::2]] = totals[parents] - best.left_tally[found]
             n_nodes += len(born)
 
             # A node that found no split stays in the frontier and tries its next features.
-            frontier = np.r_[born, frontier[~found]]
+            frontier = np.append(born, frontier[~found])
             target = np.where(found, 2 * found.cumsum() - 2, len(born) + (~found).cumsum() - 1)
-            rank = self._ranks[(np.minimum(best.feature, self._n_numeric) * n)[node] + row]
-            goes_right = (rank >= best.low[node]) & (rank <= np.where(found, best.high, -1)[node])
             node = target[node] + goes_right
 
-        return self._to_arrow(tree[:n_nodes], feature, threshold, left, totals)
-
-    def _best_splits(
+    def _choose(
         self, samples: _Samples, features: np.ndarray, random: np.random.Generator
-    ) -> _Splits:
-        options = [self._best_threshold(samples, feature) for feature in features]
+    ) -> tuple[_Split, np.ndarray]:
+        """The best of each node's candidate splits, and which samples it sends right."""
+        options = [self._numeric_split(samples, feature) for feature in features]
         if self._symbol_tries:
-            options.append(self._best_indicator(samples, random))
+            options.append(self._indicator_split(samples, random))
         winner = np.argmax([option.gain for option in options], axis=0)
-        return _Splits(*(np.array(field)[winner, np.arange(len(winner))] for field in zip(*options)))
-
-    def _gain(self, part: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """The fall in Gini impurity, up to a factor per node; 0 only for a forbidden split."""
-        (n_a, falls_a, rises_a), (n_b, falls_b, rises_b) = _unpack(part), _unpack(total - part)
-        contrast = rises_a * falls_b - rises_b * falls_a
-        weights = (falls_a + self._up_weight * rises_a) * (falls_b + self._up_weight * rises_b)
-        allowed = np.minimum(n_a, n_b) >= self._settings.min_leaf
-        return (contrast * contrast + 1e-6) / (weights + 1e-6) * allowed
-
-    def _best_threshold(self, samples: _Samples, feature: np.ndarray) -> _Splits:
-        """Each node's best cut of its own ``feature``, among all gaps between its values."""
-        index = np.arange(len(samples.row))
-        rank = self._ranks[(feature * self._n_rows)[samples.node] + samples.row]
-        keys = (samples.node << _BITS | rank) << _BITS | index
-        keys.sort()
-        sizes = samples.totals & _MASK
-        starts = sizes.cumsum() - sizes
-        left = samples.tally[keys & _MASK]
-        left[starts[1:]] -= samples.totals[:-1]
-        left.cumsum(out=left)
-        gain = self._gain(left, samples.totals.repeat(sizes))
-        keys >>= _BITS
-        gain[:-1] *= keys[:-1] != keys[1:]
-        # Non-negative floats order like their bits, so one maximum finds the gain and its place.
-        ranked = gain.view(np.int32).astype(np.int64) << _BITS | index
-        best = np.maximum.reduceat(ranked, starts) & _MASK
-        below, above = keys[best] & _MASK, keys.take(best + 1, mode="clip") & _MASK
-        cut = (self._levels[feature, below] + self._levels[feature, above]) / 2
-        return _Splits(gain[best], left[best], feature, cut, above, np.full_like(above, _MASK))
-
-    def _best_indicator(self, samples: _Samples, random: np.random.Generator) -> _Splits:
-        """Each node's best indicator among a random run of symbols; the rest share a last slot."""
-        n_nodes, n_symbols, n_tries = len(samples.totals), self._n_symbols, self._symbol_tries
-        shift = random.integers(n_symbols, size=n_nodes)
-        slots = np.minimum(np.arange(2 * n_symbols) % n_symbols, n_tries) * n_nodes
-        slot = slots[self._ranks[-self._n_rows :][samples.row] + shift[samples.node]]
-        right = np.zeros((n_tries + 1, n_nodes), np.int64)
-        np.add.at(right.ravel(), slot + samples.node, samples.tally)
-        gain = self._gain(right[:n_tries], samples.totals)
-        best = gain.argmax(axis=0), np.arange(n_nodes)
-        symbol = (best[0] - shift) % n_symbols
-        left, cut = samples.totals - right[best], np.full(n_nodes, 0.5)
-        return _Splits(gain[best], left, self._n_numeric + symbol, cut, symbol, symbol)
+        per_node = zip(*(option[:4] for option in options), strict=True)
+        best = _Split(*(np.choose(winner, field) for field in per_node), None, None)
+        goes_right = np.zeros(len(samples.node), bool)
+        for place, option in enumerate(options):
+            chosen = (winner == place) & (best.gain > 0)
+            goes_right |= (option.right_bins & chosen).ravel()[option.slot]
+        return best, goes_right
+
+    def _numeric_split(self, samples: _Samples, feature: np.ndarray) -> _Split:
+        """Each node's best cut of its own ``feature``."""
+        bins = self._bins[(feature * self._n_rows)[samples.node] + samples.row]
+        left, slot = samples.histogram(bins, N_BINS)
+        for higher in range(1, N_BINS):
+            left[higher] += left[higher - 1]
+        cut, gain, tally = self._best_part(left, samples.totals)
+        right_bins = np.arange(N_BINS)[:, None] > cut
+        return _Split(gain, tally, feature, self._edges[feature, cut], right_bins, slot)
+
+    def _indicator_split(self, samples: _Samples, random: np.random.Generator) -> _Split:
+        """Each node's best indicator among a random run of symbols; the rest share a last bin."""
+        n_symbols, n_tries = self._n_symbols, self._symbol_tries
+        shift = random.integers(n_symbols, size=len(samples.totals))
+        bin_of = np.minimum(np.arange(2 * n_symbols) % n_symbols, n_tries)
+        bins = bin_of[self._symbols[samples.row] + shift[samples.node]]
+        right, slot = samples.histogram(bins, n_tries + 1)
+        best, gain, tally = self._best_part(right[:n_tries], samples.totals)
+        feature = self._n_numeric + (best - shift) % n_symbols
+        right_bins = np.arange(n_tries + 1)[:, None] == best
+        return _Split(gain, samples.totals - tally, feature, np.float32(0.5), right_bins, slot)
+
+    def _best_part(self, parts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which of the ``parts`` each node should split off: its index, its gain and its tally.
+
+        The gain is the fall in Gini impurity up to a factor per node, and 0 only if not allowed.
+        """
+        (n_a, falls_a, rises_a), (n, falls, rises) = _counts(parts), _counts(totals)
+        contrast = rises_a * falls - falls_a * rises
+        weight_a = falls_a + self._up_weight * rises_a
+        weight_b = falls + self._up_weight * rises - weight_a
+        gain = (contrast * contrast + 1e-6) / (weight_a * weight_b + 1e-6)
+        gain *= np.minimum(n_a, n - n_a) >= self._settings.min_leaf
+        best = gain.argmax(axis=0), np.arange(len(totals))
+        return best[0], gain[best], parts[best]
 
     def _to_arrow(self, tree: np.ndarray, *columns: np.ndarray) -> pa.ListArray:
         order = np.argsort(tree, kind="stable")
         feature, threshold, left, totals = (column[order] for column in columns)
-        offsets = np.r_[0, np.bincount(tree).cumsum()]
+        offsets = np.append(0, np.bincount(tree).cumsum())
         place = np.empty(len(tree), np.int32)
         place[order] = np.arange(len(tree)) - offsets[tree[order]]
-        leaf, (_, falls, rises) = feature < 0, _unpack(totals)
-        fields = [
-            self._names.take(pa.array(feature, mask=leaf)),
-            pa.array(threshold, mask=leaf),
-            pa.array(place[left], mask=leaf),
-            pa.array(place[left] + 1, mask=leaf),
-            pa.array((rises / (rises + falls / self._up_weight)).astype(float), mask=~leaf),
-        ]
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, list(NODE)))
+        _, falls, rises = _counts(totals)
+        names = pa.DictionaryArray.from_arrays(feature, self._names, mask=feature < 0)
+        up_share = rises / (rises + falls / self._up_weight)
+        fields = [names, threshold, place[left], place[left] + 1, up_share]
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, NODE))
 
 
 class TreeWalker:
-    """Applies stored trees to rows, matching features by name."""
+    """Applies trees to rows, matching features by name."""
 
     def __init__(self, trees: pa.ListArray) -> None:
         sizes = pc.list_value_length(trees).to_numpy().astype(np.int64)
         nodes = trees.flatten()
         features = nodes.field("feature").dictionary_encode()
-        self._threshold, left, right, self._up_share = (
-            nodes.field(name).fill_null(0).to_numpy() for name in list(NODE)[1:]
-        )
+        threshold, left, right, up_share = (nodes.field(n).fill_null(0).to_numpy() for n in NODE[1:])
         self.n_trees = len(sizes)
+        self._threshold, self._up_share = threshold.astype(float), up_share.astype(float)
         self._names = features.dictionary.to_pylist()
         self._feature = features.indices.fill_null(len(self._names)).to_numpy()
         self._is_inner = self._feature < len(self._names)
@@ -240,7 +248,8 @@ class TreeWalker:
         n = rows.num_rows
         values, start, low, high = self._tests(rows, stand_ins or {})
         total = np.zeros(n)
-        for roots in np.array_split(self._roots, min(self.n_trees, 1 + self.n_trees * n // _BATCH)):
+        step = _WALK_BATCH // (n + 1) + 1
+        for roots in np.split(self._roots, range(step, self.n_trees, step)):
             node, row = roots.repeat(n), np.tile(np.arange(n), len(roots))
             while len(node):
                 inner = self._is_inner[node]
@@ -269,3 +278,16 @@ class TreeWalker:
         low = np.where(by_symbol, own_only, cut)
         high = np.where(by_symbol & (cut >= 0), self._feature, np.inf)
         return np.concatenate(columns, dtype=float), start, low, high
+
+
+def pack(trees: pa.ListArray) -> bytes:
+    """Trees as an Arrow stream, which Spark stores and shuffles far faster than nested rows."""
+    batch, sink = pa.record_batch({"nodes": trees}), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: bytes) -> pa.ListArray:
+    """The trees that ``pack`` was given."""
+    return pa.ipc.open_stream(packed).read_next_batch()["nodes"]

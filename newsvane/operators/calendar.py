@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvane.functions.columns import ColumnOrName, as_column, constant, quoted
-from newsvane.operators.relational import join_daily
+from newsvane.operators.relational import by_symbol, join_daily
 
 
 class TradingCalendar:
@@ -62,14 +62,18 @@ class TradingCalendar:
         return spark.range(0, 1, 1, 1).select(F.posexplode(self.array()).alias("day_no", "date"))
 
     def on_or_after(self, day: ColumnOrName) -> Column:
-        """The first trading day from ``day`` on. It scans the calendar, so use it once per date."""
+        """Generator: the first trading day from ``day`` on, if any.
+
+        It scans the calendar, so use it on one row per date. Being a generator, it is never copied
+        into a filter and pushed down to the rows that these were aggregated from.
+        """
         day = as_column(day)
-        return F.array_min(F.filter(self.array(), lambda trading_day: trading_day >= day))
+        return F.explode(F.slice(F.filter(self.array(), lambda other: other >= day), 1, 1))
 
     def before(self, day: ColumnOrName) -> Column:
-        """The last trading day before ``day``. It scans the calendar, so use it once per date."""
+        """Generator: the last trading day before ``day``, if any. See ``on_or_after``."""
         day = as_column(day)
-        return F.array_max(F.filter(self.array(), lambda trading_day: trading_day < day))
+        return F.explode(F.slice(F.filter(self.array(), lambda other: other < day), -1, 1))
 
     def spans(self, day: ColumnOrName = "date") -> Column:
         """Whether ``day`` lies from the first date to the last, as a filter that can be pushed."""
@@ -97,7 +101,7 @@ class TradingCalendar:
         series = "OVER (PARTITION BY symbol ORDER BY day_no)"
         values = [quoted(name) for name in bars.columns if name not in ("date", "symbol")]
         return (
-            self.number(bars)
+            by_symbol(self.number(bars))
             .selectExpr(
                 "*",
                 f"if(lag(day_no) {series} IS NULL, 0, day_no) AS _from",

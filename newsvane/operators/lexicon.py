@@ -49,21 +49,25 @@ def compound(total: Column, emphasis: Column) -> Column:
 
 
 def _valence_sum() -> Column:
-    """The sum over ``_entries`` of each sentiment word's valence in its context."""
+    """The sum over ``_entries`` of each sentiment word's valence in its context.
+
+    Spark interprets lambdas, at a cost that doubles with each level of nested arithmetic. Hence
+    the terms are grouped in pairs, and only sentiment words reach them.
+    """
     capitals = rf"if(_written[i] RLIKE r'\p{{Ll}}' OR NOT _mixed_case, 0D, {CAPITALS_GAIN}D)"
-    degree = " + ".join(
-        f"coalesce(get(_entries, i - {distance}).degree, 0D) * {damping}D"
-        for distance, damping in DEGREE_DAMPING.items()
-    )
-    negation = " * ".join(
+    degree = [
+        f"coalesce(get(_entries, i - {distance}).degree[{distance - 1}], 0D)"
+        for distance in DEGREE_DAMPING
+    ]
+    negation = [
         f"coalesce(get(_entries, i - {distance}).negation, 1D)" for distance in DEGREE_DAMPING
-    )
-    in_context = f"""
-        (word.valence + signum(word.valence) * ({capitals} + {degree}))
-        * {negation} * {contrast_weight("i", "_contrast")}
-    """
-    valences = f"transform(_entries, (word, i) -> if(word.valence IS NULL, 0D, {in_context}))"
-    return F.expr(f"aggregate({valences}, 0D, (total, valence) -> total + valence)")
+    ]
+    gain = f"({capitals} + {degree[0]}) + ({degree[1]} + {degree[2]})"
+    contrast = contrast_weight("i", "_contrast")
+    factor = f"({negation[0]} * {negation[1]}) * ({negation[2]} * {contrast})"
+    in_context = f"if(v IS NULL, NULL, (v + signum(v) * ({gain})) * ({factor}))"
+    valences = f"transform(_entries.valence, (v, i) -> {in_context})"
+    return F.expr(f"aggregate({valences}, 0D, (total, v) -> if(v IS NULL, total, total + v))")
 
 
 class LexiconScorer:
@@ -76,10 +80,11 @@ class LexiconScorer:
 
     def __init__(self, lexicon: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> None:
         require_columns(lexicon, "token", "kind", "valence")
+        by_distance = ", ".join(f"valence * {damping}D" for damping in DEGREE_DAMPING.values())
         entries = lexicon.selectExpr(
             "token",
             "if(kind = 'word', valence, NULL) AS valence",
-            "if(kind = 'degree', valence, NULL) AS degree",
+            f"if(kind = 'degree', array({by_distance}), NULL) AS degree",
             f"if(kind = 'negation', {NEGATION_FACTOR}D, NULL) AS negation",
         )
         self._vocabulary = Vocabulary(entries, max_inline)

@@ -76,6 +76,16 @@ def join_daily(rows: DataFrame, daily: DataFrame, how: str = "left") -> DataFram
     return rows.join(F.broadcast(daily), "date", how)
 
 
+def by_symbol(rows: DataFrame) -> DataFrame:
+    """Partition rows that are unique per date and symbol for the windows over each symbol.
+
+    The number of partitions is stated, because adaptive execution would merge them by their size
+    in bytes, and these narrow rows cause far more work than their size suggests.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_partitions, "symbol")
+
+
 def month_of(day: ColumnOrName = "date") -> Column:
     """The first day of a date's month, as the column ``month``."""
     return F.trunc(day, "month").alias("month")

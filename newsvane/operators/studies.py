@@ -78,7 +78,8 @@ def returns_after_events(
     panel: DataFrame, calendar: TradingCalendar, events: DataFrame, horizons: Sequence[int]
 ) -> DataFrame:
     """Per symbol and horizon, the mean and worst return from the last close before each event."""
-    bases = events.groupBy(calendar.before("date").alias("date")).agg(F.expr("count(*) AS n"))
+    last_closes = events.select(calendar.before("date").alias("date"))
+    bases = last_closes.groupBy("date").agg(F.expr("count(*) AS n"))
     moves = F.array(
         *(F.struct(F.lit(h).alias("horizon"), forward_return(h).alias("move")) for h in horizons)
     )

@@ -36,12 +36,13 @@ class Vocabulary:
         return self._join_entries(rows, tokens, output)
 
     @staticmethod
-    def _hash_buckets(entries: list[Row]) -> list[dict]:
+    def _hash_buckets(entries: list[Row]) -> list[dict | None]:
         # Spark searches a map key by key, so the entries are spread over many tiny maps.
         buckets = [{} for _ in range(1 << len(entries).bit_length())]
         for token, entry in entries:
-            buckets[zlib.crc32(token.encode()) % len(buckets)][token] = entry.asDict()
-        return buckets
+            fields = {name: value for name, value in entry.asDict().items() if value is not None}
+            buckets[zlib.crc32(token.encode()) % len(buckets)][token] = fields
+        return [bucket or None for bucket in buckets]
 
     def _inline_entry(self, token: Column) -> Column:
         entry_type = self._table.schema["_entry"].dataType.simpleString()

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from newsvane.models.forest import Forest
+from newsvane.models.forest import Forest, forest_from_table, load_forest
 from newsvane.operators.calendar import TradingCalendar
 from newsvane.operators.features import (
     features_of_days,
@@ -41,8 +41,8 @@ class Inputs(Catalog):
     def forest(self, model_dir: str | None = None) -> Forest:
         """The trained model at ``model_dir``, or else the folder's table of trees."""
         if model_dir:
-            return Forest.load(self.spark, model_dir)
-        return Forest.from_table(self.read("forest_trees"))
+            return load_forest(self.spark, model_dir)
+        return forest_from_table(self.read("forest_trees"))
 
     @cached_property
     def headlines(self) -> DataFrame:

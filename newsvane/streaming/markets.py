@@ -42,7 +42,7 @@ def track_signals(
     thresholds: SignalThresholds = SignalThresholds(),
 ) -> StreamingJob:
     """Keep every symbol's signal for the newest trading day current."""
-    store = LiveSignals(folder, model, scorer, tension, thresholds)
+    store = LiveSignals(bars.sparkSession, folder, model, scorer, tension, thresholds)
     news = headlines.select("headline_id", "date", "title")
     return StreamingJob([for_each_batch(folder, store.apply, bars, news)], store.read)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,42 +21,37 @@ ARRIVAL_TIMES = {
 }
 
 
+def cut_by_arrival(rows: DataFrame, arrival: str, n_deliveries: int) -> list[DataFrame]:
+    """All rows, as deliveries of whole days and about equal size, in order of arrival."""
+    shares = ", ".join(f"{n} / {n_deliveries}" for n in range(1, n_deliveries))
+    days = rows.selectExpr(f"approx_percentile(date({arrival}), array({shares}), 100)").first()[0]
+    reached = [F.expr(f"{arrival} >= TIMESTAMP_NTZ '{day}'") for day in days or ()]
+    return [
+        rows.where(started & ~ended) for started, ended in pairwise([F.lit(True), *reached, F.lit(False)])
+    ]
+
+
 class Replay:
-    """Lands whole tables in ``folder`` as a few deliveries of like size, in order of arrival."""
+    """Lands whole tables below ``folder`` in a few deliveries, with a job running on them."""
 
     def __init__(self, catalog: Catalog, folder: str, n_deliveries: int = 3) -> None:
         if n_deliveries < 2:
             raise ValueError("a replay needs at least two deliveries")
         self._catalog, self._folder, self._n_deliveries = catalog, folder, n_deliveries
-        self._name = uuid.uuid4().hex
-        self._tables: list[str] = []
+        self._deliveries: dict[str, list[DataFrame]] = {}
 
     def stream(self, table: str) -> DataFrame:
-        """Cut a table into deliveries, and return the stream on which they will arrive."""
-        spark, rows = self._catalog.spark, self._catalog.read(table)
-        arrival = f"unix_micros(to_timestamp_ltz(string({ARRIVAL_TIMES[table]}) || 'Z'))"
-        shares = [n / self._n_deliveries for n in range(1, self._n_deliveries)]
-        cuts = rows.select(F.approx_percentile(F.expr(arrival), shares, 100)).first()[0] or ()
-        delivery = " + ".join(["0", *(f"int({arrival} > {cut})" for cut in cuts)])
-        writer = rows.withColumn("delivery", F.expr(delivery)).write.partitionBy("delivery")
-        writer.parquet(self._waiting(table))
-        filesystem.make_folder(spark, self._inbox(table))
-        self._tables.append(table)
-        return read_landing(spark, self._inbox(table), table)
+        """The stream on which a table will arrive."""
+        landing, rows = f"{self._folder}/{table}", self._catalog.read(table)
+        self._deliveries[landing] = cut_by_arrival(rows, ARRIVAL_TIMES[table], self._n_deliveries)
+        filesystem.make_folder(self._catalog.spark, landing)
+        return read_landing(self._catalog.spark, landing, table)
 
     def run(self, job: StreamingJob) -> DataFrame:
         """The job's result after all deliveries. It stops after each and resumes for the next."""
-        spark = self._catalog.spark
-        for delivery in range(self._n_deliveries):
-            for table in self._tables:
-                source = f"{self._waiting(table)}/delivery={delivery}"
-                if filesystem.exists(spark, source):
-                    filesystem.move(spark, source, f"{self._inbox(table)}/{self._name}-{delivery}")
-            job.catch_up(spark)
+        for _ in range(self._n_deliveries):
+            for landing, waiting in self._deliveries.items():
+                if waiting:
+                    waiting.pop(0).write.parquet(f"{landing}/{uuid.uuid4().hex}")
+            job.catch_up(self._catalog.spark)
         return job.result()
-
-    def _waiting(self, table: str) -> str:
-        return f"{self._folder}/waiting/{table}-{self._name}"
-
-    def _inbox(self, table: str) -> str:
-        return f"{self._folder}/{table}"
