@@ -74,7 +74,7 @@ class Grid:
         number = "0L"
         for name, extent in self._extents.items():
             number = f"({number}) * {extent} + {name}"
-        numbered = rows.selectExpr("*", f"int({number}) AS cell").drop(*self._extents)
+        numbered = rows.selectExpr("*", f"int({number}) AS cell").drop("grove", "branch", "shard")
         n_tasks = task_count(rows.sparkSession, math.prod(self._extents.values()))
         return numbered.repartitionById(n_tasks, "cell").groupBy("cell")
 

@@ -87,7 +87,7 @@ def fit_and_score_per_symbol(rows: DataFrame, variant: Variant) -> DataFrame:
         )
 
     inputs = rows.select(*PANEL_KEY, "label", "is_train", *map(quoted, variant.features))
-    schema = f"{_LABELED_KEY}, n_train bigint, p_up double"
+    schema = "date date, symbol string, label int, n_train bigint, p_up double"
     return inputs.groupBy("symbol").applyInArrow(score, schema)
 
 

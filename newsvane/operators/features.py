@@ -50,18 +50,21 @@ def clean_keys(rows: DataFrame) -> DataFrame:
     return rows.where(has_text("symbol")).withColumns(keys).where("date IS NOT NULL")
 
 
+def _floating_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind in ("double", "float")]
+
+
 def finite_values(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinity into null in every floating-point column."""
-    floating = [name for name, kind in rows.dtypes if kind in ("double", "float")]
-    return rows.withColumns({name: finite(name) for name in floating})
+    return rows.withColumns({name: finite(name) for name in _floating_columns(rows)})
 
 
 def average_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key: numbers that differ become their mean, and other values their least."""
-    numeric = numeric_columns(rows)
+    """One row per key: readings that differ become their mean, and codes or text their least."""
+    readings = {*_floating_columns(rows), *news_columns(numeric_columns(rows))}
     mean = "if(min({0}) = max({0}), min({0}), avg({0})) AS {0}"
     summary = [
-        F.expr((mean if name in numeric else "min({0}) AS {0}").format(quoted(name)))
+        F.expr((mean if name in readings else "min({0}) AS {0}").format(quoted(name)))
         for name in rows.columns
         if name not in keys
     ]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from newsvane.functions.text import lower_each, tokens
 from newsvane.operators.relational import require_columns

@@ -22,11 +22,11 @@ def _is_json_object(body: Column) -> Column:
     """Whether the body is exactly one complete JSON object.
 
     ``from_json`` keeps what it read before an error and ignores text after the first value. So
-    the body is set inside an envelope whose last field is reached only if all of it parsed.
+    the body is set in a list before a marker, which comes out second only if all of it parsed.
     """
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
-    complete = F.from_json(envelope, "complete boolean", _STRICT_JSON)["complete"]
-    return body.rlike(r"\A\s*\{") & complete
+    marked = F.concat(F.lit("["), body, F.lit(', {"end_marker": true}]'))
+    values = F.from_json(marked, "array<struct<end_marker: boolean>>", _STRICT_JSON)
+    return body.rlike(r"\A\s*\{") & F.get(values, 1)["end_marker"]
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:

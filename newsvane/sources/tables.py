@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 # Spark's CSV defaults escape with a backslash, trim values and split records at every line break.
 # These options give standard CSV instead, in which any title survives.
-_CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _CSV_READ = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 _CSV_WRITE = {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # One task reads a whole multi-line CSV file, so files are kept short.
