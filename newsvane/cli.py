@@ -77,7 +77,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("newsvane", description="Trading signals from news and prices.")
+    parser = argparse.ArgumentParser(
+        "newsvane", description="Trading signals from news and prices."
+    )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         text = inspect.getdoc(job)

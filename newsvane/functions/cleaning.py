@@ -43,6 +43,6 @@ def parse_decimal(text: ColumnOrName) -> Column:
 
 
 def finite(value: ColumnOrName) -> Column:
-    """Turn NaN and infinity into null. Spark sorts NaN above all numbers, so it looks like a rise."""
+    """Turn NaN and infinity into null. In Spark NaN exceeds all numbers, like a huge rise."""
     value = as_column(value)
     return F.when(F.abs(value) < math.inf, value)

@@ -46,7 +46,9 @@ class _FeatureStore:
         """Update the features for delivered ``keys`` on ``days``, given the calendar before."""
         raise NotImplementedError
 
-    def _compute(self, cells: DataFrame, calendar: TradingCalendar, days: TradingCalendar) -> DataFrame:
+    def _compute(
+        self, cells: DataFrame, calendar: TradingCalendar, days: TradingCalendar
+    ) -> DataFrame:
         """The features of those ``(symbol, day_no)`` cells on ``days`` that are ``wanted``.
 
         The other cells are there as the ``LOOKBACK`` rows that precede each wanted one.
@@ -74,6 +76,7 @@ class MarketFeatureHistory(_FeatureStore):
         # that the previous change did not claim. So every cell appears once.
         series = "OVER (PARTITION BY symbol ORDER BY change)"
         unclaimed = f"lag(change + {LOOKBACK + 1}, 1, 0) {series}"
+        following = f"lead(change, 1, {len(calendar)}) {series}"
         cells = (
             calendar.number(changed)
             .selectExpr("symbol", "day_no AS change")
@@ -81,7 +84,7 @@ class MarketFeatureHistory(_FeatureStore):
             .selectExpr(
                 "*",
                 f"least(change, greatest(change - {LOOKBACK}, {unclaimed})) AS first",
-                f"least(change + {LOOKBACK}, lead(change, 1, {len(calendar)}) {series} - 1) AS last",
+                f"least(change + {LOOKBACK}, {following} - 1) AS last",
             )
             .selectExpr("symbol", "change", "explode(sequence(first, last)) AS day_no")
             .selectExpr("symbol", "day_no", "day_no >= change AS wanted")
@@ -120,4 +123,6 @@ class LatestMarketFeatures(_FeatureStore):
         if not withdrawn.isEmpty():
             history = self._bars.read().join(withdrawn, "symbol", "left_semi")
             sources = [touched, stored.join(withdrawn, "symbol", "left_anti"), history]
-        return union_by_name(*(s.where("adj_close IS NOT NULL").select(*PANEL_KEY) for s in sources))
+        return union_by_name(
+            *(s.where("adj_close IS NOT NULL").select(*PANEL_KEY) for s in sources)
+        )

@@ -47,7 +47,9 @@ class DailyMoodStore:
 
     def apply(self, headlines: DataFrame, delivery: str) -> None:
         """Take in the headlines of a named delivery and recompute the dates that it touches."""
-        dated = each_once(headlines.where("date IS NOT NULL"), "date", "title").fillna({"title": ""})
+        dated = each_once(headlines.where("date IS NOT NULL"), "date", "title").fillna(
+            {"title": ""}
+        )
         with cached(dated):
             periods = self._headlines.periods_of(dated)
             if not periods:

@@ -139,5 +139,7 @@ class LiveAccuracy:
         moves = next_day_moves(self._bars.read_near(calendar.around(days, after=1)), calendar, days)
         fresh = accuracy_by(match_outcomes(signals, moves), "model", "date")
         periods = self._accuracy.periods(days)
-        others = join_daily(self._accuracy.read(periods), days.table(fresh.sparkSession), "left_anti")
+        others = join_daily(
+            self._accuracy.read(periods), days.table(fresh.sparkSession), "left_anti"
+        )
         self._accuracy.replace(others.unionByName(fresh), periods)

@@ -65,7 +65,9 @@ class HeadlineTable(_MergedTable):
     def _apply(self, changes: DataFrame) -> None:
         both_dates = "explode(array(date, if(change = 'updated', old_date, date))) AS date"
         periods = self._table.periods_of(changes.selectExpr(both_dates))
-        moved = changes.where("change = 'updated'").selectExpr("title AS old_title", "url AS old_url")
+        moved = changes.where("change = 'updated'").selectExpr(
+            "title AS old_title", "url AS old_url"
+        )
         kept = self._table.read(periods).join(moved, self._same_article(), "left_anti")
         self._table.replace(kept.unionByName(self._stamped(changes.drop("old_date"))), periods)
 

@@ -21,7 +21,7 @@ from newsvane.sources.scratch import cached, materialize
 log = logging.getLogger(__name__)
 
 REGIME_FEATURES = ("ret_5d", "vol_10d", "vader_compound", "strait_tension")
-# Standardised values are clipped here, so that a few extreme days do not get a regime to themselves.
+# Standardised values are clipped here, so that a few extreme days do not get their own regime.
 REGIME_CLIP = 3.0
 
 _MAX_ITERATIONS = 200

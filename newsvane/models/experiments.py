@@ -47,7 +47,9 @@ def search_settings(
     """
     variants = {f"p{n}": Variant(training.features, each) for n, each in enumerate(candidates)}
     folds = expanding_folds(training, n_folds)
-    scored = fit_and_score(folds.selectExpr("*", "fold AS fit", "role = 'train' AS is_train"), variants)
+    scored = fit_and_score(
+        folds.selectExpr("*", "fold AS fit", "role = 'train' AS is_train"), variants
+    )
     shares = [F.avg((hard_prediction(name) == F.col("label")).cast("int")) for name in variants]
     by_fold = [row[1:] for row in sorted(scored.groupBy("fit").agg(*shares).collect())]
     by_candidate = list(zip(*by_fold))
@@ -106,7 +108,9 @@ def fit_each_symbol(
     rows = (
         training.rows.repartition(n_tasks, "symbol")
         .selectExpr("*", f"{n_train} AS n_train")
-        .selectExpr("*", "row_number() OVER (PARTITION BY symbol ORDER BY date) <= n_train AS is_train")
+        .selectExpr(
+            "*", "row_number() OVER (PARTITION BY symbol ORDER BY date) <= n_train AS is_train"
+        )
         .where(F.col("n_train") >= min_train_rows)
     )
     scored = fit_and_score_per_symbol(rows, Variant(training.features, settings))

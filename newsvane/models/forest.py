@@ -152,7 +152,9 @@ def forest_from_table(trees: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST
 
     n_groves = cells.grove_count(n_trees)
     groves = trees.selectExpr("*", f"pmod(xxhash64(tree_id), {n_groves}) AS grove").groupBy("grove")
-    return PartitionedForest(tuple(features), groves.applyInArrow(gather, _CELL_SCHEMA), n_groves, 1)
+    return PartitionedForest(
+        tuple(features), groves.applyInArrow(gather, _CELL_SCHEMA), n_groves, 1
+    )
 
 
 def train_forest(
@@ -199,7 +201,9 @@ def load_forest(spark: SparkSession, path: str) -> PartitionedForest:
         raise MissingInputError(f"model not found: {path}")
     model = json.loads(filesystem.read_text(spark, _description_path(path)))
     table = spark.read.schema(_CELL_SCHEMA).parquet(f"{path}/trees")
-    return PartitionedForest(tuple(model["features"]), table, model["n_groves"], model["n_branches"])
+    return PartitionedForest(
+        tuple(model["features"]), table, model["n_groves"], model["n_branches"]
+    )
 
 
 def _description_path(path: str) -> str:

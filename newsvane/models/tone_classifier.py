@@ -40,7 +40,9 @@ class TrainedToneModel:
             if not indexer.labels:
                 raise NotEnoughDataError("no headline has a usable tone label")
             stages = [
-                HashingTF(inputCol="_tokens", outputCol="_slots", numFeatures=HASH_SLOTS, binary=True),
+                HashingTF(
+                    inputCol="_tokens", outputCol="_slots", numFeatures=HASH_SLOTS, binary=True
+                ),
                 NaiveBayes(
                     featuresCol="_slots",
                     labelCol="_class",

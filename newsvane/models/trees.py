@@ -234,7 +234,9 @@ class TreeWalker:
         sizes = pc.list_value_length(trees).to_numpy().astype(np.int64)
         nodes = trees.flatten()
         features = nodes.field("feature").dictionary_encode()
-        threshold, left, right, up_share = (nodes.field(n).fill_null(0).to_numpy() for n in NODE[1:])
+        threshold, left, right, up_share = (
+            nodes.field(n).fill_null(0).to_numpy() for n in NODE[1:]
+        )
         self.n_trees = len(sizes)
         self._threshold, self._up_share = threshold.astype(float), up_share.astype(float)
         self._names = features.dictionary.to_pylist()

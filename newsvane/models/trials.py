@@ -64,7 +64,9 @@ def fit_and_score(rows: DataFrame, variants: Mapping[str, Variant]) -> DataFrame
     train = cells.in_every_shard(laid_out.where("is_train"), "layout.n_shards")
     test = cells.in_one_shard(laid_out.where("NOT is_train"), "layout.n_shards")
     routed = cells.route(train.unionByName(test), n_groves, "layout.n_branches").drop("layout")
-    ballots = grid.group(routed).applyInArrow(vote, cells.ballot_schema(inputs, kept, len(variants)))
+    ballots = grid.group(routed).applyInArrow(
+        vote, cells.ballot_schema(inputs, kept, len(variants))
+    )
     return cells.mean_votes(ballots, kept, list(variants))
 
 
@@ -100,7 +102,9 @@ def _describe_fits(rows: DataFrame) -> list[dict]:
         classes = ClassCounts(sizes.get((fit, 0), 0), sizes.get((fit, 1), 0))
         n_branches = cells.branch_count(classes.n_rows)
         n_shards = cells.shard_count(sizes.get((fit, None), 0), n_branches)
-        fits.append({"n_branches": n_branches, "n_shards": n_shards, "up_weight": classes.up_weight})
+        fits.append(
+            {"n_branches": n_branches, "n_shards": n_shards, "up_weight": classes.up_weight}
+        )
     return fits
 
 

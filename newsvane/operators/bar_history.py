@@ -115,7 +115,9 @@ def features_as_known(cleaned: DataFrame, calendar: TradingCalendar) -> DataFram
     features = (
         known.withColumn("date", calendar.array()[F.col("day_no")])
         .selectExpr("*", f"array_compact(array({returns})) AS returns")
-        .selectExpr("*", "try_divide(aggregate(returns, 0D, (a, b) -> a + b), size(returns)) AS mean")
+        .selectExpr(
+            "*", "try_divide(aggregate(returns, 0D, (a, b) -> a + b), size(returns)) AS mean"
+        )
         .selectExpr(
             "*",
             *(f"try_divide(p0, p{span}) - 1 AS ret_{span}d" for span in RETURN_SPANS),

@@ -117,9 +117,12 @@ def ranking_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
 
     def count_pairs(parts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-        falls_below = f"sum(n_down) OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) - n_down"
+        upward = f"PARTITION BY {', '.join(group)} ORDER BY {order}"
+        falls_below = f"sum(n_down) OVER ({upward}) - n_down"
         return (
-            parts.withColumn("ranked_right", F.expr(f"ranked_right + double(n_up) * ({falls_below})"))
+            parts.withColumn(
+                "ranked_right", F.expr(f"ranked_right + double(n_up) * ({falls_below})")
+            )
             .groupBy(*group)
             .agg(*(F.expr(f"sum({n}) AS {n}") for n in ("n_up", "n_down", "ranked_right", "error")))
         )
@@ -145,7 +148,9 @@ def ranking_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def calibration(scored: DataFrame, keys: Sequence[str], n_bins: int = 10) -> DataFrame:
     """The stated against the observed rate of rises in even bins of ``p_up``, empty ones too."""
-    filled = scored.groupBy(*keys, F.expr(f"int(least(floor(p_up * {n_bins}), {n_bins - 1})) AS bin"))
+    filled = scored.groupBy(
+        *keys, F.expr(f"int(least(floor(p_up * {n_bins}), {n_bins - 1})) AS bin")
+    )
     per_group = (
         filled.agg(F.expr("struct(count(*) AS n, avg(p_up) AS stated, avg(label) AS seen) AS cell"))
         .groupBy(*keys)

@@ -147,7 +147,7 @@ def _least_rule() -> str:
 
 
 def _valence_sum() -> str:
-    """SQL for the sum of all valences. A rule gives the new value of valence ``v`` at place ``i``."""
+    """SQL for the sum of all valences. A rule updates the valence ``v`` at place ``i``."""
     rules = [_no_rule(), f"v + {_shouting(0)}"]
     for distance in DEGREE_DAMPING:
         rules += [_degree_rule(distance), _negation_rule(distance)]
@@ -196,7 +196,9 @@ class FullRuleScorer:
         self._words = Vocabulary(
             entries.groupBy("token").agg(
                 F.expr("max(if(kind = 'word', valence, NULL)) AS valence"),
-                F.expr("coalesce(max(if(kind = 'degree', valence, NULL)), max(built_in)) AS degree"),
+                F.expr(
+                    "coalesce(max(if(kind = 'degree', valence, NULL)), max(built_in)) AS degree"
+                ),
                 F.expr("bool_or(kind = 'negation') AS negates"),
             )
         )

@@ -40,7 +40,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, "max_by")
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
+) -> DataFrame:
     # An aggregate shrinks a hot key before the shuffle, which a ranking window would not, and one
     # aggregate per column lets Spark prune the columns that nobody reads.
     rank = f"struct({', '.join(map(quoted, order))})"

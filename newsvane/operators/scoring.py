@@ -14,7 +14,7 @@ class TitleScorer(Protocol):
     """Anything that adds columns computed from a title."""
 
     def add_scores(self, rows: DataFrame) -> DataFrame:
-        """``rows`` has a non-null ``title``, its tokens ``_written``, and ``_tokens`` in lower case."""
+        """``rows`` has a non-null ``title``, its ``_written`` and lower-case ``_tokens``."""
 
 
 def with_tokens(rows: DataFrame) -> DataFrame:

@@ -123,15 +123,14 @@ def monthly_drift(training: TrainingSet) -> DataFrame:
 
 
 def feature_quantiles(rows: DataFrame, features: Sequence[str], pcts: Sequence[int]) -> DataFrame:
-    """Estimated percentiles of each feature's non-null values, from one pass of mergeable sketches."""
+    """Estimated percentiles of each feature's non-null values, from mergeable sketches."""
     fractions = ", ".join(f"{pct} / 100" for pct in pcts)
+    wanted = f"array({fractions}), {QUANTILE_ACCURACY}"
     per_feature = [
         F.struct(
             F.lit(name).alias("feature"),
             F.expr(f"count({quoted(name)}) AS n_values"),
-            F.expr(
-                f"approx_percentile(double({quoted(name)}), array({fractions}), {QUANTILE_ACCURACY})"
-            ).alias("estimates"),
+            F.expr(f"approx_percentile(double({quoted(name)}), {wanted}) AS estimates"),
         )
         for name in features
     ]

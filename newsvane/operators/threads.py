@@ -1,4 +1,4 @@
-"""Following a story through reprints, which share its title, and retitlings, which share its url."""
+"""Following a story through reprints (same title) and retitlings (same url)."""
 
 from __future__ import annotations
 

@@ -51,7 +51,7 @@ def label_setting_sweep(
 def training_set(
     spark: SparkSession, data_dir: str, *, labels: LabelSettings = LabelSettings()
 ) -> DataFrame:
-    """Build the model's input: features, binary labels, an 80/20 split in time and class weights."""
+    """Build the model's input: features, labels, an 80/20 split in time and class weights."""
     return Inputs(spark, data_dir).training_set(labels).rows
 
 

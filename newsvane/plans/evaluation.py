@@ -28,7 +28,9 @@ def class_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_per_symbol(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each model's classification quality per symbol as one wide CSV row."""
     path = f"{output_dir(spark, out_dir)}/model_metrics_per_symbol.csv"
-    with cached(evaluation.symbol_metrics(Inputs(spark, data_dir).outcomes(), ["model"])) as metrics:
+    with cached(
+        evaluation.symbol_metrics(Inputs(spark, data_dir).outcomes(), ["model"])
+    ) as metrics:
         return write_table(metrics, path, skip_empty=True)
 
 
@@ -61,7 +63,7 @@ def signal_threshold_sweep(
     buy_pcts: Sequence[int] = (50, 55, 60, 65, 70),
     sell_pcts: Sequence[int] = (30, 35, 40, 45, 50),
 ) -> DataFrame:
-    """Compare BUY and SELL thresholds by how many signals they give and how often these are right."""
+    """Compare BUY and SELL thresholds by the number of their signals and their hit rate."""
     return backtest.compare_thresholds(Inputs(spark, data_dir).outcomes(), buy_pcts, sell_pcts)
 
 

@@ -36,7 +36,7 @@ def ingest_news_feeds(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def feed_status_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count failed responses and articles per provider and day, and quarantine corrupt responses."""
+    """Count articles and failed responses per provider and day, and quarantine corrupt ones."""
     payloads = Inputs(spark, data_dir).read("feed_payloads")
     write_table(feeds.corrupt_payloads(payloads), f"{output_dir(spark, out_dir)}/corrupt_payloads")
     return feeds.feed_status(feeds.parse_payloads(payloads), "source", "date")
@@ -103,7 +103,7 @@ def approx_distinct_headlines(
 def approx_unscored_words(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.005
 ) -> DataFrame:
-    """Find the frequent words of English headlines that the lexicon lacks, in order to extend it."""
+    """Find the frequent words of English headlines that the lexicon lacks, to extend it."""
     inputs = Inputs(spark, data_dir)
     english = headlines.each_once(inputs.headlines.where("lower(lang) = 'en'"), "title")
     return estimates.frequent_unknown_words(english, inputs.read("sentiment_lexicon"), min_share)

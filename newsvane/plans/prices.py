@@ -66,11 +66,11 @@ def infer_price_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_version_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every version of each bar with the time it was valid, so past runs can be reproduced."""
+    """Store every version of each bar with the time it was valid, to reproduce past runs."""
     versions = bar_versions(Inputs(spark, data_dir).bars)
     return write_table(versions, f"{output_dir(spark, out_dir)}/price_versions")
 
 
 def price_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per symbol the missing, repeated, late and impossible bars that distort its features."""
+    """Count per symbol the missing, repeated, late and impossible bars that distort features."""
     return bar_quality(Inputs(spark, data_dir).read("price_bars"))

@@ -82,9 +82,11 @@ def news_to_next_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_daily_sentiment(
     spark: SparkSession, data_dir: str, *, topics: Sequence[str] = TOPICS
 ) -> DataFrame:
-    """Split the daily mood by the tracked topics; a headline counts for each topic that it names."""
+    """Split the daily mood by the tracked topics; a headline counts for each that it names."""
     inputs = Inputs(spark, data_dir)
-    rows = each_once(inputs.headlines, "date", "title").where("date IS NOT NULL AND title IS NOT NULL")
+    rows = each_once(inputs.headlines, "date", "title").where(
+        "date IS NOT NULL AND title IS NOT NULL"
+    )
     return mood.topic_mood(score_titles(rows, inputs.lexicon_scorer()), topics)
 
 
@@ -97,7 +99,7 @@ def company_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross the lexicon's sign with the model's tone, to expose disagreement or mixed-up classes."""
+    """Cross the lexicon's sign with the model's tone, to expose disagreement or mix-ups."""
     inputs = Inputs(spark, data_dir)
     rows = each_once(inputs.headlines, "source", "title")
     return mood.cross_scorers(score_titles(rows, inputs.lexicon_scorer(), inputs.tone_model()))
@@ -117,7 +119,7 @@ def train_tone_model(
     *,
     train_before: date = date(2024, 5, 1),
 ) -> DataFrame:
-    """Train and store a tone model on the earlier hand-labeled titles, and classify all later ones."""
+    """Train and store a tone model on earlier hand-labeled titles, and classify later ones."""
     archive, columns = Inputs(spark, data_dir).headlines, ("date", "tone_label", "title")
     path = f"{output_dir(spark, out_dir)}/tone_model"
     is_earlier = F.col("date") < train_before

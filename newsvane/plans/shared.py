@@ -74,13 +74,13 @@ class Inputs(Catalog):
         return build_panel(self.bars, self.calendar)
 
     def mood(self, *more: TitleScorer, days: TradingCalendar | None = None) -> DataFrame:
-        """The daily mood by the lexicon and any ``more`` scorers, of all dates or around ``days``."""
+        """The daily mood by the lexicon and any ``more`` scorers, for all or some ``days``."""
         headlines = self.headlines if days is None else self.headlines.where(days.spans())
         unique = each_once(headlines, "date", "title")
         return daily_mood(score_titles(unique, self.lexicon_scorer(), *more))
 
     def features(self, *more: TitleScorer) -> DataFrame:
-        """The labeled feature table. Tone is no model feature, so it is computed only on request."""
+        """The labeled feature table. Tone is no model feature, so it is added only on request."""
         merged = join_daily_tension(join_mood(self.panel(), self.mood(*more)), self.tension)
         return label_features(merged)
 

@@ -28,5 +28,7 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """A complete query, with the statements that it uses as common table expressions."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_text(step)})" for step in (*_used_by(name), name))
+    steps = ",\n".join(
+        f"{step} AS MATERIALIZED (\n{_text(step)})" for step in (*_used_by(name), name)
+    )
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -22,7 +22,9 @@ def _prepare(
     return inputs, Replay(inputs, f"{folder}_landing"), folder
 
 
-def stream_ingest_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_ingest_feeds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the table of distinct headlines current as provider responses land."""
     _, replay, folder = _prepare(spark, data_dir, out_dir, "live_headlines")
     return replay.run(news.ingest_feeds(replay.stream("feed_payloads"), folder))

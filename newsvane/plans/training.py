@@ -31,7 +31,7 @@ def train_signal_model(
     labels: LabelSettings = LabelSettings(),
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Train and store the forest on the earlier 80% of rows, and judge it per symbol on the rest."""
+    """Train and store the forest on the earlier 80% of rows; judge it per symbol on the rest."""
     training = Inputs(spark, data_dir).training_set(labels)
     return train_and_evaluate(training, output_dir(spark, out_dir), forest).metrics
 
@@ -98,7 +98,7 @@ def rolling_retrain_signals(
     forest: ForestSettings = ForestSettings(),
     thresholds: SignalThresholds = SignalThresholds(),
 ) -> DataFrame:
-    """Retrain for each quarter of the newest year on what was known by then, and give its signals."""
+    """Give each quarter of the newest year the signals of a forest trained just before it."""
     inputs = Inputs(spark, data_dir)
     scored = experiments.retrain_quarterly(inputs.training_set(), inputs.calendar, forest)
     return scored.withColumn("signal", trade_signal("p_up", thresholds.buy, thresholds.sell))
@@ -120,9 +120,13 @@ def feature_group_ablation(
     """
     training = Inputs(spark, data_dir).training_set()
     scored = materialize(experiments.ablate_feature_groups(training, forest))
-    accuracy = accuracy_by(scored.withColumn("prediction", hard_prediction("p_up")), "feature_group")
+    accuracy = accuracy_by(
+        scored.withColumn("prediction", hard_prediction("p_up")), "feature_group"
+    )
     for row in accuracy.join(ranking_quality(scored, ["feature_group"]), "feature_group").collect():
-        log.info("%s features: accuracy %s, ROC area %s", row.feature_group, row.accuracy, row.roc_area)
+        log.info(
+            "%s features: accuracy %s, ROC area %s", row.feature_group, row.accuracy, row.roc_area
+        )
     return scored
 
 
@@ -140,7 +144,7 @@ def feature_importance(
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a readable linear model that shows the direction and strength of each feature's effect."""
+    """Fit a linear model that shows the direction and strength of each feature's effect."""
     return baselines.logistic_coefficients(Inputs(spark, data_dir).training_set())
 
 

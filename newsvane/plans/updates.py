@@ -43,7 +43,7 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def refresh_market_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cut: date = date(2024, 12, 1)
 ) -> DataFrame:
-    """Store the features of the bars loaded before ``cut``, then redo only what later bars affect."""
+    """Store the features of bars loaded before ``cut``, then redo only what later ones affect."""
     bars = Inputs(spark, data_dir).read("price_bars")
     store = MarketFeatureHistory(spark, f"{output_dir(spark, out_dir)}/market_feature_history")
     is_earlier = F.expr(f"loaded_at < TIMESTAMP_NTZ '{cut.isoformat()}'")

@@ -42,7 +42,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         F.when(source == provider, F.from_json(body, f"{field} {ARTICLES}", _STRICT_JSON)[field])
         for provider, field in ARTICLE_LISTS.items()
     ]
-    status = "CASE WHEN articles IS NOT NULL THEN 'ok' WHEN _valid THEN 'no_list' ELSE 'corrupt' END"
+    status = "if(articles IS NOT NULL, 'ok', if(_valid, 'no_list', 'corrupt'))"
     return (
         payloads.withColumns({"date": F.to_date("fetched_at"), "_valid": _is_json_object(body)})
         .withColumn("articles", F.when(F.col("_valid"), F.coalesce(*lists)))

@@ -27,13 +27,15 @@ def _each_once(headlines: DataFrame, *columns: str) -> DataFrame:
 
 def _keep_aggregate(aggregate: DataFrame, path: str, keys: list[str], period: str) -> StreamingJob:
     """Store a streaming aggregate with a ``date`` column, writing only the groups that changed."""
-    table = VersionedTable(aggregate.sparkSession, path, aggregate.schema.toNullable().toDDL(), period)
+    table = VersionedTable(
+        aggregate.sparkSession, path, aggregate.schema.toNullable().toDDL(), period
+    )
     writer = for_each_batch(path, lambda changed: table.upsert(changed, keys), aggregate)
     return StreamingJob([writer], table.read)
 
 
 def ingest_feeds(payloads: DataFrame, path: str, period: str = "month") -> StreamingJob:
-    """Merge each batch of responses into the distinct headlines, and log each provider's failures."""
+    """Merge each batch of responses into the distinct headlines, logging failures per provider."""
     table = HeadlineTable(payloads.sparkSession, path, period)
 
     def ingest(parsed: DataFrame) -> None:
@@ -49,12 +51,16 @@ def score_headlines(headlines: DataFrame, path: str, *scorers: TitleScorer) -> S
     """Append each headline once, with its lexicon score and tone."""
     columns = ["source", "title", "date"]
     scored = score_titles(_each_once(headlines, *columns), *scorers)
-    return append_to(path, scored.select("headline_id", *columns, "vader_compound", "finbert_sentiment"))
+    return append_to(
+        path, scored.select("headline_id", *columns, "vader_compound", "finbert_sentiment")
+    )
 
 
 def track_daily_mood(headlines: DataFrame, path: str, *scorers: TitleScorer) -> StreamingJob:
     """Keep each date's mood current. No watermark applies, so any past date can be corrected."""
-    scored = score_titles(_each_once(headlines.where("date IS NOT NULL"), "date", "title"), *scorers)
+    scored = score_titles(
+        _each_once(headlines.where("date IS NOT NULL"), "date", "title"), *scorers
+    )
     return _keep_aggregate(daily_mood(scored), path, ["date"], "year")
 
 

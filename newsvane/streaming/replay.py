@@ -27,7 +27,9 @@ def cut_by_arrival(rows: DataFrame, arrival: str, n_deliveries: int) -> list[Dat
     days = rows.selectExpr(f"approx_percentile(date({arrival}), array({shares}), 100)").first()[0]
     reached = [F.expr(f"{arrival} >= TIMESTAMP_NTZ '{day}'") for day in days or ()]
     return [
-        rows.where(started & ~ended) for started, ended in pairwise([F.lit(True), *reached, F.lit(False)])
+        rows.where(started & ~ended) for started, ended in pairwise(
+            [F.lit(True), *reached, F.lit(False)]
+        )
     ]
 
 

@@ -67,7 +67,9 @@ def for_each_batch(
     Several streams run as one query, so they share one record of progress and never race for the
     same tables. After a failure the last batch comes again, so ``handle`` must be repeatable.
     """
-    tagged = union_by_name(*(rows.select(F.struct("*").alias(f"s{n}")) for n, rows in enumerate(streams)))
+    tagged = union_by_name(
+        *(rows.select(F.struct("*").alias(f"s{n}")) for n, rows in enumerate(streams))
+    )
 
     def split(batch: DataFrame, _batch_id: int) -> None:
         handle(*(batch.where(F.isnotnull(tag)).select(f"{tag}.*") for tag in batch.columns))

@@ -20,7 +20,9 @@ from newsvane.sources.catalog import PRICE_FIELDS
 # Three stretches with long gaps between them; the last spans a change to winter time.
 DAYS = [
     first + timedelta(offset)
-    for first, length in ((date(2023, 12, 18), 24), (date(2024, 6, 20), 24), (date(2024, 10, 24), 52))
+    for first, length in (
+        (date(2023, 12, 18), 24), (date(2024, 6, 20), 24), (date(2024, 10, 24), 52)
+    )
     for offset in range(length)
 ]
 TRADING_DAYS = [day for day in DAYS if day.weekday() < 5]
@@ -70,7 +72,8 @@ PRICE_FILES = (
     "",
     "date,symbol,adj_close\n",
     "date,symbol,close\n2024-01-02,ACME,3\n",
-    '\ufeffSymbol, Date ,"Adj Close",remark,adj_close\r\n acme ,2024-01-02T09:00,-1.5,"a, ""b""",7\r\n'
+    '\ufeffSymbol, Date ,"Adj Close",remark,adj_close\r\n'
+    ' acme ,2024-01-02T09:00,-1.5,"a, ""b""",7\r\n'
     '\r\n00417, 2024-01-03 ,"1,204.50",,8\r\n,2024-01-04,1,,9\r\nZED,2024-02-30,1,,1\r\n',
     "date,symbol,adj_close,volume\ndate,symbol,adj_close,volume\n2024-01-02,B,NA,10\n"
     '2024-01-02,B,NA,10\n2024-01-03,B,1\n2024-01-03,B,1,2,3\n2024-1-4,B,1,2\n2024-01-05,B,"2",NaN',
@@ -134,9 +137,16 @@ def _feed_payloads(random: Random) -> list[dict]:
         source = random.choice(PROVIDERS)
         odd = (None, {}, {"title": "without a url"})
         articles = [_sometimes(random, _article(random), *odd) for _ in range(6)]
-        responses.append((source, json.dumps({"data" if source == "Mediastack" else "articles": articles})))
+        responses.append(
+            (source, json.dumps({"data" if source == "Mediastack" else "articles": articles}))
+        )
     return [
-        {"payload_id": n, "source": source, "fetched_at": _at(random.choice(DAYS), 23.5), "body": body}
+        {
+            "payload_id": n,
+            "source": source,
+            "fetched_at": _at(random.choice(DAYS), 23.5),
+            "body": body,
+        }
         for n, (source, body) in enumerate(responses)
     ]
 
@@ -181,14 +191,18 @@ def _trade_labels(random: Random) -> list[dict]:
     rows = []
     for number in range(400):
         day = random.choice(DAYS).isoformat()
-        odd_days = (None, "2024-02-30", "soon", f"\u00a0{day} ", f"{day}T10:00", f"{day}x", "2024-1-5")
+        odd_days = (
+            None, "2024-02-30", "soon", f"\u00a0{day} ", f"{day}T10:00", f"{day}x", "2024-1-5"
+        )
         rows.append(
             {
                 "label_id": number,
                 "date": _sometimes(random, day, *odd_days, rate=0.2),
                 "symbol": _spelling(random, random.choice(SYMBOLS)),
                 "direction": "up",
-                "label": random.choice((" Buy\t", "BEAR", "1", "0", "true", "short", "1.0", "HOLD", None)),
+                "label": random.choice(
+                    (" Buy\t", "BEAR", "1", "0", "true", "short", "1.0", "HOLD", None)
+                ),
             }
         )
     return rows
@@ -206,7 +220,9 @@ def _score_log(random: Random) -> list[dict]:
                 "model": model,
                 "date": day,
                 "symbol": _sometimes(random, random.choice(SYMBOLS), "acme"),
-                "score": _sometimes(random, random.choice(scores[model]), None, math.nan, 1.5, -0.1),
+                "score": _sometimes(
+                    random, random.choice(scores[model]), None, math.nan, 1.5, -0.1
+                ),
                 "scored_at": _at(day, random.choice((20, 20, 4000))),
             }
         )
@@ -246,7 +262,9 @@ def _forest_trees(random: Random) -> list[dict]:
         else:
             feature = random.choice(list(thresholds))
             nodes[place].update(feature=feature, threshold=random.choice(thresholds[feature]))
-            nodes[place].update(right_node=grow(nodes, depth - 1), left_node=grow(nodes, depth // 2))
+            nodes[place].update(
+                right_node=grow(nodes, depth - 1), left_node=grow(nodes, depth // 2)
+            )
         return place
 
     trees = [{"tree_id": 3 * number, "nodes": []} for number in range(6)]

@@ -31,8 +31,12 @@ def test_distinct_articles(spark, folder):
 def test_frequent_unknown_words(spark, folder):
     headlines = sql_result(folder, "unique_headlines").to_pandas()
     english = headlines[headlines.lang.str.lower() == "en"]
-    tokens = english.merge(sql_result(folder, "title_tokens").to_pandas(), on="title").token.dropna()
-    counts = Counter(tokens[~tokens.isin(pd.read_parquet(f"{folder}/sentiment_lexicon.parquet").token)])
+    tokens = english.merge(
+        sql_result(folder, "title_tokens").to_pandas(), on="title"
+    ).token.dropna()
+    counts = Counter(
+        tokens[~tokens.isin(pd.read_parquet(f"{folder}/sentiment_lexicon.parquet").token)]
+    )
     found, total = dict(tuples(news.approx_unscored_words(spark, folder))), counts.total()
     assert found.keys() >= {token for token, count in counts.items() if count >= 0.005 * total}
     assert min(counts[token] for token in found) >= 0.004 * total
@@ -63,7 +67,9 @@ def test_tone_shares_are_exact_on_small_days_and_close_on_large_ones(spark, fold
 
 def test_a_sample_is_spread_evenly_and_does_not_depend_on_the_layout(spark):
     archive = spark.range(20_000).select(
-        F.expr("id DIV 2 AS headline_id"), F.expr("DATE '2024-01-01' AS date"), F.expr("'' AS title")
+        F.expr("id DIV 2 AS headline_id"), F.expr("DATE '2024-01-01' AS date"), F.expr(
+            "'' AS title"
+        )
     )
     first, second = (
         sorted(row.headline_id for row in sample_per_date(rows, 400).collect())

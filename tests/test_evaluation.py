@@ -46,22 +46,30 @@ def test_metrics_per_symbol_from_known_confusion_counts(spark):
 
 def test_a_class_that_never_occurs_has_no_row_and_no_weight_in_the_means(spark):
     report = class_report(predictions(spark, A=(0, 0, 0, 2)))
-    assert tuples(report) == [(scope, 1.0, 1.0, 1.0, 2, 1.0) for scope in ("1", "macro", "weighted")]
+    assert tuples(report) == [
+        (scope, 1.0, 1.0, 1.0, 2, 1.0) for scope in ("1", "macro", "weighted")
+    ]
     assert class_report(predictions(spark)).isEmpty()
 
 
 def test_the_roc_area_is_exact_when_a_group_spans_many_ranges(spark, many_partitions):
     random = np.random.default_rng(3)
-    rows = pd.DataFrame({"model": random.choice(["a", "a", "b"], 900), "p_up": random.random(900).round(2)})
+    rows = pd.DataFrame(
+        {"model": random.choice(["a", "a", "b"], 900), "p_up": random.random(900).round(2)}
+    )
     rows["label"] = (random.random(900) < rows.p_up).astype(int)
-    expected = [(model, roc_area(group.label, group.p_up)) for model, group in rows.groupby("model")]
+    expected = [
+        (model, roc_area(group.label, group.p_up)) for model, group in rows.groupby("model")
+    ]
     quality = ranking_quality(spark.createDataFrame(rows), ["model"])
     assert_same_rows(quality.select("model", "roc_area"), expected)
 
 
 def test_growth_can_turn_negative(spark):
     rows = [("m", day(0), "BUY", 1.0), ("m", day(1), "HOLD", 5.0), ("m", day(2), "SELL", 1.5)]
-    curve = equity_curve(table(spark, "model string, date date, signal string, fwd_return double", rows))
+    curve = equity_curve(
+        table(spark, "model string, date date, signal string, fwd_return double", rows)
+    )
     assert tuples(curve.orderBy("date").select("growth", "drawdown")) == [(2, 0), (2, 0), (-1, 1.5)]
 
 

@@ -114,9 +114,13 @@ def test_tension_is_optional_but_prices_are_not(spark, awkward_dir, tmp_path):
         merge_market_features(spark, tmp_path)
 
 
-def test_the_stored_table_has_each_symbols_rows_together_in_date_order(spark, awkward_dir, tmp_path):
+def test_the_stored_table_has_each_symbols_rows_together_in_date_order(
+    spark, awkward_dir, tmp_path
+):
     build_labeled_features(spark, awkward_dir, tmp_path)
-    parts = [pq.read_table(file, columns=["symbol", "date"]) for file in tmp_path.rglob("*.parquet")]
+    parts = [
+        pq.read_table(file, columns=["symbol", "date"]) for file in tmp_path.rglob("*.parquet")
+    ]
     assert all(tuples(part) == sorted(tuples(part)) for part in parts)
     stretches = [symbol for part in parts for symbol, _ in groupby(part["symbol"].to_pylist())]
     assert len(stretches) == len(set(stretches)) > 1
@@ -127,5 +131,7 @@ def test_bar_versions_are_the_same_when_crowded_keys_are_split(spark, awkward_di
     expected = sql_result(awkward_dir, "price_version_history")
     assert_same_rows(bar_versions(bars, max_bars_per_task=1), expected)
     rarely_changing = (f"double(month(loaded_at) = 7) AS {name}" for name in bars.columns[2:-2])
-    one_key = bars.selectExpr("DATE '2024-01-01' AS date", "'A' AS symbol", *rarely_changing, *bars.columns[-2:])
+    one_key = bars.selectExpr(
+        "DATE '2024-01-01' AS date", "'A' AS symbol", *rarely_changing, *bars.columns[-2:]
+    )
     assert_same_rows(bar_versions(one_key, max_bars_per_task=1), bar_versions(one_key))

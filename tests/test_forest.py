@@ -31,7 +31,9 @@ def planted(spark, relabel=None):
     rows = []
     for n in range(3000):
         move, mood = random.normal(), random.normal() if n % 5 else None
-        rows.append((day(n // 20), f"S{n % 20}", mood, move, int(move + random.normal(0, 0.5) > 0.4)))
+        rows.append(
+            (day(n // 20), f"S{n % 20}", mood, move, int(move + random.normal(0, 0.5) > 0.4))
+        )
     frame = table(spark, SCHEMA, rows)
     return build_training_set(frame.withColumn("label", F.expr(relabel)) if relabel else frame)
 
@@ -73,7 +75,9 @@ def test_every_branch_has_every_tree(outcome):
 def test_the_reloaded_model_gives_exactly_the_probabilities_of_the_fitted_one(training, outcome):
     rows = training.rows.selectExpr("*", "0 AS fit", "split = 'train' AS is_train").repartition(3)
     fitted = fit_and_score(rows, {"p_up": Variant(training.features, SETTINGS)})
-    assert sorted(tuples(fitted.drop("fit"))) == sorted(tuples(outcome.predictions.drop("prediction")))
+    assert sorted(tuples(fitted.drop("fit"))) == sorted(
+        tuples(outcome.predictions.drop("prediction"))
+    )
 
 
 def test_test_labels_do_not_influence_the_model_and_column_order_does_not_matter(
@@ -87,14 +91,17 @@ def test_test_labels_do_not_influence_the_model_and_column_order_does_not_matter
 
 
 def test_unseen_symbols_and_missing_features_are_still_scored(spark, outcome):
-    rows = table(spark, "date date, symbol string, ret_1d double", [(day(0), "UP", 3.0), (day(0), "DOWN", -3.0)])
+    moves = [(day(0), "UP", 3.0), (day(0), "DOWN", -3.0)]
+    rows = table(spark, "date date, symbol string, ret_1d double", moves)
     p_up = {symbol: p for _, symbol, p in tuples(outcome.model.score(rows))}
     assert p_up["UP"] > 0.8 and p_up["DOWN"] < 0.2
 
 
 def test_importance_finds_the_planted_feature(training, outcome):
     ranking = permutation_importance(outcome.model, training).orderBy("place").toPandas()
-    assert ranking.feature[0] == "ret_1d" and set(ranking.feature[1:]) == {"vader_compound", "sym_*"}
+    assert ranking.feature[0] == "ret_1d" and set(ranking.feature[1:]) == {
+        "vader_compound", "sym_*"
+    }
     assert ranking.importance.sum() == pytest.approx(1)
     assert ranking.brier_increase[0] > 0.1 > 10 * ranking.brier_increase[1:].max()
 
@@ -116,7 +123,9 @@ def test_a_missing_or_empty_model_is_an_error(spark, awkward_dir, tmp_path):
 
 def test_a_table_of_trees_too_large_to_broadcast_scores_the_same(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(cells, "TREES_PER_GROVE", 1)
-    model = forest_from_table(Inputs(spark, awkward_dir).read("forest_trees"), max_broadcast_nodes=5)
+    model = forest_from_table(
+        Inputs(spark, awkward_dir).read("forest_trees"), max_broadcast_nodes=5
+    )
     assert isinstance(model, PartitionedForest)
     rows = spark.createDataFrame(sql_result(awkward_dir, "build_labeled_features"))
     expected = sql_result(awkward_dir, "backfill_signal_history").select(["date", "symbol", "p_up"])
@@ -134,5 +143,7 @@ def test_the_impact_of_missing_features_matches_brute_force(spark, awkward_dir):
         flipped = ((p_up >= buy) != (changed >= buy)) | ((p_up <= sell) != (changed <= sell))
         change = (changed - p_up).abs()
         expected.append((feature, len(rows), change.mean(), change.max(), int(flipped.sum())))
-    impact = signals.missing_feature_impact(spark, awkward_dir, thresholds=SignalThresholds(buy, sell))
+    impact = signals.missing_feature_impact(
+        spark, awkward_dir, thresholds=SignalThresholds(buy, sell)
+    )
     assert_same_rows(impact, expected)

@@ -27,7 +27,9 @@ def test_symbols_lose_all_edge_space_but_keep_leading_zeros(spark):
 
 def test_only_real_iso_days_parse(spark):
     valid = dict.fromkeys(["2024-02-29", " 2024-02-29T25:00", "2024-02-29 x"], date(2024, 2, 29))
-    invalid = dict.fromkeys(["2023-02-29", "2024-2-9", "2024-02-29x", "2024", "0000-01-01", "", None])
+    invalid = dict.fromkeys(
+        ["2023-02-29", "2024-2-9", "2024-02-29x", "2024", "0000-01-01", "", None]
+    )
     check(spark, "string", valid | invalid, cleaning.parse_day)
 
 

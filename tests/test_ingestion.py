@@ -57,7 +57,9 @@ def test_the_price_range_is_a_setting_and_an_empty_one_is_an_error(spark, awkwar
 
 def test_wide_columns_unpivot_to_our_symbols(spark):
     schema = "Date string, `Adj Close_007.KS` double, `Volume_007.KS` int, `Adj Close_AB` double"
-    wide = table(spark, schema, [("2024-01-01", 1.5, 10, 2.5), ("2024-01-02 00:00", None, None, 3.0)])
+    wide = table(
+        spark, schema, [("2024-01-01", 1.5, 10, 2.5), ("2024-01-02 00:00", None, None, 3.0)]
+    )
     aliases = table(spark, "ticker string, symbol string", [("007.KS", "BOND"), ("AB", "AB")])
     long = map_tickers(unpivot_ticker_columns(wide, ["007.KS", "AB"]), aliases)
     assert_same_rows(
@@ -98,6 +100,8 @@ def test_rejected_files_and_lines_are_quarantined_with_a_reason(spark, awkward_d
 def test_a_plain_folder_of_price_files_loads(spark, tmp_path):
     Path(tmp_path, "acme.csv").write_text("Symbol,Date,Adj Close\nacme,2024-01-01,1.5\n")
     loaded = prices.load_price_files(spark, "unused", folder=str(tmp_path))
-    assert tuples(loaded.select("line_no", "date", "symbol", "adj_close")) == [(2, day(0), "ACME", 1.5)]
+    assert tuples(loaded.select("line_no", "date", "symbol", "adj_close")) == [
+        (2, day(0), "ACME", 1.5)
+    ]
     with pytest.raises(MissingInputError):
         prices.load_price_files(spark, "unused", folder=f"{tmp_path}/absent")

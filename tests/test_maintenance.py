@@ -49,7 +49,9 @@ def test_incoming_prices_replace_all_values_but_padding_is_skipped(spark, tmp_pa
 
 
 def test_features_survive_scattered_empty_and_failed_deliveries(spark, awkward_dir, tmp_path):
-    raw, store = Inputs(spark, awkward_dir).read("price_bars"), MarketFeatureHistory(spark, tmp_path)
+    raw, store = Inputs(spark, awkward_dir).read("price_bars"), MarketFeatureHistory(
+        spark, tmp_path
+    )
     held_back = F.expr("bar_id % 97 = 5 OR date = '2024-06-25'").eqNullSafe(True)
     new_symbol = F.expr("symbol ILIKE '%zed%'").eqNullSafe(True)
     store.apply(raw.limit(0))
@@ -82,7 +84,9 @@ def test_the_newest_features_follow_withdrawn_prices_and_other_symbols_dates(spa
     assert_same_rows(store.read().select(*columns), expected)
 
 
-def test_each_title_is_scored_once_and_a_repeated_delivery_changes_nothing(spark, awkward_dir, tmp_path):
+def test_each_title_is_scored_once_and_a_repeated_delivery_changes_nothing(
+    spark, awkward_dir, tmp_path
+):
     inputs = Inputs(spark, awkward_dir)
     store = DailyMoodStore(spark, tmp_path, inputs.lexicon_scorer(), inputs.tone_model())
     store.apply(inputs.headlines.limit(0), "empty")

@@ -22,7 +22,9 @@ def test_the_feature_table_shuffles_the_panel_once_and_stays_in_the_jvm(spark, s
     inputs = Inputs(spark, small_dir)
     plan = plan_of(inputs.features(inputs.tone_model()))
     assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", plan)) == 1
-    assert not re.search("Python|Pandas|Arrow|SortMergeJoin|NestedLoop|Cartesian|SinglePartition", plan)
+    assert not re.search(
+        "Python|Pandas|Arrow|SortMergeJoin|NestedLoop|Cartesian|SinglePartition", plan
+    )
     assert "ReadSchema: struct<headline_id:bigint,title:string,date:date>" in plan
 
 
@@ -50,7 +52,9 @@ def test_the_calendar_is_not_searched_once_per_headline(spark, small_dir):
 
 
 def test_a_hot_word_is_split_when_the_aliases_are_too_many_to_broadcast(spark):
-    titles = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 'hot', id || 'x') AS title")
+    titles = spark.range(0, 30_000, 1, 8).selectExpr(
+        "id", "if(id % 3 = 0, 'hot', id || 'x') AS title"
+    )
     aliases = materialize(spark.range(100).selectExpr("if(id = 0, 'HOT', id || 'Y') AS symbol"))
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -36,7 +36,9 @@ def ingested_dir(awkward_dir, tmp_path_factory):
     return folder
 
 
-def test_a_stopped_run_ends_like_an_unbroken_one(spark, awkward_dir, ingested_dir, tmp_path, caplog):
+def test_a_stopped_run_ends_like_an_unbroken_one(
+    spark, awkward_dir, ingested_dir, tmp_path, caplog
+):
     with caplog.at_level("INFO", "newsvane"):
         labeled = runs.resume_stopped_run(spark, awkward_dir, tmp_path)
     assert_same_rows(labeled, sql_result(ingested_dir, "build_labeled_features"))
@@ -77,7 +79,9 @@ def test_a_failed_stage_stops_the_run_and_is_named(spark, awkward_dir, tmp_path)
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["headlines"]
 
 
-def test_the_command_line_passes_settings_and_stores_the_result(spark, awkward_dir, tmp_path, capsys):
+def test_the_command_line_passes_settings_and_stores_the_result(
+    spark, awkward_dir, tmp_path, capsys
+):
     arguments = ["signals_from_scores", "--data", awkward_dir, "--out", str(tmp_path), "--buy", "0"]
     assert cli.main(arguments) == 0
     stored = spark.read.parquet(f"{tmp_path}/signals_from_scores")

@@ -84,7 +84,8 @@ def test_the_full_rules_give_the_published_example_scores(spark, full_scorer):
         "The book was good.": 0.4404,
         "At least it isn't a horrible book.": 0.431,
         "The book was only kind of good.": 0.3832,
-        "The plot was good, but the characters are uncompelling and the dialog is not great.": -0.7042,
+        "The plot was good, but the characters are uncompelling "
+        "and the dialog is not great.": -0.7042,
         "Today SUX!": -0.5461,
         "Not bad at all": 0.431,
     }
@@ -145,7 +146,9 @@ def test_a_missing_transformer_is_an_error(tmp_path):
         TransformerToneModel.from_onnx(str(tmp_path))
 
 
-def test_the_trained_tone_model_beats_the_commonest_label_on_later_titles(spark, medium_dir, tmp_path):
+def test_the_trained_tone_model_beats_the_commonest_label_on_later_titles(
+    spark, medium_dir, tmp_path
+):
     result = sentiment.train_tone_model(spark, medium_dir, tmp_path).toPandas()
     labeled = result.dropna(subset="tone_label")
     accuracy = (labeled.tone_label == labeled.predicted_tone).mean()

@@ -38,7 +38,9 @@ def test_the_split_counts_rows_and_balances_the_train_classes(spark):
 
 def test_folds_expand_and_never_train_on_the_future(spark):
     training = build_training_set(labeled(spark, [1] * 13))
-    spans = expanding_folds(training).groupBy("fold", "role").agg(F.min("position"), F.max("position"))
+    spans = expanding_folds(training).groupBy("fold", "role").agg(
+        F.min("position"), F.max("position")
+    )
     assert sorted(tuples(spans)) == [
         (0, "train", 0, 3),
         (0, "validate", 4, 5),

@@ -19,7 +19,9 @@ class Disorder:
     """Lands tables in two random, overlapping deliveries."""
 
     def __init__(self, spark, data_dir, folder):
-        self.inputs, self.out, self._folder, self._tables = Inputs(spark, data_dir), f"{folder}/out", folder, []
+        self.inputs, self.out, self._folder, self._tables = Inputs(
+            spark, data_dir
+        ), f"{folder}/out", folder, []
 
     def stream(self, name):
         (self._folder / name).mkdir()
@@ -29,7 +31,9 @@ class Disorder:
     def land(self, delivery):
         for name in self._tables:
             rows = self.inputs.read(name)
-            part = rows.where(f"pmod(xxhash64({rows.columns[0]}), 5) IN (0, {delivery + 1}, {delivery + 3})")
+            part = rows.where(
+                f"pmod(xxhash64({rows.columns[0]}), 5) IN (0, {delivery + 1}, {delivery + 3})"
+            )
             part.write.parquet(f"{self._folder}/{name}/{delivery}")
 
     def check(self, job, statement):
@@ -71,7 +75,9 @@ def test_market_features(feed):
 
 
 def test_signals(feed):
-    bars, headlines, inputs = feed.stream("price_bars"), feed.stream("headline_archive"), feed.inputs
+    bars, headlines, inputs = feed.stream("price_bars"), feed.stream(
+        "headline_archive"
+    ), feed.inputs
     job = markets.track_signals(
         bars, headlines, feed.out, inputs.forest(), inputs.lexicon_scorer(), inputs.tension
     )
@@ -93,7 +99,9 @@ def test_a_crash_between_storing_a_batch_and_recording_it_doubles_nothing(spark,
         raise OSError("lost power")
 
     feed.land(0)
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="power"
+    ):
         patch.setattr(VersionedTable, "replace", store_and_crash)
         job.catch_up(spark)
     feed.land(1)
@@ -105,13 +113,17 @@ def test_every_headline_is_either_in_four_windows_or_set_aside(spark, awkward_di
     windows = streams.stream_sliding_sentiment(spark, awkward_dir, tmp_path).toPandas()
     stale = spark.read.parquet(f"{tmp_path}/live_sliding_mood/stale").toPandas()
     assert stale.headline_id.is_unique and len(stale) > 0
-    assert windows.n_headlines.sum() / 4 + len(stale) == len(sql_result(awkward_dir, "unique_headlines"))
+    assert windows.n_headlines.sum() / 4 + len(stale) == len(
+        sql_result(awkward_dir, "unique_headlines")
+    )
     assert len(list(tmp_path.glob("live_sliding_mood/windows/_progress/commits/[0-9]"))) == 3
 
 
 def test_deliveries_cover_a_table_in_order_of_arrival(spark, awkward_dir):
     bars = Inputs(spark, awkward_dir).read("price_bars")
-    first, second, third = (part.toPandas().loaded_at for part in cut_by_arrival(bars, "loaded_at", 3))
+    first, second, third = (
+        part.toPandas().loaded_at for part in cut_by_arrival(bars, "loaded_at", 3)
+    )
     assert len(first) + len(second) + len(third) == bars.count()
     assert first.max() < second.min() and second.max() < third.min()
 

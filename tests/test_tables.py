@@ -41,7 +41,9 @@ def test_csv_output_is_standard(spark, tmp_path):
 
 
 def test_csv_input_is_matched_by_name_and_extra_columns_are_inferred(spark, tmp_path):
-    Path(tmp_path, "tension_scores.csv").write_bytes(b"sea_tension,symbol,date\r\n0.5,007,2024-01-01\r\n")
+    Path(tmp_path, "tension_scores.csv").write_bytes(
+        b"sea_tension,symbol,date\r\n0.5,007,2024-01-01\r\n"
+    )
     assert tuples(Catalog(spark, str(tmp_path)).read("tension_scores")) == [(0.5, "007", day(0))]
 
 

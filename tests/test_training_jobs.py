@@ -118,7 +118,9 @@ def test_each_symbol_with_enough_history_gets_its_own_split(spark, medium_dir, t
 
 def test_a_symbols_own_model_ignores_other_symbols(awkward_training):
     others_flipped = F.expr("if(symbol = 'ACME', label, 1 - label)")
-    changed = replace(awkward_training, rows=awkward_training.rows.withColumn("label", others_flipped))
+    changed = replace(
+        awkward_training, rows=awkward_training.rows.withColumn("label", others_flipped)
+    )
     before, after = (
         tuples(experiments.fit_each_symbol(rows, FEW_TREES, 5).where("symbol = 'ACME'"))
         for rows in (awkward_training, changed)
@@ -167,11 +169,14 @@ def test_regimes_are_a_converged_and_repeatable_grouping(spark, small_dir):
     centres = points.groupby(rows.regime).mean().to_numpy()
     nearest = np.linalg.norm(points.to_numpy()[:, None] - centres, axis=2).argmin(axis=1)
     assert (nearest == rows.regime).mean() >= 0.995
-    assert_same_rows(baselines.cluster_regimes(spark.createDataFrame(features).repartition(3)), regimes)
+    assert_same_rows(
+        baselines.cluster_regimes(spark.createDataFrame(features).repartition(3)), regimes
+    )
 
 
 def test_four_distinct_points_give_four_regimes_however_uneven(spark):
     values = [0.0] * 300 + [1e-3, 2e-3, 50.0]
-    rows = table(spark, "date date, symbol string, x double", [(day(n), "A", x) for n, x in enumerate(values)])
+    points = [(day(n), "A", x) for n, x in enumerate(values)]
+    rows = table(spark, "date date, symbol string, x double", points)
     sizes = baselines.cluster_regimes(rows, ["x"]).groupBy("regime").count()
     assert sorted(size for _, size in tuples(sizes)) == [1, 1, 1, 300]

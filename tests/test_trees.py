@@ -41,7 +41,9 @@ def depth(nodes, place=0):
 
 @settings(max_examples=60, deadline=None, derandomize=True)
 @given(st.integers(1, 200), st.integers(1, 40), st.integers(1, 6), st.none() | st.integers(1, 4))
-def test_trees_keep_their_limits_and_vote_like_a_walk_by_hand(n_rows, n_symbols, min_leaf, max_depth):
+def test_trees_keep_their_limits_and_vote_like_a_walk_by_hand(
+    n_rows, n_symbols, min_leaf, max_depth
+):
     rows = cell(n_rows, n_symbols, seed=n_rows)
     grown = unpack(pack(grow(rows, min_leaf=min_leaf, max_depth=max_depth)))
     trees, records = grown.to_pylist(), rows.to_pylist()
