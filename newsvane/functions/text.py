@@ -35,5 +35,6 @@ def matched_keywords(text: ColumnOrName, keywords: Sequence[str]) -> Column:
     if not keywords or not all(keywords):
         raise ValueError("keywords must be a non-empty list of non-empty words")
     choices = "|".join(re.escape(word) for word in sorted(keywords, key=len, reverse=True))
-    pattern = rf"(?:\A|[^{_LETTER_OR_DIGIT}])((?i:{choices}))(?![{_LETTER_OR_DIGIT}])"
-    return F.sort_array(F.array_distinct(lower_each(F.regexp_extract_all(text, F.lit(pattern), 1))))
+    pattern = F.lit(f"[^{_LETTER_OR_DIGIT}]((?i:{choices}))(?![{_LETTER_OR_DIGIT}])")
+    found = F.regexp_extract_all(F.concat(F.lit(" "), text), pattern, 1)
+    return F.sort_array(F.array_distinct(lower_each(found)))

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvane.maintenance.bars import CurrentBars, StoredCalendar
 from newsvane.operators.calendar import TradingCalendar
-from newsvane.operators.market import LOOKBACK, MARKET_FEATURES, add_market_features
+from newsvane.operators.market import (
+    LOOKBACK,
+    MARKET_FEATURES,
+    add_market_features,
+    market_feature_table,
+)
 from newsvane.operators.prices import PANEL_KEY, clean_bars
 from newsvane.operators.relational import union_by_name
 from newsvane.sources.scratch import cached
@@ -18,7 +25,7 @@ FEATURE_SCHEMA = "date date, symbol string, " + ", ".join(
 )
 
 
-class _FeatureStore:
+class _FeatureStore(ABC):
     """Current bars, a calendar and a feature table in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month") -> None:
@@ -35,16 +42,16 @@ class _FeatureStore:
 
         The calendar is saved last, so a retry after a failure still sees which dates are new.
         """
-        with cached(clean_bars(bars)) as delivery:
-            days = self._bars.merge(delivery)
-            if days:
-                known = self._calendar.load()
-                self._refresh(delivery.select(*PANEL_KEY), days, known)
-                self._calendar.save(known | days)
-
+        delivery = clean_bars(bars)
+        days = self._bars.merge(delivery)
+        if days:
+            known = self._calendar.load()
+            self._refresh(delivery.select(*PANEL_KEY), days, known)
+            self._calendar.save(known | days)
+
+    @abstractmethod
     def _refresh(self, keys: DataFrame, days: TradingCalendar, known: TradingCalendar) -> None:
         """Update the features for delivered ``keys`` on ``days``, given the calendar before."""
-        raise NotImplementedError
 
     def _compute(
         self, cells: DataFrame, calendar: TradingCalendar, days: TradingCalendar
@@ -63,34 +70,48 @@ class MarketFeatureHistory(_FeatureStore):
     """The market features of every symbol and date."""
 
     def _refresh(self, keys: DataFrame, days: TradingCalendar, known: TradingCalendar) -> None:
-        calendar = known | days
-        newest = known.last(1)
-        old_symbols = self._features.read(self._features.periods(newest)).where(newest.spans())
-        new_symbols = keys.select("symbol").distinct().join(old_symbols, "symbol", "left_anti")
-        changed = union_by_name(keys, (days - known).grid(old_symbols))
-        stale_days = calendar.around(days, after=LOOKBACK)
-        if not new_symbols.isEmpty():
-            changed, stale_days = changed.unionByName(calendar.grid(new_symbols)), calendar
-
-        # Each change claims the rows up to the next one that it reaches, and the rows before it
-        # that the previous change did not claim. So every cell appears once.
-        series = "OVER (PARTITION BY symbol ORDER BY change)"
-        unclaimed = f"lag(change + {LOOKBACK + 1}, 1, 0) {series}"
-        following = f"lead(change, 1, {len(calendar)}) {series}"
-        cells = (
-            calendar.number(changed)
-            .selectExpr("symbol", "day_no AS change")
-            .distinct()
-            .selectExpr(
-                "*",
-                f"least(change, greatest(change - {LOOKBACK}, {unclaimed})) AS first",
-                f"least(change + {LOOKBACK}, {following} - 1) AS last",
-            )
-            .selectExpr("symbol", "change", "explode(sequence(first, last)) AS day_no")
-            .selectExpr("symbol", "day_no", "day_no >= change AS wanted")
+        calendar, newest = known | days, known.last(1)
+
+        def whole_history(bars: DataFrame) -> DataFrame:
+            return market_feature_table(calendar.align(bars.select(*PANEL_KEY, "adj_close")))
+
+        if not known:
+            self._features.overwrite(whole_history(self._bars.read()))
+            return
+        symbols = self._features.read(self._features.periods(newest)).where(newest.spans())
+        changed = keys.join(symbols, "symbol", "left_semi").unionByName(
+            (days - known).grid(symbols)
+        )
+        needed_days = calendar.around(days, before=LOOKBACK, after=LOOKBACK)
+        fresh = self._compute(_cells_reached_by(changed, calendar), calendar, needed_days)
+        newcomers = keys.join(symbols, "symbol", "left_anti").select("symbol").distinct()
+        if not newcomers.isEmpty():
+            their_bars = self._bars.read_near(days).join(newcomers, "symbol", "left_semi")
+            fresh = fresh.unionByName(whole_history(their_bars))
+        self._features.upsert(fresh, PANEL_KEY)
+
+
+def _cells_reached_by(changed: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """The cells whose features the ``changed`` keys affect, and the cells that those look back on.
+
+    Each change claims the rows that it reaches up to the next change, and the rows before it that
+    the previous change did not claim. So every cell appears once.
+    """
+    series = "OVER (PARTITION BY symbol ORDER BY change)"
+    unclaimed = f"lag(change + {LOOKBACK + 1}, 1, 0) {series}"
+    following = f"lead(change, 1, {len(calendar)}) {series}"
+    return (
+        calendar.number(changed)
+        .selectExpr("symbol", "day_no AS change")
+        .distinct()
+        .selectExpr(
+            "*",
+            f"least(change, greatest(change - {LOOKBACK}, {unclaimed})) AS first",
+            f"least(change + {LOOKBACK}, {following} - 1) AS last",
         )
-        needed_days = calendar.around(stale_days, before=LOOKBACK)
-        self._features.upsert(self._compute(cells, calendar, needed_days), PANEL_KEY)
+        .selectExpr("symbol", "change", "explode(sequence(first, last)) AS day_no")
+        .selectExpr("symbol", "day_no", "day_no >= change AS wanted")
+    )
 
 
 class LatestMarketFeatures(_FeatureStore):

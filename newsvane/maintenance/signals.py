@@ -28,7 +28,6 @@ from newsvane.operators.signals import (
 )
 from newsvane.settings import SignalThresholds
 from newsvane.sources.catalog import SCHEMAS
-from newsvane.sources.scratch import cached
 from newsvane.sources.versioned import VersionedTable
 
 
@@ -84,20 +83,20 @@ class LiveSignals:
 
     def apply(self, bars: DataFrame, headlines: DataFrame) -> None:
         """Take in raw bars and headlines, either of which may be empty, and rescore all symbols."""
-        with cached(clean_bars(bars)) as delivery:
-            calendar = self._calendar.load() | TradingCalendar.of(delivery)
-            self._keep_news(headlines, max(calendar, default=None))
-            if not calendar:
-                return
-            recent = calendar.last(LOOKBACK + 1)
-            known = self._bars.read().unionByName(delivery)
-            self._bars.overwrite(current_bars(known.where(recent.spans())))
-            self._calendar.save(calendar)
-            symbols = union_by_name(self.read().select("symbol"), delivery.select("symbol"))
-            mood = daily_mood(self._news.read())
-            panel = panel_on(self._bars.read(), symbols, recent)
-            rows = features_of_days(panel, calendar.last(1), mood, self._tension)
-            self._signals.overwrite(signal_table(self._model.score(rows), self._thresholds))
+        delivery = clean_bars(bars)
+        calendar = self._calendar.load() | TradingCalendar.of(delivery)
+        self._keep_news(headlines, max(calendar, default=None))
+        if not calendar:
+            return
+        recent = calendar.last(LOOKBACK + 1)
+        known = self._bars.read().unionByName(delivery)
+        self._bars.overwrite(current_bars(known.where(recent.spans())))
+        self._calendar.save(calendar)
+        symbols = union_by_name(self.read().select("symbol"), delivery.select("symbol"))
+        mood = daily_mood(self._news.read())
+        panel = panel_on(self._bars.read(), symbols, recent)
+        rows = features_of_days(panel, calendar.last(1), mood, self._tension)
+        self._signals.overwrite(signal_table(self._model.score(rows), self._thresholds))
 
     def _keep_news(self, headlines: DataFrame, newest_day: date | None) -> None:
         may_matter = F.col("date") >= newest_day if newest_day else F.isnotnull("date")
@@ -125,16 +124,18 @@ class LiveAccuracy:
 
         A bar affects its own date and the trading day before, whose move it ends.
         """
-        with cached(scores), cached(clean_bars(bars)) as delivery:
-            scored_days = TradingCalendar.of(scores)
-            if scored_days:
-                stored = self._scores.read(self._scores.periods(scored_days))
-                self._scores.replace(current_scores(stored.unionByName(scores)))
-            traded_days = self._bars.merge(delivery)
+        scored_days = TradingCalendar.of(scores)
+        if scored_days:
+            stored = self._scores.read(self._scores.periods(scored_days))
+            self._scores.replace(current_scores(stored.unionByName(scores)))
+        traded_days = self._bars.merge(clean_bars(bars))
         calendar = self._calendar.load() | traded_days
         self._calendar.save(calendar)
 
-        days = scored_days | calendar.around(traded_days, before=1)
+        reached = scored_days | calendar.around(traded_days, before=1)
+        days = TradingCalendar(self._scores.in_stored_periods(reached))
+        if not days:
+            return
         signals = signals_of(self._scores.read(self._scores.periods(days)))
         moves = next_day_moves(self._bars.read_near(calendar.around(days, after=1)), calendar, days)
         fresh = accuracy_by(match_outcomes(signals, moves), "model", "date")

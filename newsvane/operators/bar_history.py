@@ -15,7 +15,7 @@ from newsvane.operators.market import (
 )
 from newsvane.operators.ordering import RANGE, cut_into_ranges
 from newsvane.operators.prices import BAR_ORDER, PANEL_KEY
-from newsvane.operators.relational import last_per_key
+from newsvane.operators.relational import by_symbol, last_per_key
 from newsvane.sources.catalog import PRICE_FIELDS
 from newsvane.sources.scratch import materialize
 
@@ -31,8 +31,10 @@ def bar_versions(cleaned: DataFrame, max_bars_per_task: int = MAX_BARS_PER_TASK)
     A reload with the same values is no new version; a return to earlier values is one.
     """
     loads = cleaned.select(*PANEL_KEY, *BAR_ORDER, F.struct(*PRICE_FIELDS).alias("bar"))
-    crowded = loads.groupBy(*PANEL_KEY).count().where(F.col("count") > max_bars_per_task)
-    if crowded.isEmpty():
+    # Both ways are exact, so a sample is good enough to choose between them.
+    share = min(1.0, 1000 / max_bars_per_task)
+    sizes = loads.sample(share, seed=0).groupBy(*PANEL_KEY).count()
+    if sizes.where(F.col("count") > share * max_bars_per_task).isEmpty():
         versions = _versions_within(loads, "date, symbol")
     else:
         versions = _versions_across_ranges(loads)
@@ -93,8 +95,7 @@ def features_as_known(cleaned: DataFrame, calendar: TradingCalendar) -> DataFram
     """
     series = "OVER (PARTITION BY symbol, day_no ORDER BY delay)"
     views = (
-        _prices_by_delay(cleaned, calendar)
-        .repartition("symbol")
+        by_symbol(_prices_by_delay(cleaned, calendar))
         .selectExpr("*", f"lead(delay, 1, {LOOKBACK + 1}) {series} - 1 AS last_age")
         .selectExpr(
             "symbol",

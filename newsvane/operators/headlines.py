@@ -94,8 +94,9 @@ def filter_topics(
             if code is not None:
                 wanted &= F.lower(column) == code.lower()
         matches.append(F.when(wanted, matched_keywords("title", request.keywords)))
-    keywords = F.array_join(F.coalesce(*matches), ",")
-    return headlines.withColumn("keywords", keywords).where("keywords <> ''")
+    # Exploding zero or one value filters the rows; a predicate would run the search a second time.
+    keywords = F.array_remove(F.array(F.concat_ws(",", *matches)), "")
+    return headlines.withColumn("keywords", F.explode(keywords))
 
 
 def newest_per_source(archive: DataFrame, k: int = 20) -> DataFrame:

@@ -6,7 +6,7 @@ than the calendar. Spans count panel rows: a day without a price takes up a plac
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,15 +68,16 @@ def exponential_features(
     require_columns(panel, "date", "symbol", "adj_close")
     trend, volatility = f"ema_{trend_span}d", f"ewm_vol_{volatility_span}d"
 
-    def smooth(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("date")
-        prices = series["adj_close"].ewm(span=trend_span, adjust=False, ignore_na=True)
-        squares = series["ret_1d"].pow(2).ewm(span=volatility_span, adjust=False, ignore_na=True)
-        smoothed = {trend: prices.mean(), volatility: squares.mean().pow(0.5)}
-        return series[["date", "symbol"]].assign(**smoothed)
+    def smooth(series: pa.Table) -> pa.Table:
+        series = series.sort_by("date")
+        prices, squares = series["adj_close"].to_pandas(), series["ret_1d"].to_pandas() ** 2
+        level = prices.ewm(span=trend_span, adjust=False, ignore_na=True).mean()
+        variance = squares.ewm(span=volatility_span, adjust=False, ignore_na=True).mean()
+        columns = [series["date"], series["symbol"], pa.array(level), pa.array(variance**0.5)]
+        return pa.table(columns, names=["date", "symbol", trend, volatility])
 
     return (
         panel.select("date", "symbol", "adj_close", past_return(1).alias("ret_1d"))
         .groupBy("symbol")
-        .applyInPandas(smooth, f"date date, symbol string, {trend} double, {volatility} double")
+        .applyInArrow(smooth, f"date date, symbol string, {trend} double, {volatility} double")
     )

@@ -20,7 +20,7 @@ from newsvane.operators.ordering import with_position
 from newsvane.operators.prices import PANEL_KEY
 from newsvane.operators.relational import repeat_for, require_columns
 from newsvane.settings import LabelSettings
-from newsvane.sources.scratch import materialize
+from newsvane.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -99,11 +99,12 @@ def build_training_set(
 
 def split_in_time(rows: DataFrame, train_fraction: float = TRAIN_FRACTION) -> TrainingSet:
     """Split rows of ``date``, ``symbol``, features and ``label``; one date may be on both sides."""
-    numbered = with_position(rows, [F.isnull("label"), *PANEL_KEY])
-    n_kept, n_dropped = numbered.selectExpr("count(label)", "count_if(label IS NULL)").first()
-    log.info("kept %d labeled rows and dropped %d without a label", n_kept, n_dropped)
-    if n_kept == 0:
-        raise NotEnoughDataError(f"none of the {n_dropped} rows has a usable label")
+    with cached(rows):
+        n_kept, n_dropped = rows.selectExpr("count(label)", "count_if(label IS NULL)").first()
+        log.info("kept %d labeled rows and dropped %d without a label", n_kept, n_dropped)
+        if n_kept == 0:
+            raise NotEnoughDataError(f"none of the {n_dropped} rows has a usable label")
+        numbered = with_position(rows.where("label IS NOT NULL"), PANEL_KEY)
     is_train = F.col("position") < math.floor(train_fraction * n_kept)
     counts = ClassCounts.of(numbered.where(is_train))
     split = {
@@ -111,8 +112,7 @@ def split_in_time(rows: DataFrame, train_fraction: float = TRAIN_FRACTION) -> Tr
         "weight": F.when(is_train, counts.weight()),
     }
     features = tuple(name for name in rows.columns if name not in (*PANEL_KEY, "label"))
-    labeled = numbered.where("label IS NOT NULL").withColumns(split)
-    return TrainingSet(labeled, features, counts, n_kept, n_dropped)
+    return TrainingSet(numbered.withColumns(split), features, counts, n_kept, n_dropped)
 
 
 def expanding_folds(training: TrainingSet, n_folds: int = 3) -> DataFrame:

@@ -51,7 +51,8 @@ def load_price_files(
     if folder is None:
         folder = f"{out_dir}/landed_price_files"
         price_files.land_files(Inputs(spark, data_dir).read("price_files"), folder)
-    with cached(price_files.check_lines(price_files.read_files(spark, folder))) as lines:
+    files = price_files.read_files(spark, folder).hint("rebalance")
+    with cached(price_files.check_lines(files)) as lines:
         rejected = lines.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line")
         write_table(rejected, f"{out_dir}/rejected_price_lines")
         accepted = lines.where("reason IS NULL").drop("reason", "line")

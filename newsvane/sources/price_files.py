@@ -18,6 +18,7 @@ from newsvane.functions.cleaning import (
     parse_decimal,
     trim_space,
 )
+from newsvane.operators.relational import shuffle_partitions
 from newsvane.sources import filesystem
 from newsvane.sources.catalog import PRICE_FIELDS
 
@@ -25,15 +26,20 @@ REQUIRED_COLUMNS = ("date", "symbol", "adj_close")
 # The texts that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "NaN", "null", "None")
 
+_MIN_SHARDS = 40
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def land_files(files: DataFrame, folder: str) -> None:
-    """Write each ``content`` as a file of its own, under ``folder/file_id=<id>``."""
+    """Write each ``content`` as a file of its own, under ``folder/shard=<n>/file_id=<id>``.
+
+    The shards keep any one folder short, and are written and later listed in parallel.
+    """
     (
         files.select("file_id", "content")
-        .repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
-        .write.partitionBy("file_id")
+        .repartition(max(_MIN_SHARDS, shuffle_partitions(files)), "file_id")
+        .withColumn("shard", F.spark_partition_id())
+        .write.partitionBy("shard", "file_id")
         .mode("overwrite")
         .text(folder)
     )

@@ -48,6 +48,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Lost blocks are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

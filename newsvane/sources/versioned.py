@@ -45,6 +45,11 @@ class VersionedTable:
         """The periods that these rows fall in."""
         return self.periods(row.date for row in rows.select("date").distinct().collect())
 
+    def in_stored_periods(self, dates: Iterable[date]) -> list[date]:
+        """Those of the dates that the table may have rows for, judged by its folders alone."""
+        stored = self._current_folders().keys()
+        return [day for day in dates if self.periods([day]) <= stored]
+
     def version(self) -> int:
         """The number of the last committed update; 0 for a new table."""
         return max((version for version, name in self._entries() if name == "_SUCCESS"), default=0)

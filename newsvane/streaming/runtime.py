@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newsvane.operators.relational import union_by_name
 from newsvane.sources.catalog import SCHEMAS
+from newsvane.sources.scratch import cached
 
 # Some jobs remember every headline id, which must live on disk rather than in the executors' heaps.
 STATE_SETTINGS = {
@@ -18,6 +20,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -62,7 +65,7 @@ def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def for_each_batch(
     folder: str, handle: Callable[..., None], *streams: DataFrame
 ) -> DataStreamWriter:
-    """Call ``handle`` with each stream's new rows, once per micro-batch.
+    """Call ``handle`` with each stream's new rows, cached, once per micro-batch.
 
     Several streams run as one query, so they share one record of progress and never race for the
     same tables. After a failure the last batch comes again, so ``handle`` must be repeatable.
@@ -72,7 +75,9 @@ def for_each_batch(
     )
 
     def split(batch: DataFrame, _batch_id: int) -> None:
-        handle(*(batch.where(F.isnotnull(tag)).select(f"{tag}.*") for tag in batch.columns))
+        parts = [batch.where(f"{tag} IS NOT NULL").select(f"{tag}.*") for tag in batch.columns]
+        with ExitStack() as caches:
+            handle(*(caches.enter_context(cached(part)) for part in parts))
 
     writer = tagged.writeStream.outputMode("update").foreachBatch(split)
     return writer.option("checkpointLocation", f"{folder}/_progress")
