@@ -35,6 +35,8 @@ _OPTIONS = {
     "cut": {"type": date.fromisoformat, "help": "first arrival day of the second delivery"},
     "train_before": {"type": date.fromisoformat, "help": "first date that is not trained on"},
     "tune": {"action": "store_true", "help": "search forest settings before training"},
+    "merged_table": {"help": "stored merged table to start from, Parquet or CSV"},
+    "feature_table": {"help": "stored feature table to start from, Parquet or CSV"},
     "model_dir": {"help": "folder of a stored model"},
     "folder": {"help": "folder of CSV price files"},
     "k": {"type": int, "help": "rows to keep per group"},

@@ -9,13 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from newsvane.operators.calendar import TradingCalendar
-from newsvane.operators.prices import current_bars
+from newsvane.operators.prices import BAR_SCHEMA, current_bars
 from newsvane.sources import filesystem
-from newsvane.sources.catalog import PANEL_SCHEMA
 from newsvane.sources.versioned import VersionedTable
 
-BAR_SCHEMA = f"{PANEL_SCHEMA}, loaded_at timestamp_ntz, bar_id bigint"
-
 
 class CurrentBars:
     """The bar loaded last for each date and symbol, in whatever order deliveries arrive."""

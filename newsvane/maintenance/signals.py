@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsvane.maintenance.bars import BAR_SCHEMA, CurrentBars, StoredCalendar
+from newsvane.maintenance.bars import CurrentBars, StoredCalendar
 from newsvane.models.forest import Forest
 from newsvane.operators.calendar import TradingCalendar
 from newsvane.operators.evaluation import accuracy_by
@@ -15,7 +15,7 @@ from newsvane.operators.features import features_of_days
 from newsvane.operators.headlines import each_once
 from newsvane.operators.market import LOOKBACK
 from newsvane.operators.mood import daily_mood
-from newsvane.operators.prices import clean_bars, current_bars, panel_on
+from newsvane.operators.prices import BAR_SCHEMA, clean_bars, current_bars, panel_on
 from newsvane.operators.relational import join_daily, union_by_name
 from newsvane.operators.scoring import TitleScorer, score_titles
 from newsvane.operators.signals import (

@@ -222,7 +222,7 @@ class TreeGrower:
         place[order] = np.arange(len(tree)) - offsets[tree[order]]
         _, falls, rises = _counts(totals)
         names = pa.DictionaryArray.from_arrays(feature, self._names, mask=feature < 0)
-        up_share = rises / (rises + falls / self._up_weight)
+        up_share = (feature < 0) * rises / (rises + falls / self._up_weight)
         fields = [names, threshold, place[left], place[left] + 1, up_share]
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, NODE))
 
@@ -285,7 +285,8 @@ class TreeWalker:
 def pack(trees: pa.ListArray) -> bytes:
     """Trees as an Arrow stream, which Spark stores and shuffles far faster than nested rows."""
     batch, sink = pa.record_batch({"nodes": trees}), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema) as writer:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write(batch)
     return sink.getvalue().to_pybytes()
 

@@ -15,7 +15,7 @@ from newsvane.operators.labels import ensure_target_label
 from newsvane.operators.market import add_market_features
 from newsvane.operators.ordering import with_position
 from newsvane.operators.prices import PANEL_KEY
-from newsvane.operators.relational import join_daily, numeric_columns, require_columns
+from newsvane.operators.relational import by_symbol, join_daily, numeric_columns, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -103,15 +103,17 @@ def label_features(merged: DataFrame) -> DataFrame:
     return ensure_target_label(add_market_features(merged))
 
 
-def label_merged_table(merged: DataFrame) -> DataFrame:
-    """``label_features`` for a stored merged table, with each symbol's rows in date order.
+def tidy_panel(table: DataFrame) -> DataFrame:
+    """A stored table with clean keys, finite values and one row per date and symbol.
 
-    Repeated tension readings repeat its keys, which would corrupt the row windows, so these rows
-    are averaged first. All other columns pass through.
+    Repeated tension readings repeat the keys of a merged table, which would corrupt row windows.
     """
-    require_columns(merged, *PANEL_KEY, "adj_close")
-    panel = average_repeats(finite_values(clean_keys(merged)), PANEL_KEY)
-    return label_features(panel).sortWithinPartitions("symbol", "date")
+    return by_symbol(average_repeats(finite_values(clean_keys(table)), PANEL_KEY))
+
+
+def label_merged_table(merged: DataFrame) -> DataFrame:
+    """``label_features`` for a stored merged table, all of whose columns pass through."""
+    return label_features(tidy_panel(merged))
 
 
 def features_of_days(
@@ -126,7 +128,7 @@ def latest_vectors(table: DataFrame) -> DataFrame:
     """The features of each symbol on the newest date of a whole stored table."""
     rows = finite_values(clean_keys(table))
     newest = rows.where(F.col("date") == F.lit(rows.agg(F.max("date")).first()[0]))
-    return one_vector_per_symbol(newest, feature_columns(rows))
+    return one_vector_per_symbol(newest, numeric_columns(rows))
 
 
 def one_vector_per_symbol(rows: DataFrame, features: Sequence[str]) -> DataFrame:

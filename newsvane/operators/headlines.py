@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.functions.text import matched_keywords, possible_symbols
-from newsvane.operators.relational import require_columns, top_per_group
+from newsvane.operators.relational import repeat_for, require_columns, top_per_group
 from newsvane.settings import TopicRequest
 
 # The providers in order of precedence: the first gets the credit for an article they share.
@@ -21,16 +21,22 @@ TOPIC_REQUESTS = {
     "GNews": TopicRequest(TOPICS, country="us"),
     "Mediastack": TopicRequest(TOPICS),
 }
+# So many symbols of a dozen characters make a broadcast of a few tens of MB.
+MAX_BROADCAST_SYMBOLS = 500_000
 
+_SALTS = 32
 _UNDATED_DAY = 1 << 31
 
 
 def each_once(archive: DataFrame, *columns: str) -> DataFrame:
     """``headline_id`` and ``columns`` without redeliveries, which are whole copies of a row.
 
-    Only the named columns are read and shuffled, and the id spreads them evenly.
+    Only the named columns are read and shuffled, and the id spreads them evenly. In a table
+    without ids, every row is a headline of its own.
     """
-    require_columns(archive, "headline_id", *columns)
+    require_columns(archive, *columns)
+    if "headline_id" not in archive.columns:
+        return archive.selectExpr(*columns)
     return archive.selectExpr("headline_id", *columns).distinct()
 
 
@@ -133,11 +139,18 @@ def overlap_between_providers(headlines: DataFrame) -> DataFrame:
     )
 
 
-def company_mentions(headlines: DataFrame, aliases: DataFrame) -> DataFrame:
+def company_mentions(
+    headlines: DataFrame, aliases: DataFrame, max_broadcast: int = MAX_BROADCAST_SYMBOLS
+) -> DataFrame:
     """One row per headline and followed ``symbol`` that its title names; the title is dropped.
 
-    Spark broadcasts the alias table while it is small, and otherwise splits the partitions of
-    frequent words.
+    Up to ``max_broadcast`` symbols are broadcast. Beyond that the join is salted, because a few
+    words make up much of all text, and adaptive execution does not split them in a stream.
     """
     words = headlines.withColumn("symbol", F.explode(possible_symbols("title"))).drop("title")
-    return words.join(aliases.select("symbol"), "symbol", "left_semi")
+    symbols = aliases.select("symbol")
+    if symbols.count() <= max_broadcast:
+        return words.join(F.broadcast(symbols), "symbol", "left_semi")
+    salted = words.withColumn("_salt", F.expr(f"pmod(hash(headline_id), {_SALTS})"))
+    copies = repeat_for(symbols, _salt=range(_SALTS)).hint("merge")
+    return salted.join(copies, ["symbol", "_salt"], "left_semi").drop("_salt")

@@ -8,26 +8,27 @@ from pyspark.sql import functions as F
 from newsvane.functions.cleaning import finite, has_text, normalize_symbol
 from newsvane.operators.calendar import TradingCalendar
 from newsvane.operators.relational import last_per_key, require_columns
-from newsvane.sources.catalog import PRICE_FIELDS
+from newsvane.sources.catalog import PANEL_SCHEMA, PRICE_FIELDS
 
 PANEL_KEY = ["date", "symbol"]
 # Of the bars of one symbol and date, the last in this order is the current one.
 BAR_ORDER = ["loaded_at", "bar_id"]
+BAR_SCHEMA = f"{PANEL_SCHEMA}, loaded_at timestamp_ntz, bar_id bigint"
 
 
 def clean_bars(bars: DataFrame) -> DataFrame:
     """Normalise symbols, null out NaN and infinity, and drop bars without a symbol or date.
 
-    Of the price fields only ``adj_close`` is required; absent ones are null.
+    The result has the columns of ``BAR_SCHEMA``. Only the key and ``adj_close`` are required, so a
+    plain price table with one row per key will do; absent columns are null.
     """
-    require_columns(bars, *PANEL_KEY, "adj_close", *BAR_ORDER)
-    values = [
-        (finite(field) if field in bars.columns else F.expr("double(NULL)")).alias(field)
-        for field in PRICE_FIELDS
+    require_columns(bars, *PANEL_KEY, "adj_close")
+    typed = [
+        f"try_cast({name if name in bars.columns else 'NULL'} AS {data_type}) AS {name}"
+        for name, data_type in map(str.split, BAR_SCHEMA.split(","))
     ]
-    return bars.where(F.isnotnull("date") & has_text("symbol")).select(
-        "date", normalize_symbol("symbol").alias("symbol"), *values, *BAR_ORDER
-    )
+    tidy = {"symbol": normalize_symbol("symbol"), **{name: finite(name) for name in PRICE_FIELDS}}
+    return bars.selectExpr(*typed).where(F.isnotnull("date") & has_text("symbol")).withColumns(tidy)
 
 
 def current_bars(cleaned: DataFrame) -> DataFrame:

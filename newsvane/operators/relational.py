@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType
 
 from newsvane.errors import MissingColumnsError
 from newsvane.functions.columns import ColumnOrName, quoted
+from newsvane.session import shuffle_partitions
 
 
 def require_columns(rows: DataFrame, *names: str) -> None:
@@ -78,18 +79,13 @@ def join_daily(rows: DataFrame, daily: DataFrame, how: str = "left") -> DataFram
     return rows.join(F.broadcast(daily), "date", how)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def by_symbol(rows: DataFrame) -> DataFrame:
     """Partition rows that are unique per date and symbol for the windows over each symbol.
 
     The number of partitions is stated, because adaptive execution would merge them by their size
     in bytes, and these narrow rows cause far more work than their size suggests.
     """
-    return rows.repartition(shuffle_partitions(rows), "symbol")
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "symbol")
 
 
 def month_of(day: ColumnOrName = "date") -> Column:

@@ -10,7 +10,7 @@ from newsvane.operators import features, market, studies
 from newsvane.operators.bar_history import features_as_known
 from newsvane.plans.shared import Inputs
 from newsvane.sources.scratch import output_dir
-from newsvane.sources.tables import write_table
+from newsvane.sources.tables import read_table, write_table
 
 MERGED_FEATURES = "merged_features"
 LABELED_FEATURES = "labeled_features"
@@ -43,15 +43,24 @@ def merge_market_features(
 
 
 def build_labeled_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    merged_table: str | None = None,
 ) -> DataFrame:
     """Store the feature table: prices, mood, tension, market features and the next day's direction.
 
-    Each symbol's rows lie together in date order, as the windows leave them.
+    It is built from the input tables, or from the ``merged_table`` at a given path. Each symbol's
+    rows lie together in date order.
     """
-    inputs = Inputs(spark, data_dir)
-    labeled = inputs.features(inputs.tone_model()).sortWithinPartitions("symbol", "date")
-    return write_table(labeled, f"{output_dir(spark, out_dir)}/{LABELED_FEATURES}")
+    if merged_table:
+        labeled = features.label_merged_table(read_table(spark, merged_table))
+    else:
+        inputs = Inputs(spark, data_dir)
+        labeled = inputs.features(inputs.tone_model())
+    ordered = labeled.sortWithinPartitions("symbol", "date")
+    return write_table(ordered, f"{output_dir(spark, out_dir)}/{LABELED_FEATURES}")
 
 
 def covariate_return_correlation(

@@ -13,6 +13,7 @@ from newsvane.operators.features import (
     join_daily_tension,
     join_mood,
     label_features,
+    tidy_panel,
 )
 from newsvane.operators.headlines import each_once
 from newsvane.operators.lexicon import LexiconScorer
@@ -25,6 +26,7 @@ from newsvane.operators.splits import TrainingSet, build_training_set
 from newsvane.operators.tone import LinearToneModel
 from newsvane.settings import LabelSettings, SignalThresholds
 from newsvane.sources.catalog import Catalog
+from newsvane.sources.tables import read_table
 
 
 class Inputs(Catalog):
@@ -89,8 +91,12 @@ class Inputs(Catalog):
         panel = panel_on(self.bars, self.bars, self.calendar.around(days, before=LOOKBACK))
         return features_of_days(panel, days, self.mood(days=days), self.tension)
 
-    def training_set(self, labels: LabelSettings = LabelSettings()) -> TrainingSet:
-        """The model's input, split in time."""
+    def training_set(
+        self, labels: LabelSettings = LabelSettings(), feature_table: str | None = None
+    ) -> TrainingSet:
+        """The model's input, split in time; from a stored ``feature_table`` if one is named."""
+        if feature_table:
+            return build_training_set(tidy_panel(read_table(self.spark, feature_table)), labels)
         return build_training_set(self.features(), labels)
 
     def logged_signals(self, thresholds: SignalThresholds = SignalThresholds()) -> DataFrame:

@@ -19,7 +19,7 @@ from newsvane.operators.prices import panel_on
 from newsvane.plans.shared import Inputs
 from newsvane.settings import SignalThresholds
 from newsvane.sources.scratch import cached, output_dir
-from newsvane.sources.tables import write_table
+from newsvane.sources.tables import read_table, write_table
 
 LATEST_SIGNALS = "signals_latest.csv"
 SIGNAL_HISTORY = "signal_history"
@@ -30,16 +30,22 @@ def latest_signals(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    feature_table: str | None = None,
     model_dir: str | None = None,
     thresholds: SignalThresholds = SignalThresholds(),
 ) -> DataFrame:
     """Store one signal per symbol for the newest trading day, as CSV.
 
-    Only that day's headlines are scored, and only the last 20 days' prices are shuffled.
+    The features come from a stored ``feature_table`` if one is named. Otherwise they are computed
+    from just that day's headlines and the last 20 days' prices.
     """
     inputs = Inputs(spark, data_dir)
-    scored = inputs.forest(model_dir).score(inputs.features_on(inputs.calendar.last(1)))
-    with cached(signals.signal_table(scored, thresholds)) as rows:
+    model = inputs.forest(model_dir)
+    if feature_table:
+        vectors = features.latest_vectors(read_table(spark, feature_table))
+    else:
+        vectors = inputs.features_on(inputs.calendar.last(1))
+    with cached(signals.signal_table(model.score(vectors), thresholds)) as rows:
         return write_table(rows, f"{output_dir(spark, out_dir)}/{LATEST_SIGNALS}", skip_empty=True)
 
 

@@ -19,17 +19,15 @@ from newsvane.operators import features
 from newsvane.operators.mood import daily_mood
 from newsvane.operators.relational import union_by_name
 from newsvane.operators.scoring import score_titles
-from newsvane.operators.signals import signal_table
 from newsvane.operators.splits import build_training_set
-from newsvane.plans.features import LABELED_FEATURES, MERGED_FEATURES
+from newsvane.plans.features import LABELED_FEATURES, MERGED_FEATURES, build_labeled_features
 from newsvane.plans.news import HEADLINES, ingest_news_feeds
 from newsvane.plans.prices import PRICES, ingest_price_downloads
 from newsvane.plans.sentiment import SCORE_COLUMNS, SCORED_HEADLINES
 from newsvane.plans.shared import Inputs
-from newsvane.plans.signals import LATEST_SIGNALS
+from newsvane.plans.signals import LATEST_SIGNALS, latest_signals
 from newsvane.settings import ForestSettings, LabelSettings, SignalThresholds
 from newsvane.sources import filesystem
-from newsvane.sources.scratch import cached
 from newsvane.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -74,6 +72,10 @@ class Run:
         """A table that a stage has stored."""
         return read_table(self.inputs.spark, self.path(table), schema)
 
+    def call(self, job: Callable[..., DataFrame], **settings: object) -> DataFrame:
+        """Run a job on this run's input and output folders."""
+        return job(self.inputs.spark, self.inputs.folder, self.out_dir, **settings)
+
     def execute(self, stages: Sequence[Stage]) -> list[str]:
         """Run in order the stages that are not up to date, and return their names."""
         signatures = self._signatures({name for stage in stages for name in stage.landed})
@@ -122,13 +124,12 @@ class Run:
 
 
 def _ingest_news(run: Run) -> None:
-    if ingest_news_feeds(run.inputs.spark, run.inputs.folder, run.out_dir).isEmpty():
+    if run.call(ingest_news_feeds).isEmpty():
         raise NotEnoughDataError("no provider delivered a headline")
 
 
 def _ingest_prices(run: Run) -> None:
-    inputs = run.inputs
-    ingest_price_downloads(inputs.spark, inputs.folder, run.out_dir, start=run.start, end=run.end)
+    run.call(ingest_price_downloads, start=run.start, end=run.end)
 
 
 def _score_headlines(run: Run) -> None:
@@ -144,7 +145,7 @@ def _merge(run: Run) -> None:
 
 
 def _label(run: Run) -> None:
-    write_table(features.label_merged_table(run.read(MERGED_FEATURES)), run.path(LABELED_FEATURES))
+    run.call(build_labeled_features, merged_table=run.path(MERGED_FEATURES))
 
 
 def _train(run: Run) -> None:
@@ -156,10 +157,8 @@ def _train(run: Run) -> None:
 
 
 def _signal(run: Run) -> None:
-    model = run.inputs.forest(run.path(MODEL))
-    scored = model.score(features.latest_vectors(run.read(LABELED_FEATURES)))
-    with cached(signal_table(scored, run.thresholds)) as signals:
-        write_table(signals, run.path(LATEST_SIGNALS), skip_empty=True)
+    stored = {"feature_table": run.path(LABELED_FEATURES), "model_dir": run.path(MODEL)}
+    run.call(latest_signals, thresholds=run.thresholds, **stored)
 
 
 _TREES = f"{MODEL}/trees"

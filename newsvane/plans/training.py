@@ -1,4 +1,7 @@
-"""Jobs that train, tune and compare models of the next day's direction."""
+"""Jobs that train, tune and compare models of the next day's direction.
+
+Features are computed from the input tables, unless the path of a stored ``feature_table`` is given.
+"""
 
 from __future__ import annotations
 
@@ -28,11 +31,12 @@ def train_signal_model(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    feature_table: str | None = None,
     labels: LabelSettings = LabelSettings(),
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Train and store the forest on the earlier 80% of rows; judge it per symbol on the rest."""
-    training = Inputs(spark, data_dir).training_set(labels)
+    training = Inputs(spark, data_dir).training_set(labels, feature_table)
     return train_and_evaluate(training, output_dir(spark, out_dir), forest).metrics
 
 
@@ -41,11 +45,12 @@ def holdout_predictions(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    feature_table: str | None = None,
     labels: LabelSettings = LabelSettings(),
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Train and store the forest, reload it, and score every hold-out row."""
-    training = Inputs(spark, data_dir).training_set(labels)
+    training = Inputs(spark, data_dir).training_set(labels, feature_table)
     return train_and_evaluate(training, output_dir(spark, out_dir), forest).predictions
 
 
@@ -81,11 +86,12 @@ def tune_signal_model(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    feature_table: str | None = None,
     labels: LabelSettings = LabelSettings(),
     space: Mapping[str, Sequence] = experiments.SEARCH_SPACE,
 ) -> DataFrame:
     """Try ten forest settings on walk-forward folds, then refit the best one and store it."""
-    training = Inputs(spark, data_dir).training_set(labels)
+    training = Inputs(spark, data_dir).training_set(labels, feature_table)
     best, report = experiments.search_settings(training, experiments.draw_candidates(space=space))
     train_and_evaluate(training, output_dir(spark, out_dir), best)
     return report

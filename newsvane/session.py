@@ -21,6 +21,17 @@ DEFAULTS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution does not choose.
+
+    That is the session's own setting, or one per core on a single machine that has none.
+    """
+    key, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if spark.conf.get(key, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(key))
+
+
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The jobs also run in any session that the caller brings."""
     builder = SparkSession.builder.appName("newsvane").config(map={**DEFAULTS, **(conf or {})})

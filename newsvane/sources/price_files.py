@@ -18,7 +18,7 @@ from newsvane.functions.cleaning import (
     parse_decimal,
     trim_space,
 )
-from newsvane.operators.relational import shuffle_partitions
+from newsvane.session import shuffle_partitions
 from newsvane.sources import filesystem
 from newsvane.sources.catalog import PRICE_FIELDS
 
@@ -26,6 +26,7 @@ REQUIRED_COLUMNS = ("date", "symbol", "adj_close")
 # The texts that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "NaN", "null", "None")
 
+# Spark lists folders in parallel once there are more than 32 of them.
 _MIN_SHARDS = 40
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -37,7 +38,7 @@ def land_files(files: DataFrame, folder: str) -> None:
     """
     (
         files.select("file_id", "content")
-        .repartition(max(_MIN_SHARDS, shuffle_partitions(files)), "file_id")
+        .repartition(max(_MIN_SHARDS, shuffle_partitions(files.sparkSession)), "file_id")
         .withColumn("shard", F.spark_partition_id())
         .write.partitionBy("shard", "file_id")
         .mode("overwrite")

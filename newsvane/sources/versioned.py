@@ -103,12 +103,14 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to expire."""
         current, newest = set(self._current_folders().values()), self.version()
-        folders = (
-            f"{self.path}/version={version}/{name}"
-            for version, name in self._entries()
-            if version < newest and name.startswith("period=")
-        )
-        return [folder for folder in folders if folder not in current]
+        in_use, superseded = {folder.rpartition("/")[0] for folder in current}, set()
+        for version, name in self._entries():
+            folder = f"{self.path}/version={version}"
+            if folder not in in_use and version < newest:
+                superseded.add(folder)
+            elif folder in in_use and name != "_SUCCESS":
+                superseded.add(f"{folder}/{name}")
+        return sorted(superseded - current)
 
     def _entries(self) -> list[tuple[int, str]]:
         paths = filesystem.glob(self.spark, f"{self.path}/version=*/*")

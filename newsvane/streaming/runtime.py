@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newsvane.operators.relational import union_by_name
+from newsvane.session import shuffle_partitions
 from newsvane.sources.catalog import SCHEMAS
 from newsvane.sources.scratch import cached
 
@@ -37,10 +38,11 @@ class StreamingJob:
 
         ``STATE_SETTINGS`` apply unless the session sets them itself.
         """
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": shuffle_partitions(spark)}
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                spark.conf.set(key, STATE_SETTINGS[key])
+                spark.conf.set(key, settings[key])
             return [writer.trigger(**trigger).start() for writer in self.writers]
         finally:
             for key in unset:

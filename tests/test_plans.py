@@ -5,11 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsvane.cli import jobs
 from newsvane.operators.headlines import company_mentions
 from newsvane.plans.shared import Inputs
-from newsvane.sources.scratch import materialize
 from tests.support import session_settings
 
 
@@ -51,18 +51,12 @@ def test_the_calendar_is_not_searched_once_per_headline(spark, small_dir):
     assert not re.search(r"Filter .*lambdafunction", plan)
 
 
-def test_a_hot_word_is_split_when_the_aliases_are_too_many_to_broadcast(spark):
-    titles = spark.range(0, 30_000, 1, 8).selectExpr(
-        "id", "if(id % 3 = 0, 'hot', id || 'x') AS title"
+def test_a_hot_word_is_spread_when_the_aliases_are_too_many_to_broadcast(spark, many_partitions):
+    titles = spark.range(3000).selectExpr(
+        "id AS headline_id", "if(id % 3 = 0, 'hot', 'x') AS title"
     )
-    aliases = materialize(spark.range(100).selectExpr("if(id = 0, 'HOT', id || 'Y') AS symbol"))
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.shuffle.partitions": "64",
-    }
-    with session_settings(spark, small_cluster):
-        mentions = company_mentions(titles, aliases)
-        assert len(mentions.collect()) == 10_000
-        assert "skew=true" in plan_of(mentions)
+    aliases = spark.range(100).selectExpr("if(id < 2, 'HOT', id || 'Y') AS symbol")
+    mentions = company_mentions(titles, aliases, max_broadcast=10)
+    per_task = [size for _, size in mentions.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000 and max(per_task) < 400
+    assert "Broadcast" not in plan_of(mentions)

@@ -11,10 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from newsvane import cli
-from newsvane.errors import StageFailedError
+from newsvane.errors import MissingInputError, StageFailedError
 from newsvane.plans import runs
+from newsvane.plans.features import build_labeled_features, merge_market_features
 from newsvane.plans.shared import Inputs
+from newsvane.plans.signals import latest_signals
 from newsvane.plans.stages import ALL_STAGES, TABLE_STAGES, Run
+from newsvane.plans.training import train_signal_model
 from newsvane.settings import ForestSettings, LabelSettings, SignalThresholds
 from tests.support import assert_same_rows, copy_tables, day, file_times, sql_result, tuples
 
@@ -79,6 +82,27 @@ def test_a_failed_stage_stops_the_run_and_is_named(spark, awkward_dir, tmp_path)
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["headlines"]
 
 
+def test_stages_run_one_by_one_on_plain_csv_files(spark, awkward_dir, ingested_dir, tmp_path):
+    folder = copy_tables(awkward_dir, tmp_path / "data", without=["headline_archive", "price_bars"])
+    for statement, path in (
+        ("ingest_news_feeds", f"{folder}/headline_archive.csv"),
+        ("ingest_price_downloads", f"{folder}/price_bars.csv"),
+    ):
+        sql_result(awkward_dir, statement).to_pandas().to_csv(path, index=False)
+    merged, labeled, out = f"{tmp_path}/merged.csv", f"{tmp_path}/labeled.csv", f"{tmp_path}/out"
+
+    merge_market_features(spark, folder).toPandas().to_csv(merged, index=False)
+    rows = build_labeled_features(spark, folder, merged_table=merged)
+    assert_same_rows(rows, sql_result(ingested_dir, "build_labeled_features"))
+    # A table from a period without any news has an empty sentiment column, which must not fail.
+    rows.toPandas().assign(vader_compound=None).to_csv(labeled, index=False)
+    train_signal_model(spark, folder, out, feature_table=labeled, forest=FEW_TREES)
+    signals = latest_signals(spark, folder, feature_table=labeled, model_dir=f"{out}/signal_model")
+    assert_same_rows(signals, latest_signals(spark, folder, model_dir=f"{out}/signal_model"))
+    with pytest.raises(MissingInputError, match="absent"):
+        latest_signals(spark, folder, feature_table=f"{tmp_path}/absent")
+
+
 def test_the_command_line_passes_settings_and_stores_the_result(
     spark, awkward_dir, tmp_path, capsys
 ):
