@@ -1,8 +1,9 @@
 """Trading signals from news headlines, daily prices and risk readings, on Apache Spark.
 
-``functions`` holds column expressions, ``sources`` reads and writes data, ``operators`` transforms
-DataFrames, ``models`` trains and applies classifiers, ``streaming`` keeps tables current, and
-``plans`` composes all of these into jobs that run on a folder of input tables.
+Each package builds only on those before it: ``functions`` (column expressions), ``storage``
+(tables and scratch space), ``operators`` (DataFrame transformations), ``sources`` (landed data),
+``models`` (classifiers), ``maintenance`` (incremental updates), ``streaming``, and ``plans``, which
+composes them into jobs that run on a folder of input tables.
 """
 
 import sys

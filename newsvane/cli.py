@@ -20,7 +20,7 @@ from newsvane.errors import (
 )
 from newsvane.session import build_session
 from newsvane.settings import ForestSettings, LabelSettings, SignalThresholds
-from newsvane.sources.tables import write_table
+from newsvane.storage.tables import write_table
 
 log = logging.getLogger("newsvane")
 
@@ -39,6 +39,7 @@ _OPTIONS = {
     "feature_table": {"help": "stored feature table to start from, Parquet or CSV"},
     "model_dir": {"help": "folder of a stored model"},
     "folder": {"help": "folder of CSV price files"},
+    "cost_bp": {"type": float, "help": "cost of trading, in basis points"},
     "k": {"type": int, "help": "rows to keep per group"},
 }
 

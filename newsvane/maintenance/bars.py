@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsvane.operators.calendar import TradingCalendar
 from newsvane.operators.prices import BAR_SCHEMA, current_bars
-from newsvane.sources import filesystem
-from newsvane.sources.versioned import VersionedTable
+from newsvane.storage import filesystem
+from newsvane.storage.versioned import VersionedTable
 
 
 class CurrentBars:

@@ -17,8 +17,8 @@ from newsvane.operators.market import (
 )
 from newsvane.operators.prices import PANEL_KEY, clean_bars
 from newsvane.operators.relational import union_by_name
-from newsvane.sources.scratch import cached
-from newsvane.sources.versioned import VersionedTable
+from newsvane.storage.scratch import cached
+from newsvane.storage.versioned import VersionedTable
 
 FEATURE_SCHEMA = "date date, symbol string, " + ", ".join(
     f"{name} double" for name in ("adj_close", *MARKET_FEATURES)

@@ -9,10 +9,10 @@ from newsvane.operators.headlines import each_once
 from newsvane.operators.mood import daily_mood
 from newsvane.operators.relational import join_daily
 from newsvane.operators.scoring import TitleScorer, distinct_titles, score_titles
-from newsvane.sources import filesystem
-from newsvane.sources.scratch import cached
-from newsvane.sources.tables import empty_table
-from newsvane.sources.versioned import VersionedTable
+from newsvane.storage import filesystem
+from newsvane.storage.scratch import cached
+from newsvane.storage.tables import empty_table
+from newsvane.storage.versioned import VersionedTable
 
 _SCORES = "vader_compound double, finbert_sentiment string"
 

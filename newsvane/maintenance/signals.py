@@ -26,9 +26,9 @@ from newsvane.operators.signals import (
     signal_table,
     signals_of,
 )
+from newsvane.schemas import SCHEMAS
 from newsvane.settings import SignalThresholds
-from newsvane.sources.catalog import SCHEMAS
-from newsvane.sources.versioned import VersionedTable
+from newsvane.storage.versioned import VersionedTable
 
 
 class SignalHistory:

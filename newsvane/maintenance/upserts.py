@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvane.operators.headlines import sighting_rank
 from newsvane.operators.prices import PANEL_KEY
-from newsvane.sources.catalog import PANEL_SCHEMA, PRICE_FIELDS
-from newsvane.sources.scratch import cached
-from newsvane.sources.versioned import VersionedTable
+from newsvane.schemas import PANEL_SCHEMA, PRICE_FIELDS
+from newsvane.storage.scratch import cached
+from newsvane.storage.versioned import VersionedTable
+
+log = logging.getLogger(__name__)
 
 
 class _MergedTable:
@@ -50,6 +54,8 @@ class HeadlineTable(_MergedTable):
         periods that gain or lose a row are rewritten.
         """
         with cached(incoming):
+            # Once it is counted, Spark knows whether it is small enough to broadcast.
+            log.info("merging %d articles", incoming.count())
             stored = self.read().toDF("old_source", "old_title", "old_url", "old_date")
             matches = stored.join(incoming, self._same_article(), "left_semi")
             is_new = F.isnull("old_source")

@@ -16,7 +16,7 @@ from newsvane.functions.columns import quoted
 from newsvane.operators.prices import PANEL_KEY
 from newsvane.operators.relational import require_columns
 from newsvane.operators.splits import TrainingSet
-from newsvane.sources.scratch import cached, materialize
+from newsvane.storage.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 

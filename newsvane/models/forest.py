@@ -37,8 +37,8 @@ from newsvane.operators.prices import PANEL_KEY
 from newsvane.operators.relational import require_columns
 from newsvane.operators.splits import TrainingSet
 from newsvane.settings import ForestSettings
-from newsvane.sources import filesystem
-from newsvane.sources.tables import write_table
+from newsvane.storage import filesystem
+from newsvane.storage.tables import write_table
 
 # A table of trees with at most so many nodes, about 20 MB, is broadcast.
 MAX_BROADCAST_NODES = 500_000

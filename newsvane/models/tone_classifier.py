@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from newsvane.errors import MissingInputError, NotEnoughDataError
 from newsvane.functions.sentiment import TONE_CLASSES
 from newsvane.operators.scoring import with_tokens
-from newsvane.sources import filesystem
-from newsvane.sources.scratch import cached
+from newsvane.storage import filesystem
+from newsvane.storage.scratch import cached
 
 # Tokens are hashed into this many slots, so the model has a fixed size whatever the vocabulary.
 HASH_SLOTS = 1 << 15

@@ -1,4 +1,4 @@
-"""Training the signal model and judging it on the rows that it has not seen."""
+"""Training the signal model and testing it on the rows that it has not seen."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from newsvane.models.forest import Forest, train_forest
 from newsvane.operators.evaluation import class_report, symbol_metrics
 from newsvane.operators.splits import TrainingSet
 from newsvane.settings import ForestSettings
-from newsvane.sources.tables import write_table
+from newsvane.storage.tables import write_table
 
 log = logging.getLogger(__name__)
 

@@ -1,4 +1,4 @@
-"""What following the signals would have earned, before costs."""
+"""What following the signals would have earned."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsvane.functions.signals import position_return, trade_signal
 from newsvane.operators.relational import repeat_for
+from newsvane.storage.scratch import materialize
 
 
 def compare_thresholds(
@@ -60,3 +61,33 @@ def equity_curve(outcomes: DataFrame) -> DataFrame:
         .withColumn("growth", F.product(F.expr("1 + day_return")).over(so_far))
         .withColumn("drawdown", 1 - F.col("growth") / peak)
     )
+
+
+def returns_after_costs(outcomes: DataFrame, cost_bp: float) -> DataFrame:
+    """Per model and date: the turnover of equally weighted positions and the return net of it.
+
+    Turnover is the sum of the changes in each symbol's weight since the model's previous date, so
+    opening the portfolio is 1 and reversing it is 2. Each unit costs ``cost_bp`` basis points.
+    """
+    outcomes = materialize(outcomes.select("model", "date", "symbol", "signal", "fwd_return"))
+    in_order = Window.partitionBy("model").orderBy("date")
+    days = equity_curve(outcomes).withColumn("next_date", F.lead("date").over(in_order))
+    days = materialize(days.drop("growth", "drawdown"))
+    turnover = (
+        outcomes.where("signal <> 'HOLD'")
+        .join(days, ["model", "date"])
+        .selectExpr("*", "if(signal = 'BUY', 1, -1) / n_positions AS weight")
+        .selectExpr(
+            "model", "symbol", "stack(2, date, weight, next_date, -weight) AS (date, trade)"
+        )
+        .groupBy("model", "date", "symbol")
+        .agg(F.expr("abs(sum(trade)) AS traded"))
+        .groupBy("model", "date")
+        .agg(F.expr("sum(traded) AS turnover"))
+    )
+    return (
+        days.join(turnover, ["model", "date"], "left")
+        .selectExpr("model", "date", "day_return", "coalesce(turnover, 0D) AS turnover")
+        .withColumn("net_return", F.col("day_return") - F.col("turnover") * (cost_bp / 10_000))
+        .withColumn("net_growth", F.product(F.expr("1 + net_return")).over(in_order))
+    )

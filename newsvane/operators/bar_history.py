@@ -16,8 +16,8 @@ from newsvane.operators.market import (
 from newsvane.operators.ordering import RANGE, cut_into_ranges
 from newsvane.operators.prices import BAR_ORDER, PANEL_KEY
 from newsvane.operators.relational import by_symbol, last_per_key
-from newsvane.sources.catalog import PRICE_FIELDS
-from newsvane.sources.scratch import materialize
+from newsvane.schemas import PRICE_FIELDS
+from newsvane.storage.scratch import materialize
 
 # A symbol and date with more bars than this is too large to be sorted by one task.
 MAX_BARS_PER_TASK = 1_000_000

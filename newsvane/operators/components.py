@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.sources.scratch import materialize
+from newsvane.storage.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

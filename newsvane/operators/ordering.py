@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.functions.columns import ColumnOrName, constant
-from newsvane.sources.scratch import materialize
+from newsvane.storage.scratch import materialize
 
 RANGE = "_range"
 

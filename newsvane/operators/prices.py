@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsvane.functions.cleaning import finite, has_text, normalize_symbol
 from newsvane.operators.calendar import TradingCalendar
 from newsvane.operators.relational import last_per_key, require_columns
-from newsvane.sources.catalog import PANEL_SCHEMA, PRICE_FIELDS
+from newsvane.schemas import PANEL_SCHEMA, PRICE_FIELDS
 
 PANEL_KEY = ["date", "symbol"]
 # Of the bars of one symbol and date, the last in this order is the current one.

@@ -1,4 +1,4 @@
-"""Chronological splits of labeled rows, so that no model is judged on its own past."""
+"""Chronological splits of labeled rows, so that no model is tested on its own past."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from newsvane.operators.ordering import with_position
 from newsvane.operators.prices import PANEL_KEY
 from newsvane.operators.relational import repeat_for, require_columns
 from newsvane.settings import LabelSettings
-from newsvane.sources.scratch import cached, materialize
+from newsvane.storage.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ class TrainingSet:
 
     @property
     def test(self) -> DataFrame:
-        """The later rows, which models are judged on."""
+        """The later rows, which models are tested on."""
         return self.rows.where("split = 'test'")
 
 

@@ -139,3 +139,18 @@ def feature_quantiles(rows: DataFrame, features: Sequence[str], pcts: Sequence[i
         .select("*", F.posexplode(F.lit(list(pcts))).alias("place", "pct"))
         .selectExpr("feature", "pct", "n_values", "estimates[place] AS value")
     )
+
+
+def monthly_coverage(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature and month, how many of the rows that have a price lack that feature."""
+    require_columns(rows, "date", "adj_close", *features)
+    gaps = [F.count_if(F.col(quoted(name)).isNull()).alias(name) for name in features]
+    return (
+        rows.where("adj_close IS NOT NULL")
+        .groupBy(month_of())
+        .agg(F.expr("count(*) AS n_rows"), *gaps)
+        .unpivot(["month", "n_rows"], None, "feature", "n_missing")
+        .selectExpr(
+            "feature", "month", "n_rows", "n_missing", "n_missing / n_rows AS missing_share"
+        )
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsvane.operators.components import component_roots
 from newsvane.operators.headlines import PROVIDERS, each_once
 from newsvane.operators.relational import union_by_name
-from newsvane.sources.scratch import materialize
+from newsvane.storage.scratch import materialize
 
 
 def thread_stories(archive: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from newsvane.functions.columns import constant
-from newsvane.sources.scratch import materialize
+from newsvane.storage.scratch import materialize
 
 MAX_INLINE_ENTRIES = 50_000
 

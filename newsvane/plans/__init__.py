@@ -1,6 +1,6 @@
 """The jobs. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` holds the input tables of ``sources.catalog``. A job that stores tables takes an
+``data_dir`` holds the input tables of ``newsvane.schemas``. A job that stores tables takes an
 ``out_dir`` and returns its rows as read back; without one it stores them in a scratch folder that
 lasts as long as the Spark application. Settings are keyword arguments.
 """

@@ -1,4 +1,4 @@
-"""Jobs that label rows and cut them into the sets that models learn from and are judged on."""
+"""Jobs that label rows and cut them into the sets that models learn from and are tested on."""
 
 from __future__ import annotations
 
@@ -17,22 +17,26 @@ from newsvane.operators.labels import (
 )
 from newsvane.plans.shared import Inputs
 from newsvane.settings import LabelSettings
-from newsvane.sources.scratch import output_dir
-from newsvane.sources.tables import write_table
+from newsvane.storage.scratch import output_dir
+from newsvane.storage.tables import write_table
 
 
 def threshold_labels(
     spark: SparkSession, data_dir: str, *, labels: LabelSettings = LabelSettings()
 ) -> DataFrame:
-    """Label each symbol and date BUY or SELL only where the forward return clears a threshold."""
+    """Mark the clear moves: BUY or SELL where the forward return is beyond a threshold.
+
+    Rows with a smaller or unknown move stay, with a null label.
+    """
     labeled = add_threshold_labels(Inputs(spark, data_dir).panel(), labels)
     return labeled.select("date", "symbol", "fwd_return", "target_label")
 
 
 def supplied_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn a hand-kept label sheet into one binary label per symbol and date.
+    """Clean a user's label sheet down to one label, 0 or 1, per date and symbol.
 
-    The label column that was chosen is logged.
+    Entries without a real date or a symbol are dropped, and an unknown wording gives null. The
+    label column that was chosen is logged.
     """
     return clean_label_sheet(Inputs(spark, data_dir).read("trade_labels"))
 
@@ -44,19 +48,28 @@ def label_setting_sweep(
     horizons: Sequence[int] = (1, 5, 10),
     thresholds_bp: Sequence[int] = (0, 30, 100),
 ) -> DataFrame:
-    """Show per symbol how horizon and threshold change the number and balance of labels."""
+    """Count the labels that each horizon and threshold would give a symbol, to help choose them.
+
+    Thresholds are in basis points.
+    """
     return count_labels_by_setting(Inputs(spark, data_dir).panel(), horizons, thresholds_bp)
 
 
 def training_set(
     spark: SparkSession, data_dir: str, *, labels: LabelSettings = LabelSettings()
 ) -> DataFrame:
-    """Build the model's input: features, labels, an 80/20 split in time and class weights."""
+    """Assemble what models learn from: labeled feature rows, split 80/20 in time, with weights.
+
+    Missing features become 0. The rows kept and dropped are logged, and keeping none is an error.
+    """
     return Inputs(spark, data_dir).training_set(labels).rows
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str, *, n_folds: int = 3) -> DataFrame:
-    """Cut the train rows into expanding folds that never train on the future."""
+    """List which train rows each tuning fold learns from and which it is validated on.
+
+    Every fold validates on rows later than all that it learns from. Only prices are needed.
+    """
     labeled = add_binary_label(ensure_target_label(Inputs(spark, data_dir).panel()))
     training = splits.split_in_time(labeled.select("date", "symbol", "label"))
     folds = splits.expanding_folds(training, n_folds)
@@ -64,12 +77,18 @@ def walk_forward_folds(spark: SparkSession, data_dir: str, *, n_folds: int = 3)
 
 
 def purged_date_split(spark: SparkSession, data_dir: str, *, horizon: int = 5) -> DataFrame:
-    """Split at a whole date and leave a gap, so that no training label sees the test period."""
+    """Split labeled rows between two dates, and purge those whose label spans the cut.
+
+    With a horizon of several days, a plain split would leak test prices into training labels.
+    """
     return splits.purged_split(Inputs(spark, data_dir).panel(), horizon)
 
 
 def encode_symbols(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each traded symbol's indicator slot, and show the followed symbols that have none."""
+    """Number the symbols that have prices, for their indicator features, and store that list.
+
+    A followed symbol without prices is returned with a null slot: all its indicators are 0.
+    """
     inputs = Inputs(spark, data_dir)
     path = f"{output_dir(spark, out_dir)}/symbol_vocabulary"
     vocabulary = write_table(symbol_vocabulary(inputs.bars), path)

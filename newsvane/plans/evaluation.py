@@ -1,4 +1,4 @@
-"""Jobs that judge logged model scores by what prices did next."""
+"""Jobs that assess logged model scores by what prices did next."""
 
 from __future__ import annotations
 
@@ -9,24 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from newsvane.operators import backtest, evaluation
 from newsvane.plans.shared import Inputs
 from newsvane.settings import SignalThresholds
-from newsvane.sources.scratch import cached, output_dir
-from newsvane.sources.tables import write_table
+from newsvane.storage.scratch import cached, output_dir
+from newsvane.storage.tables import write_table
 
 
 def signal_outcomes(
     spark: SparkSession, data_dir: str, *, thresholds: SignalThresholds = SignalThresholds()
 ) -> DataFrame:
-    """Match every past signal with the price move that followed it."""
+    """Put each logged signal next to the following day's return, and say whether it was right.
+
+    Signals whose return is unknown are left out. The other jobs here build on these rows.
+    """
     return Inputs(spark, data_dir).outcomes(thresholds)
 
 
 def class_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each model's precision, recall, F1 and support per class, their means and accuracy."""
+    """Give each logged model a classification report: both classes, and their two averages.
+
+    ``scope`` is 0, 1, macro or weighted.
+    """
     return evaluation.class_report(Inputs(spark, data_dir).outcomes(), ["model"])
 
 
 def metrics_per_symbol(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each model's classification quality per symbol as one wide CSV row."""
+    """Break each logged model's precision, recall, F1 and accuracy down by symbol, as CSV.
+
+    Symbols with fewer than five outcomes are skipped, and an empty result is not written.
+    """
     path = f"{output_dir(spark, out_dir)}/model_metrics_per_symbol.csv"
     with cached(
         evaluation.symbol_metrics(Inputs(spark, data_dir).outcomes(), ["model"])
@@ -35,24 +44,37 @@ def metrics_per_symbol(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the simple rules that a trained model has to beat on the hold-out rows."""
+    """Set the bar for a trained model: the test accuracy of four rules that need no training.
+
+    They are always buying, the commoner train label, yesterday's direction and the day's mood. A
+    null symbol covers all test rows.
+    """
     return evaluation.simple_rule_accuracy(Inputs(spark, data_dir).training_set())
 
 
 def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how well each model ranks rises above falls, per month and overall (null month)."""
+    """Compute each logged model's exact ROC area and Brier score, by month and overall.
+
+    These do not depend on any threshold. A null month covers all rows.
+    """
     both_periods = "explode(array(trunc(date, 'month'), NULL)) AS month"
     outcomes = Inputs(spark, data_dir).outcomes().selectExpr("*", both_periods)
     return evaluation.ranking_quality(outcomes, ["model", "month"])
 
 
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether a model's stated probability matches how often the price really rose."""
+    """Set stated probabilities against observed rates of rises, in ten bins per model.
+
+    The signal thresholds mean what they say only if the two are close.
+    """
     return evaluation.calibration(Inputs(spark, data_dir).outcomes(), ["model"])
 
 
 def accuracy_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a 95% interval around each model's accuracy by resampling whole dates."""
+    """Show how much of each model's accuracy may be luck, as a 95% bootstrap interval.
+
+    Whole dates are resampled, because the outcomes of one day are not independent.
+    """
     return evaluation.bootstrap_accuracy(Inputs(spark, data_dir).outcomes())
 
 
@@ -63,12 +85,32 @@ def signal_threshold_sweep(
     buy_pcts: Sequence[int] = (50, 55, 60, 65, 70),
     sell_pcts: Sequence[int] = (30, 35, 40, 45, 50),
 ) -> DataFrame:
-    """Compare BUY and SELL thresholds by the number of their signals and their hit rate."""
+    """Replay the logged scores under a grid of BUY and SELL thresholds, given in percent.
+
+    Per model and pair: the number of signals of each kind, their hit rate and their mean return.
+    """
     return backtest.compare_thresholds(Inputs(spark, data_dir).outcomes(), buy_pcts, sell_pcts)
 
 
 def signal_returns(
     spark: SparkSession, data_dir: str, *, thresholds: SignalThresholds = SignalThresholds()
 ) -> DataFrame:
-    """Show what following each model's signals earned: daily return, growth and drawdown."""
+    """Backtest each model as a portfolio that is long its BUYs and short its SELLs, equally.
+
+    Per date: the return, the compounded growth and the drawdown, all before costs.
+    """
     return backtest.equity_curve(Inputs(spark, data_dir).outcomes(thresholds))
+
+
+def signal_returns_after_costs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cost_bp: float = 10,
+    thresholds: SignalThresholds = SignalThresholds(),
+) -> DataFrame:
+    """Like ``signal_returns``, but pay ``cost_bp`` basis points on everything traded.
+
+    A model that flips its signals often can look good only before costs.
+    """
+    return backtest.returns_after_costs(Inputs(spark, data_dir).outcomes(thresholds), cost_bp)

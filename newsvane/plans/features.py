@@ -9,25 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from newsvane.operators import features, market, studies
 from newsvane.operators.bar_history import features_as_known
 from newsvane.plans.shared import Inputs
-from newsvane.sources.scratch import output_dir
-from newsvane.sources.tables import read_table, write_table
+from newsvane.storage.scratch import output_dir
+from newsvane.storage.tables import read_table, write_table
 
 MERGED_FEATURES = "merged_features"
 LABELED_FEATURES = "labeled_features"
 
 
 def market_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute returns, moving averages and rolling volatility for every symbol and date."""
+    """Derive 1- and 5-day returns, 5- and 20-day averages and 10-day volatility from the panel.
+
+    One row per date and symbol. Days are rows of the shared calendar, and no later price is used.
+    """
     return market.market_feature_table(Inputs(spark, data_dir).panel())
 
 
 def exponential_market_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute exponentially weighted trend and volatility, smoother than the rolling features."""
+    """Smooth each symbol's price and squared returns with exponentially fading weights.
+
+    Unlike the rolling features, these do not jump when an old value leaves the window.
+    """
     return market.exponential_features(Inputs(spark, data_dir).panel())
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the market features as known at the end of each day, free of later corrections."""
+    """Give each day the market features that could have been computed on that evening.
+
+    Bars loaded later are ignored, so a backtest on these rows has no hindsight.
+    """
     inputs = Inputs(spark, data_dir)
     return features_as_known(inputs.bars, inputs.calendar)
 
@@ -35,7 +44,11 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_market_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the price panel with each date's news mood and each of its tension readings."""
+    """Store the price panel side by side with each date's news mood and tension readings.
+
+    A date without news gets nulls. Tension is optional; all its columns pass through, and a date
+    with several readings gives several rows per symbol.
+    """
     inputs = Inputs(spark, data_dir)
     with_mood = features.join_mood(inputs.panel(), inputs.mood(inputs.tone_model()))
     merged = features.join_tension_readings(with_mood, inputs.tension)
@@ -66,7 +79,10 @@ def build_labeled_features(
 def covariate_return_correlation(
     spark: SparkSession, data_dir: str, *, lags: Sequence[int] = (0, 1, 5)
 ) -> DataFrame:
-    """Find which symbols move with news mood and tension, on the same day and with a delay."""
+    """Correlate each symbol's daily return with mood and tension from ``lags`` days earlier.
+
+    Only a correlation at a lag above 0 is of use for prediction.
+    """
     rows = Inputs(spark, data_dir).features()
     return studies.lagged_correlations(rows, features.news_columns(rows.columns), lags)
 
@@ -78,20 +94,38 @@ def tension_spike_returns(
     reading: str = "strait_tension",
     horizons: Sequence[int] = (1, 5, 10),
 ) -> DataFrame:
-    """Measure how each symbol moved in the days after a tension reading made a 30-day high."""
+    """Study how symbols fared after a tension reading broke its 30-day high.
+
+    Per symbol and horizon: the mean and the worst return from the last close before a spike.
+    """
     inputs = Inputs(spark, data_dir)
     spikes = studies.tension_spikes(inputs.read("tension_scores"), reading)
     return studies.returns_after_events(inputs.panel(), inputs.calendar, spikes, horizons)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch month by month how far each feature moves from what the model was trained on."""
+    """Compare each feature's monthly mean with its mean over the train rows.
+
+    ``shift`` is in training standard deviations; a large one is a reason to retrain.
+    """
     return studies.monthly_drift(Inputs(spark, data_dir).training_set())
 
 
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, *, pcts: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Estimate the percentiles of every feature, for split points and outlier limits."""
+    """Profile the distribution of every feature by approximate percentiles.
+
+    Missing values are left out, not counted as 0. A rank is off by at most 0.05%.
+    """
     rows = Inputs(spark, data_dir).features()
     return studies.feature_quantiles(rows, features.feature_columns(rows), pcts)
+
+
+def feature_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per feature and month the priced rows on which it is missing.
+
+    The model takes a missing value for 0, so an outage of news or tension is otherwise silent.
+    """
+    rows = Inputs(spark, data_dir).features()
+    return studies.monthly_coverage(rows, features.feature_columns(rows))

@@ -12,8 +12,8 @@ from newsvane.operators.threads import thread_stories
 from newsvane.plans.shared import Inputs
 from newsvane.settings import TopicRequest
 from newsvane.sources import feeds
-from newsvane.sources.scratch import cached, output_dir
-from newsvane.sources.tables import write_table
+from newsvane.storage.scratch import cached, output_dir
+from newsvane.storage.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -21,10 +21,11 @@ HEADLINES = "headlines"
 
 
 def ingest_news_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the providers' landed responses into one stored table of distinct headlines.
+    """Extract the articles from the providers' responses and store each title and url once.
 
-    Each provider's articles and failures are logged. If no headline results, an earlier table is
-    left as it is.
+    An article keeps its earliest fetch day and, within that day, its first provider. A broken
+    response costs only its own articles; each provider's counts are logged. If no headline results,
+    an earlier table is left as it is.
     """
     parsed = feeds.parse_payloads(Inputs(spark, data_dir).read("feed_payloads"))
     with cached(parsed.drop("body")) as responses:
@@ -36,7 +37,10 @@ def ingest_news_feeds(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def feed_status_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count articles and failed responses per provider and day, and quarantine corrupt ones."""
+    """Monitor the news providers: responses by status, and articles, per provider and day.
+
+    Responses that are no complete JSON object are stored with their ids in ``corrupt_payloads``.
+    """
     payloads = Inputs(spark, data_dir).read("feed_payloads")
     write_table(feeds.corrupt_payloads(payloads), f"{output_dir(spark, out_dir)}/corrupt_payloads")
     return feeds.feed_status(feeds.parse_payloads(payloads), "source", "date")
@@ -48,20 +52,30 @@ def filter_topic_headlines(
     *,
     requests: Mapping[str, TopicRequest] = headlines.TOPIC_REQUESTS,
 ) -> DataFrame:
-    """Keep the headlines that meet their provider's request for keywords, language and country."""
+    """Select the headlines that fit what their provider was asked for.
+
+    Providers return off-topic articles too. ``requests`` gives each one's keywords, language and
+    country, and the column ``keywords`` lists the words that matched.
+    """
     on_topic = headlines.filter_topics(Inputs(spark, data_dir).headlines, requests)
     return headlines.each_once(on_topic, "source", "title", "url", "date", "keywords")
 
 
 def newest_headlines_per_source(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:
-    """Pick each provider's newest articles of every fetch day."""
+    """Rank every provider's headlines of a fetch day by publication time and keep the top ``k``.
+
+    Headlines without a publication time come last, and the lower id wins a tie.
+    """
     return headlines.newest_per_source(Inputs(spark, data_dir).headlines, k)
 
 
 def dedup_headline_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the archive compacted to one row per article, keeping its first sighting."""
+    """Store a copy of the archive in which each title and url appears once.
+
+    The row is the article's first sighting; ``n_copies`` and ``last_date`` sum up the others.
+    """
     compacted = headlines.compact_archive(Inputs(spark, data_dir).headlines)
     return write_table(compacted, f"{output_dir(spark, out_dir)}/compacted_headlines")
 
@@ -82,19 +96,30 @@ def headline_csv_round_trip(
 
 
 def provider_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much the providers duplicate each other, and which is first with shared articles."""
+    """Tell whether a provider is worth its fee: what it shares with the others, and who is first.
+
+    One row per ordered pair of providers.
+    """
     return headlines.overlap_between_providers(Inputs(spark, data_dir).headlines)
 
 
 def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each story through reprints and retitlings, to see its reach and its lifetime."""
+    """Group headlines into stories, linked by equal titles or urls over any number of steps.
+
+    One row per story with its counts of headlines, titles, urls and providers and its first and
+    last date, which show how widely and how long it ran.
+    """
     return thread_stories(Inputs(spark, data_dir).headlines)
 
 
 def approx_distinct_headlines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store daily sketches, and estimate distinct articles per provider and month from them."""
+    """Count distinct articles by provider and month, approximately, with subtotals and a total.
+
+    Distinct counts do not add up, so one sketch per provider and day is stored and every row is
+    merged from these. A null key marks a total. The standard error is below 1%.
+    """
     sketches = estimates.daily_article_sketches(Inputs(spark, data_dir).headlines)
     stored = write_table(sketches, f"{output_dir(spark, out_dir)}/daily_article_sketches")
     return estimates.distinct_article_counts(stored)
@@ -103,7 +128,10 @@ def approx_distinct_headlines(
 def approx_unscored_words(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.005
 ) -> DataFrame:
-    """Find the frequent words of English headlines that the lexicon lacks, to extend it."""
+    """Suggest words to add to the lexicon: common ones in English titles that it does not list.
+
+    A word qualifies with about ``min_share`` of all unlisted occurrences. Counts are estimates.
+    """
     inputs = Inputs(spark, data_dir)
     english = headlines.each_once(inputs.headlines.where("lower(lang) = 'en'"), "title")
     return estimates.frequent_unknown_words(english, inputs.read("sentiment_lexicon"), min_share)

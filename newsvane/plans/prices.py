@@ -11,8 +11,8 @@ from newsvane.operators.prices import bar_quality
 from newsvane.plans.shared import Inputs
 from newsvane.sources import price_files
 from newsvane.sources.downloads import downloads_to_panel
-from newsvane.sources.scratch import cached, output_dir
-from newsvane.sources.tables import write_table
+from newsvane.storage.scratch import cached, output_dir
+from newsvane.storage.tables import write_table
 
 PRICES = "prices"
 
@@ -25,9 +25,10 @@ def ingest_price_downloads(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """Store wide vendor downloads as a long price table of our own symbols on a shared calendar.
+    """Store the vendors' wide downloads as a price panel under our own symbols.
 
-    The range defaults to the three years up to the newest downloaded date.
+    Only followed tickers are kept, and the download fetched last wins. The range defaults to the
+    three years up to the newest downloaded date. Finding no price row is an error.
     """
     inputs = Inputs(spark, data_dir)
     downloads, aliases = inputs.read("price_downloads"), inputs.read("ticker_aliases")
@@ -36,7 +37,10 @@ def ingest_price_downloads(
 
 
 def price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw bars into one row per symbol and date on a shared calendar."""
+    """Lay out the current prices of every symbol on every day on which any symbol traded.
+
+    This is the base of all market features. A day without a bar holds nulls.
+    """
     return Inputs(spark, data_dir).panel()
 
 
@@ -60,18 +64,28 @@ def load_price_files(
 
 
 def infer_price_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each price file's column types and check its required columns, to spot schema drift."""
+    """Describe each column of each price file before loading: its type and its missing values.
+
+    A type that changes between files, or a false ``file_ok``, shows that a sender changed its
+    format.
+    """
     return price_files.infer_column_types(Inputs(spark, data_dir).read("price_files"))
 
 
 def price_version_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every version of each bar with the time it was valid, to reproduce past runs."""
+    """Store each state that a daily bar went through, with ``valid_from`` and ``valid_to``.
+
+    Filtering on these gives the prices exactly as an earlier run saw them.
+    """
     versions = bar_versions(Inputs(spark, data_dir).bars)
     return write_table(versions, f"{output_dir(spark, out_dir)}/price_versions")
 
 
 def price_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per symbol the missing, repeated, late and impossible bars that distort features."""
+    """Audit the raw bars: undated, superseded, unpriced, impossible and late ones per symbol.
+
+    Implausible prices stay in the panel, so this is the place to find them.
+    """
     return bar_quality(Inputs(spark, data_dir).read("price_bars"))

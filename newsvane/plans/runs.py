@@ -16,8 +16,8 @@ from newsvane.plans.shared import Inputs
 from newsvane.plans.signals import LATEST_SIGNALS
 from newsvane.plans.stages import ALL_STAGES, TABLE_STAGES, Run
 from newsvane.settings import ForestSettings, LabelSettings, SignalThresholds
-from newsvane.sources.scratch import output_dir
-from newsvane.sources.tables import write_table
+from newsvane.storage.scratch import output_dir
+from newsvane.storage.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -34,10 +34,11 @@ def end_to_end_signals(
     tune: bool = False,
     thresholds: SignalThresholds = SignalThresholds(),
 ) -> DataFrame:
-    """Run everything: landed feeds and downloads in; tables, model, metrics and signals out.
+    """Go from landed feeds and downloads to stored tables, a model and today's signals.
 
-    The run stops at a stage that fails, and names it. Started again on the same ``out_dir``, it
-    skips the stages that finished on the same input and settings.
+    The seven stages run in order; one that fails stops the run and is named in the error. Started
+    again on the same ``out_dir``, the run skips the stages that finished on the same input and
+    settings. Returns one signal per symbol.
     """
     inputs, out_dir = Inputs(spark, data_dir), output_dir(spark, out_dir)
     run = Run(inputs, out_dir, start, end, labels, forest, tune, thresholds)
@@ -46,7 +47,7 @@ def end_to_end_signals(
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rehearse a recovery: stop a run inside the merge stage, restart it, return the labeled table.
+    """Rehearse a recovery: stop a run while it merges, restart it, return the labeled table.
 
     The stop leaves a merged table that is readable but incomplete. The restart skips the three
     finished stages and redoes the merge and the labeling.

@@ -15,21 +15,27 @@ from newsvane.operators.headlines import TOPICS, company_mentions, each_once
 from newsvane.operators.lexicon_full import FullRuleScorer
 from newsvane.operators.scoring import TitleScorer, distinct_titles, score_titles
 from newsvane.plans.shared import Inputs
-from newsvane.sources.scratch import output_dir
-from newsvane.sources.tables import write_table
+from newsvane.storage.scratch import output_dir
+from newsvane.storage.tables import write_table
 
 SCORED_HEADLINES = "scored_headlines"
 SCORE_COLUMNS = ("vader_compound", "finbert_sentiment")
 
 
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each distinct title from -1 to 1 with the word list and five context rules."""
+    """Give each distinct title a ``vader_compound`` from the word list and five context rules.
+
+    The score runs from -1 to 1, and is 0 for a title without sentiment words.
+    """
     inputs = Inputs(spark, data_dir)
     return score_titles(distinct_titles(inputs.headlines), inputs.lexicon_scorer())
 
 
 def lexicon_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each distinct title with all rules, including idioms, emoji and question marks."""
+    """Like ``lexicon_sentiment``, but with the method's further rules, such as idioms and emoji.
+
+    Use it where scores are to be compared with those of other VADER users.
+    """
     inputs = Inputs(spark, data_dir)
     scorer = FullRuleScorer(inputs.read("sentiment_lexicon"))
     return score_titles(distinct_titles(inputs.headlines), scorer)
@@ -38,16 +44,21 @@ def lexicon_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFram
 def headline_tone(
     spark: SparkSession, data_dir: str, *, tone_model: TitleScorer | None = None
 ) -> DataFrame:
-    """Give each distinct title its class probabilities and winning class by the stored tone model.
+    """Classify each distinct title as neutral, positive or negative, with class probabilities.
 
-    Any other ``tone_model``, with class names of its own, can take its place.
+    The model is the table ``tone_weights``. Any other ``tone_model``, with class names of its own,
+    can take its place.
     """
     inputs = Inputs(spark, data_dir)
     return score_titles(distinct_titles(inputs.headlines), tone_model or inputs.tone_model())
 
 
 def transformer_headline_tone(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
-    """Classify each distinct title with a pretrained transformer that was exported to ONNX."""
+    """Like ``headline_tone``, but with your own pretrained transformer, exported to ONNX.
+
+    The model reads at most 512 tokens of a title. See ``TransformerToneModel.from_onnx`` for what
+    ``model_dir`` holds.
+    """
     return headline_tone(spark, data_dir, tone_model=TransformerToneModel.from_onnx(model_dir))
 
 
@@ -58,7 +69,10 @@ def score_headlines(
     *,
     tone_model: TitleScorer | None = None,
 ) -> DataFrame:
-    """Store every headline with its lexicon score and its tone."""
+    """Store every headline of the archive with its lexicon score and its tone.
+
+    Redeliveries count once, a null title becomes ``''``, and neither result is ever null.
+    """
     inputs = Inputs(spark, data_dir)
     rows = each_once(inputs.headlines, "source", "title", "url", "date")
     scored = score_titles(rows, inputs.lexicon_scorer(), tone_model or inputs.tone_model())
@@ -67,13 +81,19 @@ def score_headlines(
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the headlines to one mood per day: the mean lexicon score and the commonest tone."""
+    """Sum up each day's news as its mean lexicon score and its commonest tone.
+
+    This is the form in which news enters the features. A late headline counts under its own date.
+    """
     inputs = Inputs(spark, data_dir)
     return inputs.mood(inputs.tone_model())
 
 
 def news_to_next_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each trading day the mood of its own news and of the weekend or holiday before it."""
+    """Give each trading day the mood of its own news and of the closed days just before it.
+
+    The plain join by date loses weekend and holiday news. News never moves to an earlier day.
+    """
     inputs = Inputs(spark, data_dir)
     scored = score_titles(each_once(inputs.headlines, "date", "title"), inputs.lexicon_scorer())
     return mood.trading_day_mood(scored, inputs.calendar)
@@ -82,7 +102,10 @@ def news_to_next_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_daily_sentiment(
     spark: SparkSession, data_dir: str, *, topics: Sequence[str] = TOPICS
 ) -> DataFrame:
-    """Split the daily mood by the tracked topics; a headline counts for each that it names."""
+    """Break each day's mood down by topic, with the topic's share of that day's headlines.
+
+    A headline counts once for every topic that it names as a whole word.
+    """
     inputs = Inputs(spark, data_dir)
     rows = each_once(inputs.headlines, "date", "title").where(
         "date IS NOT NULL AND title IS NOT NULL"
@@ -91,7 +114,10 @@ def topic_daily_sentiment(
 
 
 def company_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each followed symbol its own daily mood from the headlines that name it."""
+    """Work out a daily mood per followed symbol, from only the headlines that mention it.
+
+    The general mood is the same for all symbols; this shows news about one company.
+    """
     inputs = Inputs(spark, data_dir)
     rows = each_once(inputs.headlines.where("date IS NOT NULL"), "date", "source", "title")
     scored = score_titles(rows, inputs.lexicon_scorer())
@@ -99,14 +125,20 @@ def company_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross the lexicon's sign with the model's tone, to expose disagreement or mix-ups."""
+    """Tabulate the sign of the lexicon score against the model's tone, for each provider.
+
+    The two should mostly agree. Weight off the diagonal suggests permuted class names.
+    """
     inputs = Inputs(spark, data_dir)
     rows = each_once(inputs.headlines, "source", "title")
     return mood.cross_scorers(score_titles(rows, inputs.lexicon_scorer(), inputs.tone_model()))
 
 
 def sampled_tone_shares(spark: SparkSession, data_dir: str, *, size: int = 1000) -> DataFrame:
-    """Estimate each day's mix of tones by classifying only a random sample of its headlines."""
+    """Find each day's shares of negative, neutral and positive news from a sample of ``size``.
+
+    Only the sample is classified, which matters with a costly model. Smaller days are exact.
+    """
     inputs = Inputs(spark, data_dir)
     sample = estimates.sample_per_date(inputs.headlines, size)
     return estimates.tone_shares(sample, inputs.tone_model())
@@ -119,7 +151,11 @@ def train_tone_model(
     *,
     train_before: date = date(2024, 5, 1),
 ) -> DataFrame:
-    """Train and store a tone model on earlier hand-labeled titles, and classify later ones."""
+    """Learn a tone model from the archive's hand-made labels and apply it to later headlines.
+
+    Only labels dated before ``train_before`` are learned from, so later ones can check the result.
+    The model is stored with its class names.
+    """
     archive, columns = Inputs(spark, data_dir).headlines, ("date", "tone_label", "title")
     path = f"{output_dir(spark, out_dir)}/tone_model"
     is_earlier = F.col("date") < train_before

@@ -26,7 +26,7 @@ from newsvane.operators.splits import TrainingSet, build_training_set
 from newsvane.operators.tone import LinearToneModel
 from newsvane.settings import LabelSettings, SignalThresholds
 from newsvane.sources.catalog import Catalog
-from newsvane.sources.tables import read_table
+from newsvane.storage.tables import read_table
 
 
 class Inputs(Catalog):

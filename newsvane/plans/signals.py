@@ -18,8 +18,8 @@ from newsvane.operators.calendar import TradingCalendar
 from newsvane.operators.prices import panel_on
 from newsvane.plans.shared import Inputs
 from newsvane.settings import SignalThresholds
-from newsvane.sources.scratch import cached, output_dir
-from newsvane.sources.tables import read_table, write_table
+from newsvane.storage.scratch import cached, output_dir
+from newsvane.storage.tables import read_table, write_table
 
 LATEST_SIGNALS = "signals_latest.csv"
 SIGNAL_HISTORY = "signal_history"
@@ -72,7 +72,10 @@ def backfill_signal_history(
     model_dir: str | None = None,
     thresholds: SignalThresholds = SignalThresholds(),
 ) -> DataFrame:
-    """Store the signals of every symbol and date, then rerun the newest, still open month."""
+    """Build the history of signals for all dates, then rescore its newest, still open month.
+
+    Use ``rerun_signal_history`` to rescore other dates later.
+    """
     inputs = Inputs(spark, data_dir)
     model = inputs.forest(model_dir)
     history = SignalHistory(spark, f"{output_dir(spark, out_dir)}/{SIGNAL_HISTORY}")
@@ -119,7 +122,10 @@ def missing_feature_impact(
     model_dir: str | None = None,
     thresholds: SignalThresholds = SignalThresholds(),
 ) -> DataFrame:
-    """Measure how much the signals change when one feature goes missing and is filled with zero."""
+    """Stress the model with outages: rescore all rows with one feature at a time set to 0.
+
+    Per feature: the mean and the greatest change in probability, and how many signals flip.
+    """
     inputs = Inputs(spark, data_dir)
     model, rows = inputs.forest(model_dir), inputs.features()
     return zero_fill_impact(model, rows, features.feature_columns(rows), thresholds)
@@ -128,17 +134,26 @@ def missing_feature_impact(
 def signals_from_scores(
     spark: SparkSession, data_dir: str, *, thresholds: SignalThresholds = SignalThresholds()
 ) -> DataFrame:
-    """Turn logged model probabilities into hard predictions, signals and confidences."""
+    """Derive prediction, signal and confidence from the probabilities in the score log.
+
+    The score logged last for a model, date and symbol counts; if it is invalid, there is no signal.
+    """
     return Inputs(spark, data_dir).logged_signals(thresholds)
 
 
 def signal_runs(
     spark: SparkSession, data_dir: str, *, thresholds: SignalThresholds = SignalThresholds()
 ) -> DataFrame:
-    """Find how long each symbol keeps a signal and what it flips from, to judge turnover."""
+    """Collapse a model's consecutive equal signals for a symbol into one row each.
+
+    Short runs mean much trading.
+    """
     return signals.runs_of_signals(Inputs(spark, data_dir).logged_signals(thresholds))
 
 
 def top_signals_per_day(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
-    """List each model's strongest BUY and strongest SELL signals of every day."""
+    """Shortlist the ``k`` most confident BUY and SELL signals of each model and day.
+
+    Ties go to the symbol that sorts first.
+    """
     return signals.strongest_signals(Inputs(spark, data_dir).logged_signals(), k)

@@ -27,8 +27,8 @@ from newsvane.plans.sentiment import SCORE_COLUMNS, SCORED_HEADLINES
 from newsvane.plans.shared import Inputs
 from newsvane.plans.signals import LATEST_SIGNALS, latest_signals
 from newsvane.settings import ForestSettings, LabelSettings, SignalThresholds
-from newsvane.sources import filesystem
-from newsvane.sources.tables import read_table, write_table
+from newsvane.storage import filesystem
+from newsvane.storage.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsvane.plans.shared import Inputs
 from newsvane.settings import SignalThresholds
-from newsvane.sources.scratch import output_dir
+from newsvane.storage.scratch import output_dir
 from newsvane.streaming import markets, news
 from newsvane.streaming.replay import Replay
 
@@ -25,7 +25,7 @@ def _prepare(
 def stream_ingest_feeds(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the table of distinct headlines current as provider responses land."""
+    """``ingest_news_feeds`` as a stream that merges each batch of responses into its table."""
     _, replay, folder = _prepare(spark, data_dir, out_dir, "live_headlines")
     return replay.run(news.ingest_feeds(replay.stream("feed_payloads"), folder))
 
@@ -33,7 +33,7 @@ def stream_ingest_feeds(
 def stream_score_headlines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Score headlines as they arrive, and append each exactly once to the scored table."""
+    """``score_headlines`` as a stream that appends each headline once, however often it comes."""
     inputs, replay, folder = _prepare(spark, data_dir, out_dir, "live_scored_headlines")
     scorers = inputs.lexicon_scorer(), inputs.tone_model()
     return replay.run(news.score_headlines(replay.stream("headline_archive"), folder, *scorers))
@@ -42,7 +42,7 @@ def stream_score_headlines(
 def stream_daily_sentiment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each day's news mood current, correcting past days for late headlines."""
+    """``daily_sentiment`` as a stream, in which a late headline revises its own day."""
     inputs, replay, folder = _prepare(spark, data_dir, out_dir, "live_daily_mood")
     scorers = inputs.lexicon_scorer(), inputs.tone_model()
     return replay.run(news.track_daily_mood(replay.stream("headline_archive"), folder, *scorers))
@@ -51,7 +51,10 @@ def stream_daily_sentiment(
 def stream_sliding_sentiment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Follow the mood in 24-hour windows that start every six hours, setting stale news aside."""
+    """Stream the mood of the 24 hours from every 00:00, 06:00, 12:00 and 18:00 on.
+
+    Headlines count by publication time. Those without one, or over a week old, go to ``stale``.
+    """
     inputs, replay, folder = _prepare(spark, data_dir, out_dir, "live_sliding_mood")
     headlines = replay.stream("headline_archive")
     return replay.run(news.track_sliding_mood(headlines, folder, inputs.lexicon_scorer()))
@@ -60,7 +63,7 @@ def stream_sliding_sentiment(
 def stream_company_news_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Detect bursts of three or more headlines about one company, less than six hours apart."""
+    """Stream the spells in which a company is named three or more times without a 6-hour pause."""
     inputs, replay, folder = _prepare(spark, data_dir, out_dir, "live_company_mentions")
     scorer, aliases = inputs.lexicon_scorer(), inputs.read("ticker_aliases")
     headlines = replay.stream("headline_archive")
@@ -70,7 +73,7 @@ def stream_company_news_bursts(
 def stream_price_upserts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the current bars up to date from a stream of polls, closing bars and restatements."""
+    """Stream the bars into a table of the one loaded last for each date and symbol."""
     _, replay, folder = _prepare(spark, data_dir, out_dir, "live_bars")
     return replay.run(markets.track_current_bars(replay.stream("price_bars"), folder))
 
@@ -78,7 +81,7 @@ def stream_price_upserts(
 def stream_market_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each symbol's newest returns, moving averages and volatility current as bars arrive."""
+    """Stream the bars into each symbol's ``market_features`` on its own last day with a price."""
     _, replay, folder = _prepare(spark, data_dir, out_dir, "live_market_features")
     return replay.run(markets.track_market_features(replay.stream("price_bars"), folder))
 
@@ -91,7 +94,7 @@ def stream_latest_signals(
     model_dir: str | None = None,
     thresholds: SignalThresholds = SignalThresholds(),
 ) -> DataFrame:
-    """Keep every symbol's signal current from streams of prices and headlines."""
+    """``latest_signals`` as a stream, rescored whenever bars or headlines arrive."""
     inputs, replay, folder = _prepare(spark, data_dir, out_dir, "live_signals")
     model, scorer = inputs.forest(model_dir), inputs.lexicon_scorer()
     bars, headlines = replay.stream("price_bars"), replay.stream("headline_archive")
@@ -102,7 +105,10 @@ def stream_latest_signals(
 def stream_model_accuracy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Match streaming scores with the prices that arrive later, and keep daily accuracy current."""
+    """Stream scores and bars into each model's accuracy per date, as outcomes get settled.
+
+    A later score or a restated price replaces an outcome instead of adding one.
+    """
     _, replay, folder = _prepare(spark, data_dir, out_dir, "live_accuracy")
     scores, bars = replay.stream("score_log"), replay.stream("price_bars")
     return replay.run(markets.track_accuracy(scores, bars, folder))

@@ -21,7 +21,7 @@ from newsvane.operators.labels import clean_label_sheet, join_labels
 from newsvane.operators.splits import build_training_set
 from newsvane.plans.shared import Inputs
 from newsvane.settings import ForestSettings, LabelSettings, SignalThresholds
-from newsvane.sources.scratch import materialize, output_dir
+from newsvane.storage.scratch import materialize, output_dir
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,11 @@ def train_signal_model(
     labels: LabelSettings = LabelSettings(),
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Train and store the forest on the earlier 80% of rows; judge it per symbol on the rest."""
+    """Train and store the random forest that predicts whether a symbol rises next.
+
+    It learns from the earlier 80% of the labeled rows. Returns precision, recall, F1 and accuracy
+    on the rest, for each symbol with at least five such rows.
+    """
     training = Inputs(spark, data_dir).training_set(labels, feature_table)
     return train_and_evaluate(training, output_dir(spark, out_dir), forest).metrics
 
@@ -49,7 +53,7 @@ def holdout_predictions(
     labels: LabelSettings = LabelSettings(),
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Train and store the forest, reload it, and score every hold-out row."""
+    """Like ``train_signal_model``, but return the stored model's verdict on every test row."""
     training = Inputs(spark, data_dir).training_set(labels, feature_table)
     return train_and_evaluate(training, output_dir(spark, out_dir), forest).predictions
 
@@ -62,7 +66,10 @@ def train_on_threshold_labels(
     labels: LabelSettings = LabelSettings(),
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Train the forest on clear moves only, leaving out returns inside the threshold band."""
+    """Like ``holdout_predictions``, but learn from and test on clear moves only.
+
+    Small moves are mostly noise; they are dropped before the split.
+    """
     clear_moves = replace(labels, use_threshold=True)
     return holdout_predictions(spark, data_dir, out_dir, labels=clear_moves, forest=forest)
 
@@ -74,7 +81,10 @@ def train_on_supplied_labels(
     *,
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Train the forest on the user's own label sheet instead of on the next day's price."""
+    """Like ``holdout_predictions``, but with the labels of the user's own sheet.
+
+    Only feature rows that the sheet has a usable label for take part.
+    """
     inputs = Inputs(spark, data_dir)
     sheet = clean_label_sheet(inputs.read("trade_labels"))
     training = build_training_set(join_labels(inputs.features(), sheet))
@@ -90,7 +100,11 @@ def tune_signal_model(
     labels: LabelSettings = LabelSettings(),
     space: Mapping[str, Sequence] = experiments.SEARCH_SPACE,
 ) -> DataFrame:
-    """Try ten forest settings on walk-forward folds, then refit the best one and store it."""
+    """Try ten random forest settings on walk-forward folds, then train and store the winner.
+
+    Returns each setting's accuracy per fold. Test rows play no part in the choice; the winner's
+    metrics on them are logged and stored.
+    """
     training = Inputs(spark, data_dir).training_set(labels, feature_table)
     best, report = experiments.search_settings(training, experiments.draw_candidates(space=space))
     train_and_evaluate(training, output_dir(spark, out_dir), best)
@@ -104,7 +118,11 @@ def rolling_retrain_signals(
     forest: ForestSettings = ForestSettings(),
     thresholds: SignalThresholds = SignalThresholds(),
 ) -> DataFrame:
-    """Give each quarter of the newest year the signals of a forest trained just before it."""
+    """Replay the newest year as if the forest had been retrained at the start of each quarter.
+
+    No forest sees a label that was settled in or after its quarter, so all signals are out of
+    sample.
+    """
     inputs = Inputs(spark, data_dir)
     scored = experiments.retrain_quarterly(inputs.training_set(), inputs.calendar, forest)
     return scored.withColumn("signal", trade_signal("p_up", thresholds.buy, thresholds.sell))
@@ -113,16 +131,19 @@ def rolling_retrain_signals(
 def per_symbol_models(
     spark: SparkSession, data_dir: str, *, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Train one forest per symbol instead of one for all, and score each symbol's own hold-out."""
+    """Test whether symbols are better served by a forest each than by a shared one.
+
+    Each symbol with at least 100 train rows gets its own 80/20 split; its test rows are returned.
+    """
     return experiments.fit_each_symbol(Inputs(spark, data_dir).training_set(), forest)
 
 
 def feature_group_ablation(
     spark: SparkSession, data_dir: str, *, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Test whether news adds anything to prices, by training on each group alone and on both.
+    """Score the test rows with forests on news features only, market features only, and both.
 
-    Each group's hold-out accuracy and ROC area are logged.
+    The gap between the last two is what news is worth. Each one's accuracy and ROC area are logged.
     """
     training = Inputs(spark, data_dir).training_set()
     scored = materialize(experiments.ablate_feature_groups(training, forest))
@@ -143,17 +164,26 @@ def feature_importance(
     *,
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Rank the features by how much a newly trained forest relies on them on the hold-out rows."""
+    """Train a forest and order its features by how much shuffling each changes its predictions.
+
+    See ``permutation_importance`` for the columns.
+    """
     training = Inputs(spark, data_dir).training_set()
     model = train_forest(training, f"{output_dir(spark, out_dir)}/{MODEL}", forest)
     return permutation_importance(model, training, forest.seed)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a linear model that shows the direction and strength of each feature's effect."""
+    """Explain the label with a logistic regression on the standardised features.
+
+    A coefficient is the change in log odds of a rise per standard deviation. Convergence is logged.
+    """
     return baselines.logistic_coefficients(Inputs(spark, data_dir).training_set())
 
 
 def market_regimes(spark: SparkSession, data_dir: str, *, n_regimes: int = 4) -> DataFrame:
-    """Group symbol-days into regimes by trend, volatility, news mood and tension."""
+    """Cluster symbol-days by 5-day return, volatility, mood and strait tension with k-means.
+
+    Days on which one of these is unknown are left out. The numbers of the regimes mean nothing.
+    """
     return baselines.cluster_regimes(Inputs(spark, data_dir).features(), n_regimes=n_regimes)

@@ -19,11 +19,15 @@ from newsvane.operators.prices import current_bars
 from newsvane.plans.shared import Inputs
 from newsvane.sources.downloads import downloads_to_panel
 from newsvane.sources.feeds import parse_payloads, titled_articles
-from newsvane.sources.scratch import output_dir
+from newsvane.storage.scratch import output_dir
 
 
 def upsert_headlines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge newly fetched articles into the stored headlines, and tell what changed in each row."""
+    """Store the archive's distinct headlines, then add the articles of the landed feeds.
+
+    A known article changes only if the feeds saw it earlier. ``change`` says what happened to a
+    row.
+    """
     inputs = Inputs(spark, data_dir)
     table = HeadlineTable(spark, f"{output_dir(spark, out_dir)}/headline_table")
     table.reset(first_sightings(drop_untitled(inputs.headlines)))
@@ -32,7 +36,10 @@ def upsert_headlines(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge fresh vendor downloads into the stored prices, and tell what changed in each row."""
+    """Store the current bars, then add or replace prices from the vendor downloads.
+
+    ``change`` says whether a row was inserted, updated or kept.
+    """
     inputs = Inputs(spark, data_dir)
     table = PriceTable(spark, f"{output_dir(spark, out_dir)}/price_table")
     table.reset(current_bars(inputs.bars))
@@ -43,7 +50,10 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def refresh_market_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cut: date = date(2024, 12, 1)
 ) -> DataFrame:
-    """Store the features of bars loaded before ``cut``, then redo only what later ones affect."""
+    """Store the features of bars loaded before ``cut``, then redo only what later ones affect.
+
+    The result equals ``market_features``, wherever the cut lies.
+    """
     bars = Inputs(spark, data_dir).read("price_bars")
     store = MarketFeatureHistory(spark, f"{output_dir(spark, out_dir)}/market_feature_history")
     is_earlier = F.expr(f"loaded_at < TIMESTAMP_NTZ '{cut.isoformat()}'")
@@ -55,7 +65,10 @@ def refresh_market_features(
 def refresh_daily_sentiment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cut: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """Store the daily mood of the headlines landed before ``cut``, then add the later ones."""
+    """Store the daily mood of the headlines landed before ``cut``, then add the later ones.
+
+    Known titles are not scored again. ``n_added`` counts a date's later headlines.
+    """
     inputs = Inputs(spark, data_dir)
     folder = f"{output_dir(spark, out_dir)}/daily_mood"
     store = DailyMoodStore(spark, folder, inputs.lexicon_scorer(), inputs.tone_model())

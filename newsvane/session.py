@@ -11,6 +11,7 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Scoring text costs much time per byte, so small shuffles should still use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The jobs share many steps, whose generated code is worth keeping compiled.

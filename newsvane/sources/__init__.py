@@ -1 +1 @@
-"""Reading landed data and storing results."""
+"""The input tables, and the formats in which news and prices land."""

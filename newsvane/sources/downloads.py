@@ -13,7 +13,7 @@ from newsvane.functions.cleaning import finite, parse_day
 from newsvane.functions.columns import as_column
 from newsvane.operators.calendar import TradingCalendar
 from newsvane.operators.relational import last_per_key, require_columns
-from newsvane.sources.catalog import PRICE_FIELDS
+from newsvane.schemas import PRICE_FIELDS
 
 DEFAULT_HISTORY = timedelta(days=1095)
 

@@ -18,9 +18,9 @@ from newsvane.functions.cleaning import (
     parse_decimal,
     trim_space,
 )
+from newsvane.schemas import PRICE_FIELDS
 from newsvane.session import shuffle_partitions
-from newsvane.sources import filesystem
-from newsvane.sources.catalog import PRICE_FIELDS
+from newsvane.storage import filesystem
 
 REQUIRED_COLUMNS = ("date", "symbol", "adj_close")
 # The texts that stand for a missing value.

@@ -9,8 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsvane.sources import filesystem
-from newsvane.sources.tables import write_table
+from newsvane.storage import filesystem
+from newsvane.storage.tables import write_table
 
 
 def _shared_root(spark: SparkSession) -> str:

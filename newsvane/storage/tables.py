@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from newsvane.errors import MissingInputError
-from newsvane.sources import filesystem
+from newsvane.storage import filesystem
 
 log = logging.getLogger(__name__)
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsvane.sources import filesystem
-from newsvane.sources.scratch import cached
-from newsvane.sources.tables import empty_table
+from newsvane.storage import filesystem
+from newsvane.storage.scratch import cached
+from newsvane.storage.tables import empty_table
 
 # A period is named by the start of an ISO date: 2024, 2024-05 or 2024-05-17.
 _NAME_LENGTHS = {"year": 4, "month": 7, "day": 10}
@@ -46,7 +46,7 @@ class VersionedTable:
         return self.periods(row.date for row in rows.select("date").distinct().collect())
 
     def in_stored_periods(self, dates: Iterable[date]) -> list[date]:
-        """Those of the dates that the table may have rows for, judged by its folders alone."""
+        """Those of the dates that the table may have rows for, going by its folders alone."""
         stored = self._current_folders().keys()
         return [day for day in dates if self.periods([day]) <= stored]
 

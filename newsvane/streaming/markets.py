@@ -14,8 +14,8 @@ from newsvane.maintenance.signals import LiveAccuracy, LiveSignals
 from newsvane.models.forest import Forest
 from newsvane.operators.prices import PANEL_KEY, clean_bars
 from newsvane.operators.scoring import TitleScorer
+from newsvane.schemas import PRICE_FIELDS
 from newsvane.settings import SignalThresholds
-from newsvane.sources.catalog import PRICE_FIELDS
 from newsvane.streaming.runtime import StreamingJob, for_each_batch
 
 

@@ -10,7 +10,7 @@ from newsvane.operators.headlines import company_mentions, first_sightings
 from newsvane.operators.mood import daily_mood, mention_slots, news_bursts, sliding_mood
 from newsvane.operators.scoring import TitleScorer, score_titles
 from newsvane.sources.feeds import parse_payloads, report_providers, titled_articles
-from newsvane.sources.versioned import VersionedTable
+from newsvane.storage.versioned import VersionedTable
 from newsvane.streaming.runtime import StreamingJob, append_to, for_each_batch
 
 # A headline that lands more than this after its publication is no longer news.

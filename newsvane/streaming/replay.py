@@ -8,8 +8,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.sources import filesystem
 from newsvane.sources.catalog import Catalog
+from newsvane.storage import filesystem
 from newsvane.streaming.runtime import StreamingJob, read_landing
 
 # The column that tells when each table's rows arrived.

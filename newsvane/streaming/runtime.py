@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newsvane.operators.relational import union_by_name
+from newsvane.schemas import SCHEMAS
 from newsvane.session import shuffle_partitions
-from newsvane.sources.catalog import SCHEMAS
-from newsvane.sources.scratch import cached
+from newsvane.storage.scratch import cached
 
 # Some jobs remember every headline id, which must live on disk rather than in the executors' heaps.
 STATE_SETTINGS = {

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from newsvane.operators.headlines import PROVIDERS
-from newsvane.sources.catalog import PRICE_FIELDS
+from newsvane.schemas import PRICE_FIELDS
 
 # Three stretches with long gaps between them; the last spans a change to winter time.
 DAYS = [

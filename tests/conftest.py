@@ -36,7 +36,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """A set of tables that is large enough to judge models on."""
+    """A set of tables that is large enough to assess models on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

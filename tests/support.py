@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from newsvane.plans.sql import statement
-from newsvane.sources.catalog import SCHEMAS
+from newsvane.schemas import SCHEMAS
 
 
 def day(number: int) -> date:

@@ -15,7 +15,7 @@ from newsvane.operators.market import MARKET_FEATURES
 from newsvane.plans.features import build_labeled_features, merge_market_features
 from newsvane.plans.shared import Inputs
 from newsvane.settings import LabelSettings
-from newsvane.sources.tables import write_table
+from newsvane.storage.tables import write_table
 from tests.support import assert_same_rows, copy_tables, day, sql_result, table, tuples
 
 PANEL = "date date, symbol string, adj_close double"

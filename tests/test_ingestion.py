@@ -14,7 +14,7 @@ from newsvane.plans import news, prices
 from newsvane.plans.shared import Inputs
 from newsvane.settings import TopicRequest
 from newsvane.sources.downloads import date_range, map_tickers, unpivot_ticker_columns
-from newsvane.sources.tables import read_table, write_table
+from newsvane.storage.tables import read_table, write_table
 from tests.support import assert_same_rows, day, file_times, table, tuples
 
 

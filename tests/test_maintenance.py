@@ -14,7 +14,7 @@ from newsvane.maintenance.signals import LiveAccuracy, SignalHistory
 from newsvane.maintenance.upserts import HeadlineTable, PriceTable
 from newsvane.operators.signals import SIGNAL_SCHEMA
 from newsvane.plans.shared import Inputs
-from newsvane.sources.catalog import PANEL_SCHEMA, SCHEMAS
+from newsvane.schemas import PANEL_SCHEMA, SCHEMAS
 from tests.support import assert_same_rows, day, sql_result, table, tuples
 
 

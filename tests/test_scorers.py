@@ -16,7 +16,7 @@ from newsvane.operators.scoring import distinct_titles, score_titles
 from newsvane.operators.tone import LinearToneModel
 from newsvane.plans import sentiment
 from newsvane.plans.shared import Inputs
-from newsvane.sources.catalog import SCHEMAS
+from newsvane.schemas import SCHEMAS
 from tests.awkward_tables import LEXICON
 from tests.support import assert_same_rows, sql_result, table, tuples
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from newsvane.errors import MissingInputError
 from newsvane.plans import streams
 from newsvane.plans.shared import Inputs
-from newsvane.sources.versioned import VersionedTable
+from newsvane.storage.versioned import VersionedTable
 from newsvane.streaming import markets, news
 from newsvane.streaming.replay import cut_by_arrival
 from newsvane.streaming.runtime import STATE_SETTINGS, read_landing

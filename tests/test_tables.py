@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from newsvane.errors import MissingInputError
 from newsvane.sources.catalog import Catalog
-from newsvane.sources.scratch import materialize, scratch_dir
-from newsvane.sources.tables import read_optional, read_table, write_table
-from newsvane.sources.versioned import VersionedTable
+from newsvane.storage.scratch import materialize, scratch_dir
+from newsvane.storage.tables import read_optional, read_table, write_table
+from newsvane.storage.versioned import VersionedTable
 from tests.support import assert_same_rows, day, file_times, table, tuples
 
 DATED = "date date, name string"

@@ -1,4 +1,4 @@
-"""The training jobs, judged on held-out rows. The main model runs with its default settings."""
+"""The training jobs, checked on held-out rows. The main model runs with its default settings."""
 
 from __future__ import annotations
 
