@@ -9,6 +9,7 @@ from newsvane.operators.headlines import each_once
 from newsvane.operators.mood import daily_mood
 from newsvane.operators.relational import join_daily
 from newsvane.operators.scoring import TitleScorer, distinct_titles, score_titles
+from newsvane.operators.skew import join_salted
 from newsvane.storage import filesystem
 from newsvane.storage.scratch import cached
 from newsvane.storage.tables import empty_table
@@ -57,8 +58,8 @@ class DailyMoodStore:
             self._score_new_titles(dated)
             stored = self._headlines.read(periods)
             added = (
-                dated.join(stored, "headline_id", "left_anti")
-                .join(self.title_scores(), "title")
+                join_salted(dated, self.title_scores(), "title")
+                .join(stored, "headline_id", "left_anti")
                 .withColumn("delivery", F.lit(delivery))
             )
             self._headlines.replace(stored.unionByName(added.drop("title")))

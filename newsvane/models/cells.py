@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from newsvane.functions.columns import quoted
 
-TREES_PER_GROVE = 20
+# Every row is shuffled once per grove.
+N_GROVES = 8
 ROWS_PER_BRANCH = 16_000
 # A cell with more rows to score than this is cut into shards, each with a copy of its trees.
 ROWS_PER_SHARD = 250_000
@@ -23,7 +24,7 @@ _CELLS_PER_TASK = 200
 
 def grove_count(n_trees: int) -> int:
     """The groves of a forest."""
-    return math.ceil(n_trees / TREES_PER_GROVE)
+    return min(n_trees, N_GROVES)
 
 
 def trees_in_grove(grove: int, n_groves: int, n_trees: int) -> int:

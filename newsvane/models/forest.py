@@ -19,6 +19,7 @@ Random Forests with Little Resources" (KDD 2018), with a hash in place of their
 from __future__ import annotations
 
 import json
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -150,7 +151,7 @@ def forest_from_table(trees: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST
     def gather(key: tuple[pa.Scalar, ...], grove: pa.Table) -> pa.Table:
         return _cell(key[0].as_py(), 0, _in_order(grove))
 
-    n_groves = cells.grove_count(n_trees)
+    n_groves = min(n_trees, math.ceil(n_nodes / max_broadcast_nodes))
     groves = trees.selectExpr("*", f"pmod(xxhash64(tree_id), {n_groves}) AS grove").groupBy("grove")
     return PartitionedForest(
         tuple(features), groves.applyInArrow(gather, _CELL_SCHEMA), n_groves, 1
@@ -175,8 +176,8 @@ def train_forest(
     def grow(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         grove, branch = grid.locate(key)
         n_trees = cells.trees_in_grove(grove, n_groves, settings.n_trees)
-        grower = TreeGrower(rows, features, up_weight, settings)
-        return _cell(grove, branch, grower.grow(n_trees, [grove, branch]))
+        grower = TreeGrower(rows, features, up_weight)
+        return _cell(grove, branch, grower.grow(n_trees, settings, [grove, branch]))
 
     rows = training.train.selectExpr(*PANEL_KEY, "label", *map(quoted, features))
     grouped = grid.group(cells.route(rows, n_groves, n_branches))

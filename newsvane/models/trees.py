@@ -37,6 +37,7 @@ class _Samples(NamedTuple):
     row: np.ndarray
     tally: np.ndarray
     totals: np.ndarray
+    min_leaf: int
 
     def histogram(self, bins: np.ndarray, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
         """The tallies by bin and node, and each sample's flat index into that table."""
@@ -83,9 +84,7 @@ class TreeGrower:
     among them at least one numeric one.
     """
 
-    def __init__(
-        self, rows: pa.Table, features: Sequence[str], up_weight: float, settings: ForestSettings
-    ) -> None:
+    def __init__(self, rows: pa.Table, features: Sequence[str], up_weight: float) -> None:
         if rows.num_rows > _MASK:
             raise ValueError(f"a cell of {rows.num_rows} rows is too large; do its keys repeat?")
         rows = rows.sort_by([("symbol", "ascending"), ("date", "ascending")])
@@ -93,8 +92,7 @@ class TreeGrower:
         symbols = rows["symbol"].combine_chunks().dictionary_encode()
         indicators = [INDICATOR_PREFIX + symbol for symbol in symbols.dictionary.to_pylist()]
 
-        self._settings, self._up_weight = settings, up_weight
-        self._n_rows, self._n_numeric = rows.num_rows, len(features)
+        self._n_rows, self._n_numeric, self._up_weight = rows.num_rows, len(features), up_weight
         self._n_symbols = len(indicators) if len(indicators) > 1 else 0
         self._names = pa.array([*features, *indicators])
         self._edges = np.array([_bin_edges(column) for column in columns])
@@ -107,15 +105,17 @@ class TreeGrower:
         self._numeric_tries = max(1, round(n_tries * self._n_numeric / n_features))
         self._symbol_tries = min(self._n_symbols, max(1, n_tries - self._numeric_tries))
 
-    def grow(self, n_trees: int, stream: Sequence[int]) -> pa.ListArray:
+    def grow(self, n_trees: int, settings: ForestSettings, stream: Sequence[int]) -> pa.ListArray:
         """Grow trees. The same rows, settings and ``stream`` numbers give the same trees."""
-        random = np.random.default_rng([self._settings.seed, *stream])
+        random = np.random.default_rng([settings.seed, *stream])
         step = max(1, _GROW_BATCH // self._n_rows)
         sizes = [min(step, n_trees - done) for done in range(0, n_trees, step)]
-        return pa.concat_arrays([self._grow_together(size, random) for size in sizes])
+        return pa.concat_arrays([self._grow_together(size, settings, random) for size in sizes])
 
-    def _grow_together(self, n_trees: int, random: np.random.Generator) -> pa.ListArray:
-        n, settings = self._n_rows, self._settings
+    def _grow_together(
+        self, n_trees: int, settings: ForestSettings, random: np.random.Generator
+    ) -> pa.ListArray:
+        n = self._n_rows
         picks = random.integers(n, size=(n_trees, n))
         draws = np.array([np.bincount(sample, minlength=n) for sample in picks])
         node, row = np.divmod(np.flatnonzero(draws), n)
@@ -144,7 +144,7 @@ class TreeGrower:
 
             turns = first_try[frontier] + tried[frontier] + np.arange(self._numeric_tries)[:, None]
             tried[frontier] += self._numeric_tries
-            samples = _Samples(node, row, tally, totals[frontier])
+            samples = _Samples(node, row, tally, totals[frontier], settings.min_leaf)
             best, goes_right = self._choose(samples, rotation[turns % self._n_numeric], random)
 
             found = best.gain > 0
@@ -184,7 +184,7 @@ class TreeGrower:
         left, slot = samples.histogram(bins, N_BINS)
         for higher in range(1, N_BINS):
             left[higher] += left[higher - 1]
-        cut, gain, tally = self._best_part(left, samples.totals)
+        cut, gain, tally = self._best_part(left, samples)
         right_bins = np.arange(N_BINS)[:, None] > cut
         return _Split(gain, tally, feature, self._edges[feature, cut], right_bins, slot)
 
@@ -195,23 +195,23 @@ class TreeGrower:
         bin_of = np.minimum(np.arange(2 * n_symbols) % n_symbols, n_tries)
         bins = bin_of[self._symbols[samples.row] + shift[samples.node]]
         right, slot = samples.histogram(bins, n_tries + 1)
-        best, gain, tally = self._best_part(right[:n_tries], samples.totals)
+        best, gain, tally = self._best_part(right[:n_tries], samples)
         feature = self._n_numeric + (best - shift) % n_symbols
         right_bins = np.arange(n_tries + 1)[:, None] == best
         return _Split(gain, samples.totals - tally, feature, np.float32(0.5), right_bins, slot)
 
-    def _best_part(self, parts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _best_part(self, parts: np.ndarray, samples: _Samples) -> tuple[np.ndarray, ...]:
         """Which of the ``parts`` each node should split off: its index, its gain and its tally.
 
         The gain is the fall in Gini impurity up to a factor per node, and 0 only if not allowed.
         """
-        (n_a, falls_a, rises_a), (n, falls, rises) = _counts(parts), _counts(totals)
+        (n_a, falls_a, rises_a), (n, falls, rises) = _counts(parts), _counts(samples.totals)
         contrast = rises_a * falls - falls_a * rises
         weight_a = falls_a + self._up_weight * rises_a
         weight_b = falls + self._up_weight * rises - weight_a
         gain = (contrast * contrast + 1e-6) / (weight_a * weight_b + 1e-6)
-        gain *= np.minimum(n_a, n - n_a) >= self._settings.min_leaf
-        best = gain.argmax(axis=0), np.arange(len(totals))
+        gain *= np.minimum(n_a, n - n_a) >= samples.min_leaf
+        best = gain.argmax(axis=0), np.arange(len(n))
         return best[0], gain[best], parts[best]
 
     def _to_arrow(self, tree: np.ndarray, *columns: np.ndarray) -> pa.ListArray:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,13 @@ class Variant:
     settings: ForestSettings = ForestSettings()
 
 
+@dataclass(frozen=True)
+class _Fit:
+    n_branches: int
+    n_shards: int
+    up_weight: float
+
+
 def fit_and_score(rows: DataFrame, variants: Mapping[str, Variant]) -> DataFrame:
     """Grow every variant on each fit's train rows, as ``train_forest`` would, and score the rest.
 
@@ -39,26 +47,27 @@ def fit_and_score(rows: DataFrame, variants: Mapping[str, Variant]) -> DataFrame
     fits = _describe_fits(rows)
     grid = cells.Grid(
         fit=len(fits),
-        branch=max(fit["n_branches"] for fit in fits),
+        branch=max(fit.n_branches for fit in fits),
         grove=n_groves,
-        shard=max(fit["n_shards"] for fit in fits),
+        shard=max(fit.n_shards for fit in fits),
     )
 
     def vote(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
         fit, branch, grove, _ = grid.locate(key)
         train, test = _train_and_test(cell)
+        grower = cache(lambda features: TreeGrower(train, features, fits[fit].up_weight))
 
         def votes(variant: Variant) -> tuple[np.ndarray, int] | None:
             n_trees = cells.trees_in_grove(grove, n_groves, variant.settings.n_trees)
             if not (n_trees and train.num_rows and test.num_rows):
                 return None
-            grower = TreeGrower(train, variant.features, fits[fit]["up_weight"], variant.settings)
-            return TreeWalker(grower.grow(n_trees, [grove, branch])).votes(test), n_trees
+            trees = grower(variant.features).grow(n_trees, variant.settings, [grove, branch])
+            return TreeWalker(trees).votes(test), n_trees
 
         return cells.ballots(test, kept, [votes(variant) for variant in variants.values()])
 
     features = dict.fromkeys(name for variant in variants.values() for name in variant.features)
-    layout = constant(fits, "array<struct<n_branches: bigint, n_shards: bigint>>")
+    layout = constant([*map(asdict, fits)], "array<struct<n_branches: bigint, n_shards: bigint>>")
     inputs = rows.selectExpr(*kept, "is_train", *map(quoted, features))
     laid_out = inputs.withColumn("layout", F.get(layout, "fit")).where("layout.n_branches > 0")
     train = cells.in_every_shard(laid_out.where("is_train"), "layout.n_shards")
@@ -80,8 +89,9 @@ def fit_and_score_per_symbol(rows: DataFrame, variant: Variant) -> DataFrame:
         train, test = _train_and_test(series)
         n_down, n_up = np.bincount(train["label"].to_numpy(), minlength=2).tolist()
         up_weight, n_trees = ClassCounts(n_down, n_up).up_weight, variant.settings.n_trees
-        grower = TreeGrower(train, variant.features, up_weight, variant.settings)
-        walker = TreeWalker(grower.grow(n_trees, [zlib.crc32(key[0].as_py().encode())]))
+        grower = TreeGrower(train, variant.features, up_weight)
+        stream = [zlib.crc32(key[0].as_py().encode())]
+        walker = TreeWalker(grower.grow(n_trees, variant.settings, stream))
         return (
             test.select([*PANEL_KEY, "label"])
             .append_column("n_train", pa.array(np.full(test.num_rows, train.num_rows)))
@@ -93,7 +103,7 @@ def fit_and_score_per_symbol(rows: DataFrame, variant: Variant) -> DataFrame:
     return inputs.groupBy("symbol").applyInArrow(score, schema)
 
 
-def _describe_fits(rows: DataFrame) -> list[dict]:
+def _describe_fits(rows: DataFrame) -> list[_Fit]:
     """The branches, shards and class weight of each fit, listed by its number."""
     counts = rows.groupBy("fit", F.expr("if(is_train, label, NULL)")).count().collect()
     sizes = {(fit, label): n_rows for fit, label, n_rows in counts}
@@ -102,9 +112,7 @@ def _describe_fits(rows: DataFrame) -> list[dict]:
         classes = ClassCounts(sizes.get((fit, 0), 0), sizes.get((fit, 1), 0))
         n_branches = cells.branch_count(classes.n_rows)
         n_shards = cells.shard_count(sizes.get((fit, None), 0), n_branches)
-        fits.append(
-            {"n_branches": n_branches, "n_shards": n_shards, "up_weight": classes.up_weight}
-        )
+        fits.append(_Fit(n_branches, n_shards, classes.up_weight))
     return fits
 
 

@@ -19,8 +19,8 @@ from newsvane.operators.relational import by_symbol, last_per_key
 from newsvane.schemas import PRICE_FIELDS
 from newsvane.storage.scratch import materialize
 
-# A symbol and date with more bars than this is too large to be sorted by one task.
-MAX_BARS_PER_TASK = 1_000_000
+# A symbol and date with more bars than this is not left to be sorted by one task.
+MAX_BARS_PER_TASK = 100_000
 
 _VERSION_COLUMNS = ("date", "symbol", "version", "bar_id", "bar.*", "valid_from", "valid_to")
 

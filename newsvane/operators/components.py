@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsvane.operators.skew import join_salted
 from newsvane.storage.scratch import materialize
 
 
@@ -16,43 +17,40 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node but the least of its component, which is the root.
 
     ``edges`` holds ``(node, parent)`` with ``parent < node``. Each step summarises a node's
-    neighbours with an aggregate and stores that before joining it back. So a hub is never
-    gathered in one task, and adaptive execution is free to split its side of the join.
+    neighbours with an aggregate and joins that back with salt, so a hub is never gathered in one
+    task. The edges are stored after each step, which keeps the lineage short.
     """
     edges = materialize(edges.distinct())
-    while True:
-        least = _least_parents(edges)
-        if _is_star_forest(edges, least):
-            return edges.selectExpr("node", "parent AS root")
-        edges = materialize(_skip_to_grandparents(edges, least))
-        edges = materialize(_join_parents(edges, _least_parents(edges)))
+    while not _is_star_forest(edges):
+        edges = materialize(_join_parents(materialize(_skip_to_grandparents(edges))))
+    return edges.selectExpr("node", "parent AS root")
 
 
-def _least_parents(edges: DataFrame) -> DataFrame:
-    summary = [F.expr("min(parent) AS least"), F.expr("count(*) AS n_parents")]
-    return materialize(edges.groupBy("node").agg(*summary))
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every node that has a parent has no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
+    unsettled = F.expr("bool_or(has_parent) AND count(*) > 1 AS unsettled")
+    return ends.groupBy("node").agg(unsettled).where("unsettled").isEmpty()
 
 
-def _is_star_forest(edges: DataFrame, least: DataFrame) -> bool:
-    """Whether no node has two parents, and no parent has one."""
-    forked = least.where("n_parents > 1").select("node")
-    inner = edges.selectExpr("parent AS node").join(least, "node", "left_semi")
-    return forked.isEmpty() and inner.isEmpty()
+def _least_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.expr("min(parent) AS least"))
 
 
-def _skip_to_grandparents(edges: DataFrame, least: DataFrame) -> DataFrame:
+def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
     """Large-star: move each edge from a parent on to that parent's least parent."""
+    grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
     return (
-        edges.join(least.selectExpr("node AS parent", "least"), "parent", "left")
+        join_salted(edges, grandparents, "parent", "left")
         .selectExpr("node", "coalesce(least, parent) AS parent")
         .distinct()
     )
 
 
-def _join_parents(edges: DataFrame, least: DataFrame) -> DataFrame:
+def _join_parents(edges: DataFrame) -> DataFrame:
     """Small-star: hang a node and all its other parents under its least parent."""
     return (
-        edges.join(least, "node")
+        join_salted(edges, _least_parents(edges), "node")
         .selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
         .distinct()
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from newsvane.operators.components import component_roots
 from newsvane.operators.headlines import PROVIDERS, each_once
 from newsvane.operators.relational import union_by_name
+from newsvane.operators.skew import join_salted
 from newsvane.storage.scratch import materialize
 
 
@@ -20,35 +21,44 @@ def thread_stories(archive: DataFrame) -> DataFrame:
     """
     worded = archive.where(F.col("title").rlike(r"\p{L}"))
     provider_bit = f"shiftleft(1, int(array_position(array{PROVIDERS}, source)))"
-    titles = materialize(
-        each_once(worded, "title", "source", "date")
-        .groupBy("title")
+    articles = materialize(
+        each_once(worded, "title", "url", "source", "date")
+        .groupBy("title", "url")
         .agg(
-            F.expr("min(headline_id) AS node"),
+            F.expr("min(headline_id) AS first_id"),
             F.expr("count(*) AS n_headlines"),
             F.expr(f"bit_or({provider_bit}) AS providers"),
             F.expr("min(date) AS first_date"),
             F.expr("max(date) AS last_date"),
         )
     )
-    articles = worded.where("url IS NOT NULL").select("title", "url").distinct()
-    links = materialize(articles.join(titles, "title").select("url", "node"))
+    titles = articles.groupBy("title").agg(F.expr("min(first_id) AS node"))
+    articles = materialize(join_salted(articles, titles, "title").drop("title"))
+
+    links = articles.where("url IS NOT NULL").select("url", "node")
     urls = materialize(
         links.groupBy("url").agg(F.expr("min(node) AS parent"), F.expr("count(*) AS n_titles"))
     )
-    edges = links.join(urls.where("n_titles > 1"), "url").where("parent < node")
+    edges = join_salted(links, urls.where("n_titles > 1"), "url").where("parent < node")
     roots = component_roots(edges.select("node", "parent"))
 
-    members = union_by_name(titles.drop("title"), urls.selectExpr("parent AS node", "1 AS is_url"))
+    # The rows of one title are summed before they meet its root, so a placeholder is no hot key.
+    per_title = union_by_name(
+        articles.selectExpr("*", "int(first_id = node) AS n_titles", "0 AS n_urls"),
+        urls.selectExpr("parent AS node", "1 AS n_urls"),
+    )
+    nodes = _pool(per_title.groupBy("node")).join(roots, "node", "left")
     return (
-        members.join(roots, "node", "left")
-        .groupBy(F.expr("coalesce(root, node) AS thread_id"))
-        .agg(
-            F.expr("sum(n_headlines) AS n_headlines"),
-            F.expr("count(n_headlines) AS n_titles"),
-            F.expr("count(is_url) AS n_urls"),
-            F.expr("bigint(bit_count(bit_or(providers))) AS n_sources"),
-            F.expr("min(first_date) AS first_date"),
-            F.expr("max(last_date) AS last_date"),
-        )
+        _pool(nodes.groupBy(F.expr("coalesce(root, node) AS thread_id")))
+        .withColumn("providers", F.expr("bigint(bit_count(providers))"))
+        .withColumnRenamed("providers", "n_sources")
+    )
+
+
+def _pool(groups: GroupedData) -> DataFrame:
+    return groups.agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in ("n_headlines", "n_titles", "n_urls")),
+        F.expr("bit_or(providers) AS providers"),
+        F.expr("min(first_date) AS first_date"),
+        F.expr("max(last_date) AS last_date"),
     )

@@ -121,8 +121,7 @@ def test_a_missing_or_empty_model_is_an_error(spark, awkward_dir, tmp_path):
         forest_from_table(Inputs(spark, awkward_dir).read("forest_trees").limit(0))
 
 
-def test_a_table_of_trees_too_large_to_broadcast_scores_the_same(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(cells, "TREES_PER_GROVE", 1)
+def test_a_table_of_trees_too_large_to_broadcast_scores_the_same(spark, awkward_dir):
     model = forest_from_table(
         Inputs(spark, awkward_dir).read("forest_trees"), max_broadcast_nodes=5
     )

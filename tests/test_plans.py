@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsvane.cli import jobs
 from newsvane.operators.headlines import company_mentions
+from newsvane.operators.skew import join_salted
 from newsvane.plans.shared import Inputs
 from tests.support import session_settings
 
@@ -60,3 +61,14 @@ def test_a_hot_word_is_spread_when_the_aliases_are_too_many_to_broadcast(spark,
     per_task = [size for _, size in mentions.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 1000 and max(per_task) < 400
     assert "Broadcast" not in plan_of(mentions)
+
+
+def test_a_salted_join_is_exact_and_evens_out_a_key_with_half_of_the_rows(spark, many_partitions):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    per_key = spark.range(30_000).selectExpr("id AS key", "id + 1 AS successor")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_salted(rows, per_key, "key", "left")
+        result = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(result.id) == list(range(60_000))
+    assert result.successor.equals((result.key + 1).where(result.key < 30_000))
+    assert result.task.value_counts(normalize=True).max() < 0.25

@@ -29,7 +29,7 @@ def cell(n_rows, n_symbols=3, seed=0, label=None):
 
 
 def grow(rows, n_trees=4, features=("smooth", "tied", "flat"), up_weight=1.0, **shape):
-    return TreeGrower(rows, features, up_weight, ForestSettings(**shape)).grow(n_trees, [0])
+    return TreeGrower(rows, features, up_weight).grow(n_trees, ForestSettings(**shape), [0])
 
 
 def depth(nodes, place=0):
