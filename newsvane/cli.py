@@ -35,6 +35,7 @@ _OPTIONS = {
     "cut": {"type": date.fromisoformat, "help": "first arrival day of the second delivery"},
     "train_before": {"type": date.fromisoformat, "help": "first date that is not trained on"},
     "tune": {"action": "store_true", "help": "search forest settings before training"},
+    "by_publication": {"action": "store_true", "help": "date articles by publication, not fetch"},
     "merged_table": {"help": "stored merged table to start from, Parquet or CSV"},
     "feature_table": {"help": "stored feature table to start from, Parquet or CSV"},
     "model_dir": {"help": "folder of a stored model"},
@@ -60,10 +61,12 @@ def _flag(name: str) -> str:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    parameters = inspect.signature(job).parameters
+    needs_out = "out_dir" in parameters and parameters["out_dir"].default is not None
     command.add_argument("--data", required=True, help="folder of the input tables")
-    command.add_argument("--out", help="folder to store results in; without it none are kept")
+    command.add_argument("--out", required=needs_out, help="folder to keep the results in")
     command.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
-    for name, parameter in inspect.signature(job).parameters.items():
+    for name, parameter in parameters.items():
         if name in _OPTIONS:
             required = parameter.default is parameter.empty
             command.add_argument(

@@ -79,9 +79,8 @@ class MarketFeatureHistory(_FeatureStore):
             self._features.overwrite(whole_history(self._bars.read()))
             return
         symbols = self._features.read(self._features.periods(newest)).where(newest.spans())
-        changed = keys.join(symbols, "symbol", "left_semi").unionByName(
-            (days - known).grid(symbols)
-        )
+        new_day_rows = (days - known).grid(symbols)
+        changed = keys.join(symbols, "symbol", "left_semi").unionByName(new_day_rows)
         needed_days = calendar.around(days, before=LOOKBACK, after=LOOKBACK)
         fresh = self._compute(_cells_reached_by(changed, calendar), calendar, needed_days)
         newcomers = keys.join(symbols, "symbol", "left_anti").select("symbol").distinct()

@@ -12,7 +12,7 @@ in every row, which rules out fully grown trees on many symbols. Here the model
 * Scoring sends each row to its cell in every grove and averages the votes.
 
 So every tree is grown on a bootstrap sample of all training rows, and a training set that fits in
-one branch gives a textbook random forest. The scheme follows Gieseke and Igel, "Training Big
+one branch gives an ordinary random forest. The scheme follows Gieseke and Igel, "Training Big
 Random Forests with Little Resources" (KDD 2018), with a hash in place of their top trees.
 """
 

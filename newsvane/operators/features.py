@@ -142,10 +142,9 @@ def align_features(rows: DataFrame, expected: Sequence[str], keep: Sequence[str]
     absent = [name for name in expected if name not in rows.columns]
     if absent:
         log.warning("the model's features %s are not in the table and count as 0", absent)
+        rows = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
     values = [
-        f"{'0D' if name in absent else f'coalesce(nanvl(double({quoted(name)}), 0D), 0D)'}"
-        f" AS {quoted(name)}"
-        for name in expected
+        f"coalesce(nanvl(double({column}), 0D), 0D) AS {column}" for column in map(quoted, expected)
     ]
     return rows.selectExpr(*(quoted(name) for name in keep if name not in expected), *values)
 
@@ -159,7 +158,8 @@ def scoring_matrix(vectors: DataFrame, model_features: DataFrame) -> DataFrame:
     for name in present:
         value = value.when(feature == name, F.col(quoted(name)))
     names = model_features.agg(F.collect_list("feature")).scalar()
-    return vectors.withColumn("names", names).selectExpr("*", "explode(names) AS feature").select(
+    pairs = vectors.withColumn("names", names).selectExpr("*", "explode(names) AS feature")
+    return pairs.select(
         *PANEL_KEY,
         feature,
         value.otherwise(0.0).alias("value"),

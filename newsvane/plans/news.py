@@ -20,16 +20,20 @@ log = logging.getLogger(__name__)
 HEADLINES = "headlines"
 
 
-def ingest_news_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_news_feeds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, by_publication: bool = False
+) -> DataFrame:
     """Extract the articles from the providers' responses and store each title and url once.
 
     An article keeps its earliest fetch day and, within that day, its first provider. A broken
     response costs only its own articles; each provider's counts are logged. If no headline results,
     an earlier table is left as it is.
+
+    ``by_publication`` dates articles by their own stated day instead, which suits a backfill.
     """
     parsed = feeds.parse_payloads(Inputs(spark, data_dir).read("feed_payloads"))
     with cached(parsed.drop("body")) as responses:
-        distinct = headlines.first_sightings(feeds.titled_articles(responses))
+        distinct = headlines.first_sightings(feeds.titled_articles(responses, by_publication))
         if feeds.report_providers(responses) == 0:
             log.warning("no provider delivered a headline; nothing written")
             return distinct.limit(0)

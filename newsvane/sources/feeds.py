@@ -7,13 +7,18 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsvane.functions.cleaning import parse_day
 from newsvane.operators.relational import require_columns
 
 log = logging.getLogger(__name__)
 
-# The field of each provider's response that lists the articles.
-ARTICLE_LISTS = {"NewsAPI": "articles", "GNews": "articles", "Mediastack": "data"}
-ARTICLES = "array<struct<title: string, url: string>>"
+# What each provider calls its list of articles, and an article's publication time.
+RESPONSE_FIELDS = {
+    "NewsAPI": ("articles", "publishedAt"),
+    "GNews": ("articles", "publishedAt"),
+    "Mediastack": ("data", "published_at"),
+}
+ARTICLES = "array<struct<title: string, url: string, {published}: string>>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -29,6 +34,15 @@ def _is_json_object(body: Column) -> Column:
     return body.rlike(r"\A\s*\{") & F.get(values, 1)["end_marker"]
 
 
+def _articles(body: Column, provider: str) -> Column:
+    """A body's articles, read with its provider's schema and given common field names."""
+    listed_in, published = RESPONSE_FIELDS[provider]
+    response = F.from_json(
+        body, f"{listed_in} {ARTICLES.format(published=published)}", _STRICT_JSON
+    )
+    return response[listed_in].cast(ARTICLES.format(published="published"))
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add the fetch ``date``, the ``articles`` and a ``status`` to each response.
 
@@ -38,10 +52,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     require_columns(payloads, "source", "fetched_at", "body")
     body, source = F.col("body"), F.col("source")
-    lists = [
-        F.when(source == provider, F.from_json(body, f"{field} {ARTICLES}", _STRICT_JSON)[field])
-        for provider, field in ARTICLE_LISTS.items()
-    ]
+    lists = [F.when(source == provider, _articles(body, provider)) for provider in RESPONSE_FIELDS]
     status = "if(articles IS NOT NULL, 'ok', if(_valid, 'no_list', 'corrupt'))"
     return (
         payloads.withColumns({"date": F.to_date("fetched_at"), "_valid": _is_json_object(body)})
@@ -51,12 +62,16 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def titled_articles(parsed: DataFrame) -> DataFrame:
-    """One ``(source, title, url, date)`` row per article that has a title, repeats included."""
+def titled_articles(parsed: DataFrame, by_publication: bool = False) -> DataFrame:
+    """One ``(source, title, url, date)`` row per article that has a title, repeats included.
+
+    The date is the fetch day or, with ``by_publication``, the day that the article states, if any.
+    """
+    day = F.coalesce(parse_day("published"), "date").alias("date") if by_publication else "date"
     return (
         parsed.select("source", F.inline_outer("articles"), "date")
         .where("title <> ''")
-        .select("source", "title", "url", "date")
+        .select("source", "title", "url", day)
     )
 
 

@@ -14,6 +14,7 @@ from newsvane.plans import news, prices
 from newsvane.plans.shared import Inputs
 from newsvane.settings import TopicRequest
 from newsvane.sources.downloads import date_range, map_tickers, unpivot_ticker_columns
+from newsvane.sources.feeds import parse_payloads, titled_articles
 from newsvane.storage.tables import read_table, write_table
 from tests.support import assert_same_rows, day, file_times, table, tuples
 
@@ -37,6 +38,18 @@ def test_corrupt_responses_are_quarantined_once(spark, awkward_dir, tmp_path):
     assert len(quarantined) == quarantined.payload_id.nunique() == report.n_corrupt.sum() > 0
 
 
+def test_articles_can_be_dated_by_publication_where_they_state_one(spark):
+    bodies = [
+        ("GNews", '{"articles": [{"title": "a", "publishedAt": "2024-01-02T23:00:00Z"}]}'),
+        ("Mediastack", '{"data": [{"title": "b", "published_at": "2024-01-03T01:00:00+00:00"}]}'),
+        ("NewsAPI", '{"articles": [{"title": "c", "publishedAt": {"when": "soon"}}]}'),
+    ]
+    payloads = table(spark, "source string, body string", bodies)
+    parsed = parse_payloads(payloads.selectExpr("*", "TIMESTAMP_NTZ '2024-01-10' AS fetched_at"))
+    dated = titled_articles(parsed, by_publication=True).select("title", "date")
+    assert_same_rows(dated, [("a", day(1)), ("b", day(2)), ("c", day(9))])
+
+
 def test_topic_requests_are_settings(spark):
     rows = [("GNews", "Chip ban", "de"), ("GNews", "Chip ban", "en"), ("NewsAPI", "Chip", "de")]
     headlines = table(spark, "source string, title string, lang string", rows)
