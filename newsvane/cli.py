@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 from datetime import date
 from importlib import import_module
 
@@ -29,6 +29,17 @@ _JOB_MODULES = (
 ).split()
 # A job that has a parameter of one of these names gets the matching options.
 _SETTINGS = {"labels": LabelSettings, "forest": ForestSettings, "thresholds": SignalThresholds}
+_SETTING_OPTIONS = {
+    "use_threshold": {"action": "store_true", "help": "label only moves beyond the threshold"},
+    "horizon": {"type": int, "help": "trading days ahead for threshold labels (%(default)s)"},
+    "threshold": {"type": float, "help": "return that a labeled move must exceed (%(default)s)"},
+    "n_trees": {"type": int, "help": "trees in the forest (%(default)s)"},
+    "max_depth": {"type": int, "help": "greatest depth of a tree (unlimited)"},
+    "min_leaf": {"type": int, "help": "fewest rows in a leaf (%(default)s)"},
+    "seed": {"type": int, "help": "seed of all random draws (%(default)s)"},
+    "buy": {"type": float, "help": "BUY from this probability up (%(default)s)"},
+    "sell": {"type": float, "help": "SELL from this probability down (%(default)s)"},
+}
 _OPTIONS = {
     "start": {"type": date.fromisoformat, "help": "first date, YYYY-MM-DD"},
     "end": {"type": date.fromisoformat, "help": "last date, YYYY-MM-DD"},
@@ -72,14 +83,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             command.add_argument(
                 _flag(name), default=parameter.default, required=required, **_OPTIONS[name]
             )
-        for field in fields(_SETTINGS[name]) if name in _SETTINGS else ():
-            kind = {"type": float if isinstance(field.default, float) else int}
-            command.add_argument(
-                _flag(field.name),
-                default=field.default,
-                help=f"{name} setting (default {field.default})",
-                **({"action": "store_true"} if isinstance(field.default, bool) else kind),
-            )
+        elif name in _SETTINGS:
+            for field, default in asdict(parameter.default).items():
+                command.add_argument(_flag(field), default=default, **_SETTING_OPTIONS[field])
 
 
 def _parser() -> argparse.ArgumentParser:

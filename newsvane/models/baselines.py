@@ -17,6 +17,7 @@ from newsvane.operators.prices import PANEL_KEY
 from newsvane.operators.relational import require_columns
 from newsvane.operators.splits import TrainingSet
 from newsvane.storage.scratch import cached, materialize
+from newsvane.storage.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -64,9 +65,8 @@ def logistic_coefficients(training: TrainingSet, penalty: float = 0.005) -> Data
     else:
         log.warning("the logistic fit did not converge in %d iterations", iterations)
     terms = [*zip(training.features, model.coefficients.toArray().tolist(), strict=True)]
-    return training.rows.sparkSession.createDataFrame(
-        [*terms, ("intercept", model.intercept)], "term string, coefficient double"
-    )
+    terms.append(("intercept", model.intercept))
+    return small_table(training.rows.sparkSession, "term string, coefficient double", terms)
 
 
 def cluster_regimes(

@@ -21,6 +21,7 @@ from newsvane.operators.features import market_columns, news_columns
 from newsvane.operators.relational import repeat_for
 from newsvane.operators.splits import TRAIN_FRACTION, TrainingSet, expanding_folds
 from newsvane.settings import ForestSettings
+from newsvane.storage.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +67,7 @@ def search_settings(
         f"n_trees int, max_depth int, min_leaf int, {per_fold}, "
         "mean_accuracy double, is_best boolean"
     )
-    return best, scored.sparkSession.createDataFrame(report, schema)
+    return best, small_table(scored.sparkSession, schema, report)
 
 
 def retrain_quarterly(

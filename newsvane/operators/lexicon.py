@@ -52,7 +52,7 @@ def _valence_sum() -> Column:
     """The sum over ``_entries`` of each sentiment word's valence in its context.
 
     Spark interprets lambdas, at a cost that doubles with each level of nested arithmetic. Hence
-    the terms are grouped in pairs, and only sentiment words reach them.
+    the terms are grouped in pairs, and only sentiment words that a rule may change reach them.
     """
     capitals = rf"if(_written[i] RLIKE r'\p{{Ll}}' OR NOT _mixed_case, 0D, {CAPITALS_GAIN}D)"
     degree = [
@@ -65,7 +65,10 @@ def _valence_sum() -> Column:
     gain = f"({capitals} + {degree[0]}) + ({degree[1]} + {degree[2]})"
     contrast = contrast_weight("i", "_contrast")
     factor = f"({negation[0]} * {negation[1]}) * ({negation[2]} * {contrast})"
-    in_context = f"if(v IS NULL, NULL, (v + signum(v) * ({gain})) * ({factor}))"
+    in_context = rf"""
+        CASE WHEN v IS NULL OR (_no_modifiers AND _written[i] RLIKE r'\p{{Ll}}') THEN v
+             ELSE (v + signum(v) * ({gain})) * ({factor}) END
+    """
     valences = f"transform(_entries.valence, (v, i) -> {in_context})"
     return F.expr(f"aggregate({valences}, 0D, (total, v) -> if(v IS NULL, total, total + v))")
 
@@ -86,6 +89,7 @@ class LexiconScorer:
             "if(kind = 'word', valence, NULL) AS valence",
             f"if(kind = 'degree', array({by_distance}), NULL) AS degree",
             f"if(kind = 'negation', {NEGATION_FACTOR}D, NULL) AS negation",
+            "if(kind <> 'word', true, NULL) AS modifies",
         )
         self._vocabulary = Vocabulary(entries, max_inline)
 
@@ -94,6 +98,9 @@ class LexiconScorer:
         context = {
             "_mixed_case": F.expr(r"title RLIKE r'\p{Ll}'"),
             "_contrast": F.expr("array_position(_tokens, 'but') - 1"),
+            "_no_modifiers": F.expr(
+                "array_max(_entries.modifies) IS NULL AND NOT array_contains(_tokens, 'but')"
+            ),
             "_emphasis": exclamation_emphasis("title"),
         }
         return (

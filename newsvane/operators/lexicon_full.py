@@ -12,7 +12,6 @@ import unicodedata
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsvane.functions.columns import constant
 from newsvane.functions.text import lower_each
 from newsvane.operators.lexicon import (
     CAPITALS_GAIN,
@@ -25,6 +24,7 @@ from newsvane.operators.lexicon import (
 )
 from newsvane.operators.relational import require_columns, union_by_name
 from newsvane.operators.vocabulary import Vocabulary
+from newsvane.storage.tables import small_table
 
 # The method's negations, besides every word that contains "n't".
 NEGATIONS = """
@@ -69,12 +69,7 @@ def unicode_emoji_names(spark: SparkSession) -> DataFrame:
     """``(token, description)`` for the symbols of the emoji blocks, by their Unicode names."""
     symbols = (chr(code) for block in _EMOJI_BLOCKS for code in block)
     names = {s: unicodedata.name(s).lower() for s in symbols if unicodedata.category(s) == "So"}
-    return _constant_table(spark, names, "description", "string")
-
-
-def _constant_table(spark: SparkSession, entries: dict, name: str, data_type: str) -> DataFrame:
-    pairs = F.explode(constant(entries, f"map<string, {data_type}>"))
-    return spark.range(0, 1, 1, 1).select(pairs.alias("token", name))
+    return small_table(spark, "token string, description string", names.items())
 
 
 def _word(offset: int) -> str:
@@ -153,21 +148,23 @@ def _valence_sum() -> str:
         rules += [_degree_rule(distance), _negation_rule(distance)]
     rules += [_idiom_rule(), _least_rule(), f"v * {contrast_weight('i', '_contrast')}"]
 
-    only_modifies = f"entry.degree IS NOT NULL OR ({_word(0)} = 'kind' AND {_word(1)} = 'of')"
-    valences = f"transform(_entries, (entry, i) -> if({only_modifies}, NULL, entry.valence))"
+    valences = "transform(_places, i -> _entries[i].valence)"
     for rule in rules:
-        valences = f"transform({valences}, (v, i) -> if(v IS NULL, NULL, {rule}))"
-    return f"aggregate({valences}, 0D, (total, v) -> total + coalesce(v, 0D))"
+        valences = f"zip_with({valences}, _places, (v, i) -> {rule})"
+    return f"aggregate({valences}, 0D, (total, v) -> total + v)"
+
+
+def _sentiment_places() -> str:
+    """SQL for the places of the words that have a valence and do not merely modify another."""
+    is_hedge = f"{_word(0)} = 'kind' AND {_word(1)} = 'of'"
+    skipped = f"entry.valence IS NULL OR entry.degree IS NOT NULL OR ({is_hedge})"
+    return f"array_compact(transform(_entries, (entry, i) -> if({skipped}, NULL, i)))"
 
 
 # Words are cut at white space and lose the punctuation around them, unless two characters or
 # fewer would be left: those may be emoticons such as ":-)".
-_WORDS = r"""
-    zip_with(
-        _chunks,
-        transform(_chunks, chunk -> regexp_replace(chunk, r'\A\p{Punct}+|\p{Punct}+\z', '')),
-        (chunk, word) -> if(length(word) <= 2, chunk, word))
-"""
+_CORE = r"[^\s\p{Punct}]\S+[^\s\p{Punct}]"
+_PUNCTUATED_WORD = rf"(?<!\S)\p{{Punct}}*+({_CORE})\p{{Punct}}*+(?!\S)"
 _IN_CAPITALS = r"transform(_words, word -> word NOT RLIKE r'\p{Ll}' AND word RLIKE r'\p{Lu}')"
 _QUESTION_EMPHASIS = f"""
     CASE WHEN _questions > 3 THEN {MANY_QUESTIONS_GAIN}D
@@ -190,8 +187,8 @@ class FullRuleScorer:
         degrees = dict.fromkeys(INTENSIFIERS, DEGREE_GAIN) | dict.fromkeys(DAMPENERS, -DEGREE_GAIN)
         entries = union_by_name(
             lexicon,
-            _constant_table(spark, degrees, "built_in", "double"),
-            _constant_table(spark, dict.fromkeys(NEGATIONS, "negation"), "kind", "string"),
+            small_table(spark, "token string, built_in double", degrees.items()),
+            small_table(spark, "token string, kind string", [(w, "negation") for w in NEGATIONS]),
         )
         self._words = Vocabulary(
             entries.groupBy("token").agg(
@@ -206,13 +203,15 @@ class FullRuleScorer:
 
     def add_scores(self, rows: DataFrame) -> DataFrame:
         """See ``TitleScorer``."""
+        spaced = F.regexp_replace("_text", r"[\p{IsWhite_Space}&&[^ ]]", " ")
+        stripped = F.regexp_replace(spaced, _PUNCTUATED_WORD, "$1")
         words = (
             self._spell_out_emoji(rows)
-            .withColumn("_chunks", F.expr(r"regexp_extract_all(_text, r'\P{IsWhite_Space}+', 0)"))
-            .withColumn("_words", F.expr(_WORDS))
+            .withColumn("_words", F.array_remove(F.split(stripped, " "), ""))
             .withColumns({"_lower": lower_each("_words"), "_capitals": F.expr(_IN_CAPITALS)})
         )
         context = {
+            "_places": F.expr(_sentiment_places()),
             "_shouted": F.expr("if(array_contains(_capitals, false), _capitals, NULL)"),
             "_contrast": F.expr("array_position(_lower, 'but') - 1"),
             "_questions": F.expr("octet_length(_text) - octet_length(replace(_text, '?'))"),

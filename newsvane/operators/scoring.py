@@ -20,6 +20,9 @@ class TitleScorer(Protocol):
 def with_tokens(rows: DataFrame) -> DataFrame:
     """Prepare rows for a ``TitleScorer``."""
     require_columns(rows, "title")
+    if rows.isLocal():
+        # Spark would otherwise score an in-memory table itself while planning, on one thread.
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     return (
         rows.fillna({"title": ""})
         .withColumn("_written", tokens("title"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ class Vocabulary:
     def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> None:
         fields = [name for name in table.columns if name != "token"]
         self._table = table.select("token", F.struct(*fields).alias("_entry"))
-        entries = self._table.take(max_inline + 1)
+        entries = self._table.select(F.hash("token"), "*").take(max_inline + 1)
         self._buckets = self._hash_buckets(entries) if len(entries) <= max_inline else None
 
     def look_up(self, rows: DataFrame, tokens: str, output: str) -> DataFrame:
@@ -39,15 +37,15 @@ class Vocabulary:
     def _hash_buckets(entries: list[Row]) -> list[dict | None]:
         # Spark searches a map key by key, so the entries are spread over many tiny maps.
         buckets = [{} for _ in range(1 << len(entries).bit_length())]
-        for token, entry in entries:
+        for token_hash, token, entry in entries:
             fields = {name: value for name, value in entry.asDict().items() if value is not None}
-            buckets[zlib.crc32(token.encode()) % len(buckets)][token] = fields
+            buckets[token_hash % len(buckets)][token] = fields
         return [bucket or None for bucket in buckets]
 
     def _inline_entry(self, token: Column) -> Column:
         entry_type = self._table.schema["_entry"].dataType.simpleString()
         buckets = constant(self._buckets, f"array<map<string, {entry_type}>>")
-        return buckets[F.crc32(token).bitwiseAND(len(self._buckets) - 1)][token]
+        return F.get(buckets, F.hash(token).bitwiseAND(len(self._buckets) - 1))[token]
 
     def _join_entries(self, rows: DataFrame, tokens: str, output: str) -> DataFrame:
         rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))

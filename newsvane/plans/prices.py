@@ -11,7 +11,7 @@ from newsvane.operators.prices import bar_quality
 from newsvane.plans.shared import Inputs
 from newsvane.sources import price_files
 from newsvane.sources.downloads import downloads_to_panel
-from newsvane.storage.scratch import cached, output_dir
+from newsvane.storage.scratch import cached, output_dir, scratch_dir
 from newsvane.storage.tables import write_table
 
 PRICES = "prices"
@@ -53,7 +53,7 @@ def load_price_files(
     """
     out_dir = output_dir(spark, out_dir)
     if folder is None:
-        folder = f"{out_dir}/landed_price_files"
+        folder = f"{scratch_dir(spark)}/price_files"
         price_files.land_files(Inputs(spark, data_dir).read("price_files"), folder)
     files = price_files.read_files(spark, folder).hint("rebalance")
     with cached(price_files.check_lines(files)) as lines:

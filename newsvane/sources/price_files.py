@@ -41,7 +41,6 @@ def land_files(files: DataFrame, folder: str) -> None:
         .repartition(max(_MIN_SHARDS, shuffle_partitions(files.sparkSession)), "file_id")
         .withColumn("shard", F.spark_partition_id())
         .write.partitionBy("shard", "file_id")
-        .mode("overwrite")
         .text(folder)
     )
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from newsvane.errors import MissingInputError
+from newsvane.functions.columns import constant
 from newsvane.storage import filesystem
 
 log = logging.getLogger(__name__)
@@ -64,6 +67,14 @@ def read_optional(spark: SparkSession, path: str, schema: str | None = None) ->
     return None if rows.isEmpty() else rows
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as a constant of the plan; ``createDataFrame`` would start Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    entries = constant(records, f"array<{struct.simpleString()}>")
+    return spark.range(0, 1, 1, 1).select(F.inline(entries))
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

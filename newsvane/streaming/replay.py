@@ -22,10 +22,10 @@ ARRIVAL_TIMES = {
 
 
 def cut_by_arrival(rows: DataFrame, arrival: str, n_deliveries: int) -> list[DataFrame]:
-    """All rows, as deliveries of whole days and about equal size, in order of arrival."""
+    """All rows, as deliveries of about equal size, in order of arrival."""
     shares = ", ".join(f"{n} / {n_deliveries}" for n in range(1, n_deliveries))
-    days = rows.selectExpr(f"approx_percentile(date({arrival}), array({shares}), 100)").first()[0]
-    reached = [F.expr(f"{arrival} >= TIMESTAMP_NTZ '{day}'") for day in days or ()]
+    cuts = rows.selectExpr(f"approx_percentile({arrival}, array({shares}), 100)").first()[0]
+    reached = [F.expr(f"{arrival} >= TIMESTAMP_NTZ '{cut}'") for cut in cuts or ()]
     return [
         rows.where(started & ~ended) for started, ended in pairwise(
             [F.lit(True), *reached, F.lit(False)]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import string
+from random import Random
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ import pytest
 from newsvane.errors import MissingInputError, NotEnoughDataError
 from newsvane.models.tone_classifier import TrainedToneModel
 from newsvane.models.transformer import TransformerToneModel
+from newsvane.operators import lexicon_full
 from newsvane.operators.lexicon import LexiconScorer
 from newsvane.operators.lexicon_full import FullRuleScorer
 from newsvane.operators.scoring import distinct_titles, score_titles
@@ -98,6 +101,8 @@ def test_the_special_cases_of_the_full_rules(spark, full_scorer):
         "talks :)": 2.0,
         "talks😀": 1.5,
         "good?": 1.9,
+        '("good")\u00a0so-so,\n': 1.9,
+        "no, thanks": 0,
         "good???": 1.9 + 3 * 0.18,
         "good????": 1.9 + 0.96,
         "no": -1.2,
@@ -112,6 +117,69 @@ def test_the_special_cases_of_the_full_rules(spark, full_scorer):
     assert scores(spark, sums, full_scorer) == {title: squash(s) for title, s in sums.items()}
 
 
+def word_by_word(title):
+    """The full rules in plain Python, for titles without emoji, "!" or "?"."""
+    cores = [(chunk.strip(string.punctuation), chunk) for chunk in title.split()]
+    written = [core if len(core) > 2 else chunk for core, chunk in cores]
+    mixed = not all(map(str.isupper, written))
+    words = [(word.lower(), mixed and word.isupper()) for word in written]
+    padded, lower = [("", False)] * 3 + words + [("", False)] * 2, [word for word, _ in words]
+    total = 0
+    for place in range(len(words)):
+        weight = 1 if "but" not in lower else 0.5 if place < lower.index("but") else 1.5
+        total += weight * valence_in_context(dict(enumerate(padded[place : place + 6], -3)))
+    return squash(total)
+
+
+def valence_in_context(window):
+    """The valence of the word at offset 0 of a window of (word, is shouted) by offset."""
+    word = {offset: text for offset, (text, _) in window.items()}
+    degrees = dict.fromkeys(lexicon_full.INTENSIFIERS, 0.293)
+    degrees |= dict.fromkeys([*lexicon_full.DAMPENERS, *lexicon_full.DAMPENING_PHRASES], -0.293)
+
+    def phrase(first, last):
+        return " ".join(word[offset] for offset in range(first, last + 1))
+
+    def shouting(offset):
+        return window[offset][1] * (0.733 if value > 0 else -0.733)
+
+    if word[0] not in VALENCES or phrase(0, 1) == "kind of":
+        return 0
+    value = VALENCES[word[0]]
+    if "no" in (word[-1], word[-2]) or (word[-3] == "no" and word[-1] in ("or", "nor")):
+        value *= -0.74
+    elif word[0] == "no" and word[1] in VALENCES:
+        value = 0
+    value += shouting(0)
+    modifiers = [at for at in (-1, -2, -3) if word[at] and word[at] not in VALENCES]
+    for at in modifiers:
+        between = [word[offset] for offset in range(at + 1, 0)]
+        if word[at] in degrees:
+            value += (degrees[word[at]] * (-1 if value < 0 else 1) + shouting(at)) * (
+                1.05 + at / 20
+            )
+        stressing = between[:1] * (word[at] == "never") + between[1:]
+        if {"so", "this"} & set(stressing):
+            value *= 1.25
+        elif word[at] in lexicon_full.NEGATIONS or "n't" in word[at]:
+            value *= 1 if word[at] == "without" and "doubt" in between else -0.74
+    if -3 in modifiers:
+        for span in ((-3, -2), (-3, -1), (-2, -1), (-2, 0), (-1, 0), (0, 1), (0, 2)):
+            value = lexicon_full.IDIOMS.get(phrase(*span), value)
+        value += degrees.get(phrase(-3, -2), 0) + degrees.get(phrase(-2, -1), 0)
+    return value * (-0.74 if word[-1] == "least" and word[-2] not in ("at", "very") else 1)
+
+
+def test_the_full_rules_combine_as_they_do_word_by_word(spark, full_scorer):
+    pieces = (
+        "good|GOOD|bad,|(great)|no|NO|kind|of|never|so|this|without|doubt|least|at|very|VERY|"
+        "barely|isn't|not|nor|but|the|bomb|kiss of death|bad ass|yeah right|just enough|:)|...|talks"
+    ).split("|")
+    random = Random(0)
+    titles = {" ".join(random.choices(pieces, k=random.randint(1, 9))) for _ in range(5000)}
+    assert scores(spark, titles, full_scorer) == {title: word_by_word(title) for title in titles}
+
+
 def test_the_full_rules_score_every_awkward_title(spark, awkward_dir):
     scored = dict(tuples(sentiment.lexicon_sentiment_full_rules(spark, awkward_dir)))
     assert scored.keys() == dict(tuples(sql_result(awkward_dir, "lexicon_sentiment"))).keys()

@@ -135,6 +135,12 @@ def test_each_feature_group_is_about_as_good_as_its_best_feature(spark, medium_d
         assert edge(rows, feature) > -0.04
 
 
+def test_the_features_that_move_prices_are_the_most_important(spark, medium_dir):
+    ranking = jobs.feature_importance(spark, medium_dir).orderBy("place").toPandas()
+    assert list(ranking.place) == list(range(1, 10)) and ranking.importance.is_monotonic_decreasing
+    assert set(ranking.feature[:3]) == {"ret_1d", "vader_compound", "strait_tension"}
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
 def test_the_logistic_fit_is_the_minimum_that_newtons_method_finds(spark, request, tables):
     folder = request.getfixturevalue(tables)
