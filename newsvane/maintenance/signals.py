@@ -48,7 +48,8 @@ class SignalHistory:
     def replace_range(self, signals: DataFrame, first: date, last: date) -> None:
         """Replace the dates from ``first`` to ``last`` by those of ``signals``, and no others."""
         days = map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1))
-        periods, in_range = self._table.periods(days), F.col("date").between(first, last)
+        periods = self._table.periods(self._table.in_stored_periods(days))
+        in_range = F.col("date").between(first, last)
         others = self._table.read(periods).where(~in_range)
         self._table.replace(others.unionByName(signals.where(in_range)), periods)
 

@@ -57,9 +57,8 @@ def load_price_files(
         price_files.land_files(Inputs(spark, data_dir).read("price_files"), folder)
     files = price_files.read_files(spark, folder).hint("rebalance")
     with cached(price_files.check_lines(files)) as lines:
-        rejected = lines.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line")
+        accepted, rejected = price_files.accepted_and_rejected(lines)
         write_table(rejected, f"{out_dir}/rejected_price_lines")
-        accepted = lines.where("reason IS NULL").drop("reason", "line")
         return write_table(accepted, f"{out_dir}/file_prices")
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newsvane.errors import MissingInputError
 from newsvane.functions.cleaning import (
@@ -18,10 +19,12 @@ from newsvane.functions.cleaning import (
     parse_decimal,
     trim_space,
 )
-from newsvane.schemas import PRICE_FIELDS
+from newsvane.schemas import PANEL_SCHEMA, PRICE_FIELDS
 from newsvane.session import shuffle_partitions
 from newsvane.storage import filesystem
 
+ACCEPTED_SCHEMA = f"file_id bigint, line_no bigint, {PANEL_SCHEMA}"
+REJECTED_SCHEMA = "file_id bigint, line_no bigint, reason string, line string"
 REQUIRED_COLUMNS = ("date", "symbol", "adj_close")
 # The texts that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "NaN", "null", "None")
@@ -115,6 +118,12 @@ def check_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def accepted_and_rejected(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide the result of ``check_lines`` into the price table and the quarantine."""
+    accepted = lines.where("reason IS NULL").to(StructType.fromDDL(ACCEPTED_SCHEMA))
+    return accepted, lines.where("reason IS NOT NULL").to(StructType.fromDDL(REJECTED_SCHEMA))
+
+
 def infer_column_types(files: DataFrame) -> DataFrame:
     """The narrowest type and the number of missing values of each column of each file.
 

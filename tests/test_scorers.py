@@ -173,7 +173,8 @@ def valence_in_context(window):
 def test_the_full_rules_combine_as_they_do_word_by_word(spark, full_scorer):
     pieces = (
         "good|GOOD|bad,|(great)|no|NO|kind|of|never|so|this|without|doubt|least|at|very|VERY|"
-        "barely|isn't|not|nor|but|the|bomb|kiss of death|bad ass|yeah right|just enough|:)|...|talks"
+        "barely|isn't|not|nor|but|the|bomb|kiss of death|bad ass|yeah right|just enough|:)|"
+        "...|talks"
     ).split("|")
     random = Random(0)
     titles = {" ".join(random.choices(pieces, k=random.randint(1, 9))) for _ in range(5000)}
