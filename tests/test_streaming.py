@@ -69,6 +69,20 @@ def test_current_bars(feed):
     feed.check(markets.track_current_bars(feed.stream("price_bars"), feed.out), "current_bars")
 
 
+def test_a_job_that_keeps_running_can_be_stopped_and_caught_up(spark, feed):
+    job = markets.track_current_bars(feed.stream("price_bars"), feed.out, period="day")
+    (query,) = job.start(spark, processingTime="200 milliseconds")
+    try:
+        for delivery in range(2):
+            feed.land(delivery)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    job.catch_up(spark)
+    assert any(progress.numInputRows for progress in query.recentProgress)
+    assert_same_rows(job.result(), sql_result(feed.inputs.folder, "current_bars"))
+
+
 def test_market_features(feed):
     job = markets.track_market_features(feed.stream("price_bars"), feed.out)
     feed.check(job, "latest_market_features")
