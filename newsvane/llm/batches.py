@@ -41,7 +41,14 @@ def list_column(lists: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate(lists))
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """UTF-8 bytes as strings. Null is empty, and broken bytes become the replacement character."""
+    return [(text or b"").decode(errors="replace") for text in texts.to_pylist()]
+
+
 def _pieces(values: pa.Array) -> Iterator[slice]:
+    if pa.types.is_struct(values.type):
+        return _pieces(values.field(0))
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     return runs(length(values).fill_null(0).to_numpy(), PIECE_BYTES)
 
@@ -59,7 +66,8 @@ def add_columns(
 ) -> DataFrame:
     """Add the columns of ``schema``, computed row for row from pieces of one long column.
 
-    Only ``source`` travels to Python; the other columns stay in the JVM and can be pruned.
+    Only ``source`` travels to Python; the other columns stay in the JVM and can be pruned. It
+    holds bytes, arrays, or structs that begin with either.
     """
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)

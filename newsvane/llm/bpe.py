@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.llm.batches import Columns, add_columns, list_column
+from newsvane.llm.batches import Columns, add_columns, decoded, list_column
 from newsvane.llm.documents import text_of
 from newsvane.operators.relational import require_columns
 
@@ -81,16 +81,25 @@ class Tokenizer:
         return b"".join(map(self._encoding().decode_bytes, chunks))
 
 
-def encode_texts(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False, verify: bool = False
+) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``; a null or empty text has no tokens.
 
     The ids are an array or, if ``packed``, the bytes of little-endian unsigned 32-bit integers
-    that training code can map into memory. Nothing is shuffled.
+    that training code can map into memory. With ``verify`` they are decoded at once, and the job
+    fails unless that gives the text back. Nothing is shuffled.
     """
     require_columns(docs, "text")
 
+    def ids_of(text: str) -> np.ndarray:
+        ids = tokenizer.encode(text)
+        if verify and tokenizer.decode(ids) != text.encode():
+            raise ValueError("the rank file does not give a text back from its ids")
+        return ids
+
     def encode(texts: pa.Array) -> Columns:
-        ids = [tokenizer.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
+        ids = list(map(ids_of, decoded(texts)))
         return [row.tobytes() for row in ids] if packed else list_column(ids), list(map(len, ids))
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"

@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsvane.llm.documents import KEY, attach, keyed, text_of
+from newsvane.llm.documents import KEY, attach, keyed, text_of, without_keys
 from newsvane.llm.joins import join_side, maybe_among
 from newsvane.operators.relational import require_columns
 from newsvane.storage.scratch import materialize
@@ -164,3 +164,9 @@ def mark_contamination(
     counts = {name: F.coalesce(name, F.lit(0)) for name in ("n_words", "n_hit", "n_near_matches")}
     marks = {"item_ids": F.coalesce("item_ids", F.array()), "contaminated": counts["n_hit"] > 0}
     return attach(docs, results).withColumns(counts | marks)
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
+    """The rows without an exact occurrence of any window, with exactly their own columns."""
+    postings, windows = materialize(build_index(docs)), materialize(item_windows(items, width))
+    return without_keys(docs, find_matches(postings, windows).select(*KEY).distinct())

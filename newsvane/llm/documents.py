@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.functions.columns import quoted
-from newsvane.operators.relational import require_columns
+from newsvane.operators.relational import require_columns, top_per_group
 
 # Ids may be null or repeated, so a document is known by its id together with a hash of its text.
 KEY = ["id", "text_hash"]
@@ -38,10 +38,34 @@ def other_columns(rows: DataFrame, taken: Iterable[str]) -> list[str]:
     return [quoted(name) for name in rows.columns if name.lower() not in taken]
 
 
+def _beside_key(docs: DataFrame, names: list[str]) -> tuple[DataFrame, list[str]]:
+    """The key with some columns under names that cannot clash, and how to restore those."""
+    renamed = [F.col(name).alias(f"_{place}") for place, name in enumerate(names)]
+    restored = [f"_{place} AS {name}" for place, name in enumerate(names)]
+    return docs.select(*_key_columns(), *renamed), restored
+
+
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per ``KEY``, to every document."""
     added = [name for name in results.columns if name not in KEY]
-    kept = other_columns(docs, added)
-    packed = docs.select(*_key_columns(), *(F.col(c).alias(f"_{n}") for n, c in enumerate(kept)))
-    restored = [f"_{n} AS {name}" for n, name in enumerate(kept)]
-    return packed.join(results, KEY, "left").selectExpr(*restored, *added)
+    rows, restored = _beside_key(docs, other_columns(docs, added))
+    return rows.join(results, KEY, "left").selectExpr(*restored, *added)
+
+
+def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose ``KEY`` is not among ``keys``, with all their columns."""
+    rows, restored = _beside_key(docs, other_columns(docs, ()))
+    return rows.join(keys, KEY, "left_anti").selectExpr(*restored)
+
+
+def keep_one_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One document for each ``KEY`` in ``keys``, with all its columns.
+
+    Rows of one key agree in id and text; a hash of their other columns decides between them.
+    """
+    others = other_columns(docs, ["text"])
+    rows, restored = _beside_key(docs, other_columns(docs, ()))
+    places = [f"_{n}" for n, name in enumerate(docs.columns) if quoted(name) in others]
+    ranked = rows.withColumn("draw", F.xxhash64(F.to_json(F.struct(*places))))
+    chosen = top_per_group(ranked, KEY, ["draw"], 1)
+    return chosen.join(keys, KEY, "left_semi").selectExpr(*restored)

@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsvane.llm import bpe, decontamination, language, ppm, unigrams
+from newsvane.llm import (
+    bpe,
+    decontamination,
+    embeddings,
+    extraction,
+    jaccard,
+    language,
+    licenses,
+    pii,
+    ppm,
+    substrings,
+    unigrams,
+)
 from newsvane.llm.documents import KEY, attach
 from newsvane.storage.tables import read_table
 
@@ -37,6 +49,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page."""
+    texts = extraction.extract_main_text(read_input(spark, data_dir, "pages"))
+    return texts.selectExpr("page_id", "url", "text", "cast(length(text) AS long) AS n_chars")
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's licences, and where it names the MIT, Apache or GNU licence plainly."""
+    scanned = licenses.scan_licenses(read_input(spark, data_dir, "documents"))
+    named = F.filter("detections", lambda found: found.core)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["start"]).alias("first_word"),
+        F.array_max(named["start"]).alias("last_word"),
+        _listed(named["label"]).alias("base_labels"),
+        _listed(F.concat(named["label"], "licenses")).alias("labels"),
+        "score",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a run of ten words of a benchmark item."""
     docs, items = (read_input(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -69,6 +103,31 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the personal data in each document, and count what patterns could validate."""
+    docs = read_input(spark, data_dir, "documents")
+    validated = F.filter("personal_data", lambda span: span.validated)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(validated, lambda span: span.kind == kind)).cast("long")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return pii.find_personal_data(docs, pii.fit_tagger(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(written(validated), 256).alias("base_sha256"),
+        written(F.col("personal_data")).alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from each document the runs of fifty or more words that an earlier one holds."""
+    cleaned = substrings.remove_repeats(read_input(spark, data_dir, "documents"))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) kept_sha256")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode each document into byte-level BPE ids and decode those again."""
     tokenizer = bpe.Tokenizer(rank_file)
@@ -79,3 +138,15 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that a cosine of at least 0.95 links, and keep the first of each."""
+    grouped = embeddings.group_similar_vectors(read_input(spark, data_dir, "embeddings"))
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of at least 0.75."""
+    grouped = jaccard.group_near_duplicates(read_input(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id")

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsvane.llm.batches import PIECE_BYTES, Columns, add_columns, map_pieces, runs
+from newsvane.llm.batches import PIECE_BYTES, Columns, add_columns, decoded, map_pieces, runs
 from newsvane.llm.documents import text_of
 from newsvane.llm.joins import commonest_from
 from newsvane.llm.words import extend_hash, gram_hashes, look_up
@@ -58,9 +58,9 @@ class LanguageSettings:
     false_rejections: float = 0.001
 
 
-def _fold(code: int) -> int:
+def _fold(character: str) -> str:
     """A letter or mark in lower case, and a space for anything else."""
-    return ord(chr(code).lower()[0]) if unicodedata.category(chr(code))[0] in "LM" else _SPACE
+    return character.lower()[0] if unicodedata.category(character)[0] in "LM" else " "
 
 
 def _grams(texts: Sequence[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,13 +69,7 @@ def _grams(texts: Sequence[str], order: int) -> tuple[np.ndarray, np.ndarray, np
     The symbols of a text are its words in lower case, each followed by one space.
     """
     padding = " " * (order - 1)
-    joined = "".join(f"{padding}{text} " for text in texts)
-    codes = np.frombuffer(joined.encode("utf-32-le"), np.int32)
-    folded = np.bincount(codes).astype(np.int32)
-    present = np.flatnonzero(folded)
-    folded[present] = [_fold(code) for code in present.tolist()]
-    codes = folded[codes]
-
+    codes = translated_codes("".join(f"{padding}{text} " for text in texts), _fold)
     scored = codes != _SPACE
     scored[1:] |= scored[:-1].copy()
     starts = np.cumsum([0, *(len(text) + order for text in texts[:-1])])
@@ -163,17 +157,13 @@ class LanguageIdentifier:
     sharpness: float
 
 
-def _decoded(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
-
-
 def _count_grams(sample: DataFrame, order: int) -> DataFrame:
     """``(trial, lang, gram, n)``. Trial counts leave out the documents that are held back."""
 
     def count(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for piece in pieces:
             for (lang, held_back), docs in piece.to_pandas().groupby(["lang", "held_back"]):
-                for _, parts in _parts(_decoded(pa.array(docs.text))):
+                for _, parts in _parts(decoded(pa.array(docs.text))):
                     grams, rows, _ = _grams(parts, order)
                     labels = [[value] * len(grams) for value in (lang, bool(held_back))]
                     yield *labels, grams.view(f"U{order}").ravel(), np.bincount(rows)
@@ -236,7 +226,7 @@ def _calibrate(
     """
 
     def measure(texts: pa.Array) -> Columns:
-        entropies, symbols = models.cross_entropies(_decoded(texts))
+        entropies, symbols = models.cross_entropies(decoded(texts))
         return list(entropies), symbols
 
     known = held_back.where(F.col("lang").isin(models.languages))
@@ -300,7 +290,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     models = identifier.models
 
     def identify(encoded: pa.Array) -> Columns:
-        texts = _decoded(encoded)
+        texts = decoded(encoded)
         blank = np.array([not any(map(str.isalpha, text)) for text in texts])
         if not models.languages:
             return [UNDETERMINED] * len(texts), [None] * len(texts), np.zeros(len(texts)), blank
@@ -313,3 +303,9 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     schema = "lang_pred string, cross_entropy double, score double, rejected boolean"
     return add_columns(docs, text_of().cast("binary"), identify, schema)
+
+
+def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """The rows that ``identify_languages`` does not reject, with exactly their own columns."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return identify_languages(rows, identifier).where("NOT rejected").select("row.*")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import xxhash
@@ -14,16 +15,28 @@ _MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
 _SPACE = re.compile(rb"\s")
 
 
+def word_lists(text: bytes) -> Iterator[list[bytes]]:
+    """The runs of bytes between ASCII white space, in one list or, for a long text, several."""
+    start = 0
+    while cut := _SPACE.search(text, start + PIECE_BYTES):
+        yield text[start : cut.end()].split()
+        start = cut.end()
+    yield text[start:].split()
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A hash for each run of bytes between ASCII white space."""
-    parts, start = [], 0
-    while start < len(text) or not parts:
-        cut = _SPACE.search(text, start + PIECE_BYTES)
-        end = cut.end() if cut else len(text)
-        words = text[start:end].split()
-        parts.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
-        start = end
-    return np.concatenate(parts).view(np.int64)
+    hashes = (map(xxhash.xxh3_64_intdigest, words) for words in word_lists(text))
+    return np.fromiter(chain.from_iterable(hashes), np.uint64).view(np.int64)
+
+
+def translated_codes(text: str, translate: Callable[[str], str]) -> np.ndarray:
+    """The code points of a text after replacing each character, asking once per distinct one."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.int32)
+    table = np.bincount(codes).astype(np.int32)
+    present = np.flatnonzero(table)
+    table[present] = [ord(translate(chr(code))) for code in present.tolist()]
+    return table[codes]
 
 
 def extend_hash(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
