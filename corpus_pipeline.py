@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``, leaving one table each in ``out_dir``."""
+    """Apply all stages to the ``documents`` in ``sf_dir``, leaving their tables in ``out_dir``."""
     docs, folder = read_input(spark, sf_dir, "documents"), output_dir(spark, out_dir)
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")

@@ -30,7 +30,7 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytope:
-    """``n_tables`` tables whose buckets combine ``n_hashes`` hashes, ``n_probes`` of them visited."""
+    """``n_tables`` tables of ``n_hashes`` hashes each, with ``n_probes`` buckets per vector."""
 
     n_hashes: int = 3
     n_tables: int = 10

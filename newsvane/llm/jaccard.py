@@ -120,9 +120,9 @@ def _bucket_entries(profiles: DataFrame, nodes: DataFrame) -> DataFrame:
     Near copies share many rare tokens, so buckets of those are named after their members, which
     makes equal ones one. A rare token has no large bucket, or it would count as frequent.
     """
-    entries = profiles.selectExpr(
-        "node", "n_single", "posexplode(arrays_zip(signatures, reaches)) AS (place, entry)"
-    ).selectExpr("node", "entry.signatures bucket", "entry.reaches reach", "place < n_single single")
+    entries = profiles.selectExpr("*", "posexplode(signatures) AS (place, bucket)").selectExpr(
+        "node", "bucket", "reaches[place] AS reach", "place < n_single AS single"
+    )
     bucket = Window.partitionBy("bucket")
     members = {"n": F.count("*").over(bucket), "name": F.bit_xor(F.xxhash64("node")).over(bucket)}
     shared = entries.where("single").withColumns(members).where("n > 1")
@@ -202,7 +202,8 @@ def _requests(pairs: DataFrame, settings: JaccardSettings) -> DataFrame:
     blocks = "pmod(xxhash64(host), host_blocks), pmod(xxhash64(visitor), visitor_blocks)"
     return (
         join_salted(pairs, layouts, "root")
-        .selectExpr(f"xxhash64(root, {blocks}) tile", "stack(2, visitor, host, host, NULL) (node, h)")
+        .withColumn("tile", F.expr(f"xxhash64(root, {blocks})"))
+        .selectExpr("tile", "stack(2, visitor, host, host, NULL) AS (node, h)")
         .groupBy("tile", "node", F.expr("h IS NULL AS is_host"))
         .agg(F.collect_list("h").alias("hosts"))
     )

@@ -112,7 +112,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(validated, lambda span: span.kind == kind)).cast("long")
 
     def written(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     return pii.find_personal_data(docs, pii.fit_tagger(docs)).select(
         "doc_id",

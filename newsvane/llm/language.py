@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from newsvane.llm.batches import PIECE_BYTES, Columns, add_columns, decoded, map_pieces, runs
 from newsvane.llm.documents import text_of
 from newsvane.llm.joins import commonest_from
-from newsvane.llm.words import extend_hash, gram_hashes, look_up
+from newsvane.llm.words import extend_hash, gram_hashes, look_up, translated_codes
 from newsvane.operators.relational import require_columns
 from newsvane.session import shuffle_partitions
 from newsvane.storage.scratch import cached

@@ -74,7 +74,7 @@ mit                 hereby            free of charge to any person obtaining a c
 mit                 substantial       included in all copies or substantial portions of the software
 x11                 consortium        the name of the x consortium shall not be used in advertising
 isc                 hereby            software for any purpose with or without fee is hereby granted
-hpnd                hereby            documentation for any purpose and without fee is hereby granted
+hpnd                hereby            documentation for any purpose and without fee is hereby
 bsd                 redistribution    redistribution and use in source and binary forms
 bsd-3-clause        endorse           be used to endorse or promote products derived from this
 bsd-4-clause        advertising       all advertising materials mentioning features or use of this
@@ -302,7 +302,7 @@ public-domain       domaine           est dans le domaine public
 public-domain       dominio           (?:es de|está en el) dominio público
 creative-commons    commons           (?:creative commons <lic>|licen(?:ce|cia) creative commons)
 proprietary         confidential      (?:proprietary and confidential|confidential and proprietary)
-proprietary         prohibited        unauthori[sz]ed (?:copying|reproduction)(?: \S+){0,9} prohibited
+proprietary         prohibited        unauthori[sz]ed (?:copying|use)(?: \S+){0,9} prohibited
 proprietary         reproduced        no part of this \S+ may be reproduced
 proprietary         rewritten         may not be published broadcast rewritten or redistributed
 eula                agreement         end user <lic> agreement

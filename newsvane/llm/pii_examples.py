@@ -25,7 +25,8 @@ write to {email} | Email: {email} | {email}
 SSN: {id} | SSN {id} | social security number is {id}. | passport number {id} | IBAN: {id}
 account number {id} | tax ID {id}, | Passport: {id}
 password: {secret} | password is {secret} | password = "{secret}" | token = "{secret}"
-token: {secret} | api_key = "{secret}" | secret = '{secret}' | API key: {secret} | Bearer {secret}"""
+token: {secret} | api_key = "{secret}" | secret = '{secret}' | API key: {secret}
+Bearer {secret}"""
 # Wordings that look like those but hold none.
 _DECOYS = """\
 In {title}, | the {title} | from {title} to {title}. | {title} is a town. | order {number}
@@ -60,7 +61,8 @@ class _Inventor:
 
     def _word(self) -> str:
         syllables = range(self._random.randint(2, 4))
-        return "".join(self._draw("bdgklmnrstv", 1, 2) + self._draw("aeiou", 0, 1) for _ in syllables)
+        draw = self._draw
+        return "".join(draw("bdgklmnrstv", 1, 2) + draw("aeiou", 0, 1) for _ in syllables)
 
     def _title(self, most: int = 3) -> str:
         return " ".join(self._word().title() for _ in range(self._random.randint(1, most)))
@@ -112,7 +114,8 @@ class _Inventor:
         names = [text for phrase in phrases for text, kind in phrase if kind == "name"]
         for name in names * self._random.randint(0, 3):
             mention = self._random.choice([name, *name.split()])
-            phrases.append([(mention, "name"), (self._random.choice(["", "", ",", ".", "'s"]), None)])
+            ending = self._random.choice(["", "", ",", ".", "'s"])
+            phrases.append([(mention, "name"), (ending, None)])
         phrases += [self._phrase(_DECOYS, False) for _ in range(3)]
         phrases += phrases[-1:] * self._random.choice([0, 0, 0, 1, 2, 8])
 

@@ -74,8 +74,8 @@ def _cut(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
             extra = [np.arange(borders[run], borders[run + 1], window)[1:] for run in long_runs]
             borders = np.sort(np.concatenate([borders, *extra]))
             rows = np.searchsorted(firsts, borders[:-1], side="right") - 1
-            inside = borders[:-1] < stops[rows]
-            rows, starts, ends = rows[inside], borders[:-1][inside], borders[1:][inside] + window - 1
+            inside = np.flatnonzero(borders[:-1] < stops[rows])
+            rows, starts, ends = rows[inside], borders[inside], borders[inside + 1] + window - 1
 
             spans = zip(starts.tolist(), ends.tolist(), strict=True)
             digests = np.array([xxhash.xxh3_64_intdigest(words[a:b]) for a, b in spans], np.uint64)
@@ -139,7 +139,8 @@ def repeated_spans(docs: DataFrame, settings: SubstringSettings = SubstringSetti
     passages = _cut(texts.withColumn("start", F.lit(0)), window, min(settings.anchor_words, window))
     candidates = materialize(_shared(passages, "anchor").select(*passages.columns))
     is_copy = "coalesce(id > first_id, false) AS is_copy"
-    ranked = materialize(_shared(candidates, "digest", "left").selectExpr(*_SPAN, "anchor", is_copy))
+    ranked = _shared(candidates, "digest", "left")
+    ranked = materialize(ranked.selectExpr(*_SPAN, "anchor", is_copy))
     variants = materialize(_shared(ranked.where("NOT is_copy"), "anchor"))
 
     n_words = variants.selectExpr("coalesce(sum(end - start), 0)").first()[0]
@@ -180,9 +181,8 @@ def remove_repeats(docs: DataFrame, settings: SubstringSettings = SubstringSetti
     """
     removed = F.expr("sort_array(collect_set(struct(start, end))) AS removed")
     marked = attach(docs, materialize(repeated_spans(docs, settings).groupBy(*KEY).agg(removed)))
-    schema = (
-        "n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept_text binary"
-    )
+    spans = "array<struct<start: int, end: int>>"
+    schema = f"n_words long, n_removed long, removed {spans}, kept_text binary"
     source = F.struct(text_of().cast("binary"), "removed")
     cleaned = add_columns(marked, source, _without_spans, schema)
     return cleaned.withColumn("kept_text", F.col("kept_text").cast("string"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import xxhash
 
@@ -182,12 +182,12 @@ def apply_wrapper(page: Element, wrapper: Slot | None) -> str:
     slots = dict(match_trees(page, wrapper)) if wrapper else {}
     for element in page.walk():
         if element not in slots:
-            slots[element] = Slot.of_page(Element(element.tag, element.label, blocks=element.blocks))
+            slots[element] = Slot.of_page(replace(element, children=[]))
     region, blocks = _main_region(page, slots), []
     for element in region.walk():
         slot = slots[element]
         may_be_menu = region.tag != "article" and element.label != PROSE and element.tag != "h1"
         if not (may_be_menu and slot.link_chars > _MENU_LINK_SHARE * slot.n_chars):
-            constants = slot.constants()
-            blocks += [b for b in element.blocks if not (constants and _fingerprint(b) in constants)]
+            fixed = slot.constants()
+            blocks += [b for b in element.blocks if not (fixed and _fingerprint(b) in fixed)]
     return "\n".join(block.text for block in sorted(blocks))

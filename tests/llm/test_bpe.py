@@ -26,7 +26,7 @@ from tests.support import table, tuples
 def plain():
     lines = Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +48,8 @@ def test_a_run_of_a_million_spaces_comes_back(chunking):
 
 @pytest.mark.parametrize("packed", [False, True])
 def test_ids_and_round_trip(spark, plain, packed):
-    rows = [(1, "It's <|endoftext|>\r\n"), (2, "Many words, 12 of them.  " * 50_000), *corpora.ODD_ROWS]
+    long = "Many words, 12 of them.  " * 50_000
+    rows = [(1, "It's <|endoftext|>\r\n"), (2, long), *corpora.ODD_ROWS]
     tokenizer = Tokenizer()
     encoded = encode_texts(corpora.documents(spark, rows), tokenizer, packed=packed, verify=True)
     result = decode_tokens(encoded, tokenizer).select("doc_id", "token_ids", "n_tokens", "decoded")

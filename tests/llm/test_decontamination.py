@@ -30,13 +30,14 @@ def _brute_force(rows, items):
 def test_hits_equal_brute_force(spark):
     random = Random(3)
     quoted = [corpora.prose(random, n) for n in (30, 30, 11, 10, 9, 3)] + [["la"] * 12]
-    items = [*enumerate(map(" ".join, quoted)), (10, " ".join(quoted[0][5:20])), (11, "?!"), (12, None)]
+    items = [*enumerate([*map(" ".join, quoted), " ".join(quoted[0][5:20]), "?!", None])]
     items += [(13, "Éa"), (13, "Éa"), (None, "Without an ID"), (14, "never seen anywhere")]
     texts = [["la"] * n for n in (9, 10, 3000)] + [corpora.prose(random, 100_000) + quoted[1]]
     for _ in range(150):
         part = random.choice(quoted)[random.choice([0, 0, 1, 15]) :]
         around = [corpora.prose(random, random.choice([0, 58, 200])) for _ in range(2)]
-        texts.append(around[0] + corpora.edited(random, part or ["x"], random.randint(0, 1)) + around[1])
+        part = corpora.edited(random, part or ["x"], random.randint(0, 1))
+        texts.append(around[0] + part + around[1])
     written = (random.choice([" ", ", ", "\n-"]).join(words).title() for words in texts)
     rows = [*enumerate(written), *corpora.ODD_ROWS, *[(700, " ".join(quoted[0]))] * 3]
 
@@ -63,7 +64,8 @@ def test_the_index_is_built_in_the_jvm_without_a_shuffle(spark, small_dir):
 
 
 def test_empty_tables(spark):
-    docs, items = corpora.documents(spark, [(1, "a b")]), corpora.with_clashes(spark, ITEMS, [(1, "a")])
+    docs = corpora.documents(spark, [(1, "a b")])
+    items = corpora.with_clashes(spark, ITEMS, [(1, "a")])
     assert tuples(mark_contamination(docs.limit(0), items)) == []
     marked = mark_contamination(docs, items.limit(0))
     assert tuples(marked.select("n_words", "item_ids", "contaminated")) == [(2, [], False)]

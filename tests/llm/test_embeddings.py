@@ -32,7 +32,7 @@ def test_the_hadamard_transform_is_orthogonal():
     assert set(matrix.ravel()) == {-1, 1} and (matrix @ matrix.T == 64 * np.eye(64)).all()
 
 
-@pytest.mark.parametrize(("dimension", "n_vectors"), [(8, 1000), (64, 1000), (300, 1000), (64, 1e9)])
+@pytest.mark.parametrize(("dimension", "n_vectors"), [(8, 1e3), (64, 1e3), (300, 1e3), (64, 1e9)])
 def test_recall_at_the_threshold_itself(dimension, n_vectors):
     random, hashing = np.random.default_rng(0), CrossPolytope.for_size(int(n_vectors))
     vectors = _unit(random.normal(size=(500, dimension)))

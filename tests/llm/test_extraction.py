@@ -40,8 +40,8 @@ def test_the_template_is_learned_from_the_pages_of_a_host(spark, monkeypatch, br
     rows += [rows[0]] * 400
     rows += [(n, "http://small.example/", "<p>Tell a friend!", "Tell a friend!") for n in (90, 91)]
     rows += [(None, None, "<p>No address", "No address"), (92, "https://big.example", None, "")]
-    rows += [(93, "not a url", "", ""), (94, "//long.example", "<p>word" * 30_000, "word\n" * 30_000)]
-    pages = corpora.with_clashes(spark, f"{PAGES}, text string", [(*row[:3], "old") for row in rows])
+    rows += [(93, "no url", "", ""), (94, "//long.example", "<p>ab" * 30_000, "ab\n" * 30_000)]
+    pages = corpora.with_clashes(spark, f"{PAGES}, text string", [(*r[:3], "old") for r in rows])
 
     wrappers = materialize(induce_wrappers(pages, group_size=4))
     ((host, n_pages, wrapper),) = tuples(wrappers)
@@ -59,7 +59,7 @@ def test_the_template_is_learned_from_the_pages_of_a_host(spark, monkeypatch, br
         ("<title>t</title><script>x='</p>'</script><!-- <p>c --><style>p{}</style>z", "z"),
         ("<p title='a>b'>1 < 2</p><p>cut off<a hre", "1 < 2\ncut off"),
         ("<nav>menu</nav><article><h1>T</h1><p>b</article><footer>long long long</footer>", "T\nb"),
-        ("<article><header><h1>T</h1></header><p>body text<aside>x</aside></article>", "T\nbody text"),
+        ("<article><header><h1>T</h1></header><p>body<aside>x</aside></article>", "T\nbody"),
         ("<p>b</p><div id=comments><article>a very long comment</article></div>", "b"),
         ("<p>a <span class='ad'>buy <span>now</span>!</span>b <button>go</button>", "a b"),
         ("<form><div class='has-sidebar'><h1>T</h1><p>body</div></form><form>f</form>", "T\nbody"),

@@ -41,7 +41,8 @@ def folder(tmp_path_factory):
         for n, text in [*enumerate(CLEAN), *PLANTED.items()]
     ]
     pq.write_table(pa.Table.from_pylist(rows), path / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [9, 10], "text": [QUESTION] * 2}), path / "benchmark.parquet")
+    items = pa.table({"item_id": [9, 10], "text": [QUESTION] * 2})
+    pq.write_table(items, path / "benchmark.parquet")
     return str(path)
 
 
@@ -55,7 +56,7 @@ def _by_id(report):
 
 def test_each_stage_removes_or_changes_what_it_should(spark, folder, tmp_path):
     result = corpus_pipeline.run(spark, folder, str(tmp_path))
-    columns, before = spark.read.parquet(f"{folder}/documents.parquet").dtypes, {*range(40), *PLANTED}
+    columns, before = jobs.read_input(spark, folder, "documents").dtypes, {*range(40), *PLANTED}
     removals = [{52, 53, 56}, {50, 51}, {54}, set()]
     for (name, _), removed in zip(corpus_pipeline.STAGES[:-1], removals, strict=True):
         stored, before = spark.read.parquet(str(tmp_path / name)), before - removed

@@ -27,7 +27,7 @@ NOTICES = {
 def test_notices_get_their_most_specific_label(spark):
     scanned = scan_licenses(corpora.documents(spark, enumerate(NOTICES)))
     assert dict(tuples(scanned.select("text", "licenses"))) == NOTICES
-    assert all(bool(found) == (0 < s <= 1) for found, s in tuples(scanned.select("licenses", "score")))
+    assert all(bool(row.licenses) == (0 < row.score <= 1) for row in scanned.collect())
 
 
 def test_the_prefilter_loses_no_detection(spark):

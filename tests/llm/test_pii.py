@@ -47,7 +47,8 @@ def _clean_texts(seed, count):
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    return fit_tagger(corpora.documents(spark, [*enumerate(_clean_texts(0, 300)), *corpora.ODD_ROWS]))
+    rows = [*enumerate(_clean_texts(0, 300)), *corpora.ODD_ROWS]
+    return fit_tagger(corpora.documents(spark, rows))
 
 
 def _found(tagger, text):
