@@ -1,13 +1,51 @@
-"""Naming groups of linked items after their smallest id."""
+"""Finding groups of linked items and naming them after their smallest id."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsvane.llm.words import regroup
+from newsvane.operators.components import component_roots
 from newsvane.operators.skew import join_salted
 from newsvane.storage.scratch import materialize
 
+EDGES_PER_TASK = 1 << 20
+
+
+def least_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` items, the least one that the pairs connect it with."""
+    labels = np.arange(size)
+    while (apart := labels[left] != labels[right]).any():
+        ends = labels[left[apart]], labels[right[apart]]
+        np.minimum.at(labels, np.maximum(*ends), np.minimum(*ends))
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+    return labels
+
+
+def connected_roots(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` for each node that ``(node, parent)`` edges connect with a smaller one.
+
+    Each task first contracts ``EDGES_PER_TASK`` edges at a time into stars. That is cheap, and it
+    saves rounds of the distributed algorithm that then joins the stars.
+    """
+    limit = EDGES_PER_TASK
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in regroup((np.column_stack(batch.columns) for batch in batches), limit):
+            nodes, ends = np.unique(pairs, return_inverse=True)
+            roots = nodes[least_linked(len(nodes), *ends.reshape(-1, 2).T)]
+            yield pa.record_batch({"node": nodes[roots < nodes], "parent": roots[roots < nodes]})
+
+    edges = materialize(edges.select("node", "parent"))
+    stars = edges.coalesce(edges.count() // limit + 1).mapInArrow(contract, edges.schema)
+    return component_roots(stars)
+
 
 def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Add the ``root`` of each row's ``node``. A node that ``roots`` lacks is its own root."""

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.llm.batches import Columns, add_columns, list_column, map_groups
-from newsvane.llm.components import with_component_ids
+from newsvane.llm.components import connected_roots, least_linked, with_component_ids
 from newsvane.llm.cross_polytope import CrossPolytope
 from newsvane.llm.documents import other_columns
 from newsvane.llm.joins import tiles
-from newsvane.operators.components import component_roots
 from newsvane.operators.relational import require_columns
 from newsvane.operators.skew import join_salted
 from newsvane.storage.scratch import materialize
@@ -106,17 +105,6 @@ def _first_meetings(
     return left[counted], right[counted]
 
 
-def _least_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``size`` items, the least one that the pairs connect it with."""
-    labels = np.arange(size)
-    while (apart := labels[left] != labels[right]).any():
-        ends = labels[left[apart]], labels[right[apart]]
-        np.minimum.at(labels, np.maximum(*ends), np.minimum(*ends))
-        while (labels[labels] != labels).any():
-            labels = labels[labels]
-    return labels
-
-
 def _compare(meetings: DataFrame, threshold: float, n_tables: int) -> DataFrame:
     """``(node, parent, n_links)`` per tile, for the nodes that have verified links there."""
 
@@ -134,7 +122,7 @@ def _compare(meetings: DataFrame, threshold: float, n_tables: int) -> DataFrame:
         left, right = _first_meetings(close, buckets[visitors], buckets[hosts], smaller, table)
         left, right, weights = visitors[left], hosts[right], tile["weight"].to_numpy()
         n_links = np.bincount(np.append(left, right), weights[np.append(right, left)], len(tile))
-        linked, parents = n_links > 0, nodes[_least_linked(len(tile), left, right)]
+        linked, parents = n_links > 0, nodes[least_linked(len(tile), left, right)]
         return nodes[linked], parents[linked], n_links[linked].astype(np.int64)
 
     return map_groups(meetings, "tile", compare, "node long, parent long, n_links long")
@@ -162,8 +150,7 @@ def group_similar_vectors(
     meetings = _meetings(nodes, hashing.n_probes, block_size).join(payload, "node")
     links = materialize(_compare(meetings, threshold, hashing.n_tables))
 
-    edges = links.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent")
-    roots = component_roots(edges.where("parent < node"))
+    roots = connected_roots(links.where("node != parent"))
     results = (
         with_component_ids(nodes.select("node", "digest", "weight", "least_id"), roots)
         .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.llm.batches import Columns, add_columns, decoded, equal_runs
+from newsvane.llm.batches import Columns, add_columns, decoded, equal_runs, runs
 from newsvane.llm.crf import SkipChainCrf
 from newsvane.llm.documents import text_of
 from newsvane.llm.pii_examples import Example, invent_examples
@@ -30,12 +30,25 @@ KINDS = ("email", "ip", "card", "phone", "name", "address", "id", "secret")
 _LABELS = (None, "email", "phone", "name", "address", "id", "secret")
 _EXAMPLES_PER_BATCH = 32
 _EXCERPT_CHARS = 400
+# Skip edges reach across a section of so many characters, which bounds the memory for one text.
+_SECTION_CHARS = 1 << 21
+# Shorter texts share a graph of about so many characters.
+_GRAPH_CHARS = 1 << 19
+_BETWEEN_TOKENS = re.compile(r"[^ \t-\r][ \t-\r]++(?!\Z)")
 # An attribute becomes a feature if so many batches have it.
 _MIN_BATCHES = 3
 # What is left of some tokens without the punctuation around them and a possessive ending.
 _CORE = re.compile(r"[(+]?\w(?:.*\w)?(?<!['’]s)", re.DOTALL)
 
 
+def _sections(text: str) -> Iterator[str]:
+    start = 0
+    while gap := _BETWEEN_TOKENS.search(text, start + _SECTION_CHARS):
+        yield text[start : gap.end()]
+        start = gap.end()
+    yield text[start:]
+
+
 def _token_labels(text: str, spans: Iterable[Span]) -> np.ndarray:
     starts, ends = np.array(token_spans(text) or [(0, 0)]).T
     labels = np.zeros(len(starts), np.intp)
@@ -72,16 +85,25 @@ class Tagger:
         graphs = [(t.graph(vocabulary), truth) for t, truth in zip(tokens, labels, strict=True)]
         return cls(vocabulary, SkipChainCrf.fit(graphs, len(_LABELS), len(vocabulary) + 1))
 
+    def _labels(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The label of each token of each text. A huge text is labelled section by section."""
+        sections = [(n, section) for n, text in enumerate(texts) for section in _sections(text)]
+        found = [[] for _ in texts]
+        for run in runs([len(section) for _, section in sections], _GRAPH_CHARS):
+            tokens = Tokens.of([section for _, section in sections[run]])
+            labels = self.model.best_labels(tokens.graph(self.vocabulary)).astype(np.int8)
+            for (owner, _), own in zip(sections[run], equal_runs(tokens.owners), strict=True):
+                found[owner].append(labels[own])
+        return list(map(np.concatenate, found))
+
     def find(self, texts: Sequence[str]) -> Iterator[list[tuple[str, int, int, bool]]]:
         """Per text its ``(kind, start, end, validated)``, ordered by kind and then by start."""
-        tokens = Tokens.of(texts)
-        labels = self.model.best_labels(tokens.graph(self.vocabulary))
-        for text, own in zip(texts, equal_runs(tokens.owners), strict=True):
+        for text, labels in zip(texts, self._labels(texts), strict=True):
             found, taken = [], np.zeros(len(text), bool)
             for span in validated_spans(text):
                 found.append((*span, True))
                 taken[span.start : span.end] = True
-            added = _labelled_spans(text, labels[own])
+            added = _labelled_spans(text, labels)
             found += [(*span, False) for span in added if not taken[span.start : span.end].any()]
             yield sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
 

@@ -8,13 +8,14 @@ from hashlib import sha256
 from html import unescape
 from random import Random
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from newsvane.llm import jobs
+from newsvane.llm import jobs, statements
 from newsvane.llm.bpe import Tokenizer
 from tests.llm import corpora
 from tests.support import tuples
@@ -106,9 +107,21 @@ def test_articles_of_the_given_pages(spark, small_dir):
         assert texts[page_id] == (url, article, len(article))
 
 
-def test_links_of_the_given_embeddings(spark, small_dir):
-    ids, vectors, _ = zip(*tuples(jobs.read_input(spark, small_dir, "embeddings")), strict=True)
-    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
-    expected = zip(ids, ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist(), strict=True)
-    result = jobs.embedding_groups(spark, small_dir).select("vec_id", "n_links")
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (jobs.benchmark_overlap, statements.BENCHMARK_OVERLAP),
+        (jobs.repeated_passages, statements.REPEATED_PASSAGES),
+        (jobs.embedding_groups, statements.EMBEDDING_GROUPS),
+        (jobs.document_groups, statements.DOCUMENT_GROUPS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_a_job_matches_its_sql_on_the_given_tables(spark, small_dir, job, sql):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "embeddings"):
+            connection.read_parquet(f"{small_dir}/{name}.parquet").create_view(name)
+        expected = pa.table(connection.sql(sql))
+    result = job(spark, small_dir).select(*expected.column_names).toArrow()
+    assert result.schema.types == expected.schema.types
     corpora.assert_same_bag(result, expected)
