@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from newsvane.errors import (
     MissingColumnsError,
     MissingInputError,
+    NotConvergedError,
     NotEnoughDataError,
     StageFailedError,
 )
@@ -37,6 +38,9 @@ _SETTING_OPTIONS = {
     "max_depth": {"type": int, "help": "greatest depth of a tree (unlimited)"},
     "min_leaf": {"type": int, "help": "fewest rows in a leaf (%(default)s)"},
     "seed": {"type": int, "help": "seed of all random draws (%(default)s)"},
+    "max_rows_per_tree": {"type": int, "help": "rows that a tree is grown from (%(default)s)"},
+    "n_groves": {"type": int, "help": "separate samples that the trees share (%(default)s)"},
+    "n_bins": {"type": int, "help": "quantile bins per numeric feature (%(default)s)"},
     "buy": {"type": float, "help": "BUY from this probability up (%(default)s)"},
     "sell": {"type": float, "help": "SELL from this probability down (%(default)s)"},
 }
@@ -50,6 +54,8 @@ _OPTIONS = {
     "merged_table": {"help": "stored merged table to start from, Parquet or CSV"},
     "feature_table": {"help": "stored feature table to start from, Parquet or CSV"},
     "model_dir": {"help": "folder of a stored model"},
+    "tone_model_dir": {"help": "folder of an ONNX transformer to classify the tone with"},
+    "label_table": {"help": "table of your own labels, Parquet or CSV"},
     "folder": {"help": "folder of CSV price files"},
     "cost_bp": {"type": float, "help": "cost of trading, in basis points"},
     "k": {"type": int, "help": "rows to keep per group"},
@@ -116,7 +122,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         settings["out_dir"] = out_dir
     try:
         result = job(build_session(), given["data"], **settings)
-    except (MissingInputError, MissingColumnsError, NotEnoughDataError, StageFailedError) as error:
+    except (
+        MissingInputError,
+        MissingColumnsError,
+        NotConvergedError,
+        NotEnoughDataError,
+        StageFailedError,
+    ) as error:
         log.error("%s", error)
         return 1
     if out_dir and "out_dir" not in parameters:

@@ -13,6 +13,10 @@ class NotEnoughDataError(ValueError):
     """An input holds too few usable rows for the result to mean anything."""
 
 
+class NotConvergedError(RuntimeError):
+    """An iterative fit ran out of steps before it was stable."""
+
+
 class StageFailedError(RuntimeError):
     """A stage of a run failed; the stages after it were not started."""
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -53,6 +52,4 @@ class StoredCalendar:
         """Publish a calendar in one step, so that a reader never finds half of it."""
         target = f"{self.path}/{len(calendar):07d}-days.txt"
         if not filesystem.exists(self.spark, target):
-            draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-            filesystem.write_text(self.spark, draft, "\n".join(map(date.isoformat, calendar)))
-            filesystem.move(self.spark, draft, target)
+            filesystem.publish_text(self.spark, target, "\n".join(map(date.isoformat, calendar)))

@@ -11,10 +11,12 @@ from newsvane.operators.headlines import sighting_rank
 from newsvane.operators.prices import PANEL_KEY
 from newsvane.schemas import PANEL_SCHEMA, PRICE_FIELDS
 from newsvane.storage.scratch import cached
-from newsvane.storage.versioned import VersionedTable
+from newsvane.storage.versioned import BucketedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
+ARTICLE_BUCKETS = 1024
+
 
 class _MergedTable:
     """A table whose rows remember their last change and the version that made it."""
@@ -43,20 +45,40 @@ class _MergedTable:
 
 
 class HeadlineTable(_MergedTable):
-    """One row per title and url, with the source and date of its first sighting."""
+    """One row per title and url, with the source and date of its first sighting.
+
+    A narrow index in ``n_buckets`` hash buckets lists the dates under which an article may lie. So
+    a merge opens only its own articles' buckets and periods. The number of buckets must stay the
+    same for the life of the table.
+    """
 
     schema = "source string, title string, url string, date date"
 
+    def __init__(
+        self, spark: SparkSession, path: str, period: str = "day", n_buckets: int = ARTICLE_BUCKETS
+    ) -> None:
+        super().__init__(spark, path, period)
+        entry = "article bigint, date date"
+        self._index = BucketedTable(spark, f"{path}/articles", entry, "article", n_buckets)
+
+    def reset(self, rows: DataFrame) -> None:
+        super().reset(rows)
+        self._index.overwrite(self._index_entries(self.read()))
+
     def merge(self, incoming: DataFrame) -> None:
         """Insert new articles and move stored ones to an earlier sighting. Nothing is deleted.
 
-        ``incoming`` has one row per article. The stored table is searched for these, and only the
-        periods that gain or lose a row are rewritten.
+        ``incoming`` has one row per article. Only the periods that gain or lose a row are
+        rewritten. The index is updated first; after a failure it merely lists a date too many.
         """
         with cached(incoming):
             # Once it is counted, Spark knows whether it is small enough to broadcast.
             log.info("merging %d articles", incoming.count())
-            stored = self.read().toDF("old_source", "old_title", "old_url", "old_date")
+            wanted = self._index_entries(incoming)
+            listed = self._index.read(self._index.periods_of(wanted))
+            periods = self._table.periods_of(listed.join(wanted, "article", "left_semi"))
+            stored = self._table.read(periods).drop("change", "changed_in")
+            stored = stored.toDF("old_source", "old_title", "old_url", "old_date")
             matches = stored.join(incoming, self._same_article(), "left_semi")
             is_new = F.isnull("old_source")
             earlier = sighting_rank() < sighting_rank("old_date", "coalesce(old_source, source)")
@@ -66,8 +88,13 @@ class HeadlineTable(_MergedTable):
                 .withColumn("change", F.when(is_new, "inserted").otherwise("updated"))
             )
             with cached(changes.drop("old_source", "old_title", "old_url")) as changes:
+                self._index.replace(listed.union(self._index_entries(changes)))
                 self._apply(changes)
 
+    @staticmethod
+    def _index_entries(articles: DataFrame) -> DataFrame:
+        return articles.select(F.xxhash64("title", "url").alias("article"), "date")
+
     def _apply(self, changes: DataFrame) -> None:
         both_dates = "explode(array(date, if(change = 'updated', old_date, date))) AS date"
         periods = self._table.periods_of(changes.selectExpr(both_dates))

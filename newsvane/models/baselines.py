@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.errors import NotEnoughDataError
+from newsvane.errors import NotConvergedError, NotEnoughDataError
 from newsvane.functions.columns import quoted
 from newsvane.operators.prices import PANEL_KEY
 from newsvane.operators.relational import require_columns
@@ -72,7 +72,10 @@ def logistic_coefficients(training: TrainingSet, penalty: float = 0.005) -> Data
 def cluster_regimes(
     rows: DataFrame, features: Sequence[str] = REGIME_FEATURES, n_regimes: int = 4, seed: int = 42
 ) -> DataFrame:
-    """The k-means ``regime`` of each symbol and date on which all the features are known."""
+    """The k-means ``regime`` of each symbol and date on which all the features are known.
+
+    It is an error if no start converges to as many regimes as the points allow.
+    """
     require_columns(rows, *PANEL_KEY, *features)
     known = materialize(rows.select(*PANEL_KEY, *map(quoted, features)).dropna())
     n_rows = known.count()
@@ -90,6 +93,7 @@ def cluster_regimes(
             kmeans = KMeans(k=n_regimes, seed=seed + attempt, initSteps=2 + attempt, tol=1e-3)
             model = kmeans.setMaxIter(_MAX_ITERATIONS).setPredictionCol("regime").fit(fixed)
             n_found = sum(size > 0 for size in model.summary.clusterSizes)
-            if n_found == n_regimes or fixed.distinct().limit(n_regimes).count() == n_found:
-                break
-    return model.transform(points).drop("features")
+            converged = model.summary.numIter < _MAX_ITERATIONS
+            if converged and (n_found == n_regimes or n_found == fixed.distinct().count()):
+                return model.transform(points).drop("features")
+    raise NotConvergedError(f"no {n_regimes} stable regimes after {_MAX_RESTARTS} starts")

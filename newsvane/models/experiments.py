@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from newsvane.functions.columns import constant
 from newsvane.functions.signals import hard_prediction
-from newsvane.models.cells import task_count
-from newsvane.models.trials import Variant, fit_and_score, fit_and_score_per_symbol
+from newsvane.models.forest import Forest
+from newsvane.models.groves import Variant
+from newsvane.models.trials import fit_and_score, fit_and_score_per_symbol
 from newsvane.operators.calendar import TradingCalendar
 from newsvane.operators.features import market_columns, news_columns
-from newsvane.operators.relational import repeat_for
+from newsvane.operators.relational import by_symbol, repeat_for
 from newsvane.operators.splits import TRAIN_FRACTION, TrainingSet, expanding_folds
 from newsvane.settings import ForestSettings
 from newsvane.storage.tables import small_table
@@ -51,9 +52,9 @@ def search_settings(
     scored = fit_and_score(
         folds.selectExpr("*", "fold AS fit", "role = 'train' AS is_train"), variants
     )
-    shares = [F.avg((hard_prediction(name) == F.col("label")).cast("int")) for name in variants]
-    by_fold = [row[1:] for row in sorted(scored.groupBy("fit").agg(*shares).collect())]
-    by_candidate = list(zip(*by_fold))
+    accuracy = F.avg((hard_prediction("p_up") == F.col("label")).cast("int"))
+    shares = {row[:2]: row[2] for row in scored.groupBy("variant", "fit").agg(accuracy).collect()}
+    by_candidate = [[shares[name, fold] for fold in range(n_folds)] for name in variants]
     means = [sum(accuracies) / n_folds for accuracies in by_candidate]
     best = candidates[means.index(max(means))]
     log.info("best setting: %s, with a mean accuracy of %.4f", best, max(means))
@@ -105,9 +106,8 @@ def fit_each_symbol(
 ) -> DataFrame:
     """Give each symbol with enough history its own split and forest, and score its hold-out."""
     n_train = f"floor({TRAIN_FRACTION}D * count(*) OVER (PARTITION BY symbol))"
-    n_tasks = task_count(training.rows.sparkSession, training.n_kept // (10 * min_train_rows))
     rows = (
-        training.rows.repartition(n_tasks, "symbol")
+        by_symbol(training.rows)
         .selectExpr("*", f"{n_train} AS n_train")
         .selectExpr(
             "*", "row_number() OVER (PARTITION BY symbol ORDER BY date) <= n_train AS is_train"
@@ -127,8 +127,29 @@ def ablate_feature_groups(training: TrainingSet, settings: ForestSettings) -> Da
     }
     variants = {name: Variant(tuple(features), settings) for name, features in groups.items()}
     rows = training.rows.selectExpr("*", "0 AS fit", "split = 'train' AS is_train")
-    return (
-        fit_and_score(rows, variants)
-        .unpivot(["date", "symbol", "label"], list(groups), "feature_group", "p_up")
-        .selectExpr("feature_group", "date", "symbol", "label", "p_up")
+    scored = fit_and_score(rows, variants)
+    return scored.selectExpr("variant AS feature_group", "date", "symbol", "label", "p_up")
+
+
+def compare_models(models: Mapping[str, Forest], training: TrainingSet) -> DataFrame:
+    """Per ``model``, how many test rows it gets right, and how many of those no other model does.
+
+    ``is_live`` marks the one with the most, or the first of those that tie.
+    """
+    rows, kept = training.test, ["label", *training.features]
+    for place, model in enumerate(models.values()):
+        rows = model.score(rows, kept, {f"_p{place}": {}})
+        kept.append(f"_p{place}")
+    right = [(hard_prediction(p) == F.col("label")).cast("int") for p in kept[-len(models) :]]
+    tallies = [F.struct(F.sum(own), F.count_if(own * sum(right) == 1)) for own in right]
+    n_rows, *results = rows.agg(F.count("*"), *tallies).first()
+    winner = max(range(len(models)), key=lambda place: results[place][0])
+    report = [
+        (name, n_rows, n_right, n_right / n_rows, n_only_right, place == winner)
+        for place, (name, (n_right, n_only_right)) in enumerate(zip(models, results, strict=True))
+    ]
+    schema = (
+        "model string, n_rows bigint, n_right bigint, accuracy double, n_only_right bigint, "
+        "is_live boolean"
     )
+    return small_table(rows.sparkSession, schema, report)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from newsvane.functions.columns import quoted
 from newsvane.functions.signals import trade_signal
 from newsvane.models.forest import Forest
-from newsvane.operators.features import INDICATOR_PREFIX
+from newsvane.operators.features import INDICATOR_PREFIX, align_features
 from newsvane.operators.ordering import with_position
 from newsvane.operators.prices import PANEL_KEY
+from newsvane.operators.relational import by_symbol
 from newsvane.operators.splits import TrainingSet
 from newsvane.settings import SignalThresholds
 
@@ -59,7 +61,7 @@ def permutation_importance(model: Forest, training: TrainingSet, seed: int = 42)
     donors = with_position(training.test.selectExpr(*PANEL_KEY, *values), shuffle).selectExpr(
         f"position + {training.counts.n_rows} AS position", *donor_of.values()
     )
-    rows = training.test.join(donors, "position").withColumn("_no_symbol", F.lit(""))
+    rows = by_symbol(training.test.join(donors, "position")).withColumn("_no_symbol", F.lit(""))
     scenarios = {name: {name: donor} for name, donor in donor_of.items()}
     scenarios[ALL_INDICATORS] = {"symbol": "_no_symbol"}
     ranking = "sort_array(collect_list(struct(mean_change, brier_increase, feature)), false)"
@@ -79,3 +81,45 @@ def permutation_importance(model: Forest, training: TrainingSet, seed: int = 42)
             "entry.brier_increase",
         )
     )
+
+
+def shapley_values(model: Forest, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per row and ``feature``, its exact ``contribution`` to ``p_up`` less ``base_p_up``.
+
+    The players are ``features`` and ``symbol``, which stands for all indicators. A subset of them
+    is worth the row's probability with the others set to 0. Every row is scored once per subset,
+    so the cost doubles with each feature.
+    """
+    players = [*features, "symbol"]
+    n, everyone = len(players), 2 ** len(players) - 1
+    absent = [*["0D"] * len(features), "''"]
+    masked = {
+        f"_{bit}": F.expr(f"if(bit_get(subset, {bit}) = 1, {quoted(name)}, {absent[bit]})")
+        for bit, name in enumerate(players)
+    }
+    filled = by_symbol(align_features(rows, features, rows.columns))
+    subsets = filled.selectExpr("*", f"explode(sequence(0, {everyone})) AS subset")
+    scenario = {"worth": dict(zip(players, masked, strict=True))}
+    worths = model.score(subsets.withColumns(masked), ["subset"], scenario)
+
+    # The share of all orders in which a player comes right after a given set of so many others.
+    shares = f"array({', '.join(f'1D / {n * math.comb(n - 1, size)}' for size in range(n))})"
+    joined, not_yet = f"{shares}[bit_count(subset) - 1]", f"-{shares}[bit_count(subset)]"
+    return (
+        worths.groupBy(*PANEL_KEY)
+        .agg(
+            F.expr(f"max(if(subset = {everyone}, worth, NULL)) AS p_up"),
+            F.expr("max(if(subset = 0, worth, NULL)) AS base_p_up"),
+            F.map_from_arrays(
+                F.lit(players),
+                F.array(
+                    *(
+                        F.expr(f"sum(worth * if(bit_get(subset, {bit}) = 1, {joined}, {not_yet}))")
+                        for bit in range(n)
+                    )
+                ),
+            ).alias("by_player"),
+        )
+        .selectExpr("* EXCEPT (by_player)", "explode(by_player) AS (feature, contribution)")
+        .withColumn("contribution", F.round("contribution", 13))
+    )

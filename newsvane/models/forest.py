@@ -1,19 +1,8 @@
-"""Random forests that are trained, stored and applied as tables.
-
-Fully grown trees have about one node for every three training rows, so the forest is far larger
-than its training data. MLlib's forest keeps all nodes on one machine and a dense slot per symbol
-in every row, which rules out fully grown trees on many symbols. Here the model stays distributed:
-
-* The root of each tree splits the symbols by a hash into *branches* of ``ROWS_PER_BRANCH`` rows.
-  A symbol has at most one row per trading day, so no branch can be hot.
-* The trees of one *grove* share that root split, so a row is shuffled once per grove rather than
-  once per tree. Each grove hashes differently and so pools different symbols.
-* One task grows the subtrees of a *cell*, which is one branch of one grove, to their full depth.
-* Scoring sends each row to its cell in every grove and averages the votes.
-
-So every tree is grown on a bootstrap sample of all training rows, and a training set that fits in
-one branch gives an ordinary random forest. The scheme follows Gieseke and Igel, "Training Big
-Random Forests with Little Resources" (KDD 2018), with a hash in place of their top trees.
+"""Random forests that are stored as tables and score rows where they lie.
+
+MLlib's forest keeps a dense slot per symbol in every row and grows deep trees through thousands of
+small jobs, which rules out fully grown trees on many symbols. ``groves`` says how they are grown
+here. The size of a forest is bounded by its settings, whatever the size of the data.
 """
 
 from __future__ import annotations
@@ -21,46 +10,57 @@ from __future__ import annotations
 import json
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newsvane.errors import MissingInputError, NotEnoughDataError
 from newsvane.functions.columns import quoted
-from newsvane.models import cells
-from newsvane.models.trees import TreeGrower, TreeWalker, pack, unpack
+from newsvane.models.groves import GROVE_SCHEMA, Variant, grove_row, grow_groves
+from newsvane.models.trees import TreeWalker, pack, unpack
 from newsvane.operators.features import INDICATOR_PREFIX, align_features
 from newsvane.operators.prices import PANEL_KEY
 from newsvane.operators.relational import require_columns
 from newsvane.operators.splits import TrainingSet
+from newsvane.session import shuffle_partitions
 from newsvane.settings import ForestSettings
 from newsvane.storage import filesystem
+from newsvane.storage.scratch import materialize
 from newsvane.storage.tables import write_table
 
-# A table of trees with at most so many nodes, about 20 MB, is broadcast.
-MAX_BROADCAST_NODES = 500_000
+# A forest of at most so many nodes, about 40 MB when packed, is broadcast.
+MAX_BROADCAST_NODES = 8_000_000
 
 Scenarios = Mapping[str, Mapping[str, str]]
 
-_CELL_SCHEMA = "grove bigint, branch bigint, features array<string>, trees binary"
-# A cell is a row of a few MB, and a reader holds a whole row group, so groups are kept short.
+# Plain trees are packed in groves of about so many nodes.
+_NODES_PER_GROVE = 500_000
+# A grove is a row of a few MB, and a reader holds a whole row group, so groups are kept short.
 _PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 @dataclass(frozen=True)
 class Forest(ABC):
-    """A stored forest. ``features`` are its numeric features, in order."""
+    """A stored forest.
+
+    ``features`` are its numeric features, in order. ``tested`` has a row for each ``feature`` that
+    some tree tests, symbol indicators included.
+    """
 
     features: tuple[str, ...]
+    tested: DataFrame
+    n_trees: int
 
     def score(
         self, rows: DataFrame, keep: Sequence[str] = (), scenarios: Scenarios | None = None
     ) -> DataFrame:
-        """``date``, ``symbol``, ``keep`` and the probability of a rise, for rows with unique keys.
+        """``date``, ``symbol``, ``keep`` and the probability of a rise, for rows unique in those.
 
         Null and absent features count as 0. ``scenarios`` names the output columns, each with the
         columns of ``rows`` that stand in for some features; by default there is ``p_up`` alone.
@@ -69,142 +69,151 @@ class Forest(ABC):
         scenarios, kept = scenarios or {"p_up": {}}, [*PANEL_KEY, *keep]
         stand_ins = {column for scenario in scenarios.values() for column in scenario.values()}
         inputs = align_features(rows, self.features, [*kept, *sorted(stand_ins)])
-        return self._score(inputs, kept, scenarios)
-
-    @abstractmethod
-    def feature_names(self) -> DataFrame:
-        """Each ``feature`` that some tree tests, symbol indicators included."""
+        outputs = (f"double(NULL) AS {quoted(name)}" for name in scenarios)
+        schema = inputs.selectExpr(*map(quoted, kept), *outputs).schema
+        return self._score(inputs, scenarios, schema)
 
     @abstractmethod
-    def _score(self, inputs: DataFrame, kept: list[str], scenarios: Scenarios) -> DataFrame:
+    def _score(self, inputs: DataFrame, scenarios: Scenarios, schema: StructType) -> DataFrame:
         """``score`` for rows that have all features."""
 
 
 @dataclass(frozen=True)
 class BroadcastForest(Forest):
-    """A small table of trees, which scores rows where they lie."""
-
-    trees: DataFrame
+    """A forest of checked size, which scores rows without a shuffle."""
 
-    def feature_names(self) -> DataFrame:
-        return self.trees.selectExpr("explode(nodes.feature) AS feature").dropna().distinct()
+    fetch_groves: Callable[[], list[bytes]]
 
-    def _score(self, inputs: DataFrame, kept: list[str], scenarios: Scenarios) -> DataFrame:
-        shared = self._broadcast
+    def _score(self, inputs: DataFrame, scenarios: Scenarios, schema: StructType) -> DataFrame:
+        shared, n_trees, kept = self._broadcast, self.n_trees, schema.names[: -len(scenarios)]
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            walker = TreeWalker(unpack(shared.value))
+            walkers = []
             for batch in batches:
-                means = [walker.votes(batch, swap) / walker.n_trees for swap in scenarios.values()]
+                walkers = walkers or [TreeWalker(unpack(grove)) for grove in shared.value]
+                votes = [sum(w.votes(batch, swap) for w in walkers) for swap in scenarios.values()]
+                means = [total / n_trees for total in votes]
                 yield pa.record_batch([*batch.select(kept).columns, *means], [*kept, *scenarios])
 
-        outputs = (f"double(NULL) AS {quoted(name)}" for name in scenarios)
-        return inputs.mapInArrow(score, inputs.selectExpr(*map(quoted, kept), *outputs).schema)
+        return inputs.mapInArrow(score, schema)
 
     @cached_property
     def _broadcast(self) -> Broadcast:
-        return self.trees.sparkSession.sparkContext.broadcast(pack(_in_order(self.trees.toArrow())))
+        return self.tested.sparkSession.sparkContext.broadcast(self.fetch_groves())
 
 
 @dataclass(frozen=True)
 class PartitionedForest(Forest):
-    """A forest of any size, as one row of packed trees per cell."""
-
-    table: DataFrame
-    n_groves: int
-    n_branches: int
-
-    def feature_names(self) -> DataFrame:
-        return self.table.selectExpr("explode(features) AS feature").distinct()
-
-    def _score(self, inputs: DataFrame, kept: list[str], scenarios: Scenarios) -> DataFrame:
-        def vote(rows: pa.Table, cell: pa.Table) -> pa.Table:
-            if cell.num_rows == 0:
-                return cells.ballots(rows, kept, [None] * len(scenarios))
-            walker = TreeWalker(unpack(cell["trees"][0].as_py()))
-            votes = [(walker.votes(rows, swap), walker.n_trees) for swap in scenarios.values()]
-            return cells.ballots(rows, kept, votes)
+    """A forest too large to broadcast. Shards of the rows visit each grove and pool their votes."""
+
+    groves: DataFrame
+    last_grove: int
+
+    def _score(self, inputs: DataFrame, scenarios: Scenarios, schema: StructType) -> DataFrame:
+        kept, n_shards = schema.names[: -len(scenarios)], shuffle_partitions(inputs.sparkSession)
+
+        def vote(rows: pa.Table, grove: pa.Table) -> pa.Table:
+            walkers = [TreeWalker(unpack(trees)) for trees in grove["trees"].to_pylist()]
+            ballots = rows.select(kept)
+            for name, swap in scenarios.items():
+                votes = walkers[0].votes(rows, swap) if walkers else [0.0] * len(rows)
+                ballots = ballots.append_column(name, pa.array(votes, pa.float64()))
+            return ballots
+
+        visits = inputs.selectExpr(
+            "*",
+            f"explode(sequence(0L, {self.last_grove})) AS grove",
+            f"pmod(xxhash64(date, symbol), {n_shards}) AS shard",
+        )
+        copies = self.groves.selectExpr("*", f"explode(sequence(0L, {n_shards - 1})) AS shard")
+        paired = visits.groupBy("grove", "shard").cogroup(copies.groupBy("grove", "shard"))
+        means = [(F.sum(quoted(name)) / self.n_trees).alias(name) for name in scenarios]
+        return paired.applyInArrow(vote, schema).groupBy(*map(quoted, kept)).agg(*means)
+
+
+def forest_of_groves(
+    groves: DataFrame, features: Sequence[str], max_broadcast_nodes: int = MAX_BROADCAST_NODES
+) -> Forest:
+    """The forest that a stored table of groves makes up."""
+    sizes = groves.selectExpr("sum(n_trees)", "sum(n_nodes)", "max(grove)")
+    n_trees, n_nodes, last_grove = sizes.first()
+    described = tuple(features), groves.selectExpr("explode(features) feature").distinct(), n_trees
+    if n_nodes > max_broadcast_nodes:
+        return PartitionedForest(*described, groves.select("grove", "trees"), last_grove)
+    packed = groves.select("grove", "trees")
+    return BroadcastForest(*described, lambda: packed.toArrow().sort_by("grove")[1].to_pylist())
+
+
+def _as_groves(trees: DataFrame, nodes_per_grove: int = _NODES_PER_GROVE) -> DataFrame:
+    def gather(key: tuple[pa.Scalar, ...], grove: pa.Table) -> pa.Table:
+        return pa.table(grove_row(key[0].as_py(), _in_order(grove)))
 
-        n_shards = cells.shard_count(inputs.count(), self.n_branches)
-        rows = cells.in_one_shard(cells.route(inputs, self.n_groves, self.n_branches), n_shards)
-        trees = cells.in_every_shard(self.table.drop("features"), n_shards)
-        grid = cells.Grid(grove=self.n_groves, branch=self.n_branches, shard=n_shards)
-        paired = grid.group(rows).cogroup(grid.group(trees))
-        ballots = paired.applyInArrow(vote, cells.ballot_schema(inputs, kept, len(scenarios)))
-        return cells.mean_votes(ballots, kept, list(scenarios))
+    n_trees, n_nodes = trees.selectExpr("count(*)", "sum(size(nodes))").first()
+    n_groves = min(n_trees, math.ceil(n_nodes / nodes_per_grove))
+    dealt = trees.selectExpr("tree_id", "nodes", f"pmod(xxhash64(tree_id), {n_groves}) AS grove")
+    return dealt.groupBy("grove").applyInArrow(gather, GROVE_SCHEMA)
 
 
 def forest_from_table(trees: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES) -> Forest:
     """A forest from a plain ``(tree_id, nodes)`` table, such as one exported from elsewhere."""
     require_columns(trees, "tree_id", "nodes")
     numeric = f"if(startswith(feature, '{INDICATOR_PREFIX}'), NULL, feature)"
-    features, n_trees, n_nodes = (
-        trees.selectExpr("posexplode(nodes.feature) AS (place, feature)")
-        .selectExpr(f"sort_array(collect_set({numeric}))", "count_if(place = 0)", "count(*)")
-        .first()
-    )
+    nodes = trees.selectExpr("posexplode(nodes.feature) AS (place, feature)")
+    summary = f"sort_array(collect_set({numeric}))", "count_if(place = 0)", "count(*)"
+    features, n_trees, n_nodes = nodes.selectExpr(*summary).first()
     if n_trees == 0:
         raise MissingInputError("the stored forest has no trees")
-    if n_nodes <= max_broadcast_nodes:
-        return BroadcastForest(tuple(features), trees)
+    if n_nodes > (per_grove := min(_NODES_PER_GROVE, max_broadcast_nodes)):
+        groves = materialize(_as_groves(trees, per_grove))
+        return forest_of_groves(groves, features, max_broadcast_nodes)
+    described = tuple(features), nodes.select("feature").dropna().distinct(), n_trees
+    return BroadcastForest(*described, lambda: [pack(_in_order(trees.toArrow()))])
+
+
+def _store(groves: DataFrame, symbols: DataFrame, description: dict, path: str) -> Forest:
+    """The description is written last, so a model whose storing broke off cannot be loaded."""
+    spark = groves.sparkSession
+    groves.write.options(**_PARQUET_OPTIONS).parquet(f"{path}/trees", mode="overwrite")
+    indicators = symbols.selectExpr("symbol", f"'{INDICATOR_PREFIX}' || symbol AS feature_name")
+    write_table(indicators.distinct(), f"{path}/symbols")
+    filesystem.write_text(spark, _description_path(path), json.dumps(description, indent=2))
+    return load_forest(spark, path)
 
-    def gather(key: tuple[pa.Scalar, ...], grove: pa.Table) -> pa.Table:
-        return _cell(key[0].as_py(), 0, _in_order(grove))
 
-    n_groves = min(n_trees, math.ceil(n_nodes / max_broadcast_nodes))
-    groves = trees.selectExpr("*", f"pmod(xxhash64(tree_id), {n_groves}) AS grove").groupBy("grove")
-    return PartitionedForest(
-        tuple(features), groves.applyInArrow(gather, _CELL_SCHEMA), n_groves, 1
-    )
+def import_forest(trees: DataFrame, path: str) -> Forest:
+    """Store a plain table of trees like a trained model, and return it as loaded from there."""
+    forest = forest_from_table(trees)
+    indicators = forest.tested.where(F.col("feature").startswith(INDICATOR_PREFIX))
+    symbols = indicators.selectExpr(f"substring(feature, {len(INDICATOR_PREFIX) + 1}) AS symbol")
+    return _store(_as_groves(trees), symbols, {"features": forest.features}, path)
 
 
 def train_forest(
     training: TrainingSet, path: str, settings: ForestSettings = ForestSettings()
-) -> PartitionedForest:
+) -> Forest:
     """Grow a forest on the train rows, store it at ``path``, and return it as loaded from there.
 
-    Both classes weigh the same. ``symbols`` lists the indicators. The description with the ordered
-    feature names is written last, so a model whose training broke off cannot be loaded.
+    Both classes weigh the same. Beside the trees lie the settings, the ordered feature names, and
+    the trained ``symbols``. Those are for readers: trees name their indicators themselves.
     """
-    spark, features = training.rows.sparkSession, training.features
-    n_train, up_weight = training.counts.n_rows, training.counts.up_weight
-    if n_train == 0:
+    if training.counts.n_rows == 0:
         raise NotEnoughDataError("there are no train rows")
-    n_groves, n_branches = cells.grove_count(settings.n_trees), cells.branch_count(n_train)
-    grid = cells.Grid(grove=n_groves, branch=n_branches)
-
-    def grow(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        grove, branch = grid.locate(key)
-        n_trees = cells.trees_in_grove(grove, n_groves, settings.n_trees)
-        grower = TreeGrower(rows, features, up_weight)
-        return _cell(grove, branch, grower.grow(n_trees, settings, [grove, branch]))
-
-    rows = training.train.selectExpr(*PANEL_KEY, "label", *map(quoted, features))
-    grouped = grid.group(cells.route(rows, n_groves, n_branches))
-    writer = grouped.applyInArrow(grow, _CELL_SCHEMA).write.options(**_PARQUET_OPTIONS)
-    writer.parquet(f"{path}/trees", mode="overwrite")
-    symbols = training.train.selectExpr("symbol", f"'{INDICATOR_PREFIX}' || symbol AS feature_name")
-    write_table(symbols.distinct(), f"{path}/symbols")
+    variants = {"model": Variant(training.features, settings)}
+    groves = grow_groves(training.train.withColumn("fit", F.lit(0)), [training.counts], variants)
     description = {
-        "features": features,
+        "features": training.features,
         "settings": asdict(settings),
-        "n_train": n_train,
-        "n_groves": n_groves,
-        "n_branches": n_branches,
+        "n_train": training.counts.n_rows,
     }
-    filesystem.write_text(spark, _description_path(path), json.dumps(description, indent=2))
-    return load_forest(spark, path)
+    return _store(groves.drop("fit", "variant"), training.train, description, path)
 
 
-def load_forest(spark: SparkSession, path: str) -> PartitionedForest:
-    """The forest that ``train_forest`` stored at ``path``."""
+def load_forest(spark: SparkSession, path: str) -> Forest:
+    """The forest that ``train_forest`` or ``import_forest`` stored at ``path``."""
     if not filesystem.exists(spark, _description_path(path)):
         raise MissingInputError(f"model not found: {path}")
-    model = json.loads(filesystem.read_text(spark, _description_path(path)))
-    table = spark.read.schema(_CELL_SCHEMA).parquet(f"{path}/trees")
-    return PartitionedForest(
-        tuple(model["features"]), table, model["n_groves"], model["n_branches"]
-    )
+    features = json.loads(filesystem.read_text(spark, _description_path(path)))["features"]
+    return forest_of_groves(spark.read.schema(GROVE_SCHEMA).parquet(f"{path}/trees"), features)
 
 
 def _description_path(path: str) -> str:
@@ -213,11 +222,3 @@ def _description_path(path: str) -> str:
 
 def _in_order(trees: pa.Table) -> pa.ListArray:
     return trees.sort_by("tree_id")["nodes"].combine_chunks()
-
-
-def _cell(grove: int, branch: int, trees: pa.ListArray) -> pa.Table:
-    tested = trees.flatten().field("feature").unique().drop_null().to_pylist()
-    features = pa.array([tested], pa.list_(pa.string()))
-    return pa.table(
-        {"grove": [grove], "branch": [branch], "features": features, "trees": [pack(trees)]}
-    )

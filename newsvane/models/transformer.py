@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 import numpy as np
+from pyspark import SparkFiles
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType
 
 from newsvane.errors import MissingInputError
 from newsvane.operators.tone import MODEL_INPUT_TOKENS, decode_logits
+from newsvane.storage import filesystem
+from newsvane.storage.scratch import scratch_dir
 
 Classifier = Callable[[np.ndarray], np.ndarray]
 
@@ -25,8 +28,8 @@ class TransformerToneModel:
     """Adds class probabilities and ``finbert_sentiment`` from any batch classifier.
 
     ``load`` runs once per Python worker and returns a function from an array of titles to a matrix
-    of logits, with one column per entry of ``classes``. Inference is costly, so apply the model to
-    distinct titles.
+    of logits, with one column per entry of ``classes``. Inference is costly, so wrap the model in
+    ``OncePerTitle`` unless the titles are distinct.
     """
 
     def __init__(self, load: Callable[[], Classifier], classes: Sequence[str]) -> None:
@@ -36,19 +39,20 @@ class TransformerToneModel:
         )
 
     @classmethod
-    def from_onnx(cls, model_dir: str) -> TransformerToneModel:
+    def from_onnx(cls, spark: SparkSession, model_dir: str) -> TransformerToneModel:
         """A sequence classifier exported as ``model.onnx``, ``tokenizer.json`` and ``config.json``.
 
-        The folder must have the same path on every node: a shared mount, or an archive shipped
-        with ``--archives``. The class names and their order are the model's own ``id2label``.
+        The folder may lie anywhere that Spark can read; the files are shipped to the executors.
+        The class names and their order are the model's own ``id2label``.
         """
-        network, tokenizer, config = paths = [Path(model_dir, name) for name in _MODEL_FILES]
-        missing = [str(path) for path in paths if not path.is_file()]
+        paths = [f"{model_dir}/{name}" for name in _MODEL_FILES]
+        missing = [path for path in paths if not filesystem.exists(spark, path)]
         if missing:
             raise MissingInputError(f"model files not found: {missing}")
-        labels = json.loads(config.read_text(encoding="utf-8"))["id2label"]
+        labels = json.loads(filesystem.read_text(spark, paths[-1]))["id2label"]
         classes = [labels[str(place)].lower() for place in range(len(labels))]
-        return cls(lambda: _onnx_classifier(str(network), str(tokenizer)), classes)
+        shipped = [_ship(spark, path) for path in paths[:-1]]
+        return cls(lambda: _onnx_classifier(*map(SparkFiles.get, shipped)), classes)
 
     def add_scores(self, rows: DataFrame) -> DataFrame:
         """See ``TitleScorer``."""
@@ -56,6 +60,13 @@ class TransformerToneModel:
         return decode_logits(scored, "_logits", self.classes)
 
 
+def _ship(spark: SparkSession, path: str) -> str:
+    """Send a file to all executors, under a name of its own so that two models never clash."""
+    name = f"{uuid.uuid4().hex}-{path.rpartition('/')[2]}"
+    spark.sparkContext.addFile(filesystem.copy_file(spark, path, f"{scratch_dir(spark)}/{name}"))
+    return name
+
+
 def _onnx_classifier(network_path: str, tokenizer_path: str) -> Classifier:
     # These two packages are optional, and needed only on the executors.
     import onnxruntime

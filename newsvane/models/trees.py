@@ -1,4 +1,4 @@
-"""The work of one task of ``forest``: growing or applying a few trees on a small cell of rows.
+"""The work of one task of ``forest``: growing or applying a few trees on a bounded set of rows.
 
 Both advance all trees one level at a time with array operations. A tree is a list of ``NODE``
 whose first element is the root. A row goes to ``left_node`` if its value of ``feature`` is at most
@@ -19,8 +19,6 @@ from newsvane.operators.features import INDICATOR_PREFIX
 from newsvane.settings import ForestSettings
 
 NODE = ("feature", "threshold", "left_node", "right_node", "up_share")
-# A numeric feature is cut only between this many quantile bins, which is also MLlib's default.
-N_BINS = 32
 
 # A tally packs three counts into one integer, so that one histogram serves them all: distinct
 # rows, bootstrap draws of falls, and bootstrap draws of rises.
@@ -63,15 +61,15 @@ def _counts(tally: np.ndarray) -> list[np.ndarray]:
     return [(part.astype(np.int32) & _MASK).astype(np.float32) for part in parts]
 
 
-def _bin_edges(values: np.ndarray) -> np.ndarray:
+def _bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
     """The upper edge of each quantile bin, halfway between two values; infinite if unused.
 
     Single precision hides last-digit noise, so the trees do not depend on summation order.
     """
     ordered = np.sort(values.astype(np.float32))
-    below = np.unique(ordered[np.arange(1, N_BINS) * len(ordered) // N_BINS])
+    below = np.unique(ordered[np.arange(1, n_bins) * len(ordered) // n_bins])
     above = np.append(ordered, np.inf)[ordered.searchsorted(below, "right")]
-    edges = np.full(N_BINS, np.inf, np.float32)
+    edges = np.full(n_bins, np.inf, np.float32)
     edges[: len(below)] = (below + above) / 2
     return edges
 
@@ -84,9 +82,11 @@ class TreeGrower:
     among them at least one numeric one.
     """
 
-    def __init__(self, rows: pa.Table, features: Sequence[str], up_weight: float) -> None:
+    def __init__(
+        self, rows: pa.Table, features: Sequence[str], up_weight: float, n_bins: int = 32
+    ) -> None:
         if rows.num_rows > _MASK:
-            raise ValueError(f"a cell of {rows.num_rows} rows is too large; do its keys repeat?")
+            raise ValueError(f"{rows.num_rows} rows are too many for one task")
         rows = rows.sort_by([("symbol", "ascending"), ("date", "ascending")])
         columns = [rows[name].to_numpy() for name in features]
         symbols = rows["symbol"].combine_chunks().dictionary_encode()
@@ -95,7 +95,7 @@ class TreeGrower:
         self._n_rows, self._n_numeric, self._up_weight = rows.num_rows, len(features), up_weight
         self._n_symbols = len(indicators) if len(indicators) > 1 else 0
         self._names = pa.array([*features, *indicators])
-        self._edges = np.array([_bin_edges(column) for column in columns])
+        self._edges = np.array([_bin_edges(column, n_bins) for column in columns])
         self._bins = np.array(list(map(np.searchsorted, self._edges, columns)), np.int8).ravel()
         self._symbols = symbols.indices.to_numpy()
         self._one_draw = np.where(rows["label"].to_numpy() == 1, 1 << 2 * _BITS, 1 << _BITS)
@@ -181,11 +181,11 @@ class TreeGrower:
     def _numeric_split(self, samples: _Samples, feature: np.ndarray) -> _Split:
         """Each node's best cut of its own ``feature``."""
         bins = self._bins[(feature * self._n_rows)[samples.node] + samples.row]
-        left, slot = samples.histogram(bins, N_BINS)
-        for higher in range(1, N_BINS):
+        left, slot = samples.histogram(bins, n_bins := self._edges.shape[1])
+        for higher in range(1, n_bins):
             left[higher] += left[higher - 1]
         cut, gain, tally = self._best_part(left, samples)
-        right_bins = np.arange(N_BINS)[:, None] > cut
+        right_bins = np.arange(n_bins)[:, None] > cut
         return _Split(gain, tally, feature, self._edges[feature, cut], right_bins, slot)
 
     def _indicator_split(self, samples: _Samples, random: np.random.Generator) -> _Split:

@@ -1,82 +1,48 @@
-"""Forests that are grown, applied and forgotten in one pass, for experiments that need many."""
+"""Forests that are grown, applied and forgotten, for experiments that need many."""
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.functions.columns import constant, quoted
-from newsvane.models import cells
+from newsvane.functions.columns import quoted
+from newsvane.models.forest import forest_of_groves
+from newsvane.models.groves import Variant, grow_groves
 from newsvane.models.trees import TreeGrower, TreeWalker
 from newsvane.operators.prices import PANEL_KEY
+from newsvane.operators.relational import union_by_name
 from newsvane.operators.splits import ClassCounts
-from newsvane.settings import ForestSettings
+from newsvane.storage.scratch import materialize
+from newsvane.storage.tables import empty_table
 
-
-@dataclass(frozen=True)
-class Variant:
-    """One way to fit a forest: its numeric features and its settings."""
-
-    features: tuple[str, ...]
-    settings: ForestSettings = ForestSettings()
-
-
-@dataclass(frozen=True)
-class _Fit:
-    n_branches: int
-    n_shards: int
-    up_weight: float
+_SCORE_SCHEMA = "date date, symbol string, label int, p_up double, fit int, variant string"
 
 
 def fit_and_score(rows: DataFrame, variants: Mapping[str, Variant]) -> DataFrame:
     """Grow every variant on each fit's train rows, as ``train_forest`` would, and score the rest.
 
-    ``rows`` are labeled feature rows with a flag ``is_train`` and a ``fit`` number from 0, such as
-    a fold or quarter, of which there are few. The result has ``fit``, ``date``, ``symbol``,
-    ``label`` and one probability column per variant. A fit without train rows gives no rows.
+    ``rows`` are stored, labeled feature rows with a flag ``is_train`` and a ``fit`` number from 0,
+    such as a fold or quarter, of which there are few. One job grows all forests, and each scores
+    its rows where they lie. The result has ``date``, ``symbol``, ``label``, ``p_up``, ``fit`` and
+    ``variant``. A fit without train rows gives no rows.
     """
-    kept = ["fit", *PANEL_KEY, "label"]
-    n_groves = cells.grove_count(max(variant.settings.n_trees for variant in variants.values()))
-    fits = _describe_fits(rows)
-    grid = cells.Grid(
-        fit=len(fits),
-        branch=max(fit.n_branches for fit in fits),
-        grove=n_groves,
-        shard=max(fit.n_shards for fit in fits),
-    )
-
-    def vote(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
-        fit, branch, grove, _ = grid.locate(key)
-        train, test = _train_and_test(cell)
-        grower = cache(lambda features: TreeGrower(train, features, fits[fit].up_weight))
-
-        def votes(variant: Variant) -> tuple[np.ndarray, int] | None:
-            n_trees = cells.trees_in_grove(grove, n_groves, variant.settings.n_trees)
-            if not (n_trees and train.num_rows and test.num_rows):
-                return None
-            trees = grower(variant.features).grow(n_trees, variant.settings, [grove, branch])
-            return TreeWalker(trees).votes(test), n_trees
-
-        return cells.ballots(test, kept, [votes(variant) for variant in variants.values()])
-
-    features = dict.fromkeys(name for variant in variants.values() for name in variant.features)
-    layout = constant([*map(asdict, fits)], "array<struct<n_branches: bigint, n_shards: bigint>>")
-    inputs = rows.selectExpr(*kept, "is_train", *map(quoted, features))
-    laid_out = inputs.withColumn("layout", F.get(layout, "fit")).where("layout.n_branches > 0")
-    train = cells.in_every_shard(laid_out.where("is_train"), "layout.n_shards")
-    test = cells.in_one_shard(laid_out.where("NOT is_train"), "layout.n_shards")
-    routed = cells.route(train.unionByName(test), n_groves, "layout.n_branches").drop("layout")
-    ballots = grid.group(routed).applyInArrow(
-        vote, cells.ballot_schema(inputs, kept, len(variants))
-    )
-    return cells.mean_votes(ballots, kept, list(variants))
+    train, results = rows.where("is_train"), [empty_table(rows.sparkSession, _SCORE_SCHEMA)]
+    sizes = train.groupBy("fit").agg(F.expr("count_if(label = 0)"), F.expr("count_if(label = 1)"))
+    counts = {fit: ClassCounts(n_down, n_up) for fit, n_down, n_up in sizes.collect()}
+    fits = [counts.get(fit, ClassCounts(0, 0)) for fit in range(max(counts, default=0) + 1)]
+    groves = materialize(grow_groves(train, fits, variants))
+    for fit in counts:
+        held_out = rows.where(f"fit = {fit} AND NOT is_train")
+        for name, variant in variants.items():
+            own = groves.where((F.col("fit") == fit) & (F.col("variant") == name))
+            scored = forest_of_groves(own, variant.features).score(held_out, ["label"])
+            results.append(scored.withColumns({"fit": F.lit(fit), "variant": F.lit(name)}))
+    return union_by_name(*results)
 
 
 def fit_and_score_per_symbol(rows: DataFrame, variant: Variant) -> DataFrame:
@@ -89,7 +55,7 @@ def fit_and_score_per_symbol(rows: DataFrame, variant: Variant) -> DataFrame:
         train, test = _train_and_test(series)
         n_down, n_up = np.bincount(train["label"].to_numpy(), minlength=2).tolist()
         up_weight, n_trees = ClassCounts(n_down, n_up).up_weight, variant.settings.n_trees
-        grower = TreeGrower(train, variant.features, up_weight)
+        grower = TreeGrower(train, variant.features, up_weight, variant.settings.n_bins)
         stream = [zlib.crc32(key[0].as_py().encode())]
         walker = TreeWalker(grower.grow(n_trees, variant.settings, stream))
         return (
@@ -103,19 +69,6 @@ def fit_and_score_per_symbol(rows: DataFrame, variant: Variant) -> DataFrame:
     return inputs.groupBy("symbol").applyInArrow(score, schema)
 
 
-def _describe_fits(rows: DataFrame) -> list[_Fit]:
-    """The branches, shards and class weight of each fit, listed by its number."""
-    counts = rows.groupBy("fit", F.expr("if(is_train, label, NULL)")).count().collect()
-    sizes = {(fit, label): n_rows for fit, label, n_rows in counts}
-    fits = []
-    for fit in range(max((fit for fit, _ in sizes), default=0) + 1):
-        classes = ClassCounts(sizes.get((fit, 0), 0), sizes.get((fit, 1), 0))
-        n_branches = cells.branch_count(classes.n_rows)
-        n_shards = cells.shard_count(sizes.get((fit, None), 0), n_branches)
-        fits.append(_Fit(n_branches, n_shards, classes.up_weight))
-    return fits
-
-
 def _train_and_test(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
     is_train = rows["is_train"].to_numpy()
     return rows.filter(is_train), rows.filter(~is_train)

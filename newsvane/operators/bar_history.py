@@ -137,6 +137,7 @@ def _prices_by_delay(cleaned: DataFrame, calendar: TradingCalendar) -> DataFrame
     fed_days = F.slice(calendar.array(), F.col("day_no") + 1, LOOKBACK + 1)
     loaded_on = F.to_date("loaded_at")
     missed = F.size(F.filter(fed_days, lambda day: day < loaded_on))
-    delay = F.when(loaded_on > F.col("date"), missed).otherwise(0).alias("delay")
+    never_seen = F.when(loaded_on > F.lit(max(calendar, default=None)), LOOKBACK + 1)
+    delay = never_seen.when(loaded_on > F.col("date"), missed).otherwise(0).alias("delay")
     loads = calendar.number(cleaned).select("symbol", "day_no", delay, "adj_close", *BAR_ORDER)
     return last_per_key(loads, ["symbol", "day_no", "delay"], BAR_ORDER)

@@ -79,6 +79,14 @@ class TradingCalendar:
         """Whether ``day`` lies from the first date to the last, as a filter that can be pushed."""
         return as_column(day).between(self.dates[0], self.dates[-1]) if self else F.lit(False)
 
+    def holds(self, day: ColumnOrName = "date") -> Column:
+        """Whether ``day`` is in the calendar, by looking up one flag per day of its span."""
+        if not self:
+            return F.lit(False)
+        first, numbers = self.dates[0], {day.toordinal() for day in self}
+        flags = [number in numbers for number in range(min(numbers), max(numbers) + 1)]
+        return F.get(constant(flags, "array<boolean>"), F.datediff(day, F.lit(first)))
+
     def number(self, rows: DataFrame) -> DataFrame:
         """Add ``day_no``, keeping only the rows whose date is in the calendar."""
         return join_daily(rows.where(self.spans()), self.table(rows.sparkSession), "inner")

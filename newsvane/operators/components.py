@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.operators.skew import join_salted
-from newsvane.storage.scratch import materialize
+from newsvane.storage.scratch import materialize, release
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_join_parents(materialize(_skip_to_grandparents(edges))))
+        before, halfway = edges, materialize(_skip_to_grandparents(edges))
+        edges = materialize(_join_parents(halfway))
+        release(before, halfway)
     return edges.selectExpr("node", "parent AS root")
 
 

@@ -14,6 +14,7 @@ from newsvane.operators.splits import TrainingSet
 
 # A symbol with fewer rows than this gets no metrics of its own.
 MIN_ROWS_PER_SYMBOL = 5
+RULE_ACCURACY_SCHEMA = "rule string, symbol string, n_rows bigint, n_right bigint, accuracy double"
 
 
 def _confusion(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.functions.cleaning import finite, has_text, normalize_symbol, parse_day
-from newsvane.functions.columns import quoted
+from newsvane.functions.columns import constant, quoted
 from newsvane.operators.calendar import TradingCalendar
 from newsvane.operators.labels import ensure_target_label
 from newsvane.operators.market import add_market_features
 from newsvane.operators.ordering import with_position
 from newsvane.operators.prices import PANEL_KEY
 from newsvane.operators.relational import by_symbol, join_daily, numeric_columns, require_columns
+from newsvane.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -149,7 +150,23 @@ def align_features(rows: DataFrame, expected: Sequence[str], keep: Sequence[str]
     return rows.selectExpr(*(quoted(name) for name in keep if name not in expected), *values)
 
 
-def scoring_matrix(vectors: DataFrame, model_features: DataFrame) -> DataFrame:
+def _with_each_feature(vectors: DataFrame, features: DataFrame, block_size: int) -> DataFrame:
+    """Repeat each row for every ``feature``: from a constant if they are few, else in blocks."""
+    names = [row.feature for row in features.take(block_size + 1)]
+    if len(names) <= block_size:
+        return vectors.withColumn("feature", F.explode(constant(names, "array<string>")))
+    n_blocks = features.count() // block_size + 1
+    n_shards = shuffle_partitions(vectors.sparkSession)
+    visits = vectors.selectExpr("*", f"pmod(hash(symbol), {n_shards}) AS _shard")
+    visits = visits.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS _block")
+    copies = features.selectExpr("*", f"pmod(hash(feature), {n_blocks}) AS _block")
+    copies = copies.selectExpr("*", f"explode(sequence(0, {n_shards - 1})) AS _shard")
+    return visits.join(copies, ["_shard", "_block"])
+
+
+def scoring_matrix(
+    vectors: DataFrame, model_features: DataFrame, block_size: int = 10_000
+) -> DataFrame:
     """What a model would see, one row per symbol and feature, marking the values made up as 0."""
     present = feature_columns(vectors)
     feature = F.col("feature")
@@ -157,9 +174,7 @@ def scoring_matrix(vectors: DataFrame, model_features: DataFrame) -> DataFrame:
     value = F.when(is_indicator, F.expr(f"double(feature = '{INDICATOR_PREFIX}' || symbol)"))
     for name in present:
         value = value.when(feature == name, F.col(quoted(name)))
-    names = model_features.agg(F.collect_list("feature")).scalar()
-    pairs = vectors.withColumn("names", names).selectExpr("*", "explode(names) AS feature")
-    return pairs.select(
+    return _with_each_feature(vectors, model_features, block_size).select(
         *PANEL_KEY,
         feature,
         value.otherwise(0.0).alias("value"),

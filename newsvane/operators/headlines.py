@@ -142,12 +142,12 @@ def overlap_between_providers(headlines: DataFrame) -> DataFrame:
 def company_mentions(
     headlines: DataFrame, aliases: DataFrame, max_broadcast: int = MAX_BROADCAST_SYMBOLS
 ) -> DataFrame:
-    """One row per headline and followed ``symbol`` that its title names; the title is dropped.
+    """One row per headline and followed ``symbol`` that its title names.
 
     Up to ``max_broadcast`` symbols are broadcast. Beyond that the join is salted, because a few
     words make up much of all text, and adaptive execution does not split them in a stream.
     """
-    words = headlines.withColumn("symbol", F.explode(possible_symbols("title"))).drop("title")
+    words = headlines.withColumn("symbol", F.explode(possible_symbols("title")))
     symbols = aliases.select("symbol")
     if symbols.count() <= max_broadcast:
         return words.join(F.broadcast(symbols), "symbol", "left_semi")

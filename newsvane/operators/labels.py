@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.errors import MissingColumnsError
-from newsvane.functions.cleaning import has_text, normalize_symbol, parse_day
+from newsvane.functions.cleaning import finite, has_text, normalize_symbol, parse_day
+from newsvane.functions.columns import as_column
 from newsvane.functions.labels import (
     binary_from_number,
     binary_from_text,
@@ -71,29 +72,39 @@ def add_binary_label(features: DataFrame, settings: LabelSettings = LabelSetting
     return features.withColumn("label", _binary(features, column))
 
 
-def clean_label_sheet(sheet: DataFrame) -> DataFrame:
-    """One binary ``label`` per date and symbol of a hand-kept sheet.
+def first_entries(sheet: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
+    """Per cleaned date and symbol of a sheet, the entry with the least ``label_id``.
 
-    The entry with the least ``label_id`` counts, even if its wording is unusable.
+    It has the columns ``numbers`` as finite doubles and, if the sheet has a label column, a binary
+    ``label``. The first entry counts even if its wording is unusable.
     """
     require_columns(sheet, *PANEL_KEY, "label_id")
-    column = find_label_column(sheet)
-    if column is None:
-        raise MissingColumnsError(f"the label sheet has none of the columns {LABEL_COLUMNS}")
+    values = [finite(as_column(name).try_cast("double")).alias(name) for name in numbers]
+    if column := find_label_column(sheet):
+        values.append(_binary(sheet, column).alias("label"))
     entries = sheet.where(has_text("symbol")).select(
         parse_day("date").alias("date"),
         normalize_symbol("symbol").alias("symbol"),
         "label_id",
-        _binary(sheet, column).alias("label"),
+        *values,
     )
     return first_per_key(entries.where("date IS NOT NULL"), PANEL_KEY, ["label_id"])
 
 
-def join_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """The feature rows that a cleaned sheet has an entry for, with its label in place of theirs."""
+def clean_label_sheet(sheet: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
+    """``first_entries`` of a hand-kept sheet that must have a label column."""
+    if find_label_column(sheet) is None:
+        raise MissingColumnsError(f"the label sheet has none of the columns {LABEL_COLUMNS}")
+    return first_entries(sheet, numbers)
+
+
+def join_labels(features: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
+    """Add a cleaned sheet to feature rows. Its label and its numbers take the place of theirs."""
     require_columns(features, *PANEL_KEY)
-    require_columns(labels, *PANEL_KEY, "label")
-    return features.drop(*LABEL_COLUMNS).join(labels.select(*PANEL_KEY, "label"), PANEL_KEY)
+    require_columns(entries, *PANEL_KEY)
+    entries = entries.drop("label_id")
+    replaced = set(entries.columns) | set(LABEL_COLUMNS if "label" in entries.columns else ())
+    return features.drop(*replaced.difference(PANEL_KEY)).join(entries, PANEL_KEY, how)
 
 
 def count_labels_by_setting(

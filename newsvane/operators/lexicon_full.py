@@ -141,17 +141,28 @@ def _least_rule() -> str:
     return _if_modifier(1, f"if({negates}, v * {NEGATION_FACTOR}D, v)")
 
 
+def _contrasted(valences: str) -> str:
+    """SQL for the valences after the "but" rule, with a quirk of the published scorer.
+
+    That takes each valence in turn but looks it up by value, and so weighs the first equal one.
+    """
+    first = "array_position(found, found[turn]) - 1"
+    weighed = f"if(k = {first}, v * {contrast_weight('_places[k]', '_contrast')}, v)"
+    turns = "if(_contrast < 0, array(), transform(_places, (place, turn) -> turn))"
+    return f"aggregate({turns}, {valences}, (found, turn) -> transform(found, (v, k) -> {weighed}))"
+
+
 def _valence_sum() -> str:
     """SQL for the sum of all valences. A rule updates the valence ``v`` at place ``i``."""
     rules = [_no_rule(), f"v + {_shouting(0)}"]
     for distance in DEGREE_DAMPING:
         rules += [_degree_rule(distance), _negation_rule(distance)]
-    rules += [_idiom_rule(), _least_rule(), f"v * {contrast_weight('i', '_contrast')}"]
+    rules += [_idiom_rule(), _least_rule()]
 
     valences = "transform(_places, i -> _entries[i].valence)"
     for rule in rules:
         valences = f"zip_with({valences}, _places, (v, i) -> {rule})"
-    return f"aggregate({valences}, 0D, (total, v) -> total + v)"
+    return f"aggregate({_contrasted(valences)}, 0D, (total, v) -> total + v)"
 
 
 def _sentiment_places() -> str:
@@ -176,17 +187,19 @@ _QUESTION_EMPHASIS = f"""
 class FullRuleScorer:
     """Adds ``vader_compound`` by the complete rule set.
 
-    ``lexicon`` is laid out as for ``LexiconScorer``; its degree words and negations add to the
-    built-in ones. An emoji is scored by the words of its ``description`` in ``emoji``, which
-    defaults to the Unicode character names.
+    ``lexicon`` is laid out as for ``LexiconScorer``. Its degree words and negations add to the
+    published ones only with ``own_modifiers``. An emoji is scored by the words of its
+    ``description`` in ``emoji``, which defaults to the Unicode character names.
     """
 
-    def __init__(self, lexicon: DataFrame, emoji: DataFrame | None = None) -> None:
+    def __init__(
+        self, lexicon: DataFrame, emoji: DataFrame | None = None, *, own_modifiers: bool = False
+    ) -> None:
         require_columns(lexicon, "token", "kind", "valence")
         spark = lexicon.sparkSession
         degrees = dict.fromkeys(INTENSIFIERS, DEGREE_GAIN) | dict.fromkeys(DAMPENERS, -DEGREE_GAIN)
         entries = union_by_name(
-            lexicon,
+            lexicon if own_modifiers else lexicon.where("kind = 'word'"),
             small_table(spark, "token string, built_in double", degrees.items()),
             small_table(spark, "token string, kind string", [(w, "negation") for w in NEGATIONS]),
         )
@@ -229,7 +242,7 @@ class FullRuleScorer:
         )
 
     def _spell_out_emoji(self, rows: DataFrame) -> DataFrame:
-        pieces = F.expr(r"regexp_extract_all(title, r'\P{So}++|\p{So}', 0)")
+        pieces = F.expr(r"regexp_extract_all(title, r'\p{ASCII}++|\P{ASCII}', 0)")
         text = """array_join(
             zip_with(_pieces, _emoji, (piece, emoji) -> coalesce(' ' || emoji.description, piece)),
             '')"""

@@ -17,11 +17,13 @@ from newsvane.functions.sentiment import (
     mean_score,
     most_frequent_tone,
     score_total,
+    winning_class,
 )
 from newsvane.functions.text import matched_keywords
 from newsvane.operators.calendar import TradingCalendar
 from newsvane.operators.headlines import TOPICS
 from newsvane.operators.relational import join_daily, repeat_for, require_columns
+from newsvane.operators.scoring import TitleScorer, score_titles
 
 
 def _totals() -> list[Column]:
@@ -47,6 +49,42 @@ def daily_mood(
     return scored.where("date IS NOT NULL").groupBy("date").agg(*summary, *more)
 
 
+def daily_totals(scored: DataFrame, classes: Sequence[str] = ()) -> DataFrame:
+    """Per date, sums that add up across batches: headlines, scores, and one count per tone."""
+    counts = [
+        F.count_if(F.col("finbert_sentiment") == name).alias(f"n_tone_{place}")
+        for place, name in enumerate(sorted(classes))
+    ]
+    return scored.groupBy("date").agg(*_totals(), *counts)
+
+
+def mood_of_totals(totals: DataFrame, classes: Sequence[str] = ()) -> DataFrame:
+    """Turn ``daily_totals`` or ``sliding_totals`` into the mean score and the commonest tone."""
+    counts = [f"n_tone_{place}" for place in range(len(classes))]
+    mood = {"vader_compound": mean_of_total("score_total", "n_headlines")}
+    if classes:
+        mood["finbert_sentiment"] = winning_class(F.array(*counts), sorted(classes))
+    return totals.withColumns(mood).drop("score_total", *counts)
+
+
+def tone_changes(before: DataFrame, after: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Per date, what changed between two scored tables of the same distinct articles."""
+    old = before.selectExpr("title old_title", "url old_url", "finbert_sentiment AS old_tone")
+    tone = F.col("finbert_sentiment")
+    return (
+        after.join(old, F.expr("title = old_title AND url <=> old_url"))
+        .groupBy("date")
+        .agg(
+            F.expr("count(*) AS n_headlines"),
+            mean_score().alias("vader_compound"),
+            F.mode("old_tone", deterministic=True).alias("old_tone"),
+            *(F.count_if(tone == name).alias(f"n_{name}") for name in sorted(classes)),
+            most_frequent_tone(classes=classes).alias("new_tone"),
+            F.count_if(tone != F.col("old_tone")).alias("n_changed"),
+        )
+    )
+
+
 def trading_day_mood(scored: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """The mood of each trading day, including the news of the closed days just before it."""
     carried = (
@@ -63,11 +101,19 @@ def trading_day_mood(scored: DataFrame, calendar: TradingCalendar) -> DataFrame:
     )
 
 
-def topic_mood(scored: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
-    """Per date and topic: the mood, and the topic's share of that date's headlines."""
-    by_topic_set = scored.groupBy("date", matched_keywords("title", topics).alias("topics"))
+def topic_mood(
+    headlines: DataFrame, scorer: TitleScorer, topics: Sequence[str] = TOPICS
+) -> DataFrame:
+    """Per date and topic: the mood, and the topic's share of that date's headlines.
+
+    Headlines without a topic are only counted, not scored.
+    """
+    matched = headlines.withColumn("topics", matched_keywords("title", topics))
+    relevant = matched.withColumn("title", F.expr("if(size(topics) > 0, title, '')"))
     return (
-        by_topic_set.agg(*_totals())
+        score_titles(relevant, scorer)
+        .groupBy("date", "topics")
+        .agg(*_totals())
         .selectExpr("*", "sum(n_headlines) OVER (PARTITION BY date) AS n_of_date")
         .withColumn("topic", F.explode("topics"))
         .groupBy("date", "topic", "n_of_date")
@@ -119,17 +165,14 @@ def cross_scorers(scored: DataFrame) -> DataFrame:
     )
 
 
-def sliding_mood(scored: DataFrame, hours: int = 24, step_hours: int = 6) -> DataFrame:
-    """The mood in windows of ``hours`` of publication time that start every ``step_hours``."""
+def sliding_totals(scored: DataFrame, hours: int = 24, step_hours: int = 6) -> DataFrame:
+    """Sums over windows of ``hours`` of publication time that start every ``step_hours``."""
     window = F.window("published_at", f"{hours} hours", f"{step_hours} hours")
     return (
         scored.groupBy(window)
-        .agg(
-            F.expr("count(*) AS n_headlines"),
-            F.expr("count_if(vader_compound < 0) AS n_negative"),
-            mean_score().alias("vader_compound"),
-        )
-        .selectExpr("window.start AS window_start", "n_headlines", "n_negative", "vader_compound")
+        .agg(*_totals(), F.expr("count_if(vader_compound < 0) AS n_negative"))
+        .withColumns({"window_start": F.col("window.start"), "date": F.to_date("window.start")})
+        .drop("window")
     )
 
 

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from newsvane.functions.text import lower_each, tokens
+from newsvane.operators.headlines import each_once
 from newsvane.operators.relational import require_columns
+from newsvane.operators.skew import join_salted
+from newsvane.session import shuffle_partitions
+from newsvane.storage.scratch import materialize
+
+SCORE_COLUMNS = ("vader_compound", "finbert_sentiment")
 
 
 class TitleScorer(Protocol):
@@ -41,3 +48,34 @@ def score_titles(rows: DataFrame, *scorers: TitleScorer) -> DataFrame:
 def distinct_titles(headlines: DataFrame) -> DataFrame:
     """Each title once, with null counting as ``''``."""
     return headlines.selectExpr("coalesce(title, '') AS title").distinct()
+
+
+def tone_classes(scorers: Iterable[TitleScorer]) -> tuple[str, ...]:
+    """The names that the tone model among some scorers gives; none if there is no such model."""
+    return next((tuple(scorer.classes) for scorer in scorers if hasattr(scorer, "classes")), ())
+
+
+class OncePerTitle:
+    """Applies a costly tone model to each distinct title, and joins its results back with salt."""
+
+    def __init__(self, model: TitleScorer) -> None:
+        self._model, self.classes = model, tone_classes([model])
+
+    def add_scores(self, rows: DataFrame) -> DataFrame:
+        """See ``TitleScorer``."""
+        # The partitions are stated, as titles cost far more than their size in bytes suggests.
+        titles = distinct_titles(rows).repartition(shuffle_partitions(rows.sparkSession), "title")
+        return join_salted(rows, materialize(score_titles(titles, self._model)), "title")
+
+
+def score_each_once(archive: DataFrame, *scorers: TitleScorer) -> DataFrame:
+    """``date`` and the scores of each headline of a stored archive, without redeliveries.
+
+    Titles are scored where they lie, so that only numbers are shuffled. An archive in fewer parts
+    than there are cores is deduplicated first instead, because that shuffle spreads the scoring.
+    """
+    n_cores = archive.sparkSession.sparkContext.defaultParallelism
+    if archive.select("date").rdd.getNumPartitions() < n_cores:
+        return score_titles(each_once(archive, "date", "title"), *scorers)
+    scored = score_titles(archive, *scorers)
+    return each_once(scored, "date", *(name for name in SCORE_COLUMNS if name in scored.columns))

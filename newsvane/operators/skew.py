@@ -2,36 +2,44 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsvane.functions.columns import quoted
 from newsvane.session import shuffle_partitions
 
 SAMPLE_SHARE = 0.01
-# A key is worth salting from about this many rows on.
-MIN_HOT_ROWS = 10_000
+# A key is worth salting if it alone would half fill a partition, and has about this many rows.
+MIN_HOT_ROWS = 400
 # Each key beyond so many of the hottest holds less than that fraction of the rows.
 MAX_HOT_KEYS = 1000
 
 
+def _salts_by_key(rows: DataFrame, key: str) -> dict[int, int]:
+    """For the hash of each hot key, into how many parts of a tenth of a partition to cut it."""
+    sizes = rows.sample(SAMPLE_SHARE, seed=0).rollup(F.xxhash64(key)).count()
+    largest = dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    per_partition = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    least = max(SAMPLE_SHARE * MIN_HOT_ROWS, per_partition / 2)
+    return {hot: math.ceil(10 * n / per_partition) for hot, n in largest.items() if n >= least}
+
+
 def join_salted(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Inner or left join to a table with one row per ``key``, spreading hot keys over all tasks.
+    """Inner or left join to a table with few rows per ``key``, spreading hot keys over the tasks.
 
     Hot keys are found in a sample, so ``rows`` should be stored or cached; they must also differ
     in some other column. The sample affects only how the work is spread, never the result.
     """
-    hottest = (
-        rows.sample(SAMPLE_SHARE, seed=0)
-        .groupBy(F.xxhash64(key))
-        .count()
-        .where(F.col("count") >= SAMPLE_SHARE * MIN_HOT_ROWS)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    if not hottest:
+    if not (salts := _salts_by_key(rows, key)):
         return rows.join(per_key, key, how)
-    is_hot = F.xxhash64(key).isin([key_hash for key_hash, _ in hottest])
-    n_salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    hashed = f"xxhash64({quoted(key)})"
+    is_hot = f"{hashed} IN ({', '.join(f'{hot}L' for hot in salts)})"
+    by_hash = f"map({', '.join(f'{hot}L, {n}' for hot, n in salts.items())})"
+    n_salts = F.expr(f"if({is_hot}, {by_hash}[{hashed}], 1)")
+    # Spark hashes no maps, so columns that hold one are hashed as text.
+    values = [F.col(quoted(c)).cast("string") if "map<" in t else quoted(c) for c, t in rows.dtypes]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*values), n_salts))
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

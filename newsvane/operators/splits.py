@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 import math
 from bisect import bisect_right
+from contextlib import nullcontext
 from dataclasses import dataclass
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -62,7 +64,7 @@ class ClassCounts:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labeled feature rows with their ``position``, ``split`` and ``weight``.
+    """Labeled feature rows with their ``split``, ``weight`` and, if asked for, ``position``.
 
     ``rows`` is read from a scratch table and can be used any number of times. ``counts`` describes
     the train rows only.
@@ -89,30 +91,61 @@ def build_training_set(
     features: DataFrame,
     labels: LabelSettings = LabelSettings(),
     train_fraction: float = TRAIN_FRACTION,
+    *,
+    numbered: bool = True,
 ) -> TrainingSet:
     """Fill missing features with 0, drop unlabeled rows, and split the rest by date and symbol."""
     require_columns(features, *PANEL_KEY)
     names = feature_columns(features)
     rows = align_features(add_binary_label(features, labels), names, [*PANEL_KEY, "label"])
-    return split_in_time(rows.selectExpr(*PANEL_KEY, *map(quoted, names), "label"), train_fraction)
-
-
-def split_in_time(rows: DataFrame, train_fraction: float = TRAIN_FRACTION) -> TrainingSet:
-    """Split rows of ``date``, ``symbol``, features and ``label``; one date may be on both sides."""
-    with cached(rows):
-        n_kept, n_dropped = rows.selectExpr("count(label)", "count_if(label IS NULL)").first()
-        log.info("kept %d labeled rows and dropped %d without a label", n_kept, n_dropped)
-        if n_kept == 0:
-            raise NotEnoughDataError(f"none of the {n_dropped} rows has a usable label")
-        numbered = with_position(rows.where("label IS NOT NULL"), PANEL_KEY)
-    is_train = F.col("position") < math.floor(train_fraction * n_kept)
-    counts = ClassCounts.of(numbered.where(is_train))
+    rows = rows.selectExpr(*PANEL_KEY, *map(quoted, names), "label")
+    return split_in_time(rows, train_fraction, numbered=numbered)
+
+
+def count_labeled(rows: DataFrame) -> tuple[dict[date, int], int]:
+    """Report the labeled rows per date and the number of all others. None labeled is an error."""
+    counts = rows.groupBy("date").agg(F.count("label"), F.count("*")).collect()
+    per_date = dict(sorted((day, n_labeled) for day, n_labeled, _ in counts))
+    n_kept, n_dropped = sum(per_date.values()), sum(row[2] - row[1] for row in counts)
+    log.info("kept %d labeled rows and dropped %d without a label", n_kept, n_dropped)
+    if n_kept == 0:
+        raise NotEnoughDataError(f"none of the {n_dropped} rows has a usable label")
+    return per_date, n_dropped
+
+
+def _comes_before(labeled: DataFrame, per_date: dict[date, int], position: int) -> Column:
+    """Whether a row precedes the one at a position. Only the rows of that one's date are sorted."""
+    ends = list(accumulate(per_date.values()))
+    if (place := bisect_right(ends, position)) == len(ends):
+        return F.lit(True)
+    day = list(per_date)[place]
+    symbols = with_position(labeled.where(F.col("date") == day).select("symbol"), ["symbol"])
+    first = symbols.where(F.col("position") == position - ends[place] + per_date[day]).first()
+    return (F.col("date") < day) | ((F.col("date") == day) & (F.col("symbol") < first.symbol))
+
+
+def split_in_time(
+    rows: DataFrame, train_fraction: float = TRAIN_FRACTION, *, numbered: bool = True
+) -> TrainingSet:
+    """Split rows of ``date``, ``symbol``, features and ``label``; one date may be on both sides.
+
+    Only a ``numbered`` set has to be sorted. Otherwise the counts per date give the cut.
+    """
+    with cached(rows) if numbered else nullcontext(materialize(rows)) as held:
+        per_date, n_dropped = count_labeled(held)
+        labeled, n_kept = held.where("label IS NOT NULL"), sum(per_date.values())
+        n_train = math.floor(train_fraction * n_kept)
+        if numbered:
+            labeled, is_train = with_position(labeled, PANEL_KEY), F.col("position") < n_train
+        else:
+            is_train = _comes_before(labeled, per_date, n_train)
+    counts = ClassCounts.of(labeled.where(is_train))
     split = {
         "split": F.when(is_train, "train").otherwise("test"),
         "weight": F.when(is_train, counts.weight()),
     }
     features = tuple(name for name in rows.columns if name not in (*PANEL_KEY, "label"))
-    return TrainingSet(numbered.withColumns(split), features, counts, n_kept, n_dropped)
+    return TrainingSet(labeled.withColumns(split), features, counts, n_kept, n_dropped)
 
 
 def expanding_folds(training: TrainingSet, n_folds: int = 3) -> DataFrame:

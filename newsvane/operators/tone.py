@@ -48,15 +48,16 @@ class LinearToneModel:
         self.classes = tuple(classes)
         by_place = [f"double({quoted(name)}) AS w{place}" for place, name in enumerate(columns)]
         self._vocabulary = Vocabulary(weights.selectExpr("token", *by_place), max_inline)
+        self._bias = self._vocabulary.entry(BIAS_TOKEN)
 
     def add_scores(self, rows: DataFrame) -> DataFrame:
         """See ``TitleScorer``."""
-        model_input = f"array_prepend(slice(_tokens, 1, {MODEL_INPUT_TOKENS}), '{BIAS_TOKEN}')"
         logits = ", ".join(
-            f"aggregate(_weights, 0D, (total, token) -> total + coalesce(token.w{place}, 0D)) / 100"
-            for place in range(len(self.classes))
+            f"aggregate(_weights, {self._bias.get(weight) or 0.0!r}D, "
+            f"(total, token) -> total + coalesce(token.{weight}, 0D)) / 100"
+            for weight in (f"w{place}" for place in range(len(self.classes)))
         )
-        rows = rows.withColumn("_input", F.expr(model_input))
+        rows = rows.withColumn("_input", F.slice("_tokens", 1, MODEL_INPUT_TOKENS))
         weighted = self._vocabulary.look_up(rows, "_input", "_weights")
         summed = weighted.withColumn("_logits", F.expr(f"array({logits})"))
         return decode_logits(summed.drop("_input", "_weights"), "_logits", self.classes)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from newsvane.functions.columns import constant
+from newsvane.operators.skew import join_salted
 from newsvane.storage.scratch import materialize
 
 MAX_INLINE_ENTRIES = 50_000
@@ -15,8 +16,8 @@ class Vocabulary:
     """A table with a unique ``token`` column; its other columns make up the token's entry.
 
     A table of up to ``max_inline`` entries becomes a constant of the plan. Lookups are then plain
-    expressions: they need no shuffle, cannot be skewed by frequent words, and work on streams.
-    A larger table is joined instead.
+    expressions: they need no shuffle and cannot be skewed by frequent words. A larger table gives
+    the same entries by a join, in which the frequent words are salted.
     """
 
     def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> None:
@@ -29,10 +30,19 @@ class Vocabulary:
         """Add ``output``: for each element of the array ``tokens``, its entry or null."""
         if self._buckets is not None:
             return rows.withColumn(output, F.transform(tokens, self._inline_entry))
-        if rows.isStreaming:
-            raise ValueError("a vocabulary of this size must be applied inside foreachBatch")
         return self._join_entries(rows, tokens, output)
 
+    def entry(self, token: str) -> dict:
+        """The values of one token; empty if it is not listed."""
+        if self._buckets is not None:
+            return next((b[token] for b in self._buckets if b and token in b), {})
+        found = self._table.where(F.col("token") == token).select("_entry.*").first()
+        return found.asDict() if found else {}
+
+    def entries_of(self, tokens: DataFrame) -> DataFrame:
+        """Add ``_entry`` to stored rows of one ``token`` each, spreading hot tokens over tasks."""
+        return join_salted(tokens, self._table, "token", "left")
+
     @staticmethod
     def _hash_buckets(entries: list[Row]) -> list[dict | None]:
         # Spark searches a map key by key, so the entries are spread over many tiny maps.
@@ -49,9 +59,9 @@ class Vocabulary:
 
     def _join_entries(self, rows: DataFrame, tokens: str, output: str) -> DataFrame:
         rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        places = rows.select("_row", F.posexplode(tokens).alias("_place", "token"))
         entries = (
-            rows.select("_row", F.posexplode(tokens).alias("_place", "token"))
-            .join(self._table, "token", "left")
+            self.entries_of(places)
             .groupBy("_row")
             .agg(F.expr("sort_array(collect_list(struct(_place, _entry)))._entry").alias(output))
         )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsvane.operators import splits
 from newsvane.operators.features import add_unseen_symbols, symbol_vocabulary
+from newsvane.operators.label_tables import labeled_rows
 from newsvane.operators.labels import (
     add_binary_label,
     add_threshold_labels,
@@ -18,7 +19,7 @@ from newsvane.operators.labels import (
 from newsvane.plans.shared import Inputs
 from newsvane.settings import LabelSettings
 from newsvane.storage.scratch import output_dir
-from newsvane.storage.tables import write_table
+from newsvane.storage.tables import read_table, write_table
 
 
 def threshold_labels(
@@ -38,7 +39,25 @@ def supplied_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     Entries without a real date or a symbol are dropped, and an unknown wording gives null. The
     label column that was chosen is logged.
     """
-    return clean_label_sheet(Inputs(spark, data_dir).read("trade_labels"))
+    return clean_label_sheet(Inputs(spark, data_dir).label_sheet())
+
+
+def join_label_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    label_table: str,
+    merged_table: str | None = None,
+    labels: LabelSettings = LabelSettings(),
+) -> DataFrame:
+    """Join a plain label table, with market features of its own, to the news and tension features.
+
+    The first row of a date and symbol in the ``label_table`` counts. The merged table is built from
+    the input tables unless a stored one is named. The label column and the rows kept are logged.
+    """
+    inputs = Inputs(spark, data_dir)
+    merged = read_table(spark, merged_table) if merged_table else inputs.merged()
+    return labeled_rows(merged, inputs.label_sheet(label_table), labels)
 
 
 def label_setting_sweep(
@@ -62,7 +81,7 @@ def training_set(
 
     Missing features become 0. The rows kept and dropped are logged, and keeping none is an error.
     """
-    return Inputs(spark, data_dir).training_set(labels).rows
+    return Inputs(spark, data_dir).training_set(labels, numbered=True).rows
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str, *, n_folds: int = 3) -> DataFrame:

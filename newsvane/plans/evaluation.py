@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsvane.errors import NotEnoughDataError
 from newsvane.operators import backtest, evaluation
 from newsvane.plans.shared import Inputs
 from newsvane.settings import SignalThresholds
 from newsvane.storage.scratch import cached, output_dir
-from newsvane.storage.tables import write_table
+from newsvane.storage.tables import empty_table, write_table
 
 
 def signal_outcomes(
@@ -47,9 +48,12 @@ def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the bar for a trained model: the test accuracy of four rules that need no training.
 
     They are always buying, the commoner train label, yesterday's direction and the day's mood. A
-    null symbol covers all test rows.
+    null symbol covers all test rows. Without test rows the result is empty.
     """
-    return evaluation.simple_rule_accuracy(Inputs(spark, data_dir).training_set())
+    try:
+        return evaluation.simple_rule_accuracy(Inputs(spark, data_dir).training_set())
+    except NotEnoughDataError:
+        return empty_table(spark, evaluation.RULE_ACCURACY_SCHEMA)
 
 
 def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsvane.operators import features, market, studies
 from newsvane.operators.bar_history import features_as_known
-from newsvane.plans.shared import Inputs
+from newsvane.plans.shared import Inputs, ReportInputs
 from newsvane.storage.scratch import output_dir
 from newsvane.storage.tables import read_table, write_table
 
@@ -42,16 +42,19 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_market_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    tone_model_dir: str | None = None,
 ) -> DataFrame:
     """Store the price panel side by side with each date's news mood and tension readings.
 
     A date without news gets nulls. Tension is optional; all its columns pass through, and a date
     with several readings gives several rows per symbol.
     """
-    inputs = Inputs(spark, data_dir)
-    with_mood = features.join_mood(inputs.panel(), inputs.mood(inputs.tone_model()))
-    merged = features.join_tension_readings(with_mood, inputs.tension)
+    inputs = Inputs(spark, data_dir, tone_model_dir)
+    merged = inputs.merged(inputs.tone_model())
     return write_table(merged, f"{output_dir(spark, out_dir)}/{MERGED_FEATURES}")
 
 
@@ -61,6 +64,7 @@ def build_labeled_features(
     out_dir: str | None = None,
     *,
     merged_table: str | None = None,
+    tone_model_dir: str | None = None,
 ) -> DataFrame:
     """Store the feature table: prices, mood, tension, market features and the next day's direction.
 
@@ -70,7 +74,7 @@ def build_labeled_features(
     if merged_table:
         labeled = features.label_merged_table(read_table(spark, merged_table))
     else:
-        inputs = Inputs(spark, data_dir)
+        inputs = Inputs(spark, data_dir, tone_model_dir)
         labeled = inputs.features(inputs.tone_model())
     ordered = labeled.sortWithinPartitions("symbol", "date")
     return write_table(ordered, f"{output_dir(spark, out_dir)}/{LABELED_FEATURES}")
@@ -83,7 +87,7 @@ def covariate_return_correlation(
 
     Only a correlation at a lag above 0 is of use for prediction.
     """
-    rows = Inputs(spark, data_dir).features()
+    rows = ReportInputs(spark, data_dir).features()
     return studies.lagged_correlations(rows, features.news_columns(rows.columns), lags)
 
 
@@ -108,7 +112,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``shift`` is in training standard deviations; a large one is a reason to retrain.
     """
-    return studies.monthly_drift(Inputs(spark, data_dir).training_set())
+    return studies.monthly_drift(ReportInputs(spark, data_dir).training_set())
 
 
 def approx_feature_quantiles(
@@ -118,7 +122,7 @@ def approx_feature_quantiles(
 
     Missing values are left out, not counted as 0. A rank is off by at most 0.05%.
     """
-    rows = Inputs(spark, data_dir).features()
+    rows = ReportInputs(spark, data_dir).features()
     return studies.feature_quantiles(rows, features.feature_columns(rows), pcts)
 
 
@@ -127,5 +131,5 @@ def feature_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model takes a missing value for 0, so an outage of news or tension is otherwise silent.
     """
-    rows = Inputs(spark, data_dir).features()
+    rows = ReportInputs(spark, data_dir).features()
     return studies.monthly_coverage(rows, features.feature_columns(rows))

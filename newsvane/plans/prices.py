@@ -6,11 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsvane.errors import NotEnoughDataError
 from newsvane.operators.bar_history import bar_versions
 from newsvane.operators.prices import bar_quality
+from newsvane.operators.skew import join_salted
 from newsvane.plans.shared import Inputs
+from newsvane.schemas import PRICE_FIELDS
 from newsvane.sources import price_files
 from newsvane.sources.downloads import downloads_to_panel
+from newsvane.sources.wide_files import read_wide_files
 from newsvane.storage.scratch import cached, output_dir, scratch_dir
 from newsvane.storage.tables import write_table
 
@@ -24,18 +28,36 @@ def ingest_price_downloads(
     *,
     start: date | None = None,
     end: date | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Store the vendors' wide downloads as a price panel under our own symbols.
 
     Only followed tickers are kept, and the download fetched last wins. The range defaults to the
-    three years up to the newest downloaded date. Finding no price row is an error.
+    three years up to the newest downloaded date. Finding no price row is an error. A ``folder`` of
+    CSV files with one column per field and ticker can take the place of ``price_downloads``.
     """
     inputs = Inputs(spark, data_dir)
-    downloads, aliases = inputs.read("price_downloads"), inputs.read("ticker_aliases")
-    panel = downloads_to_panel(downloads, aliases, start, end)
+    downloads = read_wide_files(spark, folder) if folder else inputs.read("price_downloads")
+    panel = downloads_to_panel(downloads, inputs.read("ticker_aliases"), start, end)
     return write_table(panel, f"{output_dir(spark, out_dir)}/{PRICES}")
 
 
+def load_wide_price_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: str
+) -> DataFrame:
+    """Store a folder of CSV files with columns such as ``Adj Close_ACME`` as long price rows.
+
+    There is one row per file, date and followed ticker, even if all its values are missing, and
+    overlapping files are not reconciled. Finding no such row is an error.
+    """
+    aliases = Inputs(spark, data_dir).read("ticker_aliases").select("ticker", "symbol")
+    rows = join_salted(read_wide_files(spark, folder), aliases, "ticker")
+    if rows.isEmpty():
+        raise NotEnoughDataError(f"no file in {folder} has a price row of a followed ticker")
+    rows = rows.select("download_id", "date", "ticker", "symbol", *PRICE_FIELDS)
+    return write_table(rows, f"{output_dir(spark, out_dir)}/wide_file_prices")
+
+
 def price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out the current prices of every symbol on every day on which any symbol traded.
 

@@ -9,14 +9,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from newsvane.errors import StageFailedError
+from newsvane.operators.mood import tone_changes
+from newsvane.operators.scoring import tone_classes
 from newsvane.operators.signals import SIGNAL_SCHEMA
 from newsvane.plans.features import LABELED_FEATURES, MERGED_FEATURES
 from newsvane.plans.prices import PRICES
+from newsvane.plans.sentiment import SCORED_HEADLINES
 from newsvane.plans.shared import Inputs
 from newsvane.plans.signals import LATEST_SIGNALS
 from newsvane.plans.stages import ALL_STAGES, TABLE_STAGES, Run
 from newsvane.settings import ForestSettings, LabelSettings, SignalThresholds
-from newsvane.storage.scratch import output_dir
+from newsvane.storage.scratch import materialize, output_dir
 from newsvane.storage.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -33,14 +36,15 @@ def end_to_end_signals(
     forest: ForestSettings = ForestSettings(),
     tune: bool = False,
     thresholds: SignalThresholds = SignalThresholds(),
+    tone_model_dir: str | None = None,
 ) -> DataFrame:
     """Go from landed feeds and downloads to stored tables, a model and today's signals.
 
     The seven stages run in order; one that fails stops the run and is named in the error. Started
     again on the same ``out_dir``, the run skips the stages that finished on the same input and
-    settings. Returns one signal per symbol.
+    settings. ``tone_model_dir`` names a transformer for the tone. Returns one signal per symbol.
     """
-    inputs, out_dir = Inputs(spark, data_dir), output_dir(spark, out_dir)
+    inputs, out_dir = Inputs(spark, data_dir, tone_model_dir), output_dir(spark, out_dir)
     run = Run(inputs, out_dir, start, end, labels, forest, tune, thresholds)
     run.execute(ALL_STAGES)
     return run.read(LATEST_SIGNALS, SIGNAL_SCHEMA)
@@ -67,6 +71,23 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     return run.read(LABELED_FEATURES)
 
 
+def replace_tone_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tone_model_dir: str
+) -> DataFrame:
+    """Switch a run's tables to the tone of a supplied transformer, and show how each day changes.
+
+    If ``out_dir`` holds no finished run, one is made with ``tone_weights`` first. Only the scored,
+    merged and labeled tables are then rewritten. A missing model fails before anything is.
+    """
+    inputs = Inputs(spark, data_dir, tone_model_dir)
+    classes, run = tone_classes([inputs.tone_model()]), Run(inputs, output_dir(spark, out_dir))
+    if not run.has_finished(TABLE_STAGES):
+        replace(run, inputs=Inputs(spark, data_dir)).execute(TABLE_STAGES)
+    before = materialize(run.read(SCORED_HEADLINES).select("title", "url", "finbert_sentiment"))
+    run.execute(TABLE_STAGES)
+    return tone_changes(before, run.read(SCORED_HEADLINES), classes)
+
+
 def _stop_while_merging(run: Run) -> None:
     write_table(run.read(PRICES), run.path(MERGED_FEATURES))
     raise InterruptedError("stopped before news and tension were merged in")

@@ -13,13 +13,18 @@ from newsvane.models.transformer import TransformerToneModel
 from newsvane.operators import estimates, mood
 from newsvane.operators.headlines import TOPICS, company_mentions, each_once
 from newsvane.operators.lexicon_full import FullRuleScorer
-from newsvane.operators.scoring import TitleScorer, distinct_titles, score_titles
+from newsvane.operators.scoring import (
+    SCORE_COLUMNS,
+    TitleScorer,
+    distinct_titles,
+    score_each_once,
+    score_titles,
+)
 from newsvane.plans.shared import Inputs
 from newsvane.storage.scratch import output_dir
 from newsvane.storage.tables import write_table
 
 SCORED_HEADLINES = "scored_headlines"
-SCORE_COLUMNS = ("vader_compound", "finbert_sentiment")
 
 
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +39,12 @@ def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``lexicon_sentiment``, but with the method's further rules, such as idioms and emoji.
 
-    Use it where scores are to be compared with those of other VADER users.
+    Use it where scores are to be compared with those of other VADER users. Emoji are read by the
+    table ``emoji_descriptions`` if there is one, and else by their Unicode names.
     """
     inputs = Inputs(spark, data_dir)
-    scorer = FullRuleScorer(inputs.read("sentiment_lexicon"))
+    emoji = inputs.read_optional("emoji_descriptions")
+    scorer = FullRuleScorer(inputs.read("sentiment_lexicon"), emoji)
     return score_titles(distinct_titles(inputs.headlines), scorer)
 
 
@@ -59,7 +66,8 @@ def transformer_headline_tone(spark: SparkSession, data_dir: str, *, model_dir:
     The model reads at most 512 tokens of a title. See ``TransformerToneModel.from_onnx`` for what
     ``model_dir`` holds.
     """
-    return headline_tone(spark, data_dir, tone_model=TransformerToneModel.from_onnx(model_dir))
+    model = TransformerToneModel.from_onnx(spark, model_dir)
+    return headline_tone(spark, data_dir, tone_model=model)
 
 
 def score_headlines(
@@ -68,24 +76,28 @@ def score_headlines(
     out_dir: str | None = None,
     *,
     tone_model: TitleScorer | None = None,
+    tone_model_dir: str | None = None,
 ) -> DataFrame:
     """Store every headline of the archive with its lexicon score and its tone.
 
-    Redeliveries count once, a null title becomes ``''``, and neither result is ever null.
+    Redeliveries count once, a null title becomes ``''``, and neither result is ever null. The tone
+    comes from ``tone_model``, the transformer in ``tone_model_dir``, or else ``tone_weights``.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, tone_model_dir)
     rows = each_once(inputs.headlines, "source", "title", "url", "date")
     scored = score_titles(rows, inputs.lexicon_scorer(), tone_model or inputs.tone_model())
     path = f"{output_dir(spark, out_dir)}/{SCORED_HEADLINES}"
     return write_table(scored.selectExpr(*rows.columns, *SCORE_COLUMNS), path)
 
 
-def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sentiment(
+    spark: SparkSession, data_dir: str, *, tone_model_dir: str | None = None
+) -> DataFrame:
     """Sum up each day's news as its mean lexicon score and its commonest tone.
 
     This is the form in which news enters the features. A late headline counts under its own date.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, tone_model_dir)
     return inputs.mood(inputs.tone_model())
 
 
@@ -95,7 +107,7 @@ def news_to_next_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
     The plain join by date loses weekend and holiday news. News never moves to an earlier day.
     """
     inputs = Inputs(spark, data_dir)
-    scored = score_titles(each_once(inputs.headlines, "date", "title"), inputs.lexicon_scorer())
+    scored = score_each_once(inputs.headlines, inputs.lexicon_scorer())
     return mood.trading_day_mood(scored, inputs.calendar)
 
 
@@ -110,7 +122,7 @@ def topic_daily_sentiment(
     rows = each_once(inputs.headlines, "date", "title").where(
         "date IS NOT NULL AND title IS NOT NULL"
     )
-    return mood.topic_mood(score_titles(rows, inputs.lexicon_scorer()), topics)
+    return mood.topic_mood(rows, inputs.lexicon_scorer(), topics)
 
 
 def company_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +132,8 @@ def company_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     rows = each_once(inputs.headlines.where("date IS NOT NULL"), "date", "source", "title")
-    scored = score_titles(rows, inputs.lexicon_scorer())
-    return mood.company_mood(company_mentions(scored, inputs.read("ticker_aliases")))
+    mentions = company_mentions(rows, inputs.read("ticker_aliases"))
+    return mood.company_mood(score_titles(mentions, inputs.lexicon_scorer()))
 
 
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,44 +2,70 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsvane.models.forest import Forest, forest_from_table, load_forest
+from newsvane.models.transformer import TransformerToneModel
 from newsvane.operators.calendar import TradingCalendar
 from newsvane.operators.features import (
     features_of_days,
     join_daily_tension,
     join_mood,
+    join_tension_readings,
     label_features,
     tidy_panel,
 )
-from newsvane.operators.headlines import each_once
 from newsvane.operators.lexicon import LexiconScorer
 from newsvane.operators.market import LOOKBACK
 from newsvane.operators.mood import daily_mood
 from newsvane.operators.prices import build_panel, clean_bars, current_bars, panel_on
-from newsvane.operators.scoring import TitleScorer, score_titles
+from newsvane.operators.scoring import OncePerTitle, TitleScorer, score_each_once, tone_classes
 from newsvane.operators.signals import current_scores, match_outcomes, next_day_moves, signals_of
 from newsvane.operators.splits import TrainingSet, build_training_set
 from newsvane.operators.tone import LinearToneModel
+from newsvane.schemas import SCHEMAS
 from newsvane.settings import LabelSettings, SignalThresholds
 from newsvane.sources.catalog import Catalog
-from newsvane.storage.tables import read_table
+from newsvane.storage.tables import empty_table, read_table, with_file_order
 
+# The name under which a run follows the files of whichever tone model it uses.
+TONE_MODEL = "tone_model"
+# The readings that reports list even where there are none.
+USUAL_READINGS = ("strait_tension", "border_tension")
 
+
+@dataclass(frozen=True)
 class Inputs(Catalog):
-    """A folder of input tables, and the intermediate results that are derived from it."""
+    """A folder of input tables, and the intermediate results that are derived from it.
+
+    ``tone_model_dir`` names a transformer that takes the place of the table ``tone_weights``.
+    """
+
+    tone_model_dir: str | None = None
+
+    def path(self, name: str) -> str:
+        if name == TONE_MODEL:
+            return str(self.tone_model_dir or super().path("tone_weights"))
+        return super().path(name)
 
     def lexicon_scorer(self) -> LexiconScorer:
         """The rule-based scorer with the folder's word list."""
         return LexiconScorer(self.read("sentiment_lexicon"))
 
-    def tone_model(self) -> LinearToneModel:
-        """The folder's three-class text model."""
+    def tone_model(self) -> TitleScorer:
+        """The supplied transformer, or else the folder's linear three-class model."""
+        if self.tone_model_dir:
+            return OncePerTitle(self._transformer)
         return LinearToneModel(self.read("tone_weights"))
 
+    @cached_property
+    def _transformer(self) -> TransformerToneModel:
+        return TransformerToneModel.from_onnx(self.spark, self.tone_model_dir)
+
     def forest(self, model_dir: str | None = None) -> Forest:
         """The trained model at ``model_dir``, or else the folder's table of trees."""
         if model_dir:
@@ -77,14 +103,19 @@ class Inputs(Catalog):
 
     def mood(self, *more: TitleScorer, days: TradingCalendar | None = None) -> DataFrame:
         """The daily mood by the lexicon and any ``more`` scorers, for all or some ``days``."""
-        headlines = self.headlines if days is None else self.headlines.where(days.spans())
-        unique = each_once(headlines, "date", "title")
-        return daily_mood(score_titles(unique, self.lexicon_scorer(), *more))
+        wanted = F.isnotnull("date") if days is None else days.spans() & days.holds()
+        scored = score_each_once(self.headlines.where(wanted), self.lexicon_scorer(), *more)
+        return daily_mood(scored, classes=tone_classes(more))
+
+    def merged(self, *more: TitleScorer) -> DataFrame:
+        """The panel with each trading day's mood, once for each of that day's tension readings."""
+        with_mood = join_mood(self.panel(), self.mood(*more, days=self.calendar))
+        return join_tension_readings(with_mood, self.tension)
 
     def features(self, *more: TitleScorer) -> DataFrame:
         """The labeled feature table. Tone is no model feature, so it is added only on request."""
-        merged = join_daily_tension(join_mood(self.panel(), self.mood(*more)), self.tension)
-        return label_features(merged)
+        with_mood = join_mood(self.panel(), self.mood(*more, days=self.calendar))
+        return label_features(join_daily_tension(with_mood, self.tension))
 
     def features_on(self, days: TradingCalendar) -> DataFrame:
         """The features of a range of trading days, from only the bars and headlines they need."""
@@ -92,12 +123,20 @@ class Inputs(Catalog):
         return features_of_days(panel, days, self.mood(days=days), self.tension)
 
     def training_set(
-        self, labels: LabelSettings = LabelSettings(), feature_table: str | None = None
+        self,
+        labels: LabelSettings = LabelSettings(),
+        feature_table: str | None = None,
+        *,
+        numbered: bool = False,
     ) -> TrainingSet:
         """The model's input, split in time; from a stored ``feature_table`` if one is named."""
-        if feature_table:
-            return build_training_set(tidy_panel(read_table(self.spark, feature_table)), labels)
-        return build_training_set(self.features(), labels)
+        stored = feature_table and tidy_panel(read_table(self.spark, feature_table))
+        return build_training_set(stored or self.features(), labels, numbered=numbered)
+
+    def label_sheet(self, path: str | None = None) -> DataFrame:
+        """The label table at ``path``, or ``trade_labels``. Without ids, file order ranks it."""
+        sheet = read_table(self.spark, path or self.path("trade_labels"), SCHEMAS["trade_labels"])
+        return sheet if "label_id" in sheet.columns else with_file_order(sheet, "label_id")
 
     def logged_signals(self, thresholds: SignalThresholds = SignalThresholds()) -> DataFrame:
         """The signals that follow from the logged model scores."""
@@ -108,3 +147,12 @@ class Inputs(Catalog):
         scored_days = TradingCalendar.of(self.score_log)
         moves = next_day_moves(current_bars(self.bars), self.calendar, scored_days)
         return match_outcomes(self.logged_signals(thresholds), moves)
+
+
+class ReportInputs(Inputs):
+    """Inputs for reports per feature, in which absent tension readings appear as all null."""
+
+    @cached_property
+    def tension(self) -> DataFrame:
+        schema = "date date, " + ", ".join(f"{name} double" for name in USUAL_READINGS)
+        return self.read_optional("tension_scores") or empty_table(self.spark, schema)

@@ -11,12 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from newsvane.maintenance.signals import SignalHistory
-from newsvane.models.explain import zero_fill_impact
+from newsvane.models.explain import shapley_values, zero_fill_impact
 from newsvane.models.forest import Forest
 from newsvane.operators import features, signals
 from newsvane.operators.calendar import TradingCalendar
 from newsvane.operators.prices import panel_on
-from newsvane.plans.shared import Inputs
+from newsvane.plans.shared import Inputs, ReportInputs
 from newsvane.settings import SignalThresholds
 from newsvane.storage.scratch import cached, output_dir
 from newsvane.storage.tables import read_table, write_table
@@ -49,6 +49,26 @@ def latest_signals(
         return write_table(rows, f"{output_dir(spark, out_dir)}/{LATEST_SIGNALS}", skip_empty=True)
 
 
+def explain_latest_signals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    thresholds: SignalThresholds = SignalThresholds(),
+) -> DataFrame:
+    """Split each symbol's newest probability into what each feature added to it or took from it.
+
+    The parts are exact Shapley values. They add up to the distance from ``base_p_up``, which is the
+    probability with all features at 0. The feature ``symbol`` stands for all indicators.
+    """
+    inputs = ReportInputs(spark, data_dir)
+    model, rows = inputs.forest(model_dir), inputs.features_on(inputs.calendar.last(1))
+    parts = shapley_values(model, rows, features.feature_columns(rows))
+    return signals.add_signals(parts, thresholds).select(
+        "date", "symbol", "signal", "p_up", "base_p_up", "feature", "contribution"
+    )
+
+
 def latest_scoring_matrix(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None
 ) -> DataFrame:
@@ -61,7 +81,7 @@ def latest_scoring_matrix(
     with_mood = features.join_mood(panel_on(inputs.bars, inputs.bars, day), inputs.mood(days=day))
     merged = features.join_tension_readings(with_mood, inputs.tension)
     vectors = features.one_vector_per_symbol(merged, features.feature_columns(merged))
-    return features.scoring_matrix(vectors, model.feature_names())
+    return features.scoring_matrix(vectors, model.tested)
 
 
 def backfill_signal_history(
@@ -126,7 +146,7 @@ def missing_feature_impact(
 
     Per feature: the mean and the greatest change in probability, and how many signals flip.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = ReportInputs(spark, data_dir)
     model, rows = inputs.forest(model_dir), inputs.features()
     return zero_fill_impact(model, rows, features.feature_columns(rows), thresholds)
 

@@ -18,13 +18,13 @@ from newsvane.models.training import MODEL, train_and_evaluate
 from newsvane.operators import features
 from newsvane.operators.mood import daily_mood
 from newsvane.operators.relational import union_by_name
-from newsvane.operators.scoring import score_titles
+from newsvane.operators.scoring import SCORE_COLUMNS, score_titles
 from newsvane.operators.splits import build_training_set
 from newsvane.plans.features import LABELED_FEATURES, MERGED_FEATURES, build_labeled_features
 from newsvane.plans.news import HEADLINES, ingest_news_feeds
 from newsvane.plans.prices import PRICES, ingest_price_downloads
-from newsvane.plans.sentiment import SCORE_COLUMNS, SCORED_HEADLINES
-from newsvane.plans.shared import Inputs
+from newsvane.plans.sentiment import SCORED_HEADLINES
+from newsvane.plans.shared import TONE_MODEL, Inputs
 from newsvane.plans.signals import LATEST_SIGNALS, latest_signals
 from newsvane.settings import ForestSettings, LabelSettings, SignalThresholds
 from newsvane.storage import filesystem
@@ -76,6 +76,10 @@ class Run:
         """Run a job on this run's input and output folders."""
         return job(self.inputs.spark, self.inputs.folder, self.out_dir, **settings)
 
+    def has_finished(self, stages: Sequence[Stage]) -> bool:
+        """Whether these stages all left a whole table, from whatever input."""
+        return all(self._finish_record(stage.output) for stage in stages)
+
     def execute(self, stages: Sequence[Stage]) -> list[str]:
         """Run in order the stages that are not up to date, and return their names."""
         signatures = self._signatures({name for stage in stages for name in stage.landed})
@@ -139,7 +143,9 @@ def _score_headlines(run: Run) -> None:
 
 
 def _merge(run: Run) -> None:
-    with_mood = features.join_mood(run.read(PRICES), daily_mood(run.read(SCORED_HEADLINES)))
+    scored = run.read(SCORED_HEADLINES).withColumnRenamed("finbert_sentiment", "tone")
+    commonest = F.mode("tone", deterministic=True).alias("finbert_sentiment")
+    with_mood = features.join_mood(run.read(PRICES), daily_mood(scored, commonest))
     merged = features.join_tension_readings(with_mood, run.inputs.tension)
     write_table(merged, run.path(MERGED_FEATURES))
 
@@ -149,7 +155,8 @@ def _label(run: Run) -> None:
 
 
 def _train(run: Run) -> None:
-    training, settings = build_training_set(run.read(LABELED_FEATURES), run.labels), run.forest
+    training = build_training_set(run.read(LABELED_FEATURES), run.labels, numbered=run.tune)
+    settings = run.forest
     if run.tune:
         settings, report = search_settings(training, draw_candidates(settings))
         write_table(report, run.path("tuning_report.csv"))
@@ -176,7 +183,7 @@ TABLE_STAGES = (
         "score_headlines",
         _score_headlines,
         SCORED_HEADLINES,
-        landed=("sentiment_lexicon", "tone_weights"),
+        landed=("sentiment_lexicon", TONE_MODEL),
         upstream=(HEADLINES,),
     ),
     Stage(

@@ -14,6 +14,9 @@ from newsvane.storage.scratch import output_dir
 from newsvane.streaming import markets, news
 from newsvane.streaming.replay import Replay
 
+# A delivery of a replay spans years and touches nearly every folder, so few large ones suit it.
+_PERIOD, _BUCKETS = "month", 8
+
 
 def _prepare(
     spark: SparkSession, data_dir: str, out_dir: str | None, name: str
@@ -27,7 +30,7 @@ def stream_ingest_feeds(
 ) -> DataFrame:
     """``ingest_news_feeds`` as a stream that merges each batch of responses into its table."""
     _, replay, folder = _prepare(spark, data_dir, out_dir, "live_headlines")
-    return replay.run(news.ingest_feeds(replay.stream("feed_payloads"), folder))
+    return replay.run(news.ingest_feeds(replay.stream("feed_payloads"), folder, _PERIOD, _BUCKETS))
 
 
 def stream_score_headlines(
@@ -67,7 +70,7 @@ def stream_company_news_bursts(
     inputs, replay, folder = _prepare(spark, data_dir, out_dir, "live_company_mentions")
     scorer, aliases = inputs.lexicon_scorer(), inputs.read("ticker_aliases")
     headlines = replay.stream("headline_archive")
-    return replay.run(news.track_company_bursts(headlines, folder, scorer, aliases))
+    return replay.run(news.track_company_bursts(headlines, folder, scorer, aliases, period=_PERIOD))
 
 
 def stream_price_upserts(
@@ -75,7 +78,7 @@ def stream_price_upserts(
 ) -> DataFrame:
     """Stream the bars into a table of the one loaded last for each date and symbol."""
     _, replay, folder = _prepare(spark, data_dir, out_dir, "live_bars")
-    return replay.run(markets.track_current_bars(replay.stream("price_bars"), folder))
+    return replay.run(markets.track_current_bars(replay.stream("price_bars"), folder, _PERIOD))
 
 
 def stream_market_features(
@@ -83,7 +86,7 @@ def stream_market_features(
 ) -> DataFrame:
     """Stream the bars into each symbol's ``market_features`` on its own last day with a price."""
     _, replay, folder = _prepare(spark, data_dir, out_dir, "live_market_features")
-    return replay.run(markets.track_market_features(replay.stream("price_bars"), folder))
+    return replay.run(markets.track_market_features(replay.stream("price_bars"), folder, _PERIOD))
 
 
 def stream_latest_signals(
@@ -111,4 +114,4 @@ def stream_model_accuracy(
     """
     _, replay, folder = _prepare(spark, data_dir, out_dir, "live_accuracy")
     scores, bars = replay.stream("score_log"), replay.stream("price_bars")
-    return replay.run(markets.track_accuracy(scores, bars, folder))
+    return replay.run(markets.track_accuracy(scores, bars, folder, _PERIOD))

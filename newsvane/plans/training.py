@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from newsvane.functions.signals import hard_prediction, trade_signal
 from newsvane.models import baselines, experiments
 from newsvane.models.explain import permutation_importance
-from newsvane.models.forest import train_forest
+from newsvane.models.forest import import_forest, train_forest
+from newsvane.models.registry import ModelRegistry
 from newsvane.models.training import MODEL, train_and_evaluate
 from newsvane.operators.evaluation import accuracy_by, ranking_quality
+from newsvane.operators.features import market_columns
 from newsvane.operators.labels import clean_label_sheet, join_labels
 from newsvane.operators.splits import build_training_set
-from newsvane.plans.shared import Inputs
+from newsvane.plans.shared import Inputs, ReportInputs
+from newsvane.plans.signals import latest_signals
 from newsvane.settings import ForestSettings, LabelSettings, SignalThresholds
 from newsvane.storage.scratch import materialize, output_dir
 
@@ -79,15 +82,19 @@ def train_on_supplied_labels(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    label_table: str | None = None,
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Like ``holdout_predictions``, but with the labels of the user's own sheet.
 
-    Only feature rows that the sheet has a usable label for take part.
+    The sheet is ``trade_labels`` or the ``label_table`` at a given path, and needs no ids. Only
+    feature rows that it has a usable label for take part. Any market features that it brings take
+    the place of the computed ones of the same name.
     """
     inputs = Inputs(spark, data_dir)
-    sheet = clean_label_sheet(inputs.read("trade_labels"))
-    training = build_training_set(join_labels(inputs.features(), sheet))
+    sheet = inputs.label_sheet(label_table)
+    entries = clean_label_sheet(sheet, market_columns(sheet.columns))
+    training = build_training_set(join_labels(inputs.features(), entries), numbered=False)
     return train_and_evaluate(training, output_dir(spark, out_dir), forest).predictions
 
 
@@ -98,19 +105,47 @@ def tune_signal_model(
     *,
     feature_table: str | None = None,
     labels: LabelSettings = LabelSettings(),
+    forest: ForestSettings = ForestSettings(),
     space: Mapping[str, Sequence] = experiments.SEARCH_SPACE,
 ) -> DataFrame:
     """Try ten random forest settings on walk-forward folds, then train and store the winner.
 
     Returns each setting's accuracy per fold. Test rows play no part in the choice; the winner's
-    metrics on them are logged and stored.
+    metrics on them are logged and stored. ``forest`` gives the settings that are not searched.
     """
-    training = Inputs(spark, data_dir).training_set(labels, feature_table)
-    best, report = experiments.search_settings(training, experiments.draw_candidates(space=space))
+    training = Inputs(spark, data_dir).training_set(labels, feature_table, numbered=True)
+    best, report = experiments.search_settings(training, experiments.draw_candidates(forest, space))
     train_and_evaluate(training, output_dir(spark, out_dir), best)
     return report
 
 
+def promote_signal_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    forest: ForestSettings = ForestSettings(),
+    thresholds: SignalThresholds = SignalThresholds(),
+) -> DataFrame:
+    """Let a newly trained forest challenge ``forest_trees``, and issue signals from the winner.
+
+    Both are stored under ``models`` and judged on the same test rows; the stored one wins a tie.
+    The winner is recorded as live only at the very end, so a failed run promotes nothing.
+    """
+    inputs, out_dir = Inputs(spark, data_dir), output_dir(spark, out_dir)
+    registry, training = ModelRegistry(spark, f"{out_dir}/models"), inputs.training_set()
+    paths = {name: registry.new_path(name) for name in ("stored", "candidate")}
+    models = {
+        "stored": import_forest(inputs.read("forest_trees"), paths["stored"]),
+        "candidate": train_forest(training, paths["candidate"], forest),
+    }
+    report = experiments.compare_models(models, training)
+    winner = paths[report.where("is_live").first().model]
+    latest_signals(spark, data_dir, out_dir, model_dir=winner, thresholds=thresholds)
+    registry.promote(winner)
+    return report
+
+
 def rolling_retrain_signals(
     spark: SparkSession,
     data_dir: str,
@@ -168,7 +203,7 @@ def feature_importance(
 
     See ``permutation_importance`` for the columns.
     """
-    training = Inputs(spark, data_dir).training_set()
+    training = Inputs(spark, data_dir).training_set(numbered=True)
     model = train_forest(training, f"{output_dir(spark, out_dir)}/{MODEL}", forest)
     return permutation_importance(model, training, forest.seed)
 
@@ -178,7 +213,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A coefficient is the change in log odds of a rise per standard deviation. Convergence is logged.
     """
-    return baselines.logistic_coefficients(Inputs(spark, data_dir).training_set())
+    return baselines.logistic_coefficients(ReportInputs(spark, data_dir).training_set())
 
 
 def market_regimes(spark: SparkSession, data_dir: str, *, n_regimes: int = 4) -> DataFrame:
@@ -186,4 +221,4 @@ def market_regimes(spark: SparkSession, data_dir: str, *, n_regimes: int = 4) ->
 
     Days on which one of these is unknown are left out. The numbers of the regimes mean nothing.
     """
-    return baselines.cluster_regimes(Inputs(spark, data_dir).features(), n_regimes=n_regimes)
+    return baselines.cluster_regimes(ReportInputs(spark, data_dir).features(), n_regimes=n_regimes)

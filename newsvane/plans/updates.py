@@ -29,7 +29,8 @@ def upsert_headlines(spark: SparkSession, data_dir: str, out_dir: str | None = N
     row.
     """
     inputs = Inputs(spark, data_dir)
-    table = HeadlineTable(spark, f"{output_dir(spark, out_dir)}/headline_table")
+    path = f"{output_dir(spark, out_dir)}/headline_table"
+    table = HeadlineTable(spark, path, "month", n_buckets=8)
     table.reset(first_sightings(drop_untitled(inputs.headlines)))
     table.merge(first_sightings(titled_articles(parse_payloads(inputs.read("feed_payloads")))))
     return table.read_with_changes()

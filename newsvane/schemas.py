@@ -28,6 +28,7 @@ SCHEMAS = {
     ),
     "tension_scores": "date date",
     "sentiment_lexicon": "token string, kind string, valence double",
+    "emoji_descriptions": "token string, description string",
     "tone_weights": "token string",
     "forest_trees": (
         "tree_id bigint, nodes array<struct<"

@@ -34,15 +34,25 @@ class SignalThresholds:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a random forest. A ``max_depth`` of None lets trees grow without limit."""
+    """The shape of a random forest. A ``max_depth`` of None lets trees grow without limit.
+
+    ``max_rows_per_tree`` bounds the sample that a tree is grown from, and with it the size of the
+    model. The trees are dealt out to ``n_groves`` tasks, each of which draws its own sample from
+    all train rows. A numeric feature is cut only between ``n_bins`` quantile bins.
+    """
 
     n_trees: int = 300
     max_depth: int | None = None
     min_leaf: int = 3
     seed: int = 42
+    max_rows_per_tree: int = 20_000
+    n_groves: int = 8
+    n_bins: int = 32
 
     def __post_init__(self) -> None:
-        for name in ("n_trees", "max_depth", "min_leaf"):
+        if not (2 <= self.n_bins <= 127 and self.max_rows_per_tree <= 2_000_000):
+            raise ValueError("n_bins must be from 2 to 127, max_rows_per_tree at most 2,000,000")
+        for name in ("n_trees", "max_depth", "min_leaf", "max_rows_per_tree", "n_groves"):
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, got {value}")

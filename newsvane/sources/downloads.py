@@ -75,6 +75,7 @@ def downloads_to_panel(
 ) -> DataFrame:
     """The price panel of the followed symbols, from overlapping downloads.
 
+    A row of ``downloads`` holds either lists parallel to ``tickers``, or a single ``ticker``.
     ``end`` defaults to the newest downloaded date. Where downloads disagree, the one fetched last
     supplies the whole bar. Finding no price row at all is an error.
     """
@@ -83,7 +84,10 @@ def downloads_to_panel(
         raise NotEnoughDataError("there are no price downloads")
     start, end = date_range(end, start)
     in_range = downloads.where(F.col("date").between(start, end))
-    entries = map_tickers(unpack_ticker_lists(in_range), aliases)
+    if "ticker" in downloads.columns:
+        entries = map_tickers(in_range.withColumn("place", F.col("ticker")), aliases)
+    else:
+        entries = map_tickers(unpack_ticker_lists(in_range), aliases)
     calendar = TradingCalendar.of(entries)
     if not calendar:
         raise NotEnoughDataError(f"no followed ticker has a price row from {start} to {end}")

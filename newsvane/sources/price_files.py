@@ -48,22 +48,24 @@ def land_files(files: DataFrame, folder: str) -> None:
     )
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``(file_id, content)`` row per file in a folder.
+def file_id() -> Column:
+    """The id of the file being read: that of its ``file_id=<id>`` folder, or a hash of its path."""
+    path = F.col("_metadata.file_path")
+    stated_id = F.regexp_extract(path, r"/file_id=(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint")
+    return F.coalesce(stated_id, F.xxhash64(path))
 
-    The id is taken from a ``file_id=<id>`` folder if the file lies in one, and is otherwise
-    ``xxhash64`` of the file's path.
-    """
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One ``(file_id, content)`` row per file in a folder."""
     if not filesystem.exists(spark, folder):
         raise MissingInputError(f"folder not found: {folder}")
-    path = F.col("_metadata.file_path")
-    stated_id = F.regexp_extract(path, r"/file_id=(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint")
-    return spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True).select(
-        F.coalesce(stated_id, F.xxhash64(path)).alias("file_id"), F.col("value").alias("content")
-    )
+    files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
+    return files.select(file_id().alias("file_id"), F.col("value").alias("content"))
+
 
+def csv_fields(line: Column) -> Column:
+    """The fields of one line of standard CSV."""
 
-def _fields(line: Column) -> Column:
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.like('"%"'), inner).otherwise(field)
@@ -76,7 +78,7 @@ def split_lines(files: DataFrame) -> DataFrame:
     """One row per line, the header being line 1, with the file's ``header`` and the ``fields``."""
     lines = F.split(F.regexp_replace("content", "\\A\ufeff", ""), r"\r?\n")
     header = F.transform(
-        _fields(F.col("lines")[0]), lambda name: F.translate(F.lower(trim_space(name)), " ", "_")
+        csv_fields(F.col("lines")[0]), lambda name: F.translate(F.lower(trim_space(name)), " ", "_")
     )
     file_ok = F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")) == 0
     return (
@@ -84,7 +86,7 @@ def split_lines(files: DataFrame) -> DataFrame:
         .withColumn("header", header)
         .withColumn("file_ok", file_ok)
         .selectExpr("file_id", "header", "file_ok", "posexplode_outer(lines) AS (line_no, line)")
-        .withColumns({"line_no": F.expr("line_no + 1L"), "fields": _fields(F.col("line"))})
+        .withColumns({"line_no": F.expr("line_no + 1L"), "fields": csv_fields(F.col("line"))})
     )
 
 

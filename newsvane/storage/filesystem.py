@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -45,16 +47,48 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short UTF-8 file, such as a model's description."""
+def copy_file(spark: SparkSession, source: str, target: str) -> str:
+    """Copy a file, also between file systems, and return the copy's full address."""
+    target_fs, location = _locate(spark, target)
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    copy(*_locate(spark, source), target_fs, location, False, spark._jsc.hadoopConfiguration())
+    return target_fs.makeQualified(location).toString()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Callers pass only what they made themselves in this application."""
+    fs, location = _locate(spark, path)
+    fs.delete(location, True)
+    fs.cancelDeleteOnExit(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a short file."""
     fs, location = _locate(spark, path)
     stream = fs.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short UTF-8 file, such as a model's description."""
+    write_bytes(spark, path, text.encode())
+
+
+def draft_beside(path: str) -> str:
+    """A new name in the same folder, which Spark's readers ignore."""
+    return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a short UTF-8 file in one step, so that a reader never finds half of it."""
+    draft = draft_beside(path)
+    write_text(spark, draft, text)
+    move(spark, draft, path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a short UTF-8 file."""
     fs, location = _locate(spark, path)

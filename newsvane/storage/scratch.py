@@ -6,12 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newsvane.storage import filesystem
 from newsvane.storage.tables import write_table
 
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -42,7 +45,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives lost executors, lets later readers prune columns, and tells
     Spark the true size when it chooses a join.
     """
-    return write_table(rows, f"{scratch_dir(rows.sparkSession)}/rows")
+    folder = scratch_dir(rows.sparkSession)
+    stored = write_table(rows, f"{folder}/rows")
+    _OWN_FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again."""
+    for table in tables:
+        filesystem.remove(table.sparkSession, _OWN_FOLDERS.pop(table))
 
 
 @contextmanager

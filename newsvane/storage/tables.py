@@ -59,6 +59,12 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return _read(spark, path, _csv_schema(spark, path, declared))
 
 
+def with_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Add to a table, straight from ``read_table``, a value that sorts by file name and place."""
+    order = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    return rows.withColumn(name, F.struct(*order))
+
+
 def read_optional(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """Read a side table, or give None if it is absent or has no rows."""
     if not filesystem.exists(spark, path):

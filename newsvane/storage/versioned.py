@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import re
+from collections import deque
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,26 +17,48 @@ from newsvane.storage import filesystem
 from newsvane.storage.scratch import cached
 from newsvane.storage.tables import empty_table
 
+# A reader's files stay in place for so many further updates.
+KEPT_VERSIONS = 10
+
 # A period is named by the start of an ISO date: 2024, 2024-05 or 2024-05-17.
 _NAME_LENGTHS = {"year": 4, "month": 7, "day": 10}
 _UNDATED = "undated"
-_ENTRY = re.compile(r"/version=(\d+)/([^/]+)$")
+_FOLDER = re.compile(r"/version=(\d+)/period=([^/]+)$")
 
 
 @dataclass(frozen=True)
+class _Manifest:
+    """An update's number, the version that holds each period, and the last stream batch in it."""
+
+    version: int = 0
+    periods: dict[str, int] = field(default_factory=dict)
+    batch: int = -1
+
+
 class VersionedTable:
     """A table partitioned by the year, month or day of its ``date`` column.
 
-    An update writes the periods that it changes to ``version=<n>/period=<p>``, and Spark's
-    ``_SUCCESS`` file commits them together. Readers take each period from its newest committed
-    version. So a failed update changes nothing, and a task that is retried still finds the files
-    that it first read. There must be one writer at a time.
+    An update writes the periods that it changes to ``version=<n>/period=<p>`` and commits them by
+    publishing a manifest of all current folders. So a failed update changes nothing, a task that is
+    retried still finds the files that it first read, and readers list no old versions.
+
+    There must be one writer at a time. It expires the folders that it wrote itself once they have
+    been out of use for ``kept_versions`` updates. What earlier writers left is only listed, by
+    ``superseded_folders``.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    period: str = "month"
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        period: str = "month",
+        kept_versions: int = KEPT_VERSIONS,
+    ) -> None:
+        self.spark, self.path, self.schema, self.period = spark, str(path), schema, period
+        self._kept_versions = kept_versions
+        self._published: deque[_Manifest] = deque()
+        self._written: dict[int, set[str]] = {}
 
     def periods(self, dates: Iterable[date | None]) -> set[str]:
         """The periods that hold these dates."""
@@ -43,56 +67,71 @@ class VersionedTable:
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that these rows fall in."""
-        return self.periods(row.date for row in rows.select("date").distinct().collect())
+        return {name for (name,) in rows.select(self._period_name()).distinct().collect()}
 
     def in_stored_periods(self, dates: Iterable[date]) -> list[date]:
         """Those of the dates that the table may have rows for, going by its folders alone."""
-        stored = self._current_folders().keys()
+        stored = self._manifest().periods.keys()
         return [day for day in dates if self.periods([day]) <= stored]
 
     def version(self) -> int:
         """The number of the last committed update; 0 for a new table."""
-        return max((version for version, name in self._entries() if name == "_SUCCESS"), default=0)
+        return self._manifest().version
 
     def next_version(self) -> int:
         """The number that the next update gets. Leftovers of failed updates are stepped over."""
-        return max((version for version, _ in self._entries()), default=0) + 1
+        version = self.version() + 1
+        while filesystem.exists(self.spark, self._folder(version)):
+            version += 1
+        return version
+
+    def last_batch(self) -> int:
+        """The ``batch`` that was last given with a committed update; -1 if none was."""
+        return self._manifest().batch
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows of the whole table, or of some periods only."""
         folders = [
-            folder
-            for period, folder in self._current_folders().items()
+            self._folder(version, period)
+            for period, version in self._manifest().periods.items()
             if periods is None or period in periods
         ]
         if not folders:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def replace(self, rows: DataFrame, periods: Collection[str] = ()) -> None:
+    def replace(self, rows: DataFrame, periods: Collection[str] = (), batch: int = -1) -> None:
         """Replace the periods that ``rows`` fall in, and ``periods`` even if they end up empty."""
-        folder = f"{self.path}/version={self.next_version()}"
-        for period in periods:
-            filesystem.make_folder(self.spark, f"{folder}/period={period}")
-        name = f"coalesce(left(cast(date AS string), {_NAME_LENGTHS[self.period]}), '{_UNDATED}')"
+        before, version = self._manifest(), self.next_version()
         (
             rows.to(StructType.fromDDL(self.schema))
-            .withColumn("period", F.expr(name))
+            .withColumn("period", self._period_name())
             .hint("rebalance", "period")
             .write.partitionBy("period")
-            .parquet(folder, mode="append")
+            .parquet(self._folder(version), mode="errorifexists")
         )
+        written = {period for _, period in self._folders_of(version)}
+        current = {name: held for name, held in before.periods.items() if name not in periods}
+        current |= dict.fromkeys(written, version)
+        after = _Manifest(version, current, max(batch, before.batch))
+        filesystem.publish_text(self.spark, self._manifest_path(version), json.dumps(asdict(after)))
+        self._published.append(after)
+        self._written[version] = written
+        self._expire()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self.replace(rows, self._current_folders().keys())
+        self.replace(rows, self._manifest().periods)
 
     def merge(
-        self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        incoming: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: int = -1,
     ) -> None:
         """Rewrite the periods that ``incoming`` touches as ``combine(stored, incoming)``."""
         with cached(incoming):
-            self.replace(combine(self.read(self.periods_of(incoming)), incoming))
+            self.replace(combine(self.read(self.periods_of(incoming)), incoming), (), batch)
 
     def upsert(self, incoming: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing stored rows of the same key. A key must never change its date."""
@@ -102,25 +141,54 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to expire."""
-        current, newest = set(self._current_folders().values()), self.version()
-        in_use, superseded = {folder.rpartition("/")[0] for folder in current}, set()
-        for version, name in self._entries():
-            folder = f"{self.path}/version={version}"
-            if folder not in in_use and version < newest:
-                superseded.add(folder)
-            elif folder in in_use and name != "_SUCCESS":
-                superseded.add(f"{folder}/{name}")
-        return sorted(superseded - current)
-
-    def _entries(self) -> list[tuple[int, str]]:
-        paths = filesystem.glob(self.spark, f"{self.path}/version=*/*")
-        return sorted((int(m[1]), m[2]) for m in map(_ENTRY.search, paths) if m)
-
-    def _current_folders(self) -> dict[str, str]:
-        entries = self._entries()
-        committed = {version for version, name in entries if name == "_SUCCESS"}
-        return {
-            name.removeprefix("period="): f"{self.path}/version={version}/{name}"
-            for version, name in entries
-            if version in committed and name.startswith("period=")
-        }
+        current = self._manifest()
+        return [
+            self._folder(version, period)
+            for version, period in self._folders_of("*")
+            if version < current.version and current.periods.get(period) != version
+        ]
+
+    def _period_name(self) -> Column:
+        name = F.left(F.col("date").cast("string"), F.lit(_NAME_LENGTHS[self.period]))
+        return F.coalesce(name, F.lit(_UNDATED))
+
+    def _folder(self, version: int | str, period: str | None = None) -> str:
+        return f"{self.path}/version={version}" + (f"/period={period}" if period else "")
+
+    def _folders_of(self, version: int | str) -> list[tuple[int, str]]:
+        paths = filesystem.glob(self.spark, self._folder(version, "*"))
+        return sorted((int(match[1]), match[2]) for match in map(_FOLDER.search, paths))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:012d}.json"
+
+    def _manifest(self) -> _Manifest:
+        paths = filesystem.glob(self.spark, f"{self.path}/_manifests/[0-9]*.json")
+        text = filesystem.read_text(self.spark, max(paths)) if paths else "{}"
+        return _Manifest(**json.loads(text))
+
+    def _expire(self) -> None:
+        if len(self._published) <= self._kept_versions + 1:
+            return
+        filesystem.remove(self.spark, self._manifest_path(self._published.popleft().version))
+        in_use = {entry for manifest in self._published for entry in manifest.periods.items()}
+        for version, periods in list(self._written.items()):
+            unused = {period for period in periods if (period, version) not in in_use}
+            periods -= unused
+            for period in unused if periods else [None]:
+                filesystem.remove(self.spark, self._folder(version, period))
+            if not periods:
+                del self._written[version]
+
+
+class BucketedTable(VersionedTable):
+    """A versioned table whose periods are the hash buckets of a key column."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, n_buckets: int
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._key, self._n_buckets = key, n_buckets
+
+    def _period_name(self) -> Column:
+        return F.pmod(F.hash(self._key), F.lit(self._n_buckets)).cast("string")

@@ -2,6 +2,7 @@
 
 A bar may be restated after any length of time, and a new trading day shifts the rows of every
 symbol. Neither fits watermarked state, so these jobs merge each batch into stored tables.
+Those are partitioned by ``period``, by default the day, so that one late bar rewrites one day.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ from newsvane.settings import SignalThresholds
 from newsvane.streaming.runtime import StreamingJob, for_each_batch
 
 
-def track_current_bars(bars: DataFrame, path: str, period: str = "month") -> StreamingJob:
+def track_current_bars(bars: DataFrame, path: str, period: str = "day") -> StreamingJob:
     """Keep the newest bar of each date and symbol; an older one that comes later is ignored."""
     table = CurrentBars(bars.sparkSession, path, period)
     writer = for_each_batch(path, table.merge, clean_bars(bars))
     return StreamingJob([writer], lambda: table.read().select(*PANEL_KEY, "bar_id", *PRICE_FIELDS))
 
 
-def track_market_features(bars: DataFrame, folder: str, period: str = "month") -> StreamingJob:
+def track_market_features(bars: DataFrame, folder: str, period: str = "day") -> StreamingJob:
     """Keep each symbol's newest returns, moving averages and volatility current."""
     store = LatestMarketFeatures(bars.sparkSession, folder, period)
     return StreamingJob([for_each_batch(folder, store.apply, bars)], store.read)
@@ -48,7 +49,7 @@ def track_signals(
 
 
 def track_accuracy(
-    scores: DataFrame, bars: DataFrame, folder: str, period: str = "month"
+    scores: DataFrame, bars: DataFrame, folder: str, period: str = "day"
 ) -> StreamingJob:
     """Keep each model's daily accuracy current as scores and the prices that settle them arrive."""
     store = LiveAccuracy(bars.sparkSession, folder, period)

@@ -1,22 +1,33 @@
-"""Streaming jobs on provider responses and headlines."""
+"""Streaming jobs on provider responses and headlines.
+
+The stream itself only drops redeliveries. Scoring and summing happen per batch, exactly as in the
+batch jobs, so word lists of any size work. There is no watermark: no delay loses a headline.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.maintenance.upserts import HeadlineTable
+from newsvane.maintenance.upserts import ARTICLE_BUCKETS, HeadlineTable
+from newsvane.operators import mood
 from newsvane.operators.headlines import company_mentions, first_sightings
-from newsvane.operators.mood import daily_mood, mention_slots, news_bursts, sliding_mood
-from newsvane.operators.scoring import TitleScorer, score_titles
+from newsvane.operators.scoring import TitleScorer, score_titles, tone_classes
 from newsvane.sources.feeds import parse_payloads, report_providers, titled_articles
 from newsvane.storage.versioned import VersionedTable
-from newsvane.streaming.runtime import StreamingJob, append_to, for_each_batch
+from newsvane.streaming.runtime import (
+    AppendedTable,
+    StreamingJob,
+    for_each_batch,
+    for_each_numbered_batch,
+)
 
 # A headline that lands more than this after its publication is no longer news.
 STALE_AFTER_HOURS = 168
-# How far out of landing order a headline may arrive at the sliding windows.
-LANDING_SLACK = "7 days"
+
+_TOTALS = "date date, n_headlines bigint, score_total bigint"
 
 
 def _each_once(headlines: DataFrame, *columns: str) -> DataFrame:
@@ -24,18 +35,25 @@ def _each_once(headlines: DataFrame, *columns: str) -> DataFrame:
     return headlines.select("headline_id", *columns).dropDuplicates(["headline_id"])
 
 
-def _keep_aggregate(aggregate: DataFrame, path: str, keys: list[str], period: str) -> StreamingJob:
-    """Store a streaming aggregate with a ``date`` column, writing only the groups that changed."""
-    table = VersionedTable(
-        aggregate.sparkSession, path, aggregate.schema.toNullable().toDDL(), period
-    )
-    writer = for_each_batch(path, lambda changed: table.upsert(changed, keys), aggregate)
-    return StreamingJob([writer], table.read)
+def _add_totals(
+    table: VersionedTable,
+    totals: DataFrame,
+    batch: int,
+    keys: Sequence[str],
+    extremes: Mapping[str, str] | None = None,
+) -> None:
+    """Add a batch's sums, or its ``min`` or ``max``, to the stored ones, unless that was done."""
+    how = {name: "sum" for name in totals.columns if name not in keys} | dict(extremes or {})
+    pooled = [F.call_function(function, F.col(name)).alias(name) for name, function in how.items()]
+    if batch > table.last_batch():
+        table.merge(totals, lambda a, b: a.unionByName(b).groupBy(*keys).agg(*pooled), batch)
 
 
-def ingest_feeds(payloads: DataFrame, path: str, period: str = "month") -> StreamingJob:
+def ingest_feeds(
+    payloads: DataFrame, path: str, period: str = "day", n_buckets: int = ARTICLE_BUCKETS
+) -> StreamingJob:
     """Merge each batch of responses into the distinct headlines, logging failures per provider."""
-    table = HeadlineTable(payloads.sparkSession, path, period)
+    table = HeadlineTable(payloads.sparkSession, path, period, n_buckets)
 
     def ingest(parsed: DataFrame) -> None:
         if report_providers(parsed):
@@ -47,40 +65,45 @@ def ingest_feeds(payloads: DataFrame, path: str, period: str = "month") -> Strea
 
 def score_headlines(headlines: DataFrame, path: str, *scorers: TitleScorer) -> StreamingJob:
     """Append each headline once, with its lexicon score and tone."""
-    columns = ["source", "title", "date"]
-    scored = score_titles(_each_once(headlines, *columns), *scorers)
-    return append_to(
-        path, scored.select("headline_id", *columns, "vader_compound", "finbert_sentiment")
-    )
+    rows = _each_once(headlines, "source", "title", "date")
+    schema = f"{rows.schema.toDDL()}, vader_compound double, finbert_sentiment string"
+    table = AppendedTable(headlines.sparkSession, path, schema)
+
+    def append(batch: int, new: DataFrame) -> None:
+        table.append(score_titles(new, *scorers), batch)
+
+    return StreamingJob([for_each_numbered_batch(path, append, rows)], table.read)
 
 
 def track_daily_mood(headlines: DataFrame, path: str, *scorers: TitleScorer) -> StreamingJob:
-    """Keep each date's mood current. No watermark applies, so any past date can be corrected."""
-    scored = score_titles(
-        _each_once(headlines.where("date IS NOT NULL"), "date", "title"), *scorers
-    )
-    return _keep_aggregate(daily_mood(scored), path, ["date"], "year")
+    """Keep each date's mood current; any past date can be corrected."""
+    classes = tone_classes(scorers)
+    counters = "".join(f", n_tone_{place} bigint" for place in range(len(classes)))
+    table = VersionedTable(headlines.sparkSession, path, _TOTALS + counters, "year")
 
+    def add(batch: int, new: DataFrame) -> None:
+        _add_totals(table, mood.daily_totals(score_titles(new, *scorers), classes), batch, ["date"])
 
-def track_sliding_mood(headlines: DataFrame, folder: str, scorer: TitleScorer) -> StreamingJob:
-    """Keep the mood of sliding 24-hour windows current, and set ``stale`` headlines aside.
+    rows = _each_once(headlines.where("date IS NOT NULL"), "date", "title")
+    writer = for_each_numbered_batch(path, add, rows)
+    return StreamingJob([writer], lambda: mood.mood_of_totals(table.read(), classes))
 
-    Headlines must arrive in landing order, give or take ``LANDING_SLACK``, which lets ids expire.
-    The watermark is not on the publication time, where one wrong future value would drop good rows.
-    """
 
-    def once(rows: DataFrame) -> DataFrame:
-        landed = rows.withColumn("_landed", F.col("landed_at").cast("timestamp"))
-        watched = landed.withWatermark("_landed", LANDING_SLACK)
-        return watched.dropDuplicates(["headline_id", "_landed"]).drop("_landed")
+def track_sliding_mood(headlines: DataFrame, folder: str, scorer: TitleScorer) -> StreamingJob:
+    """Keep the mood of sliding 24-hour windows current, and set ``stale`` headlines aside."""
+    spark, path = headlines.sparkSession, f"{folder}/windows"
+    schema = f"window_start timestamp_ntz, {_TOTALS}, n_negative bigint"
+    windows = VersionedTable(spark, path, schema, "year")
+    stale = AppendedTable(spark, f"{folder}/stale", headlines.schema.toDDL())
+    in_time = F.expr(f"landed_at <= published_at + INTERVAL {STALE_AFTER_HOURS} HOURS")
+
+    def add(batch: int, new: DataFrame) -> None:
+        stale.append(new.where(~in_time.eqNullSafe(True)), batch)
+        totals = mood.sliding_totals(score_titles(new.where(in_time), scorer))
+        _add_totals(windows, totals, batch, ["window_start", "date"])
 
-    is_fresh = F.expr(f"landed_at <= published_at + INTERVAL {STALE_AFTER_HOURS} HOURS")
-    fresh = headlines.where(is_fresh).select("headline_id", "title", "published_at", "landed_at")
-    windows = sliding_mood(score_titles(once(fresh), scorer))
-    dated = windows.withColumn("date", F.to_date("window_start"))
-    kept = _keep_aggregate(dated, f"{folder}/windows", ["window_start"], "year")
-    stale = append_to(f"{folder}/stale", once(headlines.where(~is_fresh.eqNullSafe(True))))
-    return StreamingJob([*kept.writers, *stale.writers], lambda: kept.result().drop("date"))
+    writer = for_each_numbered_batch(path, add, headlines.dropDuplicates(["headline_id"]))
+    return StreamingJob([writer], lambda: mood.mood_of_totals(windows.read()).drop("date"))
 
 
 def track_company_bursts(
@@ -90,7 +113,7 @@ def track_company_bursts(
     aliases: DataFrame,
     gap_hours: int = 6,
     min_headlines: int = 3,
-    period: str = "month",
+    period: str = "day",
 ) -> StreamingJob:
     """Follow bursts of headlines that name one company.
 
@@ -98,8 +121,15 @@ def track_company_bursts(
     company's mentions in one task. So the job keeps fixed slots, which are chained when read; a
     headline that arrives months late can still join two bursts.
     """
+    times = ", ".join(f"{name} timestamp_ntz" for name in ("slot", "first_at", "last_at"))
+    schema = f"symbol string, {times}, {_TOTALS}"
+    slots = VersionedTable(headlines.sparkSession, path, schema, period)
+
+    def add(batch: int, new: DataFrame) -> None:
+        totals = mood.mention_slots(score_titles(company_mentions(new, aliases), scorer), gap_hours)
+        extremes = {"first_at": "min", "last_at": "max"}
+        _add_totals(slots, totals, batch, ["symbol", "slot", "date"], extremes)
+
     timed = headlines.where("published_at IS NOT NULL AND title IS NOT NULL")
-    scored = score_titles(_each_once(timed, "title", "published_at"), scorer)
-    slots = mention_slots(company_mentions(scored, aliases), gap_hours)
-    kept = _keep_aggregate(slots, path, ["symbol", "slot"], period)
-    return StreamingJob(kept.writers, lambda: news_bursts(kept.result(), gap_hours, min_headlines))
+    writer = for_each_numbered_batch(path, add, _each_once(timed, "title", "published_at"))
+    return StreamingJob([writer], lambda: mood.news_bursts(slots.read(), gap_hours, min_headlines))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -9,11 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from newsvane.operators.relational import union_by_name
 from newsvane.schemas import SCHEMAS
 from newsvane.session import shuffle_partitions
+from newsvane.storage import filesystem
 from newsvane.storage.scratch import cached
+from newsvane.storage.tables import empty_table
+
+log = logging.getLogger(__name__)
+
+MAX_BATCH_BYTES = 16 << 30
 
 # Some jobs remember every headline id, which must live on disk rather than in the executors' heaps.
 STATE_SETTINGS = {
@@ -59,9 +67,15 @@ class StreamingJob:
                 query.stop()
 
 
-def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that land in or below ``folder``, with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+def read_landing(
+    spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that land in or below ``folder``, with the declared schema of ``table``.
+
+    A backlog is worked off in batches of about ``max_batch_bytes``, and of at least one file.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def for_each_batch(
@@ -85,8 +99,41 @@ def for_each_batch(
     return writer.option("checkpointLocation", f"{folder}/_progress")
 
 
-def append_to(path: str, rows: DataFrame) -> StreamingJob:
-    """Append a stream to a Parquet table exactly once, by the file sink's own commit log."""
-    writer = rows.writeStream.format("parquet")
-    writer = writer.options(path=path, checkpointLocation=f"{path}/_progress")
-    return StreamingJob([writer], lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+def for_each_numbered_batch(
+    folder: str, handle: Callable[[int, DataFrame], None], stream: DataFrame
+) -> DataStreamWriter:
+    """Call ``handle`` with the number and the cached rows of each micro-batch.
+
+    A batch that comes again has the same number and rows, so ``handle`` may skip what it has done.
+    """
+
+    def call(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            # The stream's state moves on only if the whole batch is read.
+            log.info("batch %d has %d new rows", number, batch.count())
+            handle(number, batch)
+
+    return stream.writeStream.foreachBatch(call).option("checkpointLocation", f"{folder}/_progress")
+
+
+@dataclass(frozen=True)
+class AppendedTable:
+    """A Parquet table to which each batch adds one folder, which appears whole and only once."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows of a batch, unless that was done before."""
+        target = f"{self.path}/batch={batch}"
+        if not filesystem.exists(self.spark, target):
+            draft = filesystem.draft_beside(target)
+            rows.to(StructType.fromDDL(self.schema)).write.parquet(draft)
+            filesystem.move(self.spark, draft, target)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches so far."""
+        if not filesystem.exists(self.spark, self.path):
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)

@@ -284,6 +284,7 @@ def write_all(folder: Path, seed: int = 1) -> None:
         ],
         "ticker_aliases": [{"ticker": ticker, "symbol": name} for ticker, name in ALIASES.items()],
         "sentiment_lexicon": [{"token": t, "kind": kind, "valence": v} for t, kind, v in LEXICON],
+        "emoji_descriptions": [{"token": "📉", "description": "very bad chart"}],
         "tone_weights": [
             {"token": token, "w_neutral": neutral, "w_positive": positive, "w_negative": negative}
             for token, neutral, positive, negative in (

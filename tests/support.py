@@ -64,13 +64,18 @@ def assert_same_rows(actual: object, expected: object) -> None:
 @cache
 def sql_result(folder: str, name: str) -> pa.Table:
     """What DuckDB gives for one of the library's SQL statements on a folder of tables."""
+    return run_sql(folder, statement(name))
+
+
+def run_sql(folder: str, query: str) -> pa.Table:
+    """What DuckDB gives for a query on a folder of tables."""
     with duckdb.connect() as connection:
         for view in SCHEMAS:
             path = Path(folder, f"{view}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(view)
-        return pa.table(connection.sql(statement(name)))
+        return pa.table(connection.sql(query))
 
 
 def copy_tables(source: str, target: Path, without: Sequence[str] = ()) -> str:

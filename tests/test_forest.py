@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+from functools import cache
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -9,12 +14,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsvane.errors import MissingInputError
-from newsvane.models import cells
 from newsvane.models.explain import permutation_importance
 from newsvane.models.forest import PartitionedForest, forest_from_table, load_forest, train_forest
+from newsvane.models.groves import Variant
 from newsvane.models.training import train_and_evaluate
-from newsvane.models.trees import unpack
-from newsvane.models.trials import Variant, fit_and_score
+from newsvane.models.trials import fit_and_score
+from newsvane.operators.features import scoring_matrix
 from newsvane.operators.splits import build_training_set
 from newsvane.plans import signals
 from newsvane.plans.shared import Inputs
@@ -38,13 +43,10 @@ def planted(spark, relabel=None):
     return build_training_set(frame.withColumn("label", F.expr(relabel)) if relabel else frame)
 
 
-@pytest.fixture(scope="module")
-def small_cells():
-    """Cells so small that a few thousand rows need several branches and shards."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(cells, "ROWS_PER_BRANCH", 700)
-        patch.setattr(cells, "ROWS_PER_SHARD", 100)
-        yield
+@pytest.fixture(scope="module", params=[700, 2400], ids=["sampled", "all rows"])
+def settings(request):
+    """A bound on either side of the 2,400 train rows."""
+    return replace(SETTINGS, max_rows_per_tree=request.param)
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +55,8 @@ def training(spark):
 
 
 @pytest.fixture(scope="module")
-def outcome(training, small_cells, tmp_path_factory):
-    return train_and_evaluate(training, str(tmp_path_factory.mktemp("trained")), SETTINGS)
+def outcome(training, settings, tmp_path_factory):
+    return train_and_evaluate(training, str(tmp_path_factory.mktemp("trained")), settings)
 
 
 def test_a_planted_signal_is_learned(outcome):
@@ -64,27 +66,35 @@ def test_a_planted_signal_is_learned(outcome):
     assert outcome.metrics.agg(F.sum(F.expr("support_0 + support_1"))).first()[0] == 600
 
 
-def test_every_branch_has_every_tree(outcome):
-    stored = outcome.model.table.toPandas()
-    stored["n_trees"] = [len(unpack(bytes(trees))) for trees in stored.trees]
-    assert stored.groupby("branch").n_trees.sum().tolist() == [SETTINGS.n_trees] * 4
-    assert outcome.model.features == ("vader_compound", "ret_1d")
-    assert {("ret_1d",), ("sym_S3",)} <= set(tuples(outcome.model.feature_names()))
+def test_the_model_has_all_its_trees_and_scores_without_a_shuffle(training, outcome):
+    assert (outcome.model.n_trees, outcome.model.features) == (50, ("vader_compound", "ret_1d"))
+    assert {(f"sym_S{n}",) for n in range(20)} < set(tuples(outcome.model.tested))
+    plan = outcome.model.score(training.test)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_the_bound_limits_the_model_and_changes_nothing_below_it(training, tmp_path):
+    def groves(bound):
+        train_forest(training, f"{tmp_path}/{bound}", replace(SETTINGS, max_rows_per_tree=bound))
+        return pq.read_table(f"{tmp_path}/{bound}/trees").sort_by("grove")
+
+    assert sum(groves(90)["n_nodes"].to_pylist()) < SETTINGS.n_trees * 2 * 90 / SETTINGS.min_leaf
+    assert groves(2399)["trees"] != groves(2400)["trees"] == groves(1_000_000)["trees"]
 
 
-def test_the_reloaded_model_gives_exactly_the_probabilities_of_the_fitted_one(training, outcome):
+def test_the_reloaded_model_gives_the_probabilities_of_the_fitted_one(training, settings, outcome):
     rows = training.rows.selectExpr("*", "0 AS fit", "split = 'train' AS is_train").repartition(3)
-    fitted = fit_and_score(rows, {"p_up": Variant(training.features, SETTINGS)})
-    assert sorted(tuples(fitted.drop("fit"))) == sorted(
+    fitted = fit_and_score(rows, {"only": Variant(training.features, settings)})
+    assert sorted(tuples(fitted.drop("fit", "variant"))) == sorted(
         tuples(outcome.predictions.drop("prediction"))
     )
 
 
 def test_test_labels_do_not_influence_the_model_and_column_order_does_not_matter(
-    spark, outcome, tmp_path
+    spark, settings, outcome, tmp_path
 ):
     flipped = planted(spark, f"if(date >= '{day(120)}', 1 - label, label)")
-    scored = train_forest(flipped, str(tmp_path), SETTINGS).score(
+    scored = train_forest(flipped, str(tmp_path), settings).score(
         flipped.test.select(*reversed(flipped.test.columns))
     )
     assert_same_rows(scored, outcome.predictions.select("date", "symbol", "p_up"))
@@ -146,3 +156,39 @@ def test_the_impact_of_missing_features_matches_brute_force(spark, awkward_dir):
         spark, awkward_dir, thresholds=SignalThresholds(buy, sell)
     )
     assert_same_rows(impact, expected)
+
+
+def test_contributions_are_the_shapley_values_of_the_plain_formula(spark, awkward_dir):
+    trees = pq.read_table(f"{awkward_dir}/forest_trees.parquet")["nodes"].to_pylist()
+    features = sql_result(awkward_dir, "build_labeled_features").to_pylist()
+    rows = {(row["date"], row["symbol"]): row for row in features}
+    players = frozenset([*sql_result(awkward_dir, "training_set").column_names[2:10], "symbol"])
+
+    @cache
+    def worth(key, present):
+        return forest_vote(trees, rows[key] | dict.fromkeys(players - present))
+
+    def shapley(key, player):
+        return sum(
+            (worth(key, frozenset([*others, player])) - worth(key, frozenset(others)))
+            / (9 * math.comb(8, size))
+            for size in range(9)
+            for others in combinations(players - {player}, size)
+        )
+
+    expected = [
+        (*row[:4], worth(row[:2], frozenset()), player, shapley(row[:2], player))
+        for row in tuples(sql_result(awkward_dir, "latest_signals"))
+        for player in players
+    ]
+    assert any(row[-1] for row in expected)
+    assert_same_rows(signals.explain_latest_signals(spark, awkward_dir), expected)
+
+
+def test_the_scoring_matrix_is_the_same_when_the_features_are_joined(spark):
+    vectors = table(spark, "date date, symbol string, vader_compound double", [(day(0), "A", 0.5)])
+    values = {"vader_compound": 0.5, "sym_A": 1.0, "sym_B": 0.0, "ret_1d": 0.0}
+    features = table(spark, "feature string", [(name,) for name in values])
+    expected = [(day(0), "A", name, value, name == "ret_1d") for name, value in values.items()]
+    for block_size in (1, 4):
+        assert_same_rows(scoring_matrix(vectors, features, block_size), expected)

@@ -36,6 +36,17 @@ def test_a_headline_moves_to_its_earlier_sighting_and_a_repeat_changes_nothing(s
         assert_same_rows(stored.read_with_changes(), expected)
 
 
+def test_a_merge_opens_only_the_days_of_its_own_articles(spark, tmp_path):
+    stored = HeadlineTable(spark, str(tmp_path))
+    stored.reset(table(spark, stored.schema, [("GNews", str(n), "u", day(n)) for n in range(3)]))
+    # Deliberately corrupted: the merge would fail if it read this other day.
+    for file in tmp_path.glob(f"version=1/period={day(0)}/*.parquet"):
+        file.write_bytes(b"unreadable")
+    stored.merge(table(spark, stored.schema, [("NewsAPI", "2", "u", day(2))]))
+    assert [path.name for path in tmp_path.glob("version=2/period=*")] == [f"period={day(2)}"]
+    assert len(list(tmp_path.glob("articles/version=2/period=*"))) == 1
+
+
 def test_incoming_prices_replace_all_values_but_padding_is_skipped(spark, tmp_path):
     def rows(*closes):
         return [(day(n), "A", *pair, None, None, None, None) for n, pair in enumerate(closes)]

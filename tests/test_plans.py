@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from newsvane.cli import jobs
 from newsvane.operators.headlines import company_mentions
 from newsvane.operators.skew import join_salted
+from newsvane.operators.vocabulary import Vocabulary
 from newsvane.plans.shared import Inputs
-from tests.support import session_settings
+from tests.support import assert_same_rows, session_settings, sql_result
 
 
 def plan_of(rows):
@@ -29,6 +30,23 @@ def test_the_feature_table_shuffles_the_panel_once_and_stays_in_the_jvm(spark, s
     assert "ReadSchema: struct<headline_id:bigint,title:string,date:date>" in plan
 
 
+def test_no_title_is_shuffled_for_the_mood_of_an_archive_in_many_parts(spark, small_dir):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
+        mood = jobs()["daily_sentiment"](spark, small_dir)
+    shuffles = re.findall("Exchange .*", plan_of(mood))
+    assert any("headline_id" in line for line in shuffles) and "title" not in "".join(shuffles)
+    assert_same_rows(mood, sql_result(small_dir, "daily_sentiment"))
+
+
+def test_a_hot_token_is_spread_when_a_word_list_is_joined(spark, many_partitions):
+    tokens = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, 'in', string(id)) AS token")
+    words = spark.range(9).selectExpr("if(id = 0, 'in', string(id)) AS token", "id AS weight")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = Vocabulary(words, max_inline=2).entries_of(tokens)
+        per_task = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 15_000
+
+
 def test_market_features_read_only_the_adjusted_close(spark, small_dir):
     plan = plan_of(jobs()["market_features"](spark, small_dir))
     assert "adj_close:double" in plan and "volume" not in plan

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -19,6 +20,7 @@ from newsvane.plans.signals import latest_signals
 from newsvane.plans.stages import ALL_STAGES, TABLE_STAGES, Run
 from newsvane.plans.training import train_signal_model
 from newsvane.settings import ForestSettings, LabelSettings, SignalThresholds
+from newsvane.storage.tables import read_table
 from tests.support import assert_same_rows, copy_tables, day, file_times, sql_result, tuples
 
 FEW_TREES = ForestSettings(n_trees=30)
@@ -75,6 +77,14 @@ def test_only_stages_whose_input_or_settings_changed_are_redone(spark, awkward_d
     assert "strait_tension" not in run.read("labeled_features").columns
 
 
+def test_a_tuned_run_stores_the_best_of_ten_settings(spark, awkward_dir, tmp_path):
+    signals = runs.end_to_end_signals(spark, awkward_dir, tmp_path, tune=True)
+    report = read_table(spark, f"{tmp_path}/tuning_report.csv").collect()
+    stored = json.loads((tmp_path / "signal_model/trees/_model.json").read_text())["settings"]
+    assert [row[:3] for row in report if row.is_best] == [tuple(stored.values())[:3]]
+    assert len(report) == 10 and signals.count() > 0
+
+
 def test_a_failed_stage_stops_the_run_and_is_named(spark, awkward_dir, tmp_path):
     folder = copy_tables(awkward_dir, tmp_path / "data", without=["ticker_aliases"])
     with pytest.raises(StageFailedError, match="ingest_price_downloads.*ticker_aliases"):

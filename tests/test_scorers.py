@@ -113,10 +113,20 @@ def test_the_special_cases_of_the_full_rules(spark, full_scorer):
         "at least good": 1.9,
         "the deal is the bomb": 3,
         "a kiss of death": -1.5,
+        "good but good": 1.9 * 0.5 + 1.9 * 1.5,
+        "it is the bomb but he is grinning": 3 * 0.5 * 0.5 + 1.5,
     }
     assert scores(spark, sums, full_scorer) == {title: squash(s) for title, s in sums.items()}
 
 
+def test_a_word_lists_own_modifiers_count_only_on_request(spark):
+    words = [("ok", "word", 2), ("nix", "negation", 0)]
+    lexicon = table(spark, SCHEMAS["sentiment_lexicon"], words)
+    for own, total in ((False, 2), (True, 2 * -0.74)):
+        scorer = FullRuleScorer(lexicon, own_modifiers=own)
+        assert scores(spark, ["nix ok"], scorer) == {"nix ok": squash(total)}
+
+
 def word_by_word(title):
     """The full rules in plain Python, for titles without emoji, "!" or "?"."""
     cores = [(chunk.strip(string.punctuation), chunk) for chunk in title.split()]
@@ -124,11 +134,11 @@ def word_by_word(title):
     mixed = not all(map(str.isupper, written))
     words = [(word.lower(), mixed and word.isupper()) for word in written]
     padded, lower = [("", False)] * 3 + words + [("", False)] * 2, [word for word, _ in words]
-    total = 0
-    for place in range(len(words)):
-        weight = 1 if "but" not in lower else 0.5 if place < lower.index("but") else 1.5
-        total += weight * valence_in_context(dict(enumerate(padded[place : place + 6], -3)))
-    return squash(total)
+    values = [valence_in_context(dict(enumerate(padded[n : n + 6], -3))) for n in range(len(words))]
+    for turn in range(len(values) if "but" in lower else 0):
+        first_equal = values.index(values[turn])
+        values[first_equal] *= 0.5 if first_equal < lower.index("but") else 1.5
+    return squash(sum(values))
 
 
 def valence_in_context(window):
@@ -210,9 +220,9 @@ def test_a_batch_classifier_is_decoded_with_its_own_class_order(spark):
     assert scores(spark, ["abc", "ab", None], model) == {"abc": "long", "ab": "short", "": "short"}
 
 
-def test_a_missing_transformer_is_an_error(tmp_path):
+def test_a_missing_transformer_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="model.onnx"):
-        TransformerToneModel.from_onnx(str(tmp_path))
+        TransformerToneModel.from_onnx(spark, str(tmp_path))
 
 
 def test_the_trained_tone_model_beats_the_commonest_label_on_later_titles(

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from newsvane.errors import MissingInputError
+from newsvane.operators.lexicon import LexiconScorer
+from newsvane.operators.tone import LinearToneModel
 from newsvane.plans import streams
 from newsvane.plans.shared import Inputs
 from newsvane.storage.versioned import VersionedTable
 from newsvane.streaming import markets, news
 from newsvane.streaming.replay import cut_by_arrival
 from newsvane.streaming.runtime import STATE_SETTINGS, read_landing
-from tests.support import assert_same_rows, copy_tables, sql_result
+from tests.support import assert_same_rows, copy_tables, day, sql_result, table
 
 
 class Disorder:
@@ -49,7 +53,8 @@ def feed(spark, awkward_dir, tmp_path):
 
 
 def test_feeds(feed):
-    feed.check(news.ingest_feeds(feed.stream("feed_payloads"), feed.out), "ingest_news_feeds")
+    job = news.ingest_feeds(feed.stream("feed_payloads"), feed.out, n_buckets=16)
+    feed.check(job, "ingest_news_feeds")
 
 
 def test_scored_headlines(spark, feed):
@@ -65,6 +70,47 @@ def test_bursts(feed):
     feed.check(job, "stream_company_news_bursts")
 
 
+def test_a_file_that_is_delayed_by_months_loses_no_headline(spark, feed, tmp_path):
+    scorer, archive = feed.inputs.lexicon_scorer(), feed.inputs.headlines
+    job = news.track_sliding_mood(feed.stream("headline_archive"), feed.out, scorer)
+    for number, part in enumerate(reversed(cut_by_arrival(archive, "landed_at", 3))):
+        part.write.parquet(f"{tmp_path}/headline_archive/{number}")
+        job.catch_up(spark)
+    assert_same_rows(job.result(), sql_result(feed.inputs.folder, "stream_sliding_sentiment"))
+
+
+def test_word_lists_of_60000_entries_give_the_batch_results(spark, feed):
+    def padded(name):
+        words = feed.inputs.read(name)
+        unused = spark.range(60_000).selectExpr("'unused' || id AS token")
+        return words.unionByName(unused, allowMissingColumns=True)
+
+    lexicon = LexiconScorer(padded("sentiment_lexicon"))
+    tone = LinearToneModel(padded("tone_weights"))
+    rows, aliases = feed.stream("headline_archive"), feed.inputs.read("ticker_aliases")
+    feed.land(0)
+    feed.land(1)
+    for track, arguments, statement in (
+        (news.score_headlines, (lexicon, tone), "stream_score_headlines"),
+        (news.track_daily_mood, (lexicon, tone), "daily_sentiment"),
+        (news.track_sliding_mood, (lexicon,), "stream_sliding_sentiment"),
+        (news.track_company_bursts, (lexicon, aliases), "stream_company_news_bursts"),
+    ):
+        job = track(rows, f"{feed.out}/{statement}", *arguments)
+        job.catch_up(spark)
+        assert_same_rows(job.result(), sql_result(feed.inputs.folder, statement))
+
+
+def test_a_backlog_is_cut_into_batches_and_one_late_bar_rewrites_one_day(spark, tmp_path):
+    schema = "bar_id long, date date, symbol string, adj_close double, loaded_at timestamp_ntz"
+    for name, bars in (("history", [(n, n) for n in range(5)]), ("late", [(9, 2)])):
+        rows = [(bar_id, day(n), "A", 1.0, datetime(2025, 1, 1)) for bar_id, n in bars]
+        table(spark, schema, rows).coalesce(1).write.parquet(f"{tmp_path}/landing/{name}")
+    stream = read_landing(spark, f"{tmp_path}/landing", "price_bars", max_batch_bytes=1)
+    markets.track_current_bars(stream, f"{tmp_path}/bars").catch_up(spark)
+    assert [path.name for path in tmp_path.glob("bars/version=2/period=*")] == ["period=2024-01-03"]
+
+
 def test_current_bars(feed):
     feed.check(markets.track_current_bars(feed.stream("price_bars"), feed.out), "current_bars")
 

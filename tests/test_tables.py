@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from newsvane.errors import MissingInputError
 from newsvane.sources.catalog import Catalog
 from newsvane.storage.scratch import materialize, scratch_dir
-from newsvane.storage.tables import read_optional, read_table, write_table
+from newsvane.storage.tables import read_optional, read_table, small_table, write_table
 from newsvane.storage.versioned import VersionedTable
 from tests.support import assert_same_rows, day, file_times, table, tuples
 
@@ -102,3 +102,13 @@ class TestVersionedTable:
         assert_same_rows(stored.read(), self.ROWS)
         stored.replace(table(spark, DATED, [(date(2024, 3, 1), "march")]))
         assert_same_rows(stored.read(), [*self.ROWS, (date(2024, 3, 1), "march")])
+
+    def test_fifty_updates_leave_a_bounded_number_of_files(self, spark, stored, tmp_path):
+        later = VersionedTable(spark, str(tmp_path), DATED, kept_versions=2)
+        for number in range(50):
+            later.replace(small_table(spark, DATED, [(date(2024, 2, 5), str(number))]))
+        assert_same_rows(later.read(), [self.ROWS[0], (date(2024, 2, 5), "49"), self.ROWS[2]])
+        versions = {path.name for path in tmp_path.glob("version=*")}
+        assert versions == {f"version={number}" for number in (1, 49, 50, 51)}
+        assert len(list(tmp_path.glob("_manifests/*.json"))) == 4
+        assert f"{tmp_path}/version=1/period=2024-02" in later.superseded_folders()

@@ -5,14 +5,16 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from newsvane.errors import NotEnoughDataError
+from newsvane.errors import NotConvergedError, NotEnoughDataError
 from newsvane.models import baselines, experiments
+from newsvane.models.registry import ModelRegistry
 from newsvane.operators.splits import ClassCounts
 from newsvane.plans import training as jobs
 from newsvane.plans.shared import Inputs
@@ -58,7 +60,41 @@ def test_the_signal_model_beats_momentum_and_stores_its_metrics(spark, medium_di
     assert metrics.accuracy.to_dict() == pytest.approx(per_symbol["mean"].to_dict())
     description = json.loads((tmp_path / "signal_model/trees/_model.json").read_text())
     assert description["features"] == list(truth.columns[2:10])
-    assert description["settings"] == {"n_trees": 300, "max_depth": None, "min_leaf": 3, "seed": 42}
+    shape = {"n_trees": 300, "max_depth": None, "min_leaf": 3, "seed": 42}
+    bounds = {"max_rows_per_tree": 20_000, "n_groves": 8, "n_bins": 32}
+    assert description["settings"] == shape | bounds
+
+
+@pytest.mark.parametrize("job", [jobs.train_on_threshold_labels, jobs.train_on_supplied_labels])
+def test_other_labels_are_ranked_about_as_well_as_by_momentum(spark, medium_dir, job):
+    features = sql_result(medium_dir, "market_features").to_pandas().fillna(0)
+    rows = job(spark, medium_dir).toPandas().merge(features, on=KEY)
+    assert rows.p_up.nunique() > 100 and edge(rows, "ret_1d") > -0.04
+
+
+def test_the_better_model_goes_live_unless_the_run_fails(spark, small_dir, tmp_path, monkeypatch):
+    test = last_fifth(sql_result(small_dir, "training_set").to_pandas())
+    stored = test.merge(sql_result(small_dir, "backfill_signal_history").to_pandas(), on=KEY)
+    trained = jobs.holdout_predictions(spark, small_dir, forest=FEW_TREES).toPandas()
+    old, new = ((r.p_up > 0.5) == r.label for r in (stored, test[KEY].merge(trained, on=KEY)))
+    expected = [
+        (name, len(test), int(own.sum()), float(own.mean()), int((own & ~other).sum()), bool(wins))
+        for name, own, other, wins in (
+            ("stored", old, new, old.sum() >= new.sum()),
+            ("candidate", new, old, new.sum() > old.sum()),
+        )
+    ]
+    report = jobs.promote_signal_model(spark, small_dir, tmp_path, forest=FEW_TREES)
+    assert_same_rows(report, expected)
+    registry = ModelRegistry(spark, f"{tmp_path}/models")
+    live = registry.live_path()
+    assert f"/{next(row[0] for row in expected if row[-1])}-" in live
+    assert (tmp_path / "signals_latest.csv").exists()
+
+    monkeypatch.setattr(jobs, "latest_signals", None)
+    with pytest.raises(TypeError):
+        jobs.promote_signal_model(spark, small_dir, tmp_path, forest=FEW_TREES)
+    assert registry.live_path() == live
 
 
 def test_threshold_training_drops_the_band_before_the_split(spark, awkward_dir):
@@ -81,9 +117,9 @@ def test_ten_distinct_candidates_are_drawn_repeatably():
 
 
 def test_tuning_stores_the_best_candidate(spark, small_dir, tmp_path):
-    space = {"n_trees": (3, 30), "max_depth": (2, None)}
-    report = jobs.tune_signal_model(spark, small_dir, tmp_path, space=space).collect()
-    assert len({row[:3] for row in report}) == 4
+    report = jobs.tune_signal_model(spark, small_dir, tmp_path).collect()
+    grid = set(product((100, 300, 500), (4, 6, 8, None), (2, 4, 6)))
+    assert len({row[:3] for row in report} & grid) == len(report) == 10
     assert all(row.mean_accuracy == pytest.approx(np.mean(row[3:6])) for row in report)
     (best,) = (row for row in report if row.is_best)
     assert best.mean_accuracy == max(row.mean_accuracy for row in report) > 0.5
@@ -186,3 +222,12 @@ def test_four_distinct_points_give_four_regimes_however_uneven(spark):
     rows = table(spark, "date date, symbol string, x double", points)
     sizes = baselines.cluster_regimes(rows, ["x"]).groupBy("regime").count()
     assert sorted(size for _, size in tuples(sizes)) == [1, 1, 1, 300]
+
+
+def test_regimes_that_do_not_converge_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(baselines, "_MAX_ITERATIONS", 1)
+    monkeypatch.setattr(baselines, "_MAX_RESTARTS", 2)
+    points = [(day(n), "A", n**0.5) for n in range(99)]
+    rows = table(spark, "date date, symbol string, x double", points)
+    with pytest.raises(NotConvergedError):
+        baselines.cluster_regimes(rows, ["x"])
