@@ -54,7 +54,7 @@ def merge_market_features(
     with several readings gives several rows per symbol.
     """
     inputs = Inputs(spark, data_dir, tone_model_dir)
-    merged = inputs.merged(inputs.tone_model())
+    merged = inputs.merged(with_tone=True)
     return write_table(merged, f"{output_dir(spark, out_dir)}/{MERGED_FEATURES}")
 
 

@@ -107,9 +107,10 @@ class Inputs(Catalog):
         scored = score_each_once(self.headlines.where(wanted), self.lexicon_scorer(), *more)
         return daily_mood(scored, classes=tone_classes(more))
 
-    def merged(self, *more: TitleScorer) -> DataFrame:
+    def merged(self, *, with_tone: bool = False) -> DataFrame:
         """The panel with each trading day's mood, once for each of that day's tension readings."""
-        with_mood = join_mood(self.panel(), self.mood(*more, days=self.calendar))
+        panel, more = self.panel(), [self.tone_model()] if with_tone else []
+        with_mood = join_mood(panel, self.mood(*more, days=self.calendar))
         return join_tension_readings(with_mood, self.tension)
 
     def features(self, *more: TitleScorer) -> DataFrame:
