@@ -25,6 +25,8 @@ _MIN_PAGES_FOR_PROSE = 5
 _MENU_LINK_SHARE = 0.7
 # The share of the varying text that makes a region the main one, with and without a headline.
 _HEADLINED_SHARE, _DOMINANT_SHARE = 0.3, 0.6
+# Words in a class, id or role that name the article.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 _LENGTH_BITS = 20
 
 
@@ -155,12 +157,13 @@ def _main_region(page: Element, slots: dict[Element, Slot]) -> Element:
     for element in reversed(elements):
         weights[element] = slots[element].varying_chars() + sum(map(weights.get, element.children))
         parents.update(dict.fromkeys(element.children, element))
-    enough = _HEADLINED_SHARE * weights[page]
 
     def heaviest(tag: str, among: list[Element]) -> Element | None:
         return max((e for e in among if e.tag == tag), key=weights.get, default=None)
 
-    article = heaviest("article", elements)
+    if (main := heaviest("main", elements)) and weights[main]:
+        page, elements = main, list(main.walk())
+    article, enough = heaviest("article", elements), _HEADLINED_SHARE * weights[page]
     if article and (weights[article] >= enough or heaviest("h1", list(article.walk()))):
         return article
     region = headline = heaviest("h1", elements)
@@ -168,7 +171,8 @@ def _main_region(page: Element, slots: dict[Element, Slot]) -> Element:
         while region is not page and weights[region] - weights[headline] < enough:
             region = parents[region]
         return region
-    region = page
+    named = (e for e in elements if _CONTENT_WORDS & set(e.label.split()) and weights[e] >= enough)
+    region = max(named, key=weights.get, default=page)
     while (child := max(region.children, key=weights.get, default=None)) and (
         weights[child] > _DOMINANT_SHARE * weights[region]
         and not any(other.label == PROSE and weights[other] for other in region.children)

@@ -65,6 +65,8 @@ def test_the_template_is_learned_from_the_pages_of_a_host(spark, monkeypatch, br
         ("<form><div class='has-sidebar'><h1>T</h1><p>body</div></form><form>f</form>", "T\nbody"),
         ("<div><h1>T</h1><p>the story</div><div><p>an opinion</div>", "T\nthe story"),
         ("<main><p>a<ul><li>b<li>c</ul><p>d<p hidden>e</main>", "a\nb\nc\nd"),
+        ("<div>a long text beside it</div><main>short</main>", "short"),
+        ("<div>words aside</div><div class='post'><p>the story</div>", "the story"),
         ("<div>" * 5000 + "deep &#" + "9" * 5000 + ";", "deep �"),
     ],
     ids=lambda value: value[:30],
