@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.errors import NotEnoughDataError
+from newsvane.errors import MissingColumnsError, NotEnoughDataError
 from newsvane.functions.cleaning import finite, parse_day
 from newsvane.functions.columns import as_column
 from newsvane.operators.calendar import TradingCalendar
@@ -16,6 +17,8 @@ from newsvane.operators.relational import last_per_key, require_columns
 from newsvane.schemas import PRICE_FIELDS
 
 DEFAULT_HISTORY = timedelta(days=1095)
+# A pattern for the fields as vendors name them.
+FIELD_NAMES = "|".join(field.replace("_", "[ _]") for field in PRICE_FIELDS)
 
 
 def date_range(end: date, start: date | None = None) -> tuple[date, date]:
@@ -62,6 +65,13 @@ def unpivot_ticker_columns(wide: DataFrame, tickers: Sequence[str]) -> DataFrame
     return wide.select(parse_day(columns["date"]).alias("date"), F.inline(F.array(*entries)))
 
 
+def _tickers_named_by(wide: DataFrame) -> list[str]:
+    matches = (re.fullmatch(f"(?is)(?:{FIELD_NAMES})_(.+)", name) for name in wide.columns)
+    if not (tickers := sorted({match[1] for match in matches if match})):
+        raise MissingColumnsError(f"found no tickers and no column like Close_ACME: {wide.columns}")
+    return tickers
+
+
 def map_tickers(entries: DataFrame, aliases: DataFrame) -> DataFrame:
     """Keep the followed vendor tickers and rename them to our symbols.
 
@@ -75,10 +85,14 @@ def downloads_to_panel(
 ) -> DataFrame:
     """The price panel of the followed symbols, from overlapping downloads.
 
-    A row of ``downloads`` holds either lists parallel to ``tickers``, or a single ``ticker``.
-    ``end`` defaults to the newest downloaded date. Where downloads disagree, the one fetched last
-    supplies the whole bar. Finding no price row at all is an error.
+    A row of ``downloads`` holds lists parallel to ``tickers``, or a single ``ticker``, or is a date
+    of one download with a column per field and ticker. ``end`` defaults to the newest downloaded
+    date. Where downloads disagree, the one fetched last supplies the whole bar. Finding no price
+    row at all is an error.
     """
+    if not {"ticker", "tickers"} & set(downloads.columns):
+        long = unpivot_ticker_columns(downloads, _tickers_named_by(downloads))
+        downloads = long.withColumns({"download_id": F.lit(0), "fetched_at": F.col("date")})
     end = end or downloads.agg(F.max("date")).first()[0]
     if end is None:
         raise NotEnoughDataError("there are no price downloads")

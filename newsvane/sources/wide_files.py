@@ -13,13 +13,13 @@ from newsvane.errors import MissingInputError
 from newsvane.functions.cleaning import finite, parse_day
 from newsvane.operators.skew import join_salted
 from newsvane.schemas import PRICE_FIELDS
+from newsvane.sources.downloads import FIELD_NAMES
 from newsvane.sources.price_files import csv_fields, file_id
 from newsvane.storage import filesystem
 from newsvane.storage.scratch import materialize
 
 # A column is named like "Adj Close_ACME" or, as pandas flattens two levels, "('Close', 'ACME')".
-_FIELD = "|".join(field.replace("_", "[ _]") for field in PRICE_FIELDS)
-_COLUMN = rf"(?is)\A(?:\(')?({_FIELD})(?:_(.*)|', '(.*)'\))\z"
+_COLUMN = rf"(?is)\A(?:\(')?({FIELD_NAMES})(?:_(.*)|', '(.*)'\))\z"
 _HEADER = '(?i)(?:\\A|,)\\s*"?date"?\\s*(?:,|\\z)'
 
 

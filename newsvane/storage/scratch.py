@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from newsvane.storage import filesystem
 from newsvane.storage.tables import write_table
 
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_INTERMEDIATES: ContextVar[list[DataFrame]] = ContextVar("intermediates")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -48,6 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_dir(rows.sparkSession)
     stored = write_table(rows, f"{folder}/rows")
     _OWN_FOLDERS[stored] = folder
+    _INTERMEDIATES.get([]).append(stored)
     return stored
 
 
@@ -57,6 +61,24 @@ def release(*tables: DataFrame) -> None:
         filesystem.remove(table.sparkSession, _OWN_FOLDERS.pop(table))
 
 
+def stores_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function materialize its result, and release all that it materialized on the way."""
+
+    @wraps(compute)
+    def compute_and_store(*arguments: P.args, **settings: P.kwargs) -> DataFrame:
+        scope = _INTERMEDIATES.set(made := [])
+        try:
+            materialize(compute(*arguments, **settings))
+        finally:
+            _INTERMEDIATES.reset(scope)
+        *intermediates, result = made
+        release(*(table for table in intermediates if table in _OWN_FOLDERS))
+        _INTERMEDIATES.get([]).append(result)
+        return result
+
+    return compute_and_store
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Lost blocks are recomputed."""

@@ -13,7 +13,12 @@ from newsvane.operators.headlines import filter_topics
 from newsvane.plans import news, prices
 from newsvane.plans.shared import Inputs
 from newsvane.settings import TopicRequest
-from newsvane.sources.downloads import date_range, map_tickers, unpivot_ticker_columns
+from newsvane.sources.downloads import (
+    date_range,
+    downloads_to_panel,
+    map_tickers,
+    unpivot_ticker_columns,
+)
 from newsvane.sources.feeds import parse_payloads, titled_articles
 from newsvane.storage.tables import read_table, write_table
 from tests.support import assert_same_rows, day, file_times, table, tuples
@@ -118,3 +123,10 @@ def test_a_plain_folder_of_price_files_loads(spark, tmp_path):
     ]
     with pytest.raises(MissingInputError):
         prices.load_price_files(spark, "unused", folder=f"{tmp_path}/absent")
+
+
+def test_a_table_with_a_column_per_field_and_ticker_serves_as_the_downloads(spark):
+    wide = table(spark, "Date date, `Adj Close_7.KS` double, Open_X double", [(day(0), 1.0, 2.0)])
+    aliases = table(spark, "ticker string, symbol string", [("7.KS", "A"), ("X", "B"), ("Y", "C")])
+    panel = downloads_to_panel(wide, aliases).select("date", "symbol", "adj_close", "open")
+    assert_same_rows(panel, [(day(0), "A", 1.0, None), (day(0), "B", None, 2.0)])

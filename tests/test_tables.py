@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from newsvane.errors import MissingInputError
 from newsvane.sources.catalog import Catalog
-from newsvane.storage.scratch import materialize, scratch_dir
+from newsvane.storage import filesystem
+from newsvane.storage.scratch import materialize, scratch_dir, stores_result
 from newsvane.storage.tables import read_optional, read_table, small_table, write_table
 from newsvane.storage.versioned import VersionedTable
 from tests.support import assert_same_rows, day, file_times, table, tuples
@@ -68,6 +69,19 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_only_the_result_of_a_storing_function_outlives_it(spark):
+    given, files = materialize(spark.range(3)), []
+
+    @stores_result
+    def doubled(rows):
+        halfway = materialize(rows.selectExpr("2 * id AS id"))
+        files.extend(halfway.inputFiles())
+        return halfway
+
+    assert_same_rows(doubled(given), [(0,), (2,), (4,)])
+    assert given.count() == 3 and not any(filesystem.exists(spark, file) for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
