@@ -79,9 +79,16 @@ class SkipChainCrf:
         """The probability of each label for each token."""
         return _softmax(self._propagate(graph)[0])
 
-    def best_labels(self, graph: Graph) -> np.ndarray:
-        """Each token's most probable label."""
-        return self._propagate(graph)[0].argmax(axis=0)
+    def best_labels(self, graph: Graph, min_confidence: float) -> np.ndarray:
+        """Each token's most probable label. A run of one label needs a token that sure of it."""
+        beliefs = self._propagate(graph)[0]
+        labels = np.zeros(beliefs.shape[1], np.int8)
+        marked = np.flatnonzero(beliefs[1:].max(axis=0) > beliefs[0])
+        chances = _softmax(beliefs[:, marked])
+        best = chances.argmax(axis=0)
+        runs = np.cumsum((np.diff(marked, prepend=-2) > 1) | (np.diff(best, prepend=0) != 0))
+        labels[marked] = best * np.isin(runs, runs[chances.max(axis=0) >= min_confidence])
+        return labels
 
     def _gradients(self, graph: Graph, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Observed minus expected counts, for the unary and for the pairwise weights."""
@@ -99,6 +106,8 @@ class SkipChainCrf:
             from_left /= (from_left * (potential @ from_right)).sum(axis=0)
             expected = potential * (from_left @ from_right.T)
             pairwise.append(truth[:, left] @ truth[:, right].T - expected)
+        # A skip edge may only penalise disagreement, or mere repetition would count as evidence.
+        np.fill_diagonal(pairwise[1], 0)
         return np.array(unary), np.array(pairwise)
 
     @classmethod

@@ -68,10 +68,14 @@ def _labelled_spans(text: str, labels: np.ndarray) -> Iterator[Span]:
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained model and the sorted attribute hashes that it knows."""
+    """A trained model and the sorted attribute hashes that it knows.
+
+    A higher ``min_confidence`` makes the model add fewer and surer spans.
+    """
 
     vocabulary: np.ndarray
     model: SkipChainCrf
+    min_confidence: float = 0.5
 
     @classmethod
     def train(cls, examples: Iterable[Example]) -> Tagger:
@@ -91,7 +95,7 @@ class Tagger:
         found = [[] for _ in texts]
         for run in runs([len(section) for _, section in sections], _GRAPH_CHARS):
             tokens = Tokens.of([section for _, section in sections[run]])
-            labels = self.model.best_labels(tokens.graph(self.vocabulary)).astype(np.int8)
+            labels = self.model.best_labels(tokens.graph(self.vocabulary), self.min_confidence)
             for (owner, _), own in zip(sections[run], equal_runs(tokens.owners), strict=True):
                 found[owner].append(labels[own])
         return list(map(np.concatenate, found))

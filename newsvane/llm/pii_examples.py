@@ -108,7 +108,7 @@ class _Inventor:
     def example(self, prose: str) -> Example:
         """Prose with cues, decoys, and further mentions of a name that no cue gives away.
 
-        A decoy is repeated too, so that repetition alone does not come to mean a name.
+        Decoys and other capitalised words recur too, so that neither trait comes to mean a name.
         """
         phrases = [self._phrase(_CUES, True) for _ in range(3)]
         names = [text for phrase in phrases for text, kind in phrase if kind == "name"]
@@ -118,6 +118,8 @@ class _Inventor:
             phrases.append([(mention, "name"), (ending, None)])
         phrases += [self._phrase(_DECOYS, False) for _ in range(3)]
         phrases += phrases[-1:] * self._random.choice([0, 0, 0, 1, 2, 8])
+        for _ in range(6):
+            phrases += [[(self._title(1), None)]] * self._random.choice([1, 1, 2, 3])
 
         # Phrases go only between two plain words, where they cut nothing apart.
         units = [[(unit, None)] for unit in re.split(r"(?<=[^\d\s=:)])\s+(?=[^\W\d])", prose)]

@@ -26,6 +26,8 @@ _TEMPLATES = (
     *((_SHAPE, offset) for offset in (-1, 0, 1)),
     (_MIX, 0),
 )
+# The two ends of a skip edge also see each other's words at these offsets.
+_SHARED_CUES = (-2, -1)
 _REACH = max(abs(offset) for _, offset in _TEMPLATES)
 _LENGTH_STEPS = (2, 3, 5, 8, 12, 16, 24)
 _MIN_LINKED_LENGTH = 3
@@ -102,11 +104,20 @@ class Tokens:
         return neighbours
 
     def graph(self, vocabulary: np.ndarray) -> Graph:
-        """Features are places in the sorted ``vocabulary`` from 1 on, or 0 if unknown."""
+        """Features are places in the sorted ``vocabulary`` from 1 on, or 0 if unknown.
+
+        A last feature says whether the token is the same as one next to it.
+        """
         numbers = np.arange(1, len(vocabulary) + 1)
         places = np.arange(len(self.types)) + _REACH * (self.owners + 1)
         padded = np.zeros((len(self.attributes), places[-1] + _REACH + 1), np.intp)
         for row, values in zip(padded, self.attributes, strict=True):
             row[places] = look_up(vocabulary, numbers, values, 0)[self.types]
         features = [padded[attribute][places + offset] for attribute, offset in _TEMPLATES]
-        return Graph(np.stack(features), self._neighbours())
+        neighbours = self._neighbours()
+        for offset in _SHARED_CUES:
+            cues = np.append(padded[_WORD][places + offset], 0)
+            features += list(cues[neighbours[2:]])
+        echoes = np.diff(self.types, prepend=-1, append=-1) == 0
+        echoes &= np.diff(self.owners, prepend=-1, append=-1) == 0
+        return Graph(np.stack([*features, echoes[:-1] | echoes[1:]]), neighbours)
