@@ -33,34 +33,27 @@ def union_by_name(*tables: DataFrame) -> DataFrame:
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts first by the columns in ``order``."""
-    return _one_per_key(rows, keys, order, "min_by")
+    return _one_per_key(rows, keys, [F.asc(quoted(name)) for name in order])
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by the columns in ``order``."""
-    return _one_per_key(rows, keys, order, "max_by")
+    return _one_per_key(rows, keys, [F.desc(quoted(name)) for name in order])
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
-) -> DataFrame:
-    # An aggregate shrinks a hot key before the shuffle, which a ranking window would not, and one
-    # aggregate per column lets Spark prune the columns that nobody reads.
-    rank = f"struct({', '.join(map(quoted, order))})"
-    values = [quoted(name) for name in rows.columns if name not in keys]
-    picked = [F.expr(f"{pick}({name}, {rank}) AS {name}") for name in values]
-    return rows.groupBy(*keys).agg(*picked).selectExpr(*map(quoted, rows.columns))
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, name: str = "place"
 ) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in ``place``.
+    """The first ``k`` rows of each group, numbered from 1 in the column ``name``.
 
     Spark applies the limit in every task before the shuffle, so large groups are not gathered.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+    return rows.withColumn(name, place).where(F.col(name) <= k)
 
 
 def repeat_for(rows: DataFrame, **choices: Sequence[object]) -> DataFrame:

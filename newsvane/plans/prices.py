@@ -77,8 +77,7 @@ def load_price_files(
     if folder is None:
         folder = f"{scratch_dir(spark)}/price_files"
         price_files.land_files(Inputs(spark, data_dir).read("price_files"), folder)
-    files = price_files.read_files(spark, folder).hint("rebalance")
-    with cached(price_files.check_lines(files)) as lines:
+    with cached(price_files.check_lines(price_files.read_lines(spark, folder))) as lines:
         accepted, rejected = price_files.accepted_and_rejected(lines)
         write_table(rejected, f"{out_dir}/rejected_price_lines")
         return write_table(accepted, f"{out_dir}/file_prices")

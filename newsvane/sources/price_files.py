@@ -22,6 +22,7 @@ from newsvane.functions.cleaning import (
 from newsvane.schemas import PANEL_SCHEMA, PRICE_FIELDS
 from newsvane.session import shuffle_partitions
 from newsvane.storage import filesystem
+from newsvane.storage.scratch import materialize
 
 ACCEPTED_SCHEMA = f"file_id bigint, line_no bigint, {PANEL_SCHEMA}"
 REJECTED_SCHEMA = "file_id bigint, line_no bigint, reason string, line string"
@@ -55,12 +56,45 @@ def file_id() -> Column:
     return F.coalesce(stated_id, F.xxhash64(path))
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``(file_id, content)`` row per file in a folder."""
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_id, first_line, line_no, line)`` for the files in a folder, with lines from 1.
+
+    A large file is read in several splits. Each numbers its own lines, which are then shifted by
+    the lengths of the splits before it.
+    """
     if not filesystem.exists(spark, folder):
         raise MissingInputError(f"folder not found: {folder}")
-    files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
-    return files.select(file_id().alias("file_id"), F.col("value").alias("content"))
+    lines = materialize(
+        spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True).select(
+            file_id().alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+    )
+    in_file = "OVER (PARTITION BY file_id ORDER BY split)"
+    splits = (
+        lines.groupBy("file_id", "split")
+        .agg(F.expr("count(*) AS n_lines"), F.expr("min(struct(place, line)) AS head"))
+        .selectExpr(
+            "file_id",
+            "split",
+            f"first(head.line) {in_file} AS first_line",
+            f"sum(n_lines) {in_file} - n_lines - head.place + 1 AS shift",
+        )
+    )
+    numbered = lines.join(splits, ["file_id", "split"])
+    return numbered.selectExpr("file_id", "first_line", "place + shift AS line_no", "line")
+
+
+def _lines_of(files: DataFrame) -> DataFrame:
+    """As ``read_lines``, for files that are archived as their ``content``."""
+    lines = F.split(F.regexp_replace("content", "\\A\ufeff", ""), r"\r?\n")
+    return (
+        files.select("file_id", lines.alias("lines"))
+        .selectExpr("file_id", "lines[0] first_line", "posexplode_outer(lines) AS (line_no, line)")
+        .withColumn("line_no", F.expr("line_no + 1L"))
+    )
 
 
 def csv_fields(line: Column) -> Column:
@@ -74,23 +108,16 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """One row per line, the header being line 1, with the file's ``header`` and the ``fields``."""
-    lines = F.split(F.regexp_replace("content", "\\A\ufeff", ""), r"\r?\n")
-    header = F.transform(
-        csv_fields(F.col("lines")[0]), lambda name: F.translate(F.lower(trim_space(name)), " ", "_")
-    )
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``, its file's ``header``, and whether that is ``file_ok``."""
+    names = csv_fields(F.col("first_line"))
+    header = F.transform(names, lambda name: F.translate(F.lower(trim_space(name)), " ", "_"))
     file_ok = F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")) == 0
-    return (
-        files.select("file_id", lines.alias("lines"))
-        .withColumn("header", header)
-        .withColumn("file_ok", file_ok)
-        .selectExpr("file_id", "header", "file_ok", "posexplode_outer(lines) AS (line_no, line)")
-        .withColumns({"line_no": F.expr("line_no + 1L"), "fields": csv_fields(F.col("line"))})
-    )
+    parsed = lines.withColumns({"header": header, "fields": csv_fields(F.col("line"))})
+    return parsed.withColumn("file_ok", file_ok)
 
 
-def check_lines(files: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Parse every data line into a bar, with the ``reason`` for rejecting it, if there is one.
 
     A file that lacks a required column is rejected whole and appears once, as its header line.
@@ -112,7 +139,7 @@ def check_lines(files: DataFrame) -> DataFrame:
         **{name: parse_decimal(field(name)) for name in PRICE_FIELDS},
     }
     return (
-        split_lines(files)
+        _with_fields(lines)
         .where("if(file_ok, line_no > 1 AND line <> '', line_no = 1)")
         .withColumns(bar)
         .withColumn("reason", F.expr(reason))
@@ -133,7 +160,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     """
     # The header line stays, without values, so that a file without data still lists its columns.
     cells = (
-        split_lines(files)
+        _with_fields(_lines_of(files))
         .where("line <> '' AND size(fields) = size(header)")
         .selectExpr("*", "posexplode_outer(header) AS (place, column_name)")
         .withColumns({"value": F.expr("if(line_no > 1, fields[place], NULL)")})

@@ -21,7 +21,7 @@ from newsvane.sources.downloads import (
 )
 from newsvane.sources.feeds import parse_payloads, titled_articles
 from newsvane.storage.tables import read_table, write_table
-from tests.support import assert_same_rows, day, file_times, table, tuples
+from tests.support import assert_same_rows, day, file_times, session_settings, table, tuples
 
 
 def test_feeds_without_headlines_are_reported_and_leave_the_table_alone(
@@ -130,3 +130,11 @@ def test_a_table_with_a_column_per_field_and_ticker_serves_as_the_downloads(spar
     aliases = table(spark, "ticker string, symbol string", [("7.KS", "A"), ("X", "B"), ("Y", "C")])
     panel = downloads_to_panel(wide, aliases).select("date", "symbol", "adj_close", "open")
     assert_same_rows(panel, [(day(0), "A", 1.0, None), (day(0), "B", None, 2.0)])
+
+
+def test_a_large_price_file_is_split_and_keeps_its_line_numbers(spark, tmp_path):
+    lines = ["symbol,adj_close,date", *(f"A,{n},{day(n)}" for n in range(2, 500))]
+    (tmp_path / "large.csv").write_text("\r\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        loaded = prices.load_price_files(spark, "unused", folder=str(tmp_path))
+    assert_same_rows(loaded.select("line_no", "adj_close"), [(n, float(n)) for n in range(2, 500)])
