@@ -32,7 +32,7 @@ def connected_roots(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for each node that ``(node, parent)`` edges connect with a smaller one.
 
     Each task first contracts ``EDGES_PER_TASK`` edges at a time into stars. That is cheap, and it
-    saves rounds of the distributed algorithm that then joins the stars.
+    saves steps of the distributed algorithm that then joins the stars.
     """
     limit = EDGES_PER_TASK
 

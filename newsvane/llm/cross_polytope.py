@@ -1,6 +1,6 @@
 """Cross-polytope hashing of directions, with multiprobe.
 
-A vector is rotated pseudo-randomly by three rounds of sign flips and fast Hadamard transforms,
+A vector is rotated pseudo-randomly by three passes of sign flips and fast Hadamard transforms,
 and hashed to the signed axis that it lies closest to: Andoni et al., "Practical and Optimal LSH
 for Angular Distance" (NeurIPS 2015).
 """

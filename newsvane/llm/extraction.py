@@ -1,7 +1,7 @@
 """Extracting the main text of web pages with a wrapper that is induced per host.
 
 The HTML itself is not shuffled to induce wrappers. Each page is reduced to a small skeleton of
-labels and text fingerprints, and the skeletons of a host are merged in rounds of bounded groups,
+labels and text fingerprints, and the skeletons of a host are merged in stages of bounded groups,
 so every page counts and a host of any size is spread over many tasks.
 """
 
