@@ -4,7 +4,9 @@ Documents that share a prefix signature (see ``prefixes``) form a bucket of cand
 link is verified on the two whole shingle sets. Only connectivity is wanted, so a bucket is not
 expanded into all its pairs. Exact copies are one node. Every other member is first tried against
 one central member, which settles a large group of near copies in linear time, and only then are
-the candidates verified that still lie in different components.
+the candidates verified that still lie in different components. Before any text is fetched, a
+bitmap of a few bits per shingle rules out most false candidates, and never a true one: Sandes et
+al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations" (2020).
 """
 
 from __future__ import annotations
@@ -16,22 +18,25 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pandas.util import hash_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.llm.batches import Columns, list_column, map_groups, map_pieces
-from newsvane.llm.components import with_component_ids, with_roots
+from newsvane.llm.components import connected_roots, with_component_ids, with_roots
 from newsvane.llm.documents import KEY, NO_ID, attach, keep_one_per_key, keyed
 from newsvane.llm.joins import commonest_from, maybe_among, tiles
 from newsvane.llm.prefixes import PrefixScheme
 from newsvane.llm.words import gram_hashes, regroup, word_hashes
-from newsvane.operators.components import component_roots
 from newsvane.operators.skew import join_salted
-from newsvane.storage.scratch import materialize
+from newsvane.storage.scratch import materialize, stores_result
 from newsvane.storage.tables import empty_table
 
 MAX_ORDERED_TOKENS = 1 << 20
 _SHINGLES_PER_COUNT = 1 << 21
+_SINGLES_PER_SLICE = 1 << 16
+# A bitmap of up to so many 64-bit words is short enough to accompany each index entry.
+_SHORT_BITMAP = 32
 # Central members are tried again while that helps and more pairs than this remain per entry.
 _PAIRS_PER_ENTRY = 1000
 
@@ -49,7 +54,7 @@ class JaccardSettings:
     threshold: float = 0.75
     combination: int = 2
     frequent_from: int = 32
-    block_size: int = 1024
+    block_size: int = 256
     block_shingles: int = 1 << 21
 
     def __post_init__(self) -> None:
@@ -71,6 +76,13 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Two to four bits per shingle, each the parity of the shingles that hash to it."""
+    n_bits = max(64, 2 << len(shingles).bit_length())
+    parities = np.bincount(shingles & (n_bits - 1), minlength=n_bits) & 1
+    return np.packbits(parities.astype(bool)).view(np.int64)
+
+
 def _prefix_scheme(texts: DataFrame, settings: JaccardSettings) -> PrefixScheme:
     """Order the shingles by lossy counts over all documents.
 
@@ -96,39 +108,68 @@ def _prefix_scheme(texts: DataFrame, settings: JaccardSettings) -> PrefixScheme:
 
 
 def _profiles(texts: DataFrame, scheme: PrefixScheme, width: int) -> DataFrame:
-    """Per row: a ``node`` number, the ``size`` and ``digest`` of its set, and its signatures."""
+    """Per row: a ``node`` number, and its set's ``size``, ``digest``, ``bitmap`` and signatures."""
 
     def profile(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for piece in pieces:
             sets = [shingle_set(text, width) for text in piece["text"].to_pylist()]
             signatures, reaches, n_single = zip(*map(scheme.signatures, sets), strict=True)
-            keys = piece.select(KEY).columns
             described = list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), n_single
-            yield *keys, *described, list_column(signatures), list_column(reaches)
+            arrays = map(list_column, (signatures, reaches, list(map(_bitmap, sets))))
+            yield *piece.select(KEY).columns, *described, *arrays
 
     schema = (
         "id long, text_hash long, size long, digest binary, n_single int, "
-        "signatures array<long>, reaches array<long>"
+        "signatures array<long>, reaches array<int>, bitmap array<long>"
     )
     profiles = map_pieces(texts, profile, schema)
     return materialize(profiles.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _bucket_entries(profiles: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(bucket, node, reach, size)``: the inverted index, without single tokens that are unique.
+def _shared_singles(profiles: DataFrame) -> DataFrame:
+    """``(node, bucket, reach)`` for the single-token signatures that several nodes have.
 
-    Near copies share many rare tokens, so buckets of those are named after their members, which
-    makes equal ones one. A rare token has no large bucket, or it would count as frequent.
+    Nearly all are unique, so they are shuffled as tightly as possible: in arrays, and cut down to
+    a slice number and 32 bits. Tokens that this confuses only add candidates. Near copies share
+    many rare tokens, so a bucket is named after its members, which makes equal ones one. A rare
+    token has no large bucket, or it would count as frequent.
     """
-    entries = profiles.selectExpr("*", "posexplode(signatures) AS (place, bucket)").selectExpr(
-        "node", "bucket", "reaches[place] AS reach", "place < n_single AS single"
+    n_slices = (profiles.agg(F.sum("n_single")).first()[0] or 0) // _SINGLES_PER_SLICE + 1
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, reaches = (batch[name].flatten().to_numpy() for name in ("tokens", "reaches"))
+            nodes = np.repeat(batch["node"].to_numpy(), batch["tokens"].value_lengths())
+            slices = (tokens >> 32) % n_slices
+            order = np.argsort(slices, kind="stable")
+            numbers, sizes = np.unique(slices, return_counts=True)
+            offsets = np.cumsum([0, *sizes], dtype=np.int32)
+            values = tokens.astype(np.int32), nodes, reaches
+            lists = [pa.ListArray.from_arrays(offsets, column[order]) for column in values]
+            yield pa.record_batch([numbers, *lists], ["slice", "tokens", "nodes", "reaches"])
+
+    def shared(packed: pa.RecordBatch) -> Columns:
+        tokens, nodes, reaches = (column.flatten().to_numpy() for column in packed.columns[1:])
+        _, buckets, sizes = np.unique(tokens, return_inverse=True, return_counts=True)
+        kept, names = np.flatnonzero(sizes[buckets] > 1), np.zeros(len(sizes), np.int64)
+        np.add.at(names, buckets[kept], hash_array(nodes[kept]).view(np.int64))
+        return nodes[kept], names[buckets[kept]], reaches[kept]
+
+    singles = profiles.selectExpr(
+        "node", "slice(signatures, 1, n_single) AS tokens", "slice(reaches, 1, n_single) AS reaches"
     )
-    bucket = Window.partitionBy("bucket")
-    members = {"n": F.count("*").over(bucket), "name": F.bit_xor(F.xxhash64("node")).over(bucket)}
-    shared = entries.where("single").withColumns(members).where("n > 1")
+    schema = "slice long, tokens array<int>, nodes array<long>, reaches array<int>"
+    packed = singles.mapInArrow(pack, schema)
+    return map_groups(packed, "slice", shared, "node long, bucket long, reach int")
+
+
+def _bucket_entries(profiles: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(bucket, node, reach, size)``: the inverted index over one node of each set."""
+    combined = "posexplode(slice(signatures, n_single + 1, size(signatures))) AS (place, bucket)"
     return (
-        shared.selectExpr("node", "name AS bucket", "reach")
-        .unionByName(entries.where("NOT single").drop("single"))
+        profiles.selectExpr("*", combined)
+        .selectExpr("node", "bucket", "reaches[n_single + place] AS reach")
+        .unionByName(_shared_singles(profiles))
         .join(nodes.select("node", "size"), "node")
         .groupBy("node", "size", "bucket")
         .agg(F.max("reach").alias("reach"))
@@ -161,30 +202,64 @@ def _open_entries(entries: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(entries: DataFrame) -> DataFrame:
-    """For each node one pair ``(visitor, host)``, with the best pivot of its buckets."""
+    """Each node as a ``visitor`` of its buckets' pivots, with a ``host``'s root and size."""
     return (
         entries.where("root != pivot.root AND size <= pivot.reach AND pivot.size <= reach")
-        .groupBy(F.col("node").alias("visitor"))
-        .agg(F.max("pivot").alias("host"))
-        .selectExpr("visitor", "host.node AS host", "host.root", "host.size")
+        .selectExpr("node AS visitor", "pivot.node AS host", "pivot.root", "pivot.size")
+        .distinct()
+    )
+
+
+def _bitmaps_allow(threshold: Fraction) -> str:
+    """SQL for whether ``v`` and ``h`` may be similar: each differing bit is an unshared shingle.
+
+    A bitmap of twice the other's length is folded in half first. A missing one allows anything.
+    """
+    n = "least(size(v.bitmap), size(h.bitmap))"
+    folded = [f"{side}.bitmap[i] ^ coalesce(get({side}.bitmap, i + {n}), 0)" for side in "vh"]
+    bits = f"bit_count({' ^ '.join(folded)})"
+    unshared = f"aggregate(sequence(0, {n} - 1), 0L, (total, i) -> total + {bits})"
+    above, below = threshold.as_integer_ratio()
+    return (
+        f"v.bitmap IS NULL OR h.bitmap IS NULL OR size(v.bitmap) + size(h.bitmap) > 3 * {n} "
+        f"OR {below + above} * {unshared} <= {below - above} * (v.size + h.size)"
     )
 
 
-def _remaining_pairs(entries: DataFrame, block_size: int) -> DataFrame:
+def _remaining_pairs(
+    entries: DataFrame, members: DataFrame, settings: JaccardSettings
+) -> DataFrame:
     """Every candidate pair across components. A bucket's main component only ever hosts."""
-    blocks = [F.ceil(F.col(count) / block_size) for count in ("n_entries", "n_others")]
-    member = F.struct("node", "root", "size", "reach", "main")
+    short = members.where(f"size(bitmap) <= {_SHORT_BITMAP}").select("node", "bitmap")
+    entries = entries.join(short, "node", "left")
+    blocks = [F.ceil(F.col(count) / settings.block_size) for count in ("n_entries", "n_others")]
+    member = F.struct("node", "root", "size", "reach", "main", "bitmap")
     hosts = entries.select(tiles("bucket", F.lit(True), *blocks), member.alias("h"))
     others = entries.where("root != main")
     visitors = others.select(tiles("bucket", F.lit(False), *blocks), member.alias("v"))
+    in_reach = "(h.root = h.main OR h.root < v.root) AND v.size <= h.reach AND h.size <= v.reach"
     return (
         visitors.join(hosts, "tile")
-        .where("(h.root = h.main OR h.root < v.root) AND v.size <= h.reach AND h.size <= v.reach")
+        .where(f"{in_reach} AND ({_bitmaps_allow(settings.exact_threshold)})")
         .selectExpr("v.node AS visitor", "h.node AS host", "h.root", "h.size")
         .distinct()
     )
 
 
+def _plausible(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs whose bitmaps, of whatever length, allow the threshold."""
+
+    def side(role: str) -> DataFrame:
+        return members.selectExpr(f"node AS {role}", f"struct(size, bitmap) AS {role[0]}")
+
+    return (
+        join_salted(materialize(pairs), side("host"), "host")
+        .join(side("visitor"), "visitor")
+        .where(_bitmaps_allow(threshold))
+        .select(*pairs.columns)
+    )
+
+
 def _requests(pairs: DataFrame, settings: JaccardSettings) -> DataFrame:
     """``(tile, node, hosts)``: where each text is needed, and what it is compared with there.
 
@@ -209,7 +284,7 @@ def _requests(pairs: DataFrame, settings: JaccardSettings) -> DataFrame:
     )
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _verify(requests: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     """``(node, parent)`` edges for the pairs that are similar; one per visitor and tile will do."""
     width, (above, below) = settings.width, settings.exact_threshold.as_integer_ratio()
 
@@ -231,7 +306,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, settings: JaccardSettings) -> Da
                     break
         return list(map(max, edges)), list(map(min, edges))
 
-    filled = _requests(materialize(pairs), settings).join(texts, "node")
+    needed = maybe_among(texts, requests, KEY).dropDuplicates(KEY)
+    filled = requests.join(needed.withColumn("text", F.col("text").cast("binary")), KEY).drop(*KEY)
     return map_groups(filled, "tile", compare, "node long, parent long")
 
 
@@ -243,12 +319,13 @@ def _link(
     entries = materialize(_open_entries(materialize(_bucket_entries(profiles, nodes)), roots))
     if entries.isEmpty():
         return roots
-    wanted = materialize(profiles.join(entries, "node", "left_semi").select(*KEY, "node"))
-    texts = maybe_among(texts, wanted, KEY).dropDuplicates(KEY).join(wanted, KEY)
-    texts = materialize(texts.selectExpr("node", "cast(text AS binary) AS text"))
+    members = profiles.join(entries, "node", "left_semi").select(*KEY, "node", "size", "bitmap")
+    members = materialize(members)
 
     def merged(pairs: DataFrame) -> DataFrame:
-        return component_roots(_verify(pairs, texts, settings).union(roots))
+        pairs = materialize(_plausible(pairs, members, settings.exact_threshold))
+        requests = _requests(pairs, settings).join(members.select(*KEY, "node"), "node")
+        return connected_roots(_verify(materialize(requests), texts, settings).union(roots))
 
     pairs_before = float("inf")
     while True:
@@ -258,10 +335,11 @@ def _link(
         if not n_entries:
             return roots
         if n_pairs <= _PAIRS_PER_ENTRY * n_entries or n_pairs > pairs_before / 2:
-            return merged(_remaining_pairs(entries, settings.block_size))
+            return merged(_remaining_pairs(entries, members, settings))
         pairs_before = n_pairs
 
 
+@stores_result
 def near_duplicate_groups(
     docs: DataFrame, settings: JaccardSettings = JaccardSettings()
 ) -> DataFrame:
