@@ -1,4 +1,8 @@
-"""Running NumPy code inside tasks on pieces of bounded size."""
+"""Running NumPy code inside tasks on pieces of bounded size.
+
+Spark's default Arrow batches suit narrow rows; of whole texts they hold tens of MB, several times
+over per task. So the first operator that runs lowers that limit, unless the session has set it.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +21,7 @@ from newsvane.llm.documents import other_columns
 from newsvane.session import shuffle_partitions
 
 PIECE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # One sequence of values for each column of a schema, in its order.
 Columns = Sequence[Sequence]
@@ -46,6 +51,11 @@ def decoded(texts: pa.Array) -> list[str]:
     return [(text or b"").decode(errors="replace") for text in texts.to_pylist()]
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * PIECE_BYTES)
+
+
 def _pieces(values: pa.Array) -> Iterator[slice]:
     if pa.types.is_struct(values.type):
         return _pieces(values.field(0))
@@ -69,6 +79,7 @@ def add_columns(
     Only ``source`` travels to Python; the other columns stay in the JVM and can be pruned. It
     holds bytes, arrays, or structs that begin with either.
     """
+    _limit_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -89,6 +100,7 @@ def map_pieces(
     schema: str,
 ) -> DataFrame:
     """Turn each partition into new rows. It arrives in pieces, with ``text`` as UTF-8 bytes."""
+    _limit_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
