@@ -1,9 +1,9 @@
 """Finding benchmark passages in a corpus with a positional inverted index, all in Spark SQL.
 
-The index is partitioned by document and sorted by term within each file, so building it shuffles
-nothing and a very common word is no hot key. A window of a benchmark item is looked up from its
-rarest term outwards: that term's postings say where the window could start, the second rarest
-rules out nearly all of those places, and only for the rest are the common terms' postings read.
+The index is partitioned by document, so building it shuffles nothing and a very common word is no
+hot key. A window of a benchmark item is looked up from its rarest term outwards: that term's
+postings say where the window could start, the second rarest rules out nearly all of those places,
+and only for the rest are the common terms' postings joined.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from newsvane.llm.documents import KEY, attach, keyed, text_of, without_keys
 from newsvane.llm.joins import join_side, maybe_among
 from newsvane.operators.relational import require_columns
-from newsvane.storage.scratch import materialize
+from newsvane.storage.scratch import materialize, stores_result
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Everything but ASCII signs and controls. Java tests characters that are listed one by one against
+# a bit set, which is more than twice as fast as testing them against ranges.
+WORD = "[^" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]++"
 # The places of a window are bits of one integer, and so are 64 positions of a document.
 MAX_WIDTH = 62
 
@@ -34,7 +35,7 @@ def _words() -> Column:
 def build_index(docs: DataFrame) -> DataFrame:
     """The postings ``(term, id, text_hash, pos)`` of all words. Store them to search them often."""
     words = keyed(docs).select(*KEY, F.posexplode(_words()).alias("pos", "word"))
-    return words.select(F.xxhash64("word").alias("term"), *KEY, "pos").sortWithinPartitions("term")
+    return words.select(F.xxhash64("word").alias("term"), *KEY, "pos")
 
 
 def item_windows(items: DataFrame, width: int) -> DataFrame:
@@ -141,6 +142,20 @@ def _coverage(matches: DataFrame) -> DataFrame:
     )
 
 
+@stores_result
+def _overlap_by_key(docs: DataFrame, items: DataFrame, width: int, slop: int) -> DataFrame:
+    postings, windows = materialize(build_index(docs)), materialize(item_windows(items, width))
+    matches = materialize(find_matches(postings, windows, slop))
+    found = matches.where("exact").select(*KEY, "window")
+    item_ids = (
+        join_side(found, windows.drop("terms"), "window", _window_bytes(windows))
+        .groupBy(*KEY)
+        .agg(F.expr("array_sort(collect_set(item_id)) AS item_ids"))
+    )
+    lengths = postings.groupBy(*KEY).agg(F.expr("max(pos) + 1L AS n_words"))
+    return lengths.join(_coverage(matches), KEY, "left").join(item_ids, KEY, "left")
+
+
 def mark_contamination(
     docs: DataFrame, items: DataFrame, width: int = 10, slop: int = 2
 ) -> DataFrame:
@@ -151,22 +166,18 @@ def mark_contamination(
     and ``n_near_matches`` (proximity matches that are not exact). Items without words match
     nothing; an item without an id still contaminates.
     """
-    postings, windows = materialize(build_index(docs)), materialize(item_windows(items, width))
-    matches = materialize(find_matches(postings, windows, slop))
-    found = matches.where("exact").select(*KEY, "window")
-    item_ids = (
-        join_side(found, windows.drop("terms"), "window", _window_bytes(windows))
-        .groupBy(*KEY)
-        .agg(F.expr("array_sort(collect_set(item_id)) AS item_ids"))
-    )
-    lengths = postings.groupBy(*KEY).agg(F.expr("max(pos) + 1L AS n_words"))
-    results = lengths.join(_coverage(matches), KEY, "left").join(item_ids, KEY, "left")
+    results = _overlap_by_key(docs, items, width, slop)
     counts = {name: F.coalesce(name, F.lit(0)) for name in ("n_words", "n_hit", "n_near_matches")}
     marks = {"item_ids": F.coalesce("item_ids", F.array()), "contaminated": counts["n_hit"] > 0}
     return attach(docs, results).withColumns(counts | marks)
 
 
+@stores_result
+def _contaminated_keys(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    postings, windows = materialize(build_index(docs)), materialize(item_windows(items, width))
+    return find_matches(postings, windows).select(*KEY).distinct()
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     """The rows without an exact occurrence of any window, with exactly their own columns."""
-    postings, windows = materialize(build_index(docs)), materialize(item_windows(items, width))
-    return without_keys(docs, find_matches(postings, windows).select(*KEY).distinct())
+    return without_keys(docs, _contaminated_keys(docs, items, width))
