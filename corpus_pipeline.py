@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. Its result is stored as Parquet and read back, so no stage is ever computed twice.
+
+Every stage passes extra columns through, whatever their names, and gives no rows for no rows. A
+null text counts as empty, so the first stage drops it. A row without ``lang`` is judged but not
+learned from, a null id counts as the greatest, and of repeated rows the second stage keeps one.
 """
 
 from __future__ import annotations
@@ -32,10 +36,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and bring ``n_chars`` in line with the new text."""
-    masked = pii.redact(docs, pii.fit_tagger(docs))
-    masked = masked.withColumn("n_chars", F.length("text").cast("long"))
-    return masked.select(*map(quoted, docs.columns))
+    """Replace personal data by marks and recount ``n_chars``; other rows stay as they are."""
+    masked = pii.redact(docs.select(F.struct("*").alias("old"), "text"), pii.fit_tagger(docs))
+    renewed = {"text": "text", "n_chars": "if(text <> old.text, length(text), old.n_chars) n_chars"}
+    return masked.selectExpr(*(renewed.get(name, f"old.{quoted(name)}") for name in docs.columns))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

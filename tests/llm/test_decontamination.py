@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
+
+from newsvane.llm import joins
 from newsvane.llm.decontamination import build_index, drop_contaminated, mark_contamination
 from tests.llm import corpora
 from tests.support import tuples
@@ -27,7 +30,9 @@ def _brute_force(rows, items):
         yield doc_id, len(words), len(hit), sorted(found - {None}), bool(hit)
 
 
-def test_hits_equal_brute_force(spark):
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
+def test_hits_equal_brute_force(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     random = Random(3)
     quoted = [corpora.prose(random, n) for n in (30, 30, 11, 10, 9, 3)] + [["la"] * 12]
     items = [*enumerate([*map(" ".join, quoted), " ".join(quoted[0][5:20]), "?!", None])]

@@ -17,6 +17,7 @@ import pytest
 import corpus_pipeline
 from newsvane.llm import jobs, statements
 from newsvane.llm.bpe import Tokenizer
+from newsvane.storage.scratch import materialize
 from tests.llm import corpora
 from tests.support import tuples
 
@@ -67,6 +68,21 @@ def test_each_stage_removes_or_changes_what_it_should(spark, folder, tmp_path):
     assert Tokenizer().decode(np.array(ids)) == masked.encode() and n_chars == len(masked)
 
 
+@pytest.mark.parametrize(
+    ("stage", "n_kept"),
+    list(zip(dict(corpus_pipeline.STAGES).values(), [7, 11, 12, 12, 12], strict=True)),
+    ids=list(dict(corpus_pipeline.STAGES)),
+)
+def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, folder, stage, n_kept):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = corpora.with_clashes(spark, schema, [(*row, *[None] * 3) for row in corpora.ODD_ROWS])
+    result = stage(spark, docs, folder)
+    assert result.dtypes[: len(docs.columns)] == docs.dtypes
+    kept = tuples(result.toArrow().select(docs.columns))
+    assert len(kept) == n_kept and set(kept) <= set(tuples(docs))
+    assert tuples(stage(spark, materialize(docs.limit(0)), folder)) == []
+
+
 def test_reports_on_planted_cases(spark, folder):
     licenses = _by_id(jobs.license_report(spark, folder))
     assert licenses[56] == (7, 2, 1, 5, "gpl,mit", "gpl,gpl-3.0,mit", 0.7)
