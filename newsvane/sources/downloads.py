@@ -14,9 +14,11 @@ from newsvane.functions.cleaning import finite, parse_day
 from newsvane.functions.columns import as_column
 from newsvane.operators.calendar import TradingCalendar
 from newsvane.operators.relational import last_per_key, require_columns
+from newsvane.operators.skew import join_salted
 from newsvane.schemas import PRICE_FIELDS
 
 DEFAULT_HISTORY = timedelta(days=1095)
+MAX_BROADCAST_ALIASES = 500_000
 # A pattern for the fields as vendors name them.
 FIELD_NAMES = "|".join(field.replace("_", "[ _]") for field in PRICE_FIELDS)
 
@@ -72,12 +74,18 @@ def _tickers_named_by(wide: DataFrame) -> list[str]:
     return tickers
 
 
-def map_tickers(entries: DataFrame, aliases: DataFrame) -> DataFrame:
+def map_tickers(
+    entries: DataFrame, aliases: DataFrame, max_broadcast: int = MAX_BROADCAST_ALIASES
+) -> DataFrame:
     """Keep the followed vendor tickers and rename them to our symbols.
 
-    The alias table grows with the symbols, so Spark decides by its size whether to broadcast it.
+    Up to ``max_broadcast`` aliases are broadcast. Beyond that the join is salted, because a ticker
+    that is on every watchlist may hold a large share of the entries.
     """
-    return entries.join(aliases.select("ticker", "symbol"), "ticker").drop("ticker")
+    symbols = aliases.select("ticker", "symbol")
+    if symbols.count() <= max_broadcast:
+        return entries.join(F.broadcast(symbols), "ticker").drop("ticker")
+    return join_salted(entries, symbols, "ticker").drop("ticker")
 
 
 def downloads_to_panel(

@@ -12,6 +12,7 @@ from newsvane.operators.headlines import company_mentions
 from newsvane.operators.skew import join_salted
 from newsvane.operators.vocabulary import Vocabulary
 from newsvane.plans.shared import Inputs
+from newsvane.sources.downloads import map_tickers
 from tests.support import assert_same_rows, session_settings, sql_result
 
 
@@ -90,3 +91,14 @@ def test_a_salted_join_is_exact_and_evens_out_a_key_with_half_of_the_rows(spark,
     assert sorted(result.id) == list(range(60_000))
     assert result.successor.equals((result.key + 1).where(result.key < 30_000))
     assert result.task.value_counts(normalize=True).max() < 0.25
+
+
+def test_a_hot_ticker_is_spread_when_the_aliases_are_too_many_to_broadcast(spark, many_partitions):
+    entries = spark.range(30_000).selectExpr("id", "'T' || if(id % 2 = 0, 0, id) AS ticker")
+    aliases = spark.range(20_000).selectExpr("'T' || id AS ticker", "'S' || id AS symbol")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = map_tickers(entries, aliases, max_broadcast=10)
+        per_task = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
+        assert "Broadcast" not in plan_of(salted)
+        assert sorted(salted.collect()) == sorted(map_tickers(entries, aliases).collect())
+    assert sum(per_task) == 25_000 and max(per_task) < 7_500
