@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.functions.columns import quoted
-from newsvane.models.forest import forest_of_groves
+from newsvane.models.forest import MAX_BROADCAST_NODES, forest_of_groves
 from newsvane.models.groves import Variant, grow_groves
-from newsvane.models.trees import TreeGrower, TreeWalker
+from newsvane.models.trees import TreeGrower, TreeWalker, unpack
+from newsvane.operators.features import align_features
 from newsvane.operators.prices import PANEL_KEY
 from newsvane.operators.relational import union_by_name
 from newsvane.operators.splits import ClassCounts
@@ -23,12 +24,15 @@ from newsvane.storage.tables import empty_table
 _SCORE_SCHEMA = "date date, symbol string, label int, p_up double, fit int, variant string"
 
 
-def fit_and_score(rows: DataFrame, variants: Mapping[str, Variant]) -> DataFrame:
+def fit_and_score(
+    rows: DataFrame, variants: Mapping[str, Variant], max_broadcast_nodes: int = MAX_BROADCAST_NODES
+) -> DataFrame:
     """Grow every variant on each fit's train rows, as ``train_forest`` would, and score the rest.
 
     ``rows`` are stored, labeled feature rows with a flag ``is_train`` and a ``fit`` number from 0,
-    such as a fold or quarter, of which there are few. One job grows all forests, and each scores
-    its rows where they lie. The result has ``date``, ``symbol``, ``label``, ``p_up``, ``fit`` and
+    such as a fold or quarter, of which there are few. One job grows all forests. Those of a fit
+    score its rows in one pass if together they are small enough to broadcast, and else one by one,
+    with equal results. The result has ``date``, ``symbol``, ``label``, ``p_up``, ``fit`` and
     ``variant``. A fit without train rows gives no rows.
     """
     train, results = rows.where("is_train"), [empty_table(rows.sparkSession, _SCORE_SCHEMA)]
@@ -36,12 +40,45 @@ def fit_and_score(rows: DataFrame, variants: Mapping[str, Variant]) -> DataFrame
     counts = {fit: ClassCounts(n_down, n_up) for fit, n_down, n_up in sizes.collect()}
     fits = [counts.get(fit, ClassCounts(0, 0)) for fit in range(max(counts, default=0) + 1)]
     groves = materialize(grow_groves(train, fits, variants))
-    for fit in counts:
-        held_out = rows.where(f"fit = {fit} AND NOT is_train")
-        for name, variant in variants.items():
-            own = groves.where((F.col("fit") == fit) & (F.col("variant") == name))
-            scored = forest_of_groves(own, variant.features).score(held_out, ["label"])
-            results.append(scored.withColumns({"fit": F.lit(fit), "variant": F.lit(name)}))
+    for fit, n_nodes in sorted(groves.groupBy("fit").sum("n_nodes").collect()):
+        score = _score_together if n_nodes <= max_broadcast_nodes else _score_one_by_one
+        held_out, own = rows.where(f"fit = {fit} AND NOT is_train"), groves.where(f"fit = {fit}")
+        results.append(score(held_out, own, variants).withColumn("fit", F.lit(fit)))
+    return union_by_name(*results)
+
+
+def _score_together(
+    rows: DataFrame, groves: DataFrame, variants: Mapping[str, Variant]
+) -> DataFrame:
+    forests, kept = {name: [] for name in variants}, [*PANEL_KEY, "label"]
+    for grove in groves.select("variant", "grove", "trees").toArrow().sort_by("grove").to_pylist():
+        forests[grove["variant"]].append(grove["trees"])
+    shared = rows.sparkSession.sparkContext.broadcast(forests)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walkers = {}
+        for batch in batches:
+            for name, packed in shared.value.items():
+                if name not in walkers:
+                    walkers[name] = [TreeWalker(unpack(grove)) for grove in packed]
+                votes = sum(walker.votes(batch) for walker in walkers[name])
+                p_up = votes / sum(walker.n_trees for walker in walkers[name])
+                columns = [*batch.select(kept).columns, p_up, pa.repeat(name, len(batch))]
+                yield pa.record_batch(columns, [*kept, "p_up", "variant"])
+
+    features = dict.fromkeys(name for variant in variants.values() for name in variant.features)
+    inputs = align_features(rows, list(features), kept)
+    schema = inputs.selectExpr(*kept, "double(NULL) AS p_up", "string(NULL) AS variant").schema
+    return inputs.mapInArrow(score, schema)
+
+
+def _score_one_by_one(
+    rows: DataFrame, groves: DataFrame, variants: Mapping[str, Variant]
+) -> DataFrame:
+    results = []
+    for name, variant in variants.items():
+        forest = forest_of_groves(groves.where(F.col("variant") == name), variant.features)
+        results.append(forest.score(rows, ["label"]).withColumn("variant", F.lit(name)))
     return union_by_name(*results)
 
 
