@@ -25,6 +25,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in fs.globStatus(location) or ()]
 
 
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their bytes."""
+    fs, location = _locate(spark, path)
+    summary = fs.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     fs, location = _locate(spark, path)
