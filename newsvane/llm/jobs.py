@@ -23,12 +23,26 @@ from newsvane.llm import (
     unigrams,
 )
 from newsvane.llm.documents import KEY, attach
+from newsvane.storage import filesystem
 from newsvane.storage.tables import read_table
 
+_TEXT_TABLES = ("documents", "pages")
+_MAX_SPREAD_BYTES_PER_CORE = 16 << 20
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``pages``, ``benchmark`` and ``embeddings``."""
-    return read_table(spark, f"{data_dir}/{name}.parquet")
+    """One of the tables ``documents``, ``pages``, ``benchmark`` and ``embeddings``.
+
+    One task reads a whole Parquet row group, and text costs far more to process than to move. So
+    a small table of texts in fewer files than there are cores is dealt out to all of them.
+    """
+    path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    rows = read_table(spark, path)
+    if name in _TEXT_TABLES:
+        n_files, n_bytes = filesystem.usage(spark, path)
+        if n_files < cores and n_bytes <= cores * _MAX_SPREAD_BYTES_PER_CORE:
+            return rows.repartition(cores)
+    return rows
 
 
 def is_held_out(n_folds: int) -> Column:

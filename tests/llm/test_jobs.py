@@ -56,6 +56,16 @@ def _by_id(report):
     return {row[0]: row[1:] for row in tuples(report)}
 
 
+def test_texts_in_one_file_reach_all_cores_and_in_many_are_not_shuffled(spark, folder, tmp_path):
+    docs = jobs.read_input(spark, folder, "documents")
+    tasks = {task for task, _ in docs.selectExpr("spark_partition_id()", "text").collect()}
+    assert len(tasks) == min(cores := spark.sparkContext.defaultParallelism, docs.count())
+    many = spark.range(0, cores, 1, cores).selectExpr("id AS doc_id", "'ka lo' AS text")
+    many.write.parquet(str(tmp_path / "documents.parquet"))
+    plain = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    assert jobs.read_input(spark, str(tmp_path), "documents").sameSemantics(plain)
+
+
 def test_each_stage_removes_or_changes_what_it_should(spark, folder, tmp_path):
     result = corpus_pipeline.run(spark, folder, str(tmp_path))
     columns, before = jobs.read_input(spark, folder, "documents").dtypes, {*range(40), *PLANTED}
