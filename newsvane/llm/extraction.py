@@ -15,7 +15,7 @@ from newsvane.llm.batches import Columns, add_columns, decoded, map_groups
 from newsvane.llm.documents import other_columns, text_of
 from newsvane.llm.dom import parse_page
 from newsvane.llm.joins import join_side
-from newsvane.llm.wrappers import Slot, apply_wrapper, merge_wrappers
+from newsvane.llm.wrappers import Slot, apply_wrapper, merge_wrappers, without_paths
 from newsvane.operators.relational import require_columns
 from newsvane.operators.skew import join_salted
 from newsvane.storage.scratch import materialize
@@ -30,6 +30,35 @@ def _skeletons(sources: pa.Array) -> Columns:
     return [[Slot.of_page(parse_page(html)).to_json() for html in decoded(sources)]]
 
 
+def _paths(trees: pa.Array) -> Columns:
+    return [[list(set(Slot.from_json(tree).paths().values())) for tree in trees.to_pylist()]]
+
+
+def _pruned(rows: pa.StructArray) -> Columns:
+    pairs = zip(rows.field(0).to_pylist(), rows.field(1).to_pylist(), strict=True)
+    return [[without_paths(tree, set(lone)) if lone else tree for tree, lone in pairs]]
+
+
+def _shared_parts(trees: DataFrame) -> DataFrame:
+    """``(host, wrapper)``: each ``tree`` without the nodes that only one page of its host has.
+
+    Such a node's slot would hold only what the page itself shows, so leaving it out changes no
+    text, and ids that are unique to a page do not make the wrapper grow with the site.
+    """
+    lone = (
+        add_columns(trees, F.col("tree"), _paths, "paths array<long>")
+        .select("host", "tree_id", "n_pages", F.explode("paths").alias("path"))
+        .groupBy("host", "path")
+        .agg(F.sum("n_pages").alias("n_pages"), F.min("tree_id").alias("tree_id"))
+        .where("n_pages = 1")
+        .groupBy("tree_id")
+        .agg(F.collect_list("path").alias("lone"))
+    )
+    marked = trees.join(lone, "tree_id", "left")
+    pruned = add_columns(marked, F.struct("tree", "lone"), _pruned, "wrapper string")
+    return pruned.select("host", "wrapper")
+
+
 def _merge_group(group: pa.RecordBatch) -> Columns:
     merged = merge_wrappers(group["wrapper"].to_pylist())
     return group["host"][:1], group["n_pages"][:1], [merged]
@@ -50,7 +79,10 @@ def induce_wrappers(pages: DataFrame, group_size: int = 256) -> DataFrame:
     sizes = skeletons.groupBy("host").agg(F.count("*").alias("n_pages")).where("n_pages > 1")
     largest = sizes.selectExpr("coalesce(max(n_pages), 0)").first()[0]
 
-    wrappers, covered = join_salted(skeletons, sizes, "host"), 1
+    trees = skeletons.selectExpr(
+        "host", "wrapper AS tree", "xxhash64(host, wrapper) AS tree_id", "1 AS n_pages"
+    )
+    wrappers, covered = join_salted(materialize(_shared_parts(trees)), sizes, "host"), 1
     while covered < largest:
         covered *= group_size
         group = f"xxhash64(host, pmod(xxhash64(wrapper), ceil(n_pages / {covered}))) AS `group`"

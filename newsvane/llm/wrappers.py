@@ -6,16 +6,19 @@ Programs" (1991). Wrappers merge like the pages they came from, so they can be b
 
 from __future__ import annotations
 
+import heapq
 import json
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from dataclasses import dataclass, replace
+from operator import attrgetter
+from typing import NamedTuple
 
 import xxhash
 
 from newsvane.llm.dom import PROSE, Block, Element
 
-# A wrapper keeps its commonest slots and texts. What it forgets is judged on the page alone.
-MAX_SLOTS = 1000
+# A slot keeps its commonest texts.
 MAX_TEXTS_PER_SLOT = 16
 
 # A text is constant if this share of the pages with its slot has it there.
@@ -72,6 +75,14 @@ class Slot:
 
         return json.dumps(fields(self), separators=(",", ":"))
 
+    def paths(self) -> dict[Slot, int]:
+        """For this slot and all below it, a hash of the labels that lead there."""
+        paths, pending = {}, [(self, 0)]
+        for slot, above in pending:
+            paths[slot] = xxhash.xxh64_intdigest(slot.label.encode(), above) >> 1
+            pending += [(child, paths[slot]) for child in slot.children]
+        return paths
+
     def constants(self) -> set[int]:
         """The fingerprints of the texts that belong to the template."""
         least = _MIN_PAGES_FOR_PROSE if self.label.partition(" ")[0] in (PROSE, "h1") else 2
@@ -84,6 +95,15 @@ class Slot:
         return max(self.n_chars - self.link_chars - constant, 0) / self.n_pages
 
 
+class _Matching(NamedTuple):
+    """Matched siblings: the last place taken, the number of pairs, the last ones and the rest."""
+
+    place: int
+    size: int
+    pairs: list[tuple]
+    before: _Matching | None
+
+
 def match_trees(left: Element | Slot, right: Slot) -> list[tuple]:
     """The most pairs of equally labelled nodes that keep both parentage and sibling order."""
     if left.label != right.label:
@@ -93,51 +113,49 @@ def match_trees(left: Element | Slot, right: Slot) -> list[tuple]:
         matched = map(match_trees, left.children, right.children)
         return [(left, right), *(pair for pairs in matched for pair in pairs)]
 
-    # A cell holds the size of the best matching so far, its last pairs, and the cell before them.
-    row = [(0, [], None)] * (len(right.children) + 1)
+    places = {label: [] for label in labels}
+    for place, other in enumerate(right.children):
+        if other.label in places:
+            places[other.label].append(place)
+    # Each matching here ends later and is larger than the one before it. Only equal labels are
+    # tried, so the siblings that belong to a site's other layouts cost little.
+    best = [_Matching(-1, 0, [], None)]
     for child in left.children:
-        above, row = row, row[:1]
-        for place, other in enumerate(right.children):
-            pairs, best = match_trees(child, other), max(row[-1], above[place + 1], key=_size)
-            size = _size(above[place]) + len(pairs)
-            row.append((size, pairs, above[place]) if size > _size(best) else best)
-    matching, cell = [(left, right)], row[-1]
-    while cell:
-        matching += cell[1]
-        cell = cell[2]
+        for place in reversed(places[child.label]):
+            pairs = match_trees(child, right.children[place])
+            at = bisect_left(best, place, key=attrgetter("place"))
+            size = best[at - 1].size + len(pairs)
+            if at == len(best) or best[at].place > place or best[at].size < size:
+                outdone = slice(at, bisect_right(best, size, key=attrgetter("size")))
+                best[outdone] = [_Matching(place, size, pairs, best[at - 1])]
+    matching, last = [(left, right)], best[-1]
+    while last:
+        matching += last.pairs
+        last = last.before
     return matching
 
 
-def _size(cell: tuple) -> int:
-    return cell[0]
-
-
 def _absorb(slot: Slot, other: Slot, partners: dict[Slot, Slot]) -> None:
+    """Add ``other`` to ``slot``.
+
+    Siblings that no page has put in order go by label, so that wrappers which were built apart
+    still line up.
+    """
     slot.n_pages += other.n_pages
     slot.n_chars += other.n_chars
     slot.link_chars += other.link_chars
     slot.texts.update(other.texts)
-    place = 0
+    children, added, start = [], [], 0
     for child in other.children:
         if child in partners:
-            place = slot.children.index(partners[child], place)
+            place = slot.children.index(partners[child], start)
+            children += heapq.merge(slot.children[start:place], added, key=attrgetter("label"))
+            children.append(partners[child])
             _absorb(partners[child], child, partners)
+            added, start = [], place + 1
         else:
-            slot.children.insert(place, child)
-        place += 1
-
-
-def _trim(wrapper: Slot) -> list[Slot]:
-    """Cut a wrapper down to its ``MAX_SLOTS`` commonest slots, and list those."""
-    slots = [wrapper]
-    for slot in slots:
-        slots += slot.children
-    if len(slots) > MAX_SLOTS:
-        slots = sorted(slots, key=lambda slot: -slot.n_pages)[:MAX_SLOTS]
-        kept = set(slots)
-        for slot in slots:
-            slot.children = [child for child in slot.children if child in kept]
-    return slots
+            added.append(child)
+    slot.children = [*children, *heapq.merge(slot.children[start:], added, key=attrgetter("label"))]
 
 
 def merge_wrappers(sources: list[str]) -> str:
@@ -145,12 +163,20 @@ def merge_wrappers(sources: list[str]) -> str:
     merged = Slot("", 0, 0, 0, Counter(), [])
     for other in map(Slot.from_json, sorted(sources)):
         _absorb(merged, other, dict(match_trees(other, merged)))
-        _trim(merged)
-    for slot in _trim(merged):
+    for slot in merged.paths():
         slot.texts = Counter(dict(slot.texts.most_common(MAX_TEXTS_PER_SLOT)))
     return merged.to_json()
 
 
+def without_paths(source: str, unwanted: set[int]) -> str:
+    """A tree without the slots whose ``paths`` are ``unwanted``."""
+    tree = Slot.from_json(source)
+    paths = tree.paths()
+    for slot in paths:
+        slot.children = [child for child in slot.children if paths[child] not in unwanted]
+    return tree.to_json()
+
+
 def _main_region(page: Element, slots: dict[Element, Slot]) -> Element:
     """The element that holds the article, judged by where the site's varying text lies."""
     elements, weights, parents = list(page.walk()), {}, {}

@@ -51,6 +51,33 @@ def test_the_template_is_learned_from_the_pages_of_a_host(spark, monkeypatch, br
     assert apply_wrapper(parse_page(rows[1][2]), None) != rows[1][3]
 
 
+def _name(number):
+    """A number in letters, since labels leave out digits."""
+    return "".join(chr(ord("k") + int(digit)) for digit in str(number))
+
+
+def _assert_articles(spark, site):
+    """Check the texts of a host's ``(html, article)`` pairs, and return its wrapper."""
+    rows = [(n, f"//site.example/{n}", html) for n, (html, _) in enumerate(site)]
+    pages = corpora.with_clashes(spark, PAGES, rows)
+    wrappers = materialize(induce_wrappers(pages, group_size=4))
+    texts = dict(tuples(extract_main_text(pages, wrappers).select("page_id", "text")))
+    wrong = [texts[n].splitlines() for n, (_, article) in enumerate(site) if texts[n] != article]
+    assert not wrong, f"{len(wrong)} of {len(site)} pages differ; one has {len(wrong[0])} blocks"
+    return Slot.from_json(wrappers.first().wrapper)
+
+
+def test_every_layout_of_a_large_site_keeps_its_template(spark):
+    random, site = Random(6), []
+    for section in range(20):
+        fixed = "".join(f"<div class={_name(n)}>Hint {n} of {section}</div>" for n in range(100))
+        for _ in range(6):
+            article, own_id = " ".join(corpora.prose(random, 30)), _name(len(site))
+            html = f"<div class={_name(section)}>{fixed}<p>{article}<p id={own_id}>End</div>"
+            site.append((html, f"{article}\nEnd"))
+    assert len(_assert_articles(spark, site).paths()) == 1 + 20 * 102
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
