@@ -1,12 +1,15 @@
 """Extracting the main text of web pages with a wrapper that is induced per host.
 
 The HTML itself is not shuffled to induce wrappers. Each page is reduced to a small skeleton of
-labels and text fingerprints, and the skeletons of a host are merged in stages of bounded groups,
-so every page counts and a host of any size is spread over many tasks.
+labels and text fingerprints. The different label trees of a host are aligned into one outline, in
+stages of bounded groups, and Spark then counts what all pages put into each of its slots. So every
+page and every text counts, and a host of any size is spread over many tasks.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +18,20 @@ from newsvane.llm.batches import Columns, add_columns, decoded, map_groups
 from newsvane.llm.documents import other_columns, text_of
 from newsvane.llm.dom import parse_page
 from newsvane.llm.joins import join_side
-from newsvane.llm.wrappers import Slot, apply_wrapper, merge_wrappers, without_paths
+from newsvane.llm.wrappers import (
+    CONSTANT_SHARE,
+    Slot,
+    apply_wrapper,
+    merge_wrappers,
+    slot_numbers,
+    without_paths,
+)
 from newsvane.operators.relational import require_columns
 from newsvane.operators.skew import join_salted
-from newsvane.storage.scratch import materialize
+from newsvane.storage.scratch import materialize, stores_result
+
+# The arrays have one entry for each node of the tree.
+_SKELETON = "tree string, n_chars array<long>, link_chars array<long>, texts array<array<long>>"
 
 
 def _host() -> Column:
@@ -26,8 +39,27 @@ def _host() -> Column:
     return F.coalesce(host, F.lit("")).alias("host")
 
 
+def _join_stored(
+    rows: DataFrame, side: DataFrame, key: str, row_bytes: str, how: str = "inner"
+) -> DataFrame:
+    size = side.selectExpr(f"sum(64 + {row_bytes})").first()[0]
+    return join_side(rows, side, key, size or 0, how)
+
+
+def _with_wrappers(rows: DataFrame, wrappers: DataFrame, how: str = "inner") -> DataFrame:
+    row_bytes = "octet_length(host) + octet_length(wrapper)"
+    return _join_stored(rows, wrappers.select("host", "wrapper"), "host", row_bytes, how)
+
+
 def _skeletons(sources: pa.Array) -> Columns:
-    return [[Slot.of_page(parse_page(html)).to_json() for html in decoded(sources)]]
+    pages = [Slot.of_page(parse_page(html)) for html in decoded(sources)]
+    nodes = [page.paths() for page in pages]
+    return (
+        [page.bare().to_json() for page in pages],
+        [[node.n_chars for node in page] for page in nodes],
+        [[node.link_chars for node in page] for page in nodes],
+        [[sorted(node.texts) for node in page] for page in nodes],
+    )
 
 
 def _paths(trees: pa.Array) -> Columns:
@@ -56,14 +88,68 @@ def _shared_parts(trees: DataFrame) -> DataFrame:
     )
     marked = trees.join(lone, "tree_id", "left")
     pruned = add_columns(marked, F.struct("tree", "lone"), _pruned, "wrapper string")
-    return pruned.select("host", "wrapper")
+    return pruned.select("host", "wrapper").distinct()
 
 
 def _merge_group(group: pa.RecordBatch) -> Columns:
     merged = merge_wrappers(group["wrapper"].to_pylist())
-    return group["host"][:1], group["n_pages"][:1], [merged]
+    return group["host"][:1], group["n_trees"][:1], [merged]
+
 
+def _outlines(trees: DataFrame, group_size: int) -> DataFrame:
+    """``(host, wrapper)``: the aligned trees of each host, with nothing counted yet."""
+    parts = materialize(_shared_parts(trees))
+    sizes = parts.groupBy("host").agg(F.count("*").alias("n_trees"))
+    largest = sizes.selectExpr("coalesce(max(n_trees), 0)").first()[0]
 
+    outlines, covered = join_salted(parts, sizes, "host"), 1
+    while covered < largest:
+        covered *= group_size
+        group = f"xxhash64(host, pmod(xxhash64(wrapper), ceil(n_trees / {covered}))) AS `group`"
+        schema = "host string, n_trees long, wrapper string"
+        outlines = map_groups(outlines.selectExpr("*", group), "group", _merge_group, schema)
+    return outlines.select("host", "wrapper")
+
+
+def _slots(rows: pa.StructArray) -> Columns:
+    trees, sources = map(Slot.from_json, rows.field(0).to_pylist()), rows.field(1).to_pylist()
+    outlines = {}
+    for source in set(sources):
+        outline = Slot.from_json(source)
+        outlines[source] = outline, {slot: n for n, slot in enumerate(outline.paths())}
+    return [[slot_numbers(t, *outlines[source]) for t, source in zip(trees, sources, strict=True)]]
+
+
+def _count_slots(nodes: DataFrame) -> DataFrame:
+    """``(host, counts)``: each slot's totals, and all its texts that reach the constant share."""
+    nodes = nodes.withColumn("slot_id", F.xxhash64("host", "slot"))
+    sums = (F.sum(name).alias(name) for name in ("n_chars", "link_chars"))
+    totals = nodes.groupBy("host", "slot", "slot_id").agg(F.count("*").alias("n_pages"), *sums)
+    totals = materialize(totals)
+    texts = nodes.select("slot_id", F.explode("texts").alias("text"))
+    repeated = materialize(texts.groupBy("slot_id", "text").count().where("count > 1"))
+    constants = (
+        _join_stored(repeated, totals.select("slot_id", "n_pages"), "slot_id", "16")
+        .where(F.col("count") >= CONSTANT_SHARE * F.col("n_pages"))
+        .groupBy("slot_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("text", "count"))).alias("texts"))
+    )
+    counts = F.collect_list(F.struct("slot", "n_pages", "n_chars", "link_chars", "texts"))
+    return totals.join(constants, "slot_id", "left").groupBy("host").agg(counts.alias("counts"))
+
+
+def _filled(rows: pa.StructArray) -> Columns:
+    wrappers = list(map(Slot.from_json, rows.field(0).to_pylist()))
+    for wrapper, counts in zip(wrappers, rows.field(1).to_pylist(), strict=True):
+        slots = list(wrapper.paths())
+        for count in counts:
+            slot = slots[count["slot"]]
+            slot.n_pages, slot.texts = count["n_pages"], Counter(dict(count["texts"] or []))
+            slot.n_chars, slot.link_chars = count["n_chars"], count["link_chars"]
+    return [wrapper.n_pages for wrapper in wrappers], [wrapper.to_json() for wrapper in wrappers]
+
+
+@stores_result
 def induce_wrappers(pages: DataFrame, group_size: int = 256) -> DataFrame:
     """``(host, n_pages, wrapper)`` for each host with at least two different pages.
 
@@ -74,21 +160,22 @@ def induce_wrappers(pages: DataFrame, group_size: int = 256) -> DataFrame:
     if group_size < 2:
         raise ValueError("group_size must be at least 2")
     hosted = pages.select(_host(), "html").where("host != ''")
-    skeletons = add_columns(hosted, text_of("html").cast("binary"), _skeletons, "wrapper string")
-    skeletons = materialize(skeletons.select("host", "wrapper").distinct())
-    sizes = skeletons.groupBy("host").agg(F.count("*").alias("n_pages")).where("n_pages > 1")
-    largest = sizes.selectExpr("coalesce(max(n_pages), 0)").first()[0]
-
-    trees = skeletons.selectExpr(
-        "host", "wrapper AS tree", "xxhash64(host, wrapper) AS tree_id", "1 AS n_pages"
-    )
-    wrappers, covered = join_salted(materialize(_shared_parts(trees)), sizes, "host"), 1
-    while covered < largest:
-        covered *= group_size
-        group = f"xxhash64(host, pmod(xxhash64(wrapper), ceil(n_pages / {covered}))) AS `group`"
-        schema = "host string, n_pages long, wrapper string"
-        wrappers = map_groups(wrappers.selectExpr("*", group), "group", _merge_group, schema)
-    return wrappers.select("host", "n_pages", "wrapper")
+    skeletons = add_columns(hosted, text_of("html").cast("binary"), _skeletons, _SKELETON)
+    skeletons = skeletons.drop("html").distinct().withColumn("tree_id", F.xxhash64("host", "tree"))
+    skeletons = materialize(skeletons)
+    trees = skeletons.groupBy("host", "tree_id", "tree").agg(F.count("*").alias("n_pages"))
+    trees = materialize(trees)
+    outlines = materialize(_outlines(trees, group_size))
+
+    placed = _with_wrappers(trees, outlines)
+    placed = add_columns(placed, F.struct("tree", "wrapper"), _slots, "slot array<int>")
+    placed = materialize(placed.select("tree_id", "slot"))
+    nodes = _join_stored(skeletons.drop("tree"), placed, "tree_id", "4 * size(slot)")
+    nodes = nodes.select("host", F.inline(F.arrays_zip("slot", "n_chars", "link_chars", "texts")))
+    counted = outlines.join(_count_slots(nodes.where("slot IS NOT NULL")), "host")
+    schema = "n_pages long, wrapper string"
+    wrappers = add_columns(counted, F.struct("wrapper", "counts"), _filled, schema)
+    return wrappers.select("host", "n_pages", "wrapper").where("n_pages > 1")
 
 
 def _main_texts(rows: pa.StructArray) -> Columns:
@@ -105,9 +192,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     from an earlier crawl. A page without a host or a wrapper is judged on its own structure.
     """
     require_columns(pages, "url", "html")
-    wrappers = materialize(induce_wrappers(pages)) if wrappers is None else wrappers
-    size = wrappers.selectExpr("sum(64 + octet_length(host) + octet_length(wrapper))").first()[0]
+    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     rows = pages.select(F.struct(*other_columns(pages, ["text"])).alias("page"), _host())
-    rows = join_side(rows, wrappers.select("host", "wrapper"), "host", size or 0, "left")
+    rows = _with_wrappers(rows, wrappers, "left")
     source = F.struct(text_of("page.html").cast("binary"), "wrapper")
     return add_columns(rows, source, _main_texts, "text string").select("page.*", "text")

@@ -18,11 +18,8 @@ import xxhash
 
 from newsvane.llm.dom import PROSE, Block, Element
 
-# A slot keeps its commonest texts.
-MAX_TEXTS_PER_SLOT = 16
-
 # A text is constant if this share of the pages with its slot has it there.
-_CONSTANT_SHARE = 0.8
+CONSTANT_SHARE = 0.8
 # Two articles may well share a paragraph or a headline, so those need more pages than other slots.
 _MIN_PAGES_FOR_PROSE = 5
 _MENU_LINK_SHARE = 0.7
@@ -75,8 +72,12 @@ class Slot:
 
         return json.dumps(fields(self), separators=(",", ":"))
 
+    def bare(self) -> Slot:
+        """The same tree of labels with nothing counted."""
+        return Slot(self.label, 0, 0, 0, Counter(), [child.bare() for child in self.children])
+
     def paths(self) -> dict[Slot, int]:
-        """For this slot and all below it, a hash of the labels that lead there."""
+        """For this slot and all below it, level by level, a hash of the labels that lead there."""
         paths, pending = {}, [(self, 0)]
         for slot, above in pending:
             paths[slot] = xxhash.xxh64_intdigest(slot.label.encode(), above) >> 1
@@ -86,7 +87,7 @@ class Slot:
     def constants(self) -> set[int]:
         """The fingerprints of the texts that belong to the template."""
         least = _MIN_PAGES_FOR_PROSE if self.label.partition(" ")[0] in (PROSE, "h1") else 2
-        least = max(least, _CONSTANT_SHARE * self.n_pages)
+        least = max(least, CONSTANT_SHARE * self.n_pages)
         return {text for text, n_pages in self.texts.items() if n_pages >= least}
 
     def varying_chars(self) -> float:
@@ -163,8 +164,6 @@ def merge_wrappers(sources: list[str]) -> str:
     merged = Slot("", 0, 0, 0, Counter(), [])
     for other in map(Slot.from_json, sorted(sources)):
         _absorb(merged, other, dict(match_trees(other, merged)))
-    for slot in merged.paths():
-        slot.texts = Counter(dict(slot.texts.most_common(MAX_TEXTS_PER_SLOT)))
     return merged.to_json()
 
 
@@ -177,6 +176,12 @@ def without_paths(source: str, unwanted: set[int]) -> str:
     return tree.to_json()
 
 
+def slot_numbers(tree: Slot, outline: Slot, numbers: dict[Slot, int]) -> list[int | None]:
+    """For each node of a page's tree, the number of the slot that it fills, if there is one."""
+    partners = dict(match_trees(tree, outline))
+    return [numbers.get(partners.get(node)) for node in tree.paths()]
+
+
 def _main_region(page: Element, slots: dict[Element, Slot]) -> Element:
     """The element that holds the article, judged by where the site's varying text lies."""
     elements, weights, parents = list(page.walk()), {}, {}

@@ -67,6 +67,14 @@ def _assert_articles(spark, site):
     return Slot.from_json(wrappers.first().wrapper)
 
 
+@pytest.mark.parametrize("layout", ["<article><p>{0}{1}</article>", "<div><p>{0}</div><div>{1}"])
+def test_a_long_run_of_constant_blocks_is_all_template(spark, layout):
+    random = Random(7)
+    fixed = "".join(f"<p>Clause {n} of the terms that stand on all our pages" for n in range(60))
+    articles = [" ".join(corpora.prose(random, 30)) for _ in range(20)]
+    _assert_articles(spark, [(layout.format(article, fixed), article) for article in articles])
+
+
 def test_every_layout_of_a_large_site_keeps_its_template(spark):
     random, site = Random(6), []
     for section in range(20):
