@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from newsvane.llm.batches import PIECE_BYTES, Columns, add_columns, decoded, map_pieces, runs
 from newsvane.llm.documents import text_of
-from newsvane.llm.joins import commonest_from
 from newsvane.llm.words import extend_hash, gram_hashes, look_up, translated_codes
 from newsvane.operators.relational import require_columns
 from newsvane.session import shuffle_partitions
@@ -47,8 +46,9 @@ class LanguageSettings:
 
     ``docs_per_language`` bounds the sample: each language's distinct texts are drawn by their
     hash at the rate that yields so many. ``max_grams`` bounds the longest n-grams of all models
-    together; beyond it the rarest are left to the lower orders. ``false_rejections`` is the share
-    of a language's own documents that may be rejected.
+    together; beyond it the largest models leave their rarest to the lower orders, which always
+    come from all counts. ``false_rejections`` is the share of a language's own documents that may
+    be rejected.
     """
 
     order: int = 4
@@ -178,7 +178,7 @@ def kneser_ney_weights(counts: DataFrame, order: int, discount: float) -> DataFr
 
     The chance of a character is its ``share`` plus ``leftover`` times its chance after a shorter
     context. A shorter n-gram counts the different characters that precede it. Any other columns
-    of ``counts`` tell the models apart.
+    of ``counts`` tell the models apart, and each row keeps its count ``n``.
     """
     model = [name for name in counts.columns if name not in ("gram", "n")]
     shorter = (
@@ -191,7 +191,29 @@ def kneser_ney_weights(counts: DataFrame, order: int, discount: float) -> DataFr
     context = Window.partitionBy(*model, "context")
     total, followers = F.sum("n").over(context), F.count("*").over(context)
     weights = {"share": (F.col("n") - discount) / total, "leftover": discount * followers / total}
-    return grams.withColumns(weights).drop("n")
+    return grams.withColumns(weights)
+
+
+def _quota(counts: DataFrame, max_grams: int) -> int | None:
+    """The n-grams that a model may keep, unless all fit. Large ones share what the small leave."""
+    sizes = sorted(row["count"] for row in counts.groupBy("trial", "lang").count().collect())
+    for place, size in enumerate(sizes):
+        if size > (quota := max_grams // (len(sizes) - place)):
+            return quota
+        max_grams -= size
+    return None
+
+
+def _prune(weights: DataFrame, order: int, quota: int) -> DataFrame:
+    """Keep each model's ``quota`` commonest longest n-grams, and all shorter ones.
+
+    The share of a dropped n-gram joins the leftover of its context, so chances still add up to 1.
+    """
+    peers = Window.partitionBy("trial", "lang", F.length("gram")).orderBy(F.desc("n"), "gram")
+    kept = (F.length("gram") < order) | (F.row_number().over(peers) <= quota)
+    freed = F.expr("sum(if(kept, 0, share)) OVER (PARTITION BY trial, lang, context)")
+    marked = weights.withColumn("kept", kept).withColumn("leftover", F.col("leftover") + freed)
+    return marked.where("kept").drop("kept")
 
 
 def _sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
@@ -269,8 +291,10 @@ def fit_identifier(
         cached(_sample(labelled, settings.docs_per_language)) as sample,
         cached(_count_grams(sample, order)) as counts,
     ):
-        common = counts.where(F.col("n") >= commonest_from(counts, "n", settings.max_grams))
-        weights = kneser_ney_weights(common, order, settings.discount).toArrow()
+        weights = kneser_ney_weights(counts, order, settings.discount)
+        if (quota := _quota(counts, settings.max_grams)) is not None:
+            weights = _prune(weights, order, quota)
+        weights = weights.drop("n").toArrow()
         trial = CharacterModels.from_weights(weights.filter(pc.field("trial")), order)
         limits, sharpness = _calibrate(trial, sample.where("held_back"), settings.false_rejections)
     models = CharacterModels.from_weights(weights.filter(~pc.field("trial")), order)

@@ -75,6 +75,23 @@ def test_cross_entropy_follows_the_kneser_ney_recursion(spark):
     assert models.cross_entropies(["A barbed  cab!"])[0][0, 0] == pytest.approx(expected)
 
 
+def test_the_bound_on_grams_spares_small_languages_and_lower_orders(spark):
+    rows = table(spark, LABELLED, [*_texts(2, 60), ("Fyx wyq", "dd")])
+    whole = fit_identifier(rows).models
+    pruned = fit_identifier(rows, LanguageSettings(max_grams=300)).models
+    assert pruned.languages == [*SYLLABLES, "dd"]
+    np.testing.assert_array_equal(pruned.shares[-1], whole.shares[-1])
+    assert len(pruned.shares[0][0]) < len(whole.shares[0][0])
+
+    def chances(models, context):
+        grams = np.array([[*map(ord, context), last] for last in range(1, 2**16 + 1)], np.int32)
+        return 2 ** -models.bits(grams)
+
+    np.testing.assert_allclose(chances(pruned, "zka"), chances(whole, "zka"))
+    for context in (" ka", "ka ", "aka", "alo", "oka", "ta "):
+        np.testing.assert_allclose(chances(pruned, context).sum(axis=1), 1)
+
+
 def test_without_labels_or_rows(spark, identifier):
     docs = table(spark, LABELLED, [("some words", None), (None, None)])
     result = identify_languages(docs, fit_identifier(docs)).select("lang_pred", "rejected")
