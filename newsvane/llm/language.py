@@ -218,7 +218,8 @@ def _prune(weights: DataFrame, order: int, quota: int) -> DataFrame:
 
 def _sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
     labelled = labelled.select(F.col("lang").cast("string"), text_of().alias("text")).dropna()
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    n_texts = F.count_distinct(F.xxhash64("text"))
+    sizes = labelled.groupBy("lang").agg(n_texts).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     rates = F.create_map(*(F.lit(v) for lang, n in sizes for v in (lang, docs_per_language / n)))

@@ -92,6 +92,16 @@ def test_the_bound_on_grams_spares_small_languages_and_lower_orders(spark):
         np.testing.assert_allclose(chances(pruned, context).sum(axis=1), 1)
 
 
+def test_copies_do_not_shrink_the_sample(spark):
+    rows, settings = _texts(3, 50), LanguageSettings(docs_per_language=100)
+    plain, copied = (
+        fit_identifier(table(spark, LABELLED, rows + rows[:1] * n_copies), settings).models
+        for n_copies in (0, 5000)
+    )
+    assert [len(grams) for grams, _ in copied.shares] == [len(grams) for grams, _ in plain.shares]
+    np.testing.assert_array_equal(copied.shares[0], plain.shares[0])
+
+
 def test_without_labels_or_rows(spark, identifier):
     docs = table(spark, LABELLED, [("some words", None), (None, None)])
     result = identify_languages(docs, fit_identifier(docs)).select("lang_pred", "rejected")
