@@ -85,3 +85,41 @@ def test_class_weights_even_out_the_prior():
 def test_row_order_does_not_matter_but_the_seed_does():
     rows = cell(200)
     assert grow(rows) == grow(rows.take(np.arange(200)[::-1])) != grow(rows, seed=1)
+
+
+@pytest.mark.parametrize("max_depth", [3, 8, None])
+@pytest.mark.parametrize("n_symbols", [1, 5, 900])
+def test_many_rows_vote_like_a_walk_by_hand(n_symbols, max_depth):
+    grown = grow(cell(3000, n_symbols), features=("smooth", "date", "tied"), max_depth=max_depth)
+    rows, trees = cell(20_000, n_symbols, seed=1), grown.to_pylist()
+    by_hand = [forest_vote(trees, row) for row in rows.to_pylist()[::7]]
+    assert TreeWalker(grown).votes(rows)[::7] / len(trees) == pytest.approx(by_hand)
+
+
+def test_only_rows_whose_symbol_a_tree_tests_are_walked_through_it(monkeypatch):
+    grown, rows = grow(cell(3000, 900), features=("smooth", "date")), cell(3000, 9000)
+    walk, walked = TreeWalker._walk, []
+
+    def counted(walker, node, *rest):
+        walked.append(len(node))
+        return walk(walker, node, *rest)
+
+    monkeypatch.setattr(TreeWalker, "_walk", counted)
+    TreeWalker(grown).votes(rows)
+    tested = [{node["feature"] for node in nodes} for nodes in grown.to_pylist()]
+    symbols = rows["symbol"].to_pylist()
+    assert sum(walked) == sum(f"sym_{s}" in names for names in tested for s in symbols) > 0
+
+
+@pytest.mark.parametrize("last_leaf", [6, 3], ids=["own leaves", "a shared leaf"])
+def test_needless_tests_and_extreme_values_vote_like_a_walk_by_hand(last_leaf):
+    tests = [(0.0, 1, 2), (5.0, 3, 4), (-5.0, 5, last_leaf)]
+    nodes = [
+        {"feature": "x", "threshold": cut, "left_node": left, "right_node": right}
+        for cut, left, right in tests
+    ]
+    trees = pa.array([[*nodes, *({"up_share": share} for share in (0.1, 0.2, 0.3, 0.4))]])
+    values = [-np.inf, -9.0, -5.0, 0.0, 1e-300, 5.0, 9.0, np.inf] * 300
+    rows = pa.table({"symbol": ["A"] * len(values), "x": values})
+    by_hand = [forest_vote(trees.to_pylist(), row) for row in rows.to_pylist()]
+    assert TreeWalker(trees).votes(rows).tolist() == by_hand

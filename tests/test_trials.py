@@ -28,3 +28,18 @@ def test_forests_score_alike_together_and_one_by_one(spark):
     assert len(together) == 200 and {row.fit for row in together} == {0, 2}
     right = [row.variant for row in together if (row.p_up > 0.5) == row.label]
     assert right.count("informed") >= 90 > right.count("blind")
+
+
+def test_held_out_rows_of_one_file_are_scored_by_several_tasks(spark):
+    rows = spark.range(0, 30_100, 1, 1).selectExpr(
+        "date_add(DATE '2022-01-01', int(id / 100)) AS date",
+        "'S' || id % 100 AS symbol",
+        "sin(id) AS wave",
+        "int(sin(id) > 0) AS label",
+        "0 AS fit",
+        "id < 100 AS is_train",
+    )
+    variants = {"only": Variant(("wave",), ForestSettings(n_trees=2))}
+    scored = fit_and_score(materialize(rows), variants).selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in scored.groupBy("task").count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 16_000
