@@ -14,7 +14,7 @@ from newsvane.functions.cleaning import finite, parse_day
 from newsvane.operators.skew import join_salted
 from newsvane.schemas import PRICE_FIELDS
 from newsvane.sources.downloads import FIELD_NAMES
-from newsvane.sources.price_files import csv_fields, file_id
+from newsvane.sources.price_files import csv_fields, file_id, store_lines
 from newsvane.storage import filesystem
 from newsvane.storage.scratch import materialize
 
@@ -62,7 +62,7 @@ def read_wide_files(spark: SparkSession, folder: str) -> DataFrame:
     if not filesystem.exists(spark, folder):
         raise MissingInputError(f"folder not found: {folder}")
     text = F.regexp_replace("value", "\\A\ufeff", "")
-    lines = materialize(
+    lines = store_lines(
         spark.read.text(str(folder), recursiveFileLookup=True).select(
             file_id().alias("download_id"),
             F.col("_metadata.file_modification_time").alias("fetched_at"),
@@ -70,12 +70,14 @@ def read_wide_files(spark: SparkSession, folder: str) -> DataFrame:
             csv_fields(text).alias("cells"),
         )
     )
-    layouts = _layouts(lines.where("is_header"))
+    layouts = materialize(_layouts(lines.where("is_header")))
     rows = join_salted(lines.where("NOT is_header"), layouts, "download_id")
-    values = [finite(F.get("cells", name).try_cast("double")).alias(name) for name in PRICE_FIELDS]
+    # A failed cast costs an exception, so the many empty cells are kept from it.
+    values = [f"try_cast(nullif(get(cells, {name}), '') AS double) {name}" for name in PRICE_FIELDS]
     return (
         rows.withColumn("date", parse_day(F.get("cells", "date_place")))
         .where("date IS NOT NULL")
         .selectExpr("*", "inline(layout)")
-        .select("download_id", "fetched_at", "date", "ticker", *values)
+        .selectExpr("download_id", "fetched_at", "date", "ticker", *values)
+        .withColumns({name: finite(name) for name in PRICE_FIELDS})
     )

@@ -13,6 +13,7 @@ from newsvane.operators.headlines import filter_topics
 from newsvane.plans import news, prices
 from newsvane.plans.shared import Inputs
 from newsvane.settings import TopicRequest
+from newsvane.sources import price_files
 from newsvane.sources.downloads import (
     date_range,
     downloads_to_panel,
@@ -20,6 +21,7 @@ from newsvane.sources.downloads import (
     unpivot_ticker_columns,
 )
 from newsvane.sources.feeds import parse_payloads, titled_articles
+from newsvane.storage import filesystem
 from newsvane.storage.tables import read_table, write_table
 from tests.support import assert_same_rows, day, file_times, session_settings, table, tuples
 
@@ -138,3 +140,17 @@ def test_a_large_price_file_is_split_and_keeps_its_line_numbers(spark, tmp_path)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         loaded = prices.load_price_files(spark, "unused", folder=str(tmp_path))
     assert_same_rows(loaded.select("line_no", "adj_close"), [(n, float(n)) for n in range(2, 500)])
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_each_content_lands_as_one_file(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(filesystem, "mounted_path", lambda spark, path: None)
+    folder, contents = tmp_path / "new files", [(1, "Adj Close\r\né"), (-2, ""), (3, "x\n")]
+    files = table(spark, "file_id bigint, content string", contents)
+    price_files.land_files(files, f"file:{folder}")
+    assert sum(path.is_file() for path in folder.rglob("*" if mounted else "*.txt")) == 3
+    assert_same_rows(
+        price_files.read_lines(spark, str(folder)).select("file_id", "line_no", "line"),
+        [(1, 1, "Adj Close"), (1, 2, "é"), (-2, 1, ""), (3, 1, "x"), (3, 2, "")],
+    )
