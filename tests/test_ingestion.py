@@ -154,3 +154,13 @@ def test_each_content_lands_as_one_file(spark, tmp_path, monkeypatch, mounted):
         price_files.read_lines(spark, str(folder)).select("file_id", "line_no", "line"),
         [(1, 1, "Adj Close"), (1, 2, "é"), (-2, 1, ""), (3, 1, "x"), (3, 2, "")],
     )
+
+
+def test_many_small_price_files_share_their_tasks(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    for n in range(100 * n_cores):
+        (tmp_path / f"{n}.csv").write_text(f"Symbol, Adj Close,date\nA,{n},2024-01-01")
+    lines = price_files.read_lines(spark, str(tmp_path))
+    assert len(lines.inputFiles()) <= n_cores + 1
+    accepted, _ = price_files.accepted_and_rejected(price_files.check_lines(lines))
+    assert_same_rows(accepted.select("adj_close"), [(float(n),) for n in range(100 * n_cores)])
