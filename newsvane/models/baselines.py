@@ -16,7 +16,7 @@ from newsvane.functions.columns import quoted
 from newsvane.operators.prices import PANEL_KEY
 from newsvane.operators.relational import require_columns
 from newsvane.operators.splits import TrainingSet
-from newsvane.storage.scratch import cached, materialize
+from newsvane.storage.scratch import materialize
 from newsvane.storage.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -88,12 +88,13 @@ def cluster_regimes(
     # The seed fixes the start only for a fixed layout, so the layout depends on the data alone.
     n_partitions = _MIN_PARTITIONS + n_rows // _POINTS_PER_PARTITION
     laid_out = points.repartition(n_partitions, *PANEL_KEY).sortWithinPartitions(*PANEL_KEY)
-    with cached(laid_out.select("features")) as fixed:
-        for attempt in range(_MAX_RESTARTS):
-            kmeans = KMeans(k=n_regimes, seed=seed + attempt, initSteps=2 + attempt, tol=1e-3)
-            model = kmeans.setMaxIter(_MAX_ITERATIONS).setPredictionCol("regime").fit(fixed)
-            n_found = sum(size > 0 for size in model.summary.clusterSizes)
-            converged = model.summary.numIter < _MAX_ITERATIONS
-            if converged and (n_found == n_regimes or n_found == fixed.distinct().count()):
-                return model.transform(points).drop("features")
+    # MLlib caches its own vectors only if the table is not cached; else each iteration decodes it.
+    fixed = laid_out.select("features")
+    for attempt in range(_MAX_RESTARTS):
+        kmeans = KMeans(k=n_regimes, seed=seed + attempt, initSteps=2 + attempt, tol=1e-3)
+        model = kmeans.setMaxIter(_MAX_ITERATIONS).setPredictionCol("regime").fit(fixed)
+        n_found = sum(size > 0 for size in model.summary.clusterSizes)
+        converged = model.summary.numIter < _MAX_ITERATIONS
+        if converged and (n_found == n_regimes or n_found == fixed.distinct().count()):
+            return model.transform(points).drop("features")
     raise NotConvergedError(f"no {n_regimes} stable regimes after {_MAX_RESTARTS} starts")

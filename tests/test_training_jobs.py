@@ -10,6 +10,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from newsvane.errors import NotConvergedError, NotEnoughDataError
@@ -231,3 +232,15 @@ def test_regimes_that_do_not_converge_are_an_error(spark, monkeypatch):
     rows = table(spark, "date date, symbol string, x double", points)
     with pytest.raises(NotConvergedError):
         baselines.cluster_regimes(rows, ["x"])
+
+
+def test_k_means_is_left_to_cache_its_own_vectors(spark, monkeypatch):
+    fit, levels = KMeans.fit, []
+    monkeypatch.setattr(
+        KMeans, "fit", lambda kmeans, rows: levels.append(rows.storageLevel) or fit(kmeans, rows)
+    )
+    points = [(day(n), "A", float(n % 2)) for n in range(20)]
+    rows = table(spark, "date date, symbol string, x double", points)
+    sizes = baselines.cluster_regimes(rows, ["x"]).groupBy("regime").count()
+    assert [size for _, size in tuples(sizes)] == [10, 10]
+    assert levels and not any(level.useMemory or level.useDisk for level in levels)
