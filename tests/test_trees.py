@@ -87,6 +87,43 @@ def test_row_order_does_not_matter_but_the_seed_does():
     assert grow(rows) == grow(rows.take(np.arange(200)[::-1])) != grow(rows, seed=1)
 
 
+def test_only_cuts_that_part_a_nodes_rows_differently_are_rated():
+    weighed = []
+
+    class CountedWeight(float):
+        def __mul__(self, rises):
+            weighed.append(rises.size)
+            return float(self) * rises
+
+    grown = grow(cell(600, n_symbols=1), 30, ("smooth", "date"), CountedWeight(2))
+    n_splits = sum(node["feature"] is not None for node in grown.flatten().to_pylist())
+    # Rating every bin would weigh more than 32 tallies for each split.
+    assert n_splits < sum(weighed) < 16 * n_splits
+
+
+@pytest.mark.parametrize("n_rows", [1023, 1024])
+@pytest.mark.parametrize("rises_above", [-9, -3, 0, 3, 9])
+def test_narrow_tallies_give_the_trees_of_wide_ones(monkeypatch, n_rows, rises_above):
+    rows = cell(n_rows, label=lambda columns: columns["smooth"] > rises_above)
+    grown = grow(rows, 20)
+    monkeypatch.setattr("newsvane.models.trees._BITS", {np.int64: 21})
+    assert grow(rows, 20) == grown
+
+
+@pytest.mark.parametrize("share", [0, 1], ids=["never dropped", "dropped at once"])
+def test_samples_in_leaves_do_not_influence_other_nodes(monkeypatch, share):
+    rows, features = cell(500), ("smooth", "date", "tied", "flat")
+    grown = grow(rows, 20, features)
+    monkeypatch.setattr("newsvane.models.trees._MIN_OPEN_SHARE", share)
+    assert grow(rows, 20, features) == grown
+
+
+def test_a_value_that_fits_no_bin_is_refused():
+    rows = cell(200).append_column("gappy", pa.array([np.nan, *range(199)]))
+    with pytest.raises(ValueError, match="NaN"):
+        grow(rows, features=["gappy"])
+
+
 @pytest.mark.parametrize("max_depth", [3, 8, None])
 @pytest.mark.parametrize("n_symbols", [1, 5, 900])
 def test_many_rows_vote_like_a_walk_by_hand(n_symbols, max_depth):
