missing_feature_impact: test the top of each tree on whole columns

Symptom: Scoring with an imported forest spent most of its CPU in Python, and this query scores every row nine times.
Evidence: On 0.08 GB the scoring stage took 133 task seconds, only 10 of them in the JVM. Trees with unbinned thresholds do not fit the leaf lookup, so each row fetched its own feature, threshold and child at every step.
Fix: The first four levels of such a tree are tested on whole columns, and only rows that go deeper are walked singly. Votes are added in the same order, so probabilities keep every digit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2412 -> 606 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 9208 -> 3311 s, shuffle 3.95 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.83 GB, longest task 63 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1416 -> 951 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -37,6 +37,8 @@ _WORD = 64
 _STEPS_TOGETHER = 4
 # Likewise, samples in leaves are dropped only once the others make up less than this share.
 _MIN_OPEN_SHARE = 0.7
+# Testing whole columns takes a few calls for each node, which pays from so many rows on.
+_MIN_COLUMN_ROWS = 2_000
 
 
 class _Samples(NamedTuple):
@@ -440,7 +442,7 @@ class TreeWalker:
         if n < _MIN_LOOKUP_ROWS or self._lookup is None:
             step = _WALK_BATCH // (n + 1) + 1
             for roots in np.split(self.roots, range(step, self.n_trees, step)):
-                total += self._walk(roots.repeat(n), np.tile(np.arange(n), len(roots)), values, own)
+                total += self._walk_all_rows(roots, values, own)
             return total
 
         known = np.flatnonzero(own != self._unknown)
@@ -457,11 +459,51 @@ class TreeWalker:
                 pairs, n_pairs = [], 0
         return total
 
+    def _walk_all_rows(self, roots: np.ndarray, values: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Per row, the sum of the leaves that it reaches from all ``roots``.
+
+        Near a root there are few nodes. Testing each on a whole column is far cheaper than fetching
+        a feature and a threshold for every row, so only rows that go deeper are walked singly.
+        """
+        if (n := len(own)) < _MIN_COLUMN_ROWS:
+            return self._walk(roots.repeat(n), np.tile(np.arange(n), len(roots)), values, own)
+        total, deeper = np.zeros(n), []
+        for root in roots:
+            ends = []
+            place = self._descend(root, _STEPS_TOGETHER, values, own, ends)
+            inner = self._is_inner[ends]
+            total += _pick(np.where(inner, 0, self.up_share[ends]), place)
+            if inner.any():
+                deeper.append((np.array(ends), place, _pick(inner, place)))
+        if not deeper:
+            return total
+        nodes = (_pick(ends, place[going]) for ends, place, going in deeper)
+        rows = (np.flatnonzero(going) for _, _, going in deeper)
+        return self._walk(np.concatenate([*nodes]), np.concatenate([*rows]), values, own, total)
+
+    def _descend(
+        self, node: int, n_steps: int, values: np.ndarray, own: np.ndarray, ends: list[int]
+    ) -> np.ndarray:
+        """List in ``ends`` where so many steps from ``node`` lead; give each row's place there."""
+        if n_steps == 0 or not self._is_inner[node]:
+            ends.append(node)
+            return np.uint8(len(ends) - 1)
+        left = self._descend(self._children[2 * node], n_steps - 1, values, own, ends)
+        right = self._descend(self._children[2 * node + 1], n_steps - 1, values, own, ends)
+        value = values[column] if (column := self.column[node]) else own == self._feature[node]
+        # This picks a side much faster than np.where does.
+        return left + (value > self.threshold[node]) * (right - left)
+
     def _walk(
-        self, node: np.ndarray, row: np.ndarray, values: np.ndarray, own: np.ndarray
+        self,
+        node: np.ndarray,
+        row: np.ndarray,
+        values: np.ndarray,
+        own: np.ndarray,
+        so_far: np.ndarray | float = 0.0,
     ) -> np.ndarray:
-        """Per row, the sum of the leaves that it reaches from the nodes it is paired with."""
-        total, values = np.zeros(len(own)), values.T.copy()
+        """Per row, ``so_far`` plus the leaves that it reaches from the nodes it is paired with."""
+        total, values = np.full(len(own), so_far), values.T.copy()
         while len(node):
             start, indicator = row * values.shape[1], _pick(own, row)
             for _ in range(_STEPS_TOGETHER):

@@ -160,3 +160,50 @@ def test_needless_tests_and_extreme_values_vote_like_a_walk_by_hand(last_leaf):
     rows = pa.table({"symbol": ["A"] * len(values), "x": values})
     by_hand = [forest_vote(trees.to_pylist(), row) for row in rows.to_pylist()]
     assert TreeWalker(trees).votes(rows).tolist() == by_hand
+
+
+def unbinned(n_trees, n_leaves, features=("x", "x", "y", "y", "sym_A")):
+    """Random trees in which every node has a threshold of its own, as in an imported forest."""
+    random = np.random.default_rng(n_leaves)
+
+    def node(place):
+        if place >= n_leaves - 1:
+            return {"up_share": random.random()}
+        split = {"feature": random.choice(features), "threshold": random.normal(), "up_share": 0.5}
+        return split | {"left_node": 2 * place + 1, "right_node": 2 * place + 2}
+
+    return [[node(place) for place in range(2 * n_leaves - 1)] for _ in range(n_trees)]
+
+
+def on_thresholds(trees, *more):
+    """Rows whose values are thresholds of the trees, or one of ``more``."""
+    random = np.random.default_rng(0)
+    cuts = trees.flatten().field("threshold").drop_null().to_pylist()
+    x, y = random.choice([*cuts, *more * 50], (2, 3000)).tolist()
+    return pa.table({"symbol": random.choice(["A", "B", None], 3000), "x": x, "y": y})
+
+
+@pytest.mark.parametrize("n_leaves", [2, 9, 16, 17, 600])
+def test_rows_are_walked_singly_only_below_the_top_of_a_tree(monkeypatch, n_leaves):
+    trees = pa.array(unbinned(2400 // n_leaves, n_leaves))
+    rows, plain = on_thresholds(trees, -np.inf, 0.0, np.inf), trees.to_pylist()
+    walk, starts = TreeWalker._walk, set()
+
+    def recorded(walker, node, *rest):
+        starts.update(np.unique(node % len(plain[0])))
+        return walk(walker, node, *rest)
+
+    monkeypatch.setattr(TreeWalker, "_walk", recorded)
+    by_hand = [forest_vote(plain, row) for row in rows.to_pylist()[::7]]
+    assert TreeWalker(trees).votes(rows)[::7] / len(trees) == pytest.approx(by_hand)
+    assert starts <= set(range(15, 31))
+
+
+@pytest.mark.parametrize("stand_ins", [{}, {"x": "y"}])
+def test_null_repeated_and_no_rows_get_the_same_digits_by_columns_as_singly(monkeypatch, stand_ins):
+    trees = pa.array([tree for size in (16, 1, 600, 5, 40) for tree in unbinned(9, size)])
+    once, walker = on_thresholds(trees, None, np.nan, -0.0, np.inf), TreeWalker(trees)
+    tables = [pa.concat_tables([once, once]), once.slice(0, 0)]
+    by_columns = [walker.votes(rows, stand_ins).tolist() for rows in tables]
+    monkeypatch.setattr("newsvane.models.trees._MIN_COLUMN_ROWS", np.inf)
+    assert by_columns == [walker.votes(rows, stand_ins).tolist() for rows in tables]
