@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvane.operators.headlines import each_once
 from newsvane.operators.mood import daily_mood
 from newsvane.operators.relational import join_daily
-from newsvane.operators.scoring import TitleScorer, distinct_titles, score_titles
+from newsvane.operators.scoring import SCORE_COLUMNS, TitleScorer, distinct_titles, score_titles
 from newsvane.operators.skew import join_salted
 from newsvane.storage import filesystem
-from newsvane.storage.scratch import cached
+from newsvane.storage.scratch import cached, cached_on_disk
 from newsvane.storage.tables import empty_table
 from newsvane.storage.versioned import VersionedTable
 
@@ -39,7 +43,7 @@ class DailyMoodStore:
         schema = f"title string, {_SCORES}"
         if not filesystem.exists(self._spark, self._titles):
             return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(self._titles)
+        return self._spark.read.schema(schema).parquet(self._titles, recursiveFileLookup=True)
 
     def read(self, delivery: str) -> DataFrame:
         """The daily mood; ``n_added`` counts what ``delivery``, the one applied last, brought."""
@@ -55,14 +59,14 @@ class DailyMoodStore:
             periods = self._headlines.periods_of(dated)
             if not periods:
                 return
-            self._score_new_titles(dated)
             stored = self._headlines.read(periods)
-            added = (
-                join_salted(dated, self.title_scores(), "title")
-                .join(stored, "headline_id", "left_anti")
-                .withColumn("delivery", F.lit(delivery))
-            )
-            self._headlines.replace(stored.unionByName(added.drop("title")))
+            with self._score_new_titles(dated) as scores:
+                added = (
+                    join_salted(dated, scores, "title")
+                    .join(stored, "headline_id", "left_anti")
+                    .withColumn("delivery", F.lit(delivery))
+                )
+                self._headlines.replace(stored.unionByName(added.drop("title")))
 
             dates = dated.select("date").distinct()
             touched = join_daily(self._headlines.read(periods), dates, "left_semi")
@@ -70,10 +74,21 @@ class DailyMoodStore:
             days = daily_mood(touched, n_added).withColumn("delivery", F.lit(delivery))
             self._daily.upsert(days, ["date"])
 
-    def _score_new_titles(self, headlines: DataFrame) -> None:
-        # A plain append is safe: titles that a failed one left out are still new on the retry.
-        unseen = distinct_titles(headlines).join(self.title_scores(), "title", "left_anti")
-        scores = score_titles(unseen, *self._scorers)
-        scores.select("title", "vader_compound", "finbert_sentiment").write.parquet(
-            self._titles, mode="append"
-        )
+    @contextmanager
+    def _score_new_titles(self, headlines: DataFrame) -> Iterator[DataFrame]:
+        """Store the scores of unseen titles, and hold those of all these headlines for the block.
+
+        The stored scores grow with every delivery, so they are read only once.
+        """
+        stored = self.title_scores().withColumn("is_known", F.lit(True))
+        titles = distinct_titles(headlines).join(stored, "title", "left")
+        has_scores = filesystem.exists(self._spark, self._titles)
+        with cached_on_disk(titles) if has_scores else nullcontext():
+            known = titles.where("is_known").drop("is_known")
+            unseen = titles.where("is_known IS NULL").select("title")
+            new = score_titles(unseen, *self._scorers).select("title", *SCORE_COLUMNS)
+            with cached_on_disk(new):
+                # Each write has its own folder, as Spark drops what it has cached from a folder
+                # that it writes to. Titles that a failed write left out are still new on the retry.
+                new.write.parquet(f"{self._titles}/batch={uuid.uuid4().hex}")
+                yield known.unionByName(new)

@@ -15,6 +15,7 @@ from newsvane.maintenance.upserts import HeadlineTable, PriceTable
 from newsvane.operators.signals import SIGNAL_SCHEMA
 from newsvane.plans.shared import Inputs
 from newsvane.schemas import PANEL_SCHEMA, SCHEMAS
+from newsvane.storage.versioned import VersionedTable
 from tests.support import assert_same_rows, day, sql_result, table, tuples
 
 
@@ -108,6 +109,68 @@ def test_each_title_is_scored_once_and_a_repeated_delivery_changes_nothing(
     assert store.title_scores().toPandas().title.is_unique
 
 
+class LengthScorer:
+    """Gives a tenth for each character, and counts the titles that it scores."""
+
+    def __init__(self, spark):
+        self.n_scored = spark.sparkContext.accumulator(0)
+
+    def add_scores(self, rows):
+        score = "if(title = 'unscorable', NULL, length(title) / 10) AS vader_compound"
+        rows = counted(rows.select("title"), self.n_scored)
+        return rows.selectExpr("title", score, "string(NULL) AS finbert_sentiment")
+
+
+def counted(rows, total):
+    """The same rows, which add to an accumulator each time that they are read."""
+
+    def count(batches):
+        for batch in batches:
+            total.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
+def headlines(spark, *rows):
+    """Made-up headlines from (headline_id, date, title)."""
+    return table(spark, "headline_id long, date date, title string", rows)
+
+
+def test_a_delivery_reads_the_stored_title_scores_once(spark, tmp_path, monkeypatch):
+    scorer, n_read = LengthScorer(spark), spark.sparkContext.accumulator(0)
+    store = DailyMoodStore(spark, tmp_path, scorer)
+    title_scores = store.title_scores
+    monkeypatch.setattr(store, "title_scores", lambda: counted(title_scores(), n_read))
+    store.apply(headlines(spark, (1, day(0), "a"), (2, day(0), "bb"), (3, day(1), "a")), "first")
+    store.apply(headlines(spark, (4, day(1), "bb"), (5, day(40), "ccc")), "second")
+    assert (n_read.value, scorer.n_scored.value) == (2, 3)
+
+
+def test_the_mood_of_null_and_repeated_headlines_survives_a_failed_delivery(spark, tmp_path):
+    store = DailyMoodStore(spark, tmp_path, scorer := LengthScorer(spark))
+    first = [(1, day(0), None), (2, day(0), "unscorable"), (3, None, "undated"), (4, day(1), "a")]
+    second = [(4, day(1), "bb"), (5, day(2), ""), (5, day(2), "ccc"), (None, day(2), "unscorable")]
+    store.apply(headlines(spark, *first, *first), "first")
+    store.apply(headlines(spark), "empty")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(VersionedTable, "replace")
+        store.apply(headlines(spark, *second), "second")
+    store.apply(headlines(spark, *second), "second")
+    expected = [(day(0), 2, 0, 0.0), (day(1), 1, 0, 0.1), (day(2), 3, 3, 0.15)]
+    assert_same_rows(store.read("second"), [(*row, "neutral") for row in expected])
+    assert scorer.n_scored.value == store.title_scores().count() == 5
+
+
+def test_title_scores_that_lie_directly_in_their_folder_are_used(spark, tmp_path):
+    store = DailyMoodStore(spark, tmp_path, LengthScorer(spark))
+    earlier = table(spark, store.title_scores().schema.toDDL(), [("a", -0.5, "negative")])
+    earlier.write.parquet(f"{tmp_path}/title_scores")
+    store.apply(headlines(spark, (1, day(0), "bb")), "first")
+    store.apply(headlines(spark, (2, day(0), "a")), "second")
+    assert_same_rows(store.read("second"), [(day(0), 2, 1, -0.15, "negative")])
+
+
 def test_an_outcome_waits_for_its_price_and_follows_corrections(spark, tmp_path):
     store = LiveAccuracy(spark, tmp_path)
     score = table(spark, SCHEMAS["score_log"], [(1, "m", day(30), "A", 0.9, datetime(2024, 2, 1))])
