@@ -124,9 +124,11 @@ def track_company_bursts(
     times = ", ".join(f"{name} timestamp_ntz" for name in ("slot", "first_at", "last_at"))
     schema = f"symbol string, {times}, {_TOTALS}"
     slots = VersionedTable(headlines.sparkSession, path, schema, period)
+    n_symbols = aliases.count()
 
     def add(batch: int, new: DataFrame) -> None:
-        totals = mood.mention_slots(score_titles(company_mentions(new, aliases), scorer), gap_hours)
+        mentions = company_mentions(new, aliases, n_symbols=n_symbols)
+        totals = mood.mention_slots(score_titles(mentions, scorer), gap_hours)
         extremes = {"first_at": "min", "last_at": "max"}
         _add_totals(slots, totals, batch, ["symbol", "slot", "date"], extremes)
 

@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -110,6 +111,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+def counted(rows: DataFrame, total: Accumulator) -> DataFrame:
+    """The same rows, which add to an accumulator each time that they are read."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def leaf_of(nodes: Sequence[dict], row: Mapping[str, object]) -> int:
     """The place of the leaf that a row reaches in one tree, found one node at a time."""
     place = 0

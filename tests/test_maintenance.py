@@ -16,7 +16,7 @@ from newsvane.operators.signals import SIGNAL_SCHEMA
 from newsvane.plans.shared import Inputs
 from newsvane.schemas import PANEL_SCHEMA, SCHEMAS
 from newsvane.storage.versioned import VersionedTable
-from tests.support import assert_same_rows, day, sql_result, table, tuples
+from tests.support import assert_same_rows, counted, day, sql_result, table, tuples
 
 
 def bars(spark, *rows):
@@ -121,17 +121,6 @@ class LengthScorer:
         return rows.selectExpr("title", score, "string(NULL) AS finbert_sentiment")
 
 
-def counted(rows, total):
-    """The same rows, which add to an accumulator each time that they are read."""
-
-    def count(batches):
-        for batch in batches:
-            total.add(len(batch))
-            yield batch
-
-    return rows.mapInArrow(count, rows.schema)
-
-
 def headlines(spark, *rows):
     """Made-up headlines from (headline_id, date, title)."""
     return table(spark, "headline_id long, date date, title string", rows)

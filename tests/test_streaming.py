@@ -16,7 +16,7 @@ from newsvane.storage.versioned import VersionedTable
 from newsvane.streaming import markets, news
 from newsvane.streaming.replay import cut_by_arrival
 from newsvane.streaming.runtime import STATE_SETTINGS, read_landing
-from tests.support import assert_same_rows, copy_tables, day, sql_result, table
+from tests.support import assert_same_rows, copy_tables, counted, day, sql_result, table
 
 
 class Disorder:
@@ -70,6 +70,48 @@ def test_bursts(feed):
     feed.check(job, "stream_company_news_bursts")
 
 
+def deliver(spark, job, folder, *rows):
+    """Land made-up headlines from (headline_id, title, hour) in a new folder, and catch up."""
+    timed = [(n, title, hour and datetime(2024, 1, 1, hour)) for n, title, hour in rows]
+    schema = "headline_id long, title string, published_at timestamp_ntz"
+    table(spark, schema, timed).write.parquet(str(folder))
+    job.catch_up(spark)
+
+
+def test_bursts_count_the_aliases_once_and_then_read_them_once_per_batch(spark, feed, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+    aliases = counted(table(spark, "symbol string", [("ACME",)]), n_read)
+    rows, scorer = feed.stream("headline_archive"), feed.inputs.lexicon_scorer()
+    job = news.track_company_bursts(rows, feed.out, scorer, aliases)
+    for n in (1, 2, 3):
+        deliver(spark, job, tmp_path / f"headline_archive/{n}", (n, "Acme", n))
+    assert_same_rows(job.result().select("symbol", "n_headlines"), [("ACME", 3)])
+    assert n_read.value == 1 + 3
+
+
+@pytest.mark.parametrize("symbols", [["ACME", "ACME", None], [None], []], ids=str)
+def test_bursts_of_null_repeated_and_no_rows_survive_a_crash(spark, feed, tmp_path, symbols):
+    table(spark, "symbol string", [(s,) for s in symbols]).write.parquet(f"{tmp_path}/aliases")
+    aliases, landing = spark.read.parquet(f"{tmp_path}/aliases"), tmp_path / "headline_archive"
+    rows, scorer = feed.stream("headline_archive"), feed.inputs.lexicon_scorer()
+    job = news.track_company_bursts(rows, feed.out, scorer, aliases)
+    first = [(1, "Acme", 1), (2, None, 2), (3, "Acme", None), (4, "", 4), (None, "Acme acme", 5)]
+    store = VersionedTable.replace
+
+    def store_and_crash(*arguments):
+        store(*arguments)
+        raise OSError("lost power")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTable, "replace", store_and_crash)
+        with pytest.raises(StreamingQueryException, match="power"):
+            deliver(spark, job, landing / "first", *first, *first)
+    deliver(spark, job, landing / "empty")
+    deliver(spark, job, landing / "last", *first, (2, "Acme", 2), (4, "Acme", 4))
+    burst = ("ACME", datetime(2024, 1, 1, 1), datetime(2024, 1, 1, 5), 3, 0.0)
+    assert_same_rows(job.result(), [burst] if "ACME" in symbols else [])
+
+
 def test_a_file_that_is_delayed_by_months_loses_no_headline(spark, feed, tmp_path):
     scorer, archive = feed.inputs.lexicon_scorer(), feed.inputs.headlines
     job = news.track_sliding_mood(feed.stream("headline_archive"), feed.out, scorer)
